@@ -1,0 +1,66 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path on a Hadoop-compatible file system."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._handle)
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder, sorted; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything directly inside this folder matches a glob pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._handle))
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._handle)
+
+    def touch(self) -> None:
+        self._file_system.create(self._handle).close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that does not exist yet, in a folder that does."""
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+
+class OwnFolder(Location):
+    """A folder made by this run under a name of its own: the only thing the library ever removes."""
+
+    @classmethod
+    def create(cls, parent: Location, label: str) -> "OwnFolder":
+        folder = cls(parent.spark, (parent / f"{label}-{uuid4().hex}").path)
+        folder.make_folder()
+        return folder
+
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder, starting with the file ``first`` if the order matters."""
+        if first is not None:
+            self._file_system.delete((self / first)._handle, False)
+        self._file_system.delete(self._handle, True)

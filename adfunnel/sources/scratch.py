@@ -1,0 +1,64 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adfunnel.sources.files import Location, OwnFolder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="adfunnel-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder under the shared root."""
+    return OwnFolder.create(Location(spark, shared_root(spark)), f"adfunnel-{label}")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def rewritten(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage with a Parquet table in a new scratch folder.
+
+    Unlike a checkpoint, a table lets each reader skip columns and tells Spark its true size. Loops of
+    joins need that, as estimated sizes multiply from one pass to the next.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rewritten`` for the length of a ``with`` block, after which the table is removed."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield rewritten(rows, folder)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a ``with`` block. Lost blocks are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
