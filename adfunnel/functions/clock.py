@@ -1,5 +1,6 @@
 """Instants, hours and days, all in UTC. Jobs take an explicit ``as_of`` so that any run can be repeated."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -35,6 +36,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def around(dates: Iterable[date], days_before: int, days_after: int) -> set[date]:
+    """The dates with their neighbours, as far as the calendar goes."""
+    numbers = {day.toordinal() + shift for day in dates for shift in range(-days_before, days_after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def current_hour(as_of: datetime | None) -> datetime:
     """The start of the hour that is still running at ``as_of``."""
     return utc(as_of).replace(minute=0, second=0, microsecond=0)

@@ -48,8 +48,8 @@ def _fit_channel(histograms: pa.Table) -> pa.Table:
     weight = np.where(kind == 2, -count, count)
 
     def log_likelihood(strength: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-        start = np.stack([*_split(strength, log_odds), strength], axis=1)[:, kind]
-        return ((_log_gamma(start + value) - _log_gamma(start)) * weight).sum(axis=1)
+        start = np.stack([*_split(strength, log_odds), strength], axis=1)
+        return ((_log_gamma(start[:, kind] + value) - _log_gamma(start)[:, kind]) * weight).sum(axis=1)
 
     weakest, strongest = 2 * MIN_PRIOR, 2 * MAX_PRIOR
     for _ in range(GRID_PASSES):

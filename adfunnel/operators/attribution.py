@@ -17,13 +17,13 @@ PATH_SEPARATOR = " > "
 
 # At one instant, a signup's window opens before the touches and closes after them.
 OPENS, TOUCH, CLOSES = range(3)
-SWEEP_ORDER = ("ts", "phase", "event_id")
+SWEEP_ORDER = ("ts", "phase", "tie")
 
 
 def last_click(events: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Each signup with the user's latest click within ``look_back``, on any campaign; nulls if none."""
     click = F.when(is_type(CLICK), F.struct("ts", "event_id", *PAIR))
-    timeline = event_timeline(events, ["user_id"], [CLICK, SIGNUP]).look_back(click=greatest(click))
+    timeline = event_timeline(events, ["user_id"], [CLICK, SIGNUP], ties_by_id=True).look_back(click=greatest(click))
     is_recent = micros_between("click.ts", "ts") <= look_back // MICROSECOND
     signups = timeline.rows.where(is_type(SIGNUP)).withColumn("click", F.when(is_recent, F.col("click")))
     return signups.select(
@@ -49,7 +49,7 @@ def linear(events: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     touches_inside = F.max("touches") - F.min("touches")
     signups = (
         swept.where(phase != TOUCH)
-        .groupBy("user_id", "event_id")
+        .groupBy("user_id", "signup_id", "tie")
         .agg(F.max("ts").alias("ts"), F.try_divide(F.lit(1), touches_inside).alias("share"))
     )
     # As a decimal, a share that is added and later taken away leaves nothing behind.
@@ -77,6 +77,7 @@ def _sweep_windows(events: DataFrame, look_back: timedelta) -> DataFrame:
     previous touch and have not closed yet.
     """
     phase = F.col("phase")
+    events = events.withColumns({"tie": F.hash("event_id"), "signup_id": F.when(is_type(SIGNUP), F.col("event_id"))})
     touches = events.where(is_type(IMPRESSION, CLICK)).withColumn("phase", F.lit(TOUCH))
     rows = touches.unionByName(_window_ends(events.where(is_type(SIGNUP)), look_back))
     timeline = (
@@ -86,7 +87,7 @@ def _sweep_windows(events: DataFrame, look_back: timedelta) -> DataFrame:
     )
     first_in = (F.col("opened") - F.greatest("closed", "opened_at_previous")).alias("first_in")
     relevant = timeline.rows.where((phase != TOUCH) | (F.col("opened") > F.col("closed")))
-    return relevant.select("user_id", *SWEEP_ORDER, *PAIR, "touches", first_in)
+    return relevant.select("user_id", "signup_id", *SWEEP_ORDER, *PAIR, "touches", first_in)
 
 
 def path_steps(events: DataFrame) -> Timeline:

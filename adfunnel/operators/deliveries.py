@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from adfunnel import schemas
 from adfunnel.functions.clock import ALLOWED_LATENESS, day_of, hour_of, is_late
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_funnel_event, is_type, money_sum, rate
-from adfunnel.operators.merge import first_per_key, only_new
+from adfunnel.operators.merge import first_per_key, narrowed_to, only_new
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
+from adfunnel.sources.scratch import checkpointed
 
 # Rows that agree on these are one delivery, handed over more than once.
 DELIVERY_KEY = ("batch_id", "pos")
@@ -69,14 +70,16 @@ def salvage(feed: DataFrame, events: DataFrame) -> DataFrame:
     """Valid events that came only in rejected batches and are not in the log, each by its first arrival."""
     marked = valid_deliveries(feed).join(_spoiled_batches(feed), "batch_id", "left")
     always_refused = F.every(F.isnotnull("spoiled")).alias("always_refused")
-    lost = first_per_key(marked, ["event_id"], ARRIVAL_ORDER, always_refused).where("always_refused")
-    return only_new(lost, events, ["event_id"]).select(*schemas.EVENT.names, *DELIVERY_KEY)
+    key = ["event_id"]
+    lost = checkpointed(first_per_key(marked, key, ARRIVAL_ORDER, always_refused).where("always_refused"))
+    return only_new(lost, narrowed_to(lost, events, key), key).select(*schemas.EVENT.names, *DELIVERY_KEY)
 
 
 def redelivery_conflicts(feed: DataFrame, events: DataFrame) -> DataFrame:
     """Deliveries that disagree with the stored copy of their event: changes that the log ignores."""
     compared = [name for name in schemas.EVENT.names if name != "event_id"]
-    stored = with_default_cost(events).select("event_id", F.struct(*compared).alias("stored"))
+    resent = narrowed_to(feed, events, ["event_id"])
+    stored = with_default_cost(resent).select("event_id", F.struct(*compared).alias("stored"))
     changed = [F.when(F.col(name) != F.col(f"stored.{name}"), name) for name in compared]
     return (
         valid_deliveries(feed)

@@ -26,12 +26,16 @@ from adfunnel.operators.timeline import Timeline, count_of, greatest, least, tot
 from adfunnel.schemas import JOURNEY, PAIR
 from adfunnel.sources.scratch import checkpointed
 
-EVENT_ORDER = ("ts", "stage", "event_id")
 
+def event_timeline(
+    events: DataFrame, key: Sequence[str], event_types: Sequence[str] = STAGES, ties_by_id: bool = False
+) -> Timeline:
+    """The events of the given types, in order of time and stage within each ``key``.
 
-def event_timeline(events: DataFrame, key: Sequence[str], event_types: Sequence[str] = STAGES) -> Timeline:
-    """The events of the given types, in order within each ``key``."""
-    return Timeline.of(events.where(is_type(*event_types)).withColumn("stage", stage_number()), key, EVENT_ORDER)
+    Unless the result needs ``ties_by_id``, a hash breaks ties, which keeps the long ids out of the shuffle.
+    """
+    rows = events.where(is_type(*event_types)).withColumns({"stage": stage_number(), "tie": F.hash("event_id")})
+    return Timeline.of(rows, key, ["ts", "stage", "event_id" if ties_by_id else "tie"])
 
 
 def time_of(event_type: str) -> Column:
@@ -102,7 +106,7 @@ def ctr_by_exposure(events: DataFrame, last_bucket: int = 10) -> DataFrame:
     campaign = ["user_id", "campaign_id"]
     own_number = F.when(is_type(IMPRESSION), F.col("seen") + 1)
     timeline = (
-        event_timeline(events, campaign, [IMPRESSION, CLICK])
+        event_timeline(events, campaign, [IMPRESSION, CLICK], ties_by_id=True)
         .look_back(seen=count_of(is_type(IMPRESSION)))
         .look_back(within=["channel"], last_number=greatest(own_number))
     )
@@ -120,8 +124,9 @@ def ctr_by_exposure(events: DataFrame, last_bucket: int = 10) -> DataFrame:
 
 def signup_cohorts(events: DataFrame, days: int = 7) -> DataFrame:
     """Users by the day and channel of their first signup, and how many had activated 0 to ``days`` later."""
-    timeline = event_timeline(events, ["user_id"], [SIGNUP, ACTIVATION]).look_back(signups=count_of(is_type(SIGNUP)))
-    users = timeline.rows.groupBy("user_id").agg(
+    timeline = event_timeline(events, ["user_id"], [SIGNUP, ACTIVATION], ties_by_id=True)
+    rows = timeline.look_back(signups=count_of(is_type(SIGNUP))).rows
+    users = rows.groupBy("user_id").agg(
         day_of(F.min(time_of(SIGNUP))).alias("cohort_day"),
         F.max(F.when(is_type(SIGNUP) & (F.col("signups") == 0), F.col("channel"))).alias("channel"),
         day_of(F.min(F.when(F.col("signups") > 0, time_of(ACTIVATION)))).alias("activation_day"),

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# As 64-bit hashes, this many keys make a broadcast table of about 200 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
     """The whole first row of each key by ``order``, beside any ``extras`` aggregated over its rows.
@@ -17,18 +20,23 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *ex
     return rows.groupBy(*key).agg(first, *extras).select("*", "_first.*").drop("_first")
 
 
-def known_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored keys that occur among the incoming rows."""
-    return stored.select(*key).join(incoming.select(*key), list(key), "left_semi")
+def narrowed_to(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among the incoming ones, and possibly others. Counts ``incoming``.
 
+    A delivery is normally tiny beside the store. Its keys are then broadcast as hashes, so the store is
+    only scanned and just the matches go on to the caller's exact join. A larger delivery leaves the
+    store as it is, for an ordinary shuffled join.
+    """
+    if incoming.count() > MAX_BROADCAST_KEYS:
+        return stored
+    key_hash = F.xxhash64(*key)
+    wanted = F.broadcast(incoming.select(key_hash.alias("_wanted")))
+    return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
-def only_new(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored.
 
-    An anti join alone would shuffle every stored key. The semi join ahead of it lets Spark broadcast a
-    small delivery and merely scan the store. With a large delivery, both joins share one partitioning.
-    """
-    return incoming.join(known_keys(incoming, stored, key), list(key), "left_anti")
+def only_new(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is not stored."""
+    return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
 def not_replaced(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

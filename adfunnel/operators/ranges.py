@@ -1,11 +1,12 @@
 """Time filters that reach the scan, as plain ranges that skip both date folders and row groups."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.clock import DATE_COLUMN, DAY, HOUR, MICROSECOND, last_full_hour, midnight, utc
+from adfunnel.functions.clock import DATE_COLUMN, DAY, HOUR, MICROSECOND, day_of, last_full_hour, midnight, utc
 
 
 def during(
@@ -32,3 +33,15 @@ def in_last_full_hour(rows: DataFrame, column: str, as_of: datetime | None) -> D
 
 def on_day(rows: DataFrame, column: str, day: date) -> DataFrame:
     return during(rows, column, midnight(day), midnight(day) + DAY)
+
+
+def dates_of(rows: DataFrame, column: str) -> list[date]:
+    """The distinct dates in a column, to prune folders with: one value per folder, however many rows."""
+    return rows.agg(F.collect_set(day_of(column))).first()[0]
+
+
+def is_on(rows: DataFrame, column: str, dates: Collection[date]) -> Column:
+    """Whether ``column`` falls on one of the dates, judged by the folder if ``rows`` are stored by date."""
+    day = F.col(DATE_COLUMN[column]) if DATE_COLUMN[column] in rows.columns else day_of(column)
+    # As numbers, because PySpark cannot make a literal of the year 1 that a broken clock may report.
+    return F.unix_date(day).isin([(wanted - date(1970, 1, 1)).days for wanted in dates])

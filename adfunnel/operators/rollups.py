@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
-from adfunnel.functions.clock import ALLOWED_LATENESS, DATE_COLUMN, current_hour, day_of, hour_of, is_late
+from adfunnel.functions.clock import ALLOWED_LATENESS, current_hour, day_of, hour_of, is_late
 from adfunnel.functions.funnel import (
     COUNTS,
     click_spend,
@@ -20,7 +20,8 @@ from adfunnel.functions.funnel import (
     stage_counts,
     total_spend,
 )
-from adfunnel.operators.ranges import during
+from adfunnel.operators.ranges import dates_of, during, is_on
+from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR, PAIR_HOUR
 
 
@@ -55,9 +56,14 @@ def daily_from_hourly(hourly: DataFrame) -> DataFrame:
 
 
 def missed_hours(events: DataFrame, hourly: DataFrame, as_of: datetime | None) -> DataFrame:
-    """Metrics for the finished hours of which ``hourly`` has no row under any campaign."""
-    finished = hourly_metrics(during(events, "ts", until=current_hour(as_of)))
-    return finished.join(hourly.select("hour").distinct(), "hour", "left_anti")
+    """Metrics for the finished hours of which ``hourly`` has no row under any campaign.
+
+    Days with all their hours stored are not read, so the work follows the outage and not the history.
+    """
+    stored = hourly.select("hour").distinct()
+    full_days = stored.groupBy(day_of("hour").alias("day")).count().where(F.col("count") == 24)
+    candidates = during(events, "ts", until=current_hour(as_of)).where(~is_on(events, "ts", dates_of(full_days, "day")))
+    return hourly_metrics(candidates).join(as_lookup(stored), "hour", "left_anti")
 
 
 def late_hours(arrivals: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
@@ -66,16 +72,6 @@ def late_hours(arrivals: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> D
     return late.groupBy(*PAIR, hour_of("ts").alias("hour")).agg(F.count("*").alias("late_events"))
 
 
-def events_in_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
-    """The events that fall in the given pairs and hours. Of a stored log, only their dates are read."""
-    date_column = DATE_COLUMN["ts"]
-    if date_column in events.columns:
-        dates = hours.agg(F.collect_set(day_of("hour"))).first()[0]
-        events = events.where(F.col(date_column).isin(dates))
-    wanted = events.withColumn("hour", hour_of("ts")).join(hours, list(PAIR_HOUR), "left_semi")
-    return wanted.select(*schemas.EVENT.names)
-
-
 def reconcile(events: DataFrame, hourly: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """The hourly rows that are missing, have no events behind them, or differ from the log.
 

@@ -51,7 +51,7 @@ class SharedUsers:
         classes = checkpointed(_classes(visits))
         ordinary = _ordinary_overlaps(members.join(roamers, "user_id", "left_anti"))
         campaigns = checkpointed(sizes.join(classes, "campaign_id", "left"))
-        return cls(campaigns, ordinary, checkpointed(_class_overlaps(visits, classes, roaming_above)))
+        return cls(campaigns, ordinary, checkpointed(_class_overlaps(visits, classes, roaming_above + 1)))
 
     def count(self, proposed: DataFrame | None = None) -> DataFrame:
         """``shared_users`` and ``combined_users`` of the pairs with an ordinary user in common or proposed."""

@@ -101,6 +101,7 @@ def heavy_users(events: DataFrame, min_share: float = 0.001) -> DataFrame:
         events.select("user_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        .groupBy(F.lit("all"))  # Unlike a global aggregate, this does not try to merge nothing.
         .agg(merged.alias("sketch"), F.sum("events").alias("total_events"))
         .select(F.inline(frequent).alias("user_id", "estimated_events"), "total_events")
         .where(F.col("estimated_events") > F.col("total_events") * (0.9 * min_share))

@@ -9,11 +9,11 @@ bunched in time. They decide only where the work happens, never its result.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import MAX_PIECES, piece_rows
-from adfunnel.sources.scratch import checkpointed
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
@@ -61,14 +61,12 @@ class Timeline:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Look for oversized keys, which reads ``rows`` twice but shuffles only a small sample of them."""
         cuts = _find_cuts(rows, key, order)
-        if cuts is None:
-            return cls(rows, key, order, has_cuts=False)
-        return cls(_with_slices(rows, cuts, key, order), key, order, has_cuts=True)
+        return cls(_with_slices(rows, cuts, key, order) if cuts else rows, key, order, has_cuts=bool(cuts))
 
     @property
     def slice_key(self) -> list[str]:
         """Columns whose groups are small enough for one task."""
-        return [*self.key, SLICE] if self.has_cuts else list(self.key)
+        return [*self.key, IS_CUT, SLICE] if self.has_cuts else list(self.key)
 
     def with_rows(self, rows: DataFrame) -> "Timeline":
         """The same slices over rows that were derived from ``self.rows``."""
@@ -77,16 +75,14 @@ class Timeline:
     def look_back(self, within: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add columns that aggregate the earlier rows of the same key and the same ``within`` values."""
         group = [*self.slice_key, *within]
-        in_slice = _earlier_rows(group, self.order)
-        rows, carried = self.rows, dict.fromkeys(columns, F.lit(None))
+        earlier = _earlier_rows(group, self.order)
+        rows = self.rows.withColumns({name: run.aggregate(run.value).over(earlier) for name, run in columns.items()})
+        carried = dict.fromkeys(columns, F.lit(None))
         if self.has_cuts:
             rows = rows.join(self._earlier_slices(within, columns), group, "left")
             carried = {name: F.col(f"_carried.{name}") for name in columns}
-        added = {
-            name: running.combine(running.aggregate(running.value).over(in_slice), carried[name])
-            for name, running in columns.items()
-        }
-        return self.with_rows(rows.withColumns(added).drop("_carried"))
+        whole = {name: run.combine(F.col(name), carried[name]) for name, run in columns.items()}
+        return self.with_rows(rows.withColumns(whole).drop("_carried"))
 
     def join_per_key(self, facts: DataFrame) -> "Timeline":
         """Join on ``facts``, which has one row per key, copying it to each slice of a key that was cut."""
@@ -97,9 +93,9 @@ class Timeline:
     def _earlier_slices(self, within: Sequence[str], columns: dict[str, Running]) -> DataFrame:
         """For each slice of a key that was cut, the aggregates of all slices before it."""
         group = [*self.slice_key, *within]
-        totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+        totals = [run.aggregate(run.value).alias(name) for name, run in columns.items()]
         before = _earlier_rows([*self.key, *within], [SLICE])
-        carried = [running.aggregate(name).over(before).alias(name) for name, running in columns.items()]
+        carried = [run.aggregate(name).over(before).alias(name) for name, run in columns.items()]
         slices = self.rows.where(IS_CUT).groupBy(*group).agg(*totals)
         return slices.select(*group, F.struct(*carried).alias("_carried"))
 
@@ -108,8 +104,8 @@ def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The sorted places at which each oversized key is cut, ``MAX_PIECES`` in all at most; or None."""
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """The sorted places at which each oversized key is cut: ``MAX_PIECES`` at most, so safe to broadcast."""
     total_rows = rows.count()
     slice_rows = piece_rows(rows.sparkSession, total_rows)
     if total_rows <= slice_rows:
@@ -119,20 +115,18 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     sample = rows.where(F.pmod(F.xxhash64(*key, *order), stride) == 0)
     numbered = sample.select(*key, F.struct(*order).alias("cut"), place.alias("place"))
     cuts = numbered.where(F.col("place") % (slice_rows // stride) == 0)
-    if cuts.count() == 0:
-        return None
     bounded = cuts.orderBy(F.xxhash64("cut")).limit(MAX_PIECES)
-    return checkpointed(bounded.groupBy(*key).agg(F.sort_array(F.collect_list("cut")).alias("_cuts")))
+    return bounded.groupBy(*key).agg(F.sort_array(F.collect_list("cut")).alias("_cuts")).toArrow()
 
 
-def _with_slices(rows: DataFrame, cuts: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_slices(rows: DataFrame, cuts: pa.Table, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice by binary search in the cuts of its key.
 
     The search is unrolled into projections. That keeps it in generated code, where the broadcast array
     is read in place and not copied for every row.
     """
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    rows = rows.join(F.broadcast(cuts), list(key), "left")
+    most_cuts = max(map(len, cuts["_cuts"]))
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(key), "left")
     rows = rows.withColumns({IS_CUT: F.isnotnull("_cuts"), SLICE: F.lit(0)})
     position, found = F.struct(*order), F.col(SLICE)
     for power in reversed(range(most_cuts.bit_length())):

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.clock import HOUR, utc
+from adfunnel.functions.clock import HOUR, last_full_hour, utc
 from adfunnel.functions.drops import BASELINE_HOURS, THRESHOLD
 from adfunnel.operators import alerts, detection
 from adfunnel.schemas import FINDING
@@ -27,7 +27,7 @@ def raise_ctr_alerts(
     drops = detection.last_hour_drops(inputs.read_hourly(spark, hourly_path), as_of, threshold, baseline_hours)
     added = checkpointed(log.unknown(detection.to_alerts(drops, threshold, F.lit(as_of)), FINDING))
     log.append(added)
-    return log.on_dates_of(added).join(added, "alert_id", "left_semi")
+    return log.read([last_full_hour(as_of).date()]).join(added, "alert_id", "left_semi")
 
 
 def backfill_ctr_alerts(

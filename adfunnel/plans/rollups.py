@@ -48,11 +48,10 @@ def catch_up_hourly(
 ) -> DataFrame:
     """After an outage, add the finished hours that were never rolled up. Returns the table.
 
-    This is an upsert although it only adds rows: an hour that an append had left half filled would no
-    longer look missed.
+    The write is all or nothing, because an hour that was left half filled would no longer look missed.
     """
     hourly = tables.hourly_table(spark, hourly_path)
-    hourly.upsert(rollups.missed_hours(inputs.read_events(spark, log_path), hourly.scan(), as_of))
+    hourly.upsert_whole(rollups.missed_hours(inputs.read_events(spark, log_path), hourly.scan(), as_of))
     return hourly.read()
 
 
@@ -64,11 +63,12 @@ def restate_late_events(spark: SparkSession, feed_path: str, log_path: str, hour
     """
     log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
     arrivals = deliveries.first_arrivals(inputs.read_feed(spark, feed_path))
-    with staged(log.unknown(arrivals)) as new, staged(rollups.late_hours(new)) as late:
-        events = rollups.events_in_hours(log.scan(), late).unionByName(rollups.events_in_hours(new, late))
-        stored = hourly.on_dates_of(late).select(*PAIR_HOUR, F.lit(True).alias("replaced"))
+    with staged(arrivals) as arrived, staged(log.unknown(arrived)) as new:
+        late = rollups.late_hours(new)
+        dates = ranges.dates_of(late, "hour")
+        stored = hourly.read(dates).select(*PAIR_HOUR, F.lit(True).alias("replaced"))
         restated = checkpointed(
-            rollups.hourly_metrics(events)
+            rollups.hourly_metrics(log.read(dates).unionByName(new.select(*schemas.EVENT.names)))
             .join(late, list(PAIR_HOUR))
             .join(stored, list(PAIR_HOUR), "left")
             .select(*schemas.HOURLY.names, "late_events", F.isnotnull("replaced").alias("replaced"))

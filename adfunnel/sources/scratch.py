@@ -23,8 +23,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder under the shared root."""
-    return OwnFolder.create(Location(spark, shared_root(spark)), f"adfunnel-{label}")
+    """A new, empty folder under the shared root, beside the others of this application."""
+    application = Location(spark, shared_root(spark)) / f"adfunnel-{spark.sparkContext.applicationId}"
+    return OwnFolder.create(application, label)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def rewritten(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """
     folder = folder or scratch_folder(rows.sparkSession, "step")
     rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -52,13 +53,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield rewritten(rows, folder)
     finally:
         folder.remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

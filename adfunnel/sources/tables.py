@@ -3,20 +3,22 @@
 A table takes one writer at a time. Any Parquet reader can read it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from secrets import randbits
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adfunnel import schemas
-from adfunnel.functions.clock import DATE_COLUMN
-from adfunnel.operators.merge import merge_rows, only_new
+from adfunnel.functions.clock import DATE_COLUMN, around, day_of
+from adfunnel.operators.merge import narrowed_to, not_replaced, only_new
+from adfunnel.operators.ranges import dates_of, is_on
+from adfunnel.session import configure
 from adfunnel.sources.files import Location, OwnFolder
 from adfunnel.sources.inputs import read_parquet
-from adfunnel.sources.scratch import cached
+from adfunnel.sources.scratch import rewritten
 
 # Parquet readers skip names that start with an underscore.
 REDO_FOLDER = "_redo"
@@ -26,13 +28,18 @@ REPLAYED = "_REPLAYED"
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is unique on ``key`` and split by the UTC date of ``time_column``."""
+    """A table that is unique on ``key`` and split by the UTC date of ``time_column``.
+
+    A key that does not include the time may be stored under any date, so all dates are searched for it.
+    If copies are known to lie at most ``search_days`` apart, saying so spares the rest of the table.
+    """
 
     location: Location
     schema: StructType
     key: Sequence[str]
     time_column: str
     file_order: Sequence[str]
+    search_days: int | None = None
 
     @property
     def date_column(self) -> str:
@@ -40,6 +47,7 @@ class Table:
 
     def open(self) -> "Table":
         """Make the table ready for writing: create it if need be, and finish an interrupted upsert."""
+        configure(self.location.spark)
         self.location.make_folder()
         if self.location.holds("*.parquet"):
             raise ValueError(f"{self.location.path} is not split by {self.date_column}; import it first")
@@ -56,25 +64,30 @@ class Table:
         schema = StructType([*fields, StructField(self.date_column, schemas.DATE)])
         return read_parquet(self.location.spark, self.location.path, schema)
 
-    def read(self) -> DataFrame:
-        """All rows, with exactly the declared columns."""
-        return self._declared(self.scan())
-
-    def on_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the dates that ``rows`` touch. No other folder is read."""
-        return self._on(self._dates(rows))
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows of the given dates or of all, with exactly the declared columns."""
+        rows = self.scan()
+        return self._declared(rows if dates is None else rows.where(is_on(rows, self.time_column, dates)))
 
     def unknown(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """The ``rows`` whose key is not stored. A key that includes the time is sought on its date only."""
+        """The ``rows`` whose key is not stored. They are read more than once, so stage costly ones."""
         key = key or self.key
         if self._is_empty():
             return rows
-        stored = self.on_dates_of(rows) if self.time_column in key else self.scan()
-        return only_new(rows, stored, key)
+        if self.time_column in key:
+            return only_new(rows, self.read(dates_of(rows, self.time_column)), key)
+        days = self.search_days
+        stored = self.read(None if days is None else around(dates_of(rows, self.time_column), days, days))
+        return only_new(rows, narrowed_to(rows, stored, key), key)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that the caller knows to be new."""
-        self._writer(rows).mode("append").parquet(self.location.path)
+        """Add rows that the caller knows to be new.
+
+        Hadoop commits every finished task that it finds under the attempt number, including those of a
+        killed job. A number of its own keeps this write from adopting such leftovers as duplicates.
+        """
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.mode("append").parquet(self.location.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored: the first write wins. ``rows`` must not repeat a key.
@@ -88,19 +101,23 @@ class Table:
         self.append_new(read_parquet(self.location.spark, source_path, self.schema))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace by key: the last write wins. ``rows`` must not repeat a key.
+        """Insert or replace by key: the last write wins. ``rows`` must not repeat a key."""
+        if self._is_empty():
+            self.append(rows)
+        else:
+            self.upsert_whole(rows)
+
+    def upsert_whole(self, rows: DataFrame) -> None:
+        """Upsert so that, after a stop, the next writer finds all of ``rows`` stored or none.
 
         Only the dates of ``rows`` are rewritten. Spark replaces a folder by deleting it and moving
         another in, and a stop in between would lose rows that nothing can recompute. So the merged
         dates are first saved whole, and ``open`` writes them again if this call does not finish.
         """
-        with cached(self._declared(rows)) as incoming:
-            dates = self._dates(incoming)
-            if not dates:
-                return
-            merged = incoming if self._is_empty() else merge_rows(self._on(dates), incoming, self.key)
-            redo = OwnFolder.create(self.location / REDO_FOLDER, "upsert")
-            merged.write.mode("append").parquet(redo.path)
+        redo = OwnFolder.create(self.location / REDO_FOLDER, "upsert")
+        incoming = rewritten(self._declared(rows), redo)
+        survivors = not_replaced(self.read(dates_of(incoming, self.time_column)), incoming, self.key)
+        survivors.write.mode("append").parquet(redo.path)
         (redo / READY).touch()
         self._replace_dates(redo)
         redo.remove(first=READY)
@@ -111,20 +128,13 @@ class Table:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
-    def _dates(self, rows: DataFrame) -> list[date]:
-        """The distinct dates of ``rows``: one value per folder, however many rows there are."""
-        return rows.agg(F.collect_set(F.to_date(self.time_column))).first()[0]
-
-    def _on(self, dates: list[date]) -> DataFrame:
-        return self._declared(self.scan().where(F.col(self.date_column).isin(dates)))
-
     def _replace_dates(self, redo: Location) -> None:
         writer = self._writer(read_parquet(redo.spark, redo.path, self.schema))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a quiet date one file and spreads a busy one over many tasks."""
-        dated = self._declared(rows).withColumn(self.date_column, F.to_date(self.time_column))
+        dated = self._declared(rows).withColumn(self.date_column, day_of(self.time_column))
         return (
             dated.hint("rebalance", self.date_column)
             .sortWithinPartitions(self.date_column, *self.file_order)
@@ -132,8 +142,8 @@ class Table:
         )
 
 
-def event_log(spark: SparkSession, path: str) -> Table:
-    return Table(Location(spark, path), schemas.EVENT, ["event_id"], "ts", ["ts"]).open()
+def event_log(spark: SparkSession, path: str, search_days: int | None = None) -> Table:
+    return Table(Location(spark, path), schemas.EVENT, ["event_id"], "ts", ["ts"], search_days).open()
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:

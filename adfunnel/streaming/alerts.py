@@ -1,17 +1,19 @@
 """Click-through alerts from the live feed, raised as each hour closes."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.functions.clock import HOUR, hour_closes_at, is_late
+from adfunnel.functions.clock import around, hour_closes_at, is_late
 from adfunnel.functions.drops import BASELINE_HOURS, THRESHOLD
 from adfunnel.operators import detection, rollups
+from adfunnel.operators.ranges import dates_of
 from adfunnel.schemas import FINDING, PAIR_HOUR
 from adfunnel.sources import tables
-from adfunnel.sources.scratch import cached
+from adfunnel.sources.scratch import staged
 from adfunnel.streaming import runtime
 from adfunnel.streaming.intake import KEPT, stream_outcomes
 
@@ -39,17 +41,17 @@ def start_alerts(
 ) -> StreamingQuery:
     """Write each hour to the hourly table as it closes, then test it against the history stored there."""
     hourly, log = tables.hourly_table(spark, hourly_path), tables.alert_log(spark, alerts_path)
-    earliest = F.col("hour") - F.lit(detection.history_hours(baseline_hours) * HOUR)
-    look_back = F.explode(F.sequence(earliest, "hour", F.lit(HOUR))).alias("hour")
+    days_back = math.ceil(detection.history_hours(baseline_hours) / 24)
 
     def store_and_test(rows: DataFrame, _: int) -> None:
-        with cached(rows) as closed:
-            if closed.count() == 0:
+        with staged(rows) as closed:
+            dates = dates_of(closed, "hour")
+            if not dates:
                 return
             hourly.upsert(closed)
-            history = hourly.on_dates_of(closed.select("hour").distinct().select(look_back))
+            history = hourly.read(around(dates, days_back, 0))
             drops = detection.all_drops(history, ["ctr"], threshold, baseline_hours)
-            with cached(drops.join(closed, list(PAIR_HOUR), "left_semi")) as found:
+            with staged(drops.join(closed, list(PAIR_HOUR), "left_semi")) as found:
                 log.append_new(detection.to_alerts(found, threshold, hour_closes_at("hour")), FINDING)
 
     writer = closed_hours(stream_outcomes(spark, intake_dir)).writeStream.foreachBatch(store_and_test)

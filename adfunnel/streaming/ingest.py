@@ -17,14 +17,17 @@ def start_ingest(
     rejected_path: str,
     receipts_path: str,
     checkpoint_dir: str,
+    search_days: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate batch requests as they land and store each event once.
 
     The log itself says which ids are known. So no event is too late, a repeated micro-batch adds
-    nothing, and events that batch jobs stored while the stream was stopped count as well.
+    nothing, and events that batch jobs stored while the stream was stopped count as well. That
+    takes a scan of the log's ids per micro-batch. If senders never move a resent event by more than
+    ``search_days``, set it, and only the dates near those of the micro-batch are scanned.
     """
-    log = tables.event_log(spark, log_path)
+    log = tables.event_log(spark, log_path, search_days)
     rejected, receipts = tables.rejected_requests(spark, rejected_path), tables.receipt_log(spark, receipts_path)
 
     def store(checked: DataFrame, _: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from adfunnel import schemas
 from adfunnel.operators.deliveries import ARRIVAL_ORDER, DELIVERY_KEY, is_valid, with_default_cost
-from adfunnel.operators.merge import first_per_key, known_keys
+from adfunnel.operators.merge import first_per_key, narrowed_to
 from adfunnel.session import configure
 from adfunnel.sources import inputs
 from adfunnel.sources.files import Location, OwnFolder
@@ -79,7 +79,7 @@ def start_intake(
 
 
 def _mark_stored(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    logged = known_keys(arrivals, events, ["event_id"]).withColumn("is_logged", F.lit(True))
+    logged = narrowed_to(arrivals, events, ["event_id"]).select("event_id", F.lit(True).alias("is_logged"))
     outcome = F.when(F.col("is_logged") & (F.col("outcome") == KEPT), STORED).otherwise(F.col("outcome"))
     return arrivals.join(logged, "event_id", "left").select(*schemas.DELIVERY.names, outcome.alias("outcome"))
 
