@@ -86,7 +86,7 @@ def round_rate(value: Column) -> Column:
 
 
 def health_status(min_ctr: float = MIN_CTR, min_activation: float = MIN_ACTIVATION) -> Column:
-    """Judge a row by its counts. Rates are unrounded, and one exactly on its floor is healthy."""
+    """The health of a row by its counts. Rates are unrounded, and one exactly on its floor is healthy."""
     few_clicks = scorecard_rate(*RATES["ctr"]) < min_ctr
     few_activations = scorecard_rate(*RATES["signup_to_activation"]) < min_activation
     return F.when(few_clicks | few_activations, AT_RISK).otherwise(HEALTHY)

@@ -7,6 +7,7 @@ Training rows see rates from the other folds only; otherwise each would be told
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,7 @@ from adfunnel.functions.funnel import ACTIVATION, CLICK, IMPRESSION, SIGNUP, is_
 from adfunnel.operators.journeys import time_of
 from adfunnel.operators.skew import as_lookup
 from adfunnel.operators.timeline import Timeline, count_of, least
-from adfunnel.schemas import JOURNEY, PAIR
+from adfunnel.schemas import PAIR
 from adfunnel.sources.scratch import checkpointed, rewritten
 
 CLICK_HORIZON = timedelta(minutes=30)
@@ -31,6 +32,8 @@ SCORED_FOLD = FOLDS
 EFFECT_SPREAD = 0.5
 # A user is taken to be average until about this many clicks say otherwise.
 USER_PRIOR_CLICKS = 2
+# The pull of each standardised coefficient towards 0, which fades as training rows grow.
+PENALTY = 10.0
 MAX_LOG_ODDS = 12.0
 
 
@@ -40,62 +43,66 @@ def click_probabilities(events: DataFrame, cutoff: datetime, horizon: timedelta
     Besides campaign and channel, the model knows the time of day, how readily the user has clicked so
     far, and how often they have already seen and clicked this campaign.
     """
-    examples = _in_folds(_labelled(events, IMPRESSION, CLICK, horizon).join(_user_history(events), "event_id"), cutoff)
-    base_rate = _base_rate(examples)
-    readiness = (F.col("user_clicks") + USER_PRIOR_CLICKS) / (F.col("user_seen") * base_rate + USER_PRIOR_CLICKS)
-    angle = F.hour("ts") * (math.tau / 24)
-    features = [F.log(readiness), F.log1p("campaign_seen"), F.log1p("campaign_clicks"), F.sin(angle), F.cos(angle)]
-    return _fit_and_score(examples, base_rate, features).withColumnRenamed("label", "clicked")
-
-
-def activation_probabilities(
-    events: DataFrame, cutoff: datetime, horizon: timedelta = ACTIVATION_HORIZON
-) -> DataFrame:
-    """Learn from the signups before ``cutoff`` and score the others."""
-    examples = _in_folds(_labelled(events, SIGNUP, ACTIVATION, horizon), cutoff)
-    return _fit_and_score(examples, _base_rate(examples), []).withColumnRenamed("label", "activated")
-
-
-def _labelled(events: DataFrame, subject: str, outcome: str, horizon: timedelta) -> DataFrame:
-    """Each ``subject`` event, and whether its journey has an ``outcome`` within ``horizon`` of it."""
-    backwards = events.where(is_type(subject, outcome)).withColumns(
-        {"age": -F.unix_micros("ts"), "is_subject": is_type(subject)}
-    )
-    timeline = Timeline.of(backwards, JOURNEY, ["age", "is_subject", "event_id"])
-    rows = timeline.look_back(next_outcome=least(time_of(outcome))).rows.where("is_subject")
-    in_time = micros_between("ts", "next_outcome") <= horizon // MICROSECOND
-    return rows.select("event_id", "ts", *PAIR, in_time.eqNullSafe(True).alias("label"))
-
-
-def _user_history(events: DataFrame) -> DataFrame:
-    """For each impression, what its user did strictly earlier.
-
-    An impression appears twice: as a question ahead of everything at its instant, and as a fact.
-    """
+    # An impression appears twice: as a question ahead of everything at its instant, and as a fact.
     roles = F.when(is_type(IMPRESSION), F.lit([False, True])).otherwise(F.lit([True]))
     rows = events.where(is_type(IMPRESSION, CLICK)).withColumn("is_fact", F.explode(roles))
     seen, clicks = (count_of(F.col("is_fact") & is_type(stage)) for stage in (IMPRESSION, CLICK))
     timeline = (
-        Timeline.of(rows, ["user_id"], ["ts", "is_fact", "event_id"])
+        _questions_and_facts(rows, cutoff)
         .look_back(user_seen=seen, user_clicks=clicks)
         .look_back(within=["campaign_id"], campaign_seen=seen, campaign_clicks=clicks)
     )
-    history = ["user_seen", "user_clicks", "campaign_seen", "campaign_clicks"]
-    return timeline.rows.where(~F.col("is_fact")).select("event_id", *history)
+    examples = Examples.of(timeline, CLICK, horizon, ["user_seen", "user_clicks", "campaign_seen", "campaign_clicks"])
+    usual_clicks = F.col("user_seen") * examples.base_rate
+    readiness = (F.col("user_clicks") + USER_PRIOR_CLICKS) / (usual_clicks + USER_PRIOR_CLICKS)
+    angle = F.hour("ts") * (math.tau / 24)
+    features = [F.log(readiness), F.log1p("campaign_seen"), F.log1p("campaign_clicks"), F.sin(angle), F.cos(angle)]
+    return _fit_and_score(examples, features).withColumnRenamed("label", "clicked")
+
+
+def activation_probabilities(events: DataFrame, cutoff: datetime, horizon: timedelta = ACTIVATION_HORIZON) -> DataFrame:
+    """Learn from the signups before ``cutoff`` and score the others."""
+    rows = events.where(is_type(SIGNUP, ACTIVATION)).withColumn("is_fact", is_type(ACTIVATION))
+    examples = Examples.of(_questions_and_facts(rows, cutoff), ACTIVATION, horizon)
+    return _fit_and_score(examples, []).withColumnRenamed("label", "activated")
 
 
-def _in_folds(examples: DataFrame, cutoff: datetime) -> DataFrame:
-    fold = F.when(F.col("ts") < utc(cutoff), F.pmod(F.hash("event_id"), FOLDS)).otherwise(SCORED_FOLD)
-    return checkpointed(examples.withColumn("fold", fold))
+def _questions_and_facts(rows: DataFrame, cutoff: datetime) -> Timeline:
+    """Each user's rows in order. Only questions that will be scored take their long id into the shuffle."""
+    tie, is_scored = F.hash("event_id"), F.col("ts") >= utc(cutoff)
+    columns = {
+        "tie": tie,
+        "fold": F.when(is_scored, SCORED_FOLD).otherwise(F.pmod(tie, FOLDS)),
+        "event_id": F.when(is_scored & ~F.col("is_fact"), F.col("event_id")),
+    }
+    return Timeline.of(rows.withColumns(columns), ["user_id"], ["ts", "is_fact", "tie"])
 
 
 def _is_training() -> Column:
     return F.col("fold") != SCORED_FOLD
 
 
-def _base_rate(examples: DataFrame) -> float:
-    """The training rows' share of successes, kept off 0 and 1."""
-    return examples.where(_is_training()).agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0]
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows, with the number of those for training and of the successes among these."""
+
+    rows: DataFrame
+    trials: int
+    successes: int
+
+    @classmethod
+    def of(cls, timeline: Timeline, outcome: str, horizon: timedelta, history: Sequence[str] = ()) -> "Examples":
+        """Label each question by whether its journey has an ``outcome`` within ``horizon`` of it."""
+        relevant = timeline.with_rows(timeline.rows.where(~F.col("is_fact") | is_type(outcome)))
+        questions = relevant.look_ahead(within=PAIR, next_outcome=least(time_of(outcome))).rows.where(~F.col("is_fact"))
+        label = (micros_between("ts", "next_outcome") <= horizon // MICROSECOND).eqNullSafe(True).alias("label")
+        rows = checkpointed(questions.select("event_id", "ts", *PAIR, "fold", label, *history))
+        return cls(rows, *rows.where(_is_training()).agg(F.count("*"), F.count_if("label")).first())
+
+    @property
+    def base_rate(self) -> float:
+        """The training rows' share of successes, kept off 0 and 1."""
+        return (self.successes + 1) / (self.trials + 2)
 
 
 def _logit(chance: Column) -> Column:
@@ -106,9 +113,9 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))))
 
 
-def _pair_effects(examples: DataFrame, base_rate: float) -> DataFrame:
+def _pair_effects(examples: Examples) -> DataFrame:
     """Per pair and fold, how far its channel, its campaign and the pair itself move the log-odds."""
-    cells = examples.groupBy(*PAIR, F.col("fold").alias("own_fold")).agg(
+    cells = examples.rows.groupBy(*PAIR, F.col("fold").alias("own_fold")).agg(
         F.count_if(_is_training()).alias("trials"), F.count_if(_is_training() & F.col("label")).alias("successes")
     )
     other_fold = F.col("fold") != F.col("own_fold")
@@ -117,8 +124,8 @@ def _pair_effects(examples: DataFrame, base_rate: float) -> DataFrame:
         .groupBy(*PAIR, "fold")
         .agg(*(F.sum(F.when(other_fold, F.col(name)).otherwise(0)).alias(name) for name in ("trials", "successes")))
     )
-    prior_trials = 1 / (EFFECT_SPREAD**2 * base_rate * (1 - base_rate))
-    base_odds = _logit(F.lit(base_rate))
+    prior_trials = 1 / (EFFECT_SPREAD**2 * examples.base_rate * (1 - examples.base_rate))
+    base_odds = _logit(F.lit(examples.base_rate))
 
     def effect(successes: Column, trials: Column, expected_odds: Column) -> Column:
         return _logit((successes + _sigmoid(expected_odds) * prior_trials) / (trials + prior_trials)) - expected_odds
@@ -130,17 +137,15 @@ def _pair_effects(examples: DataFrame, base_rate: float) -> DataFrame:
     return effects.select(*PAIR, "fold", "channel_effect", "campaign_effect", own.alias("pair_effect"))
 
 
-def _fit_and_score(examples: DataFrame, base_rate: float, features: Sequence[Column]) -> DataFrame:
+def _fit_and_score(examples: Examples, features: Sequence[Column]) -> DataFrame:
+    """Without both successes and failures to learn from, every row gets the base rate."""
     features = [F.col("channel_effect"), F.col("campaign_effect"), F.col("pair_effect"), *features]
-    described = examples.join(rewritten(_pair_effects(examples, base_rate)), [*PAIR, "fold"])
-    training = described.where(_is_training())
-    log_odds = _logit(F.lit(base_rate))
-    trials, successes = examples.where(_is_training()).agg(F.count("*"), F.count_if("label")).first()
-    if 0 < successes < trials:
-        regression = LogisticRegression(regParam=10 / trials, maxIter=50, tol=1e-4)
-        model = regression.fit(
-            training.select(array_to_vector(F.array(*features)).alias("features"), F.col("label").cast("double"))
-        )
+    described = examples.rows.join(rewritten(_pair_effects(examples)), [*PAIR, "fold"])
+    log_odds = _logit(F.lit(examples.base_rate))
+    if 0 < examples.successes < examples.trials:
+        vector = array_to_vector(F.array(*features)).alias("features")
+        training = described.where(_is_training()).select(vector, F.col("label").cast("double"))
+        model = LogisticRegression(regParam=PENALTY / examples.trials, maxIter=50, tol=1e-4).fit(training)
         terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
         log_odds = sum(terms, F.lit(model.intercept))
     return described.where(~_is_training()).select("event_id", *PAIR, "label", _sigmoid(log_odds).alias("probability"))

@@ -16,7 +16,7 @@ from adfunnel.functions.drops import BASELINE_HOURS, DROP_DECIMALS, THRESHOLD
 from adfunnel.operators.detection import history_hours
 from adfunnel.schemas import PAIR
 
-JUDGED_SCHEMA = (
+WITH_VERDICT = (
     "campaign_id string, channel string, hour long, ctr double, "
     "verdict struct<baseline_ctr: double, baseline_rows: long, alerted: boolean>"
 )
@@ -29,7 +29,7 @@ def clean_baseline_verdicts(
     """Every stored hour with its clean baseline and whether its click-through rate dropped against it."""
     reach = history_hours(baseline_hours)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_pair, clean_hours, clean_rates = None, deque(), deque()
         for batch in batches:
             verdicts = []
@@ -50,6 +50,6 @@ def clean_baseline_verdicts(
         hourly.select(*PAIR, hour_number("hour").alias("hour"), "ctr")
         .repartition(*PAIR)
         .sortWithinPartitions(*PAIR, "hour")
-        .mapInArrow(judge, JUDGED_SCHEMA)
+        .mapInArrow(add_verdicts, WITH_VERDICT)
         .select(*PAIR, F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "ctr", "verdict.*")
     )

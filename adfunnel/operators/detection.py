@@ -8,12 +8,20 @@ skipped, while a stored 0 counts.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
 from adfunnel.functions.clock import HOUR, hour_number, last_full_hour, utc
-from adfunnel.functions.drops import BASELINE_HOURS, CTR_DROP, THRESHOLD, alert_message, finding_id, relative_drop
+from adfunnel.functions.drops import (
+    BASELINE_HOURS,
+    CTR_DROP,
+    DROP_DECIMALS,
+    THRESHOLD,
+    alert_message,
+    finding_id,
+    relative_drop,
+)
 from adfunnel.functions.funnel import count_sum, rate
 from adfunnel.operators.ranges import during
 from adfunnel.schemas import PAIR, PAIR_HOUR
@@ -33,9 +41,12 @@ def _look_back(hourly: DataFrame, tested: datetime, baseline_hours: int) -> Data
     return during(hourly, "hour", tested - history_hours(baseline_hours) * HOUR, tested + HOUR)
 
 
+def _hours_before(baseline_hours: int) -> WindowSpec:
+    return Window.partitionBy(*PAIR).orderBy("hour_number").rangeBetween(-history_hours(baseline_hours), -1)
+
+
 def _trailing_mean(rate_name: str, baseline_hours: int) -> Column:
-    by_clock = Window.partitionBy(*PAIR).orderBy("hour_number")
-    return F.avg(rate_name).over(by_clock.rangeBetween(-history_hours(baseline_hours), -1))
+    return F.avg(rate_name).over(_hours_before(baseline_hours))
 
 
 def ctr_baseline(
@@ -98,6 +109,31 @@ def all_drops(
     )
 
 
+def significant_drops(
+    hourly: DataFrame, threshold: float = THRESHOLD, baseline_hours: int = BASELINE_HOURS, min_z: float = 3.0
+) -> DataFrame:
+    """The click-through drops in the stored history that chance alone is unlikely to explain.
+
+    The plain test has no minimum volume, so most of its alerts are quiet hours that missed a click or
+    two. Here the baseline is pooled clicks over pooled impressions, and the shortfall must also reach
+    ``min_z`` standard errors, given how the clicks of both periods would split if nothing had changed.
+    """
+    clicks, impressions = F.col("clicks"), F.col("impressions")
+    past = {f"past_{name}": F.sum(name).over(_hours_before(baseline_hours)) for name in ("clicks", "impressions")}
+    all_clicks, share = clicks + F.col("past_clicks"), impressions / (impressions + F.col("past_impressions"))
+    z_score = F.try_divide(all_clicks * share - clicks, F.sqrt(all_clicks * share * (1 - share)))
+    return (
+        hourly.where((impressions > 0) & clicks.isNotNull())
+        .withColumn("hour_number", hour_number("hour"))
+        .withColumns(past)
+        .withColumns({"current_value": clicks / impressions, "baseline_value": rate("past_clicks", "past_impressions")})
+        .withColumn("relative_drop", relative_drop("baseline_value", "current_value"))
+        .withColumn("z_score", F.round(z_score, DROP_DECIMALS))
+        .where((F.col("relative_drop") >= threshold) & (F.col("z_score") >= min_z))
+        .select(*PAIR_HOUR, impressions, clicks, "current_value", "baseline_value", "relative_drop", "z_score")
+    )
+
+
 def to_alerts(drops: DataFrame, threshold: float, triggered_at: Column) -> DataFrame:
     """Rows for the alert log from click-through drops. The id depends on the finding alone."""
     added = {

@@ -18,7 +18,10 @@ from adfunnel.functions.funnel import (
     IMPRESSION,
     SIGNUP,
     STAGES,
+    click_spend,
     is_type,
+    rate,
+    stage_counts,
     stage_number,
     total_spend,
 )
@@ -156,3 +159,19 @@ def click_bursts(events: DataFrame, max_gap: timedelta = timedelta(seconds=30),
         .agg(F.max("ts").alias("last_ts"), F.count("*").alias("clicks"), total_spend().alias("cost"))
         .where(F.col("clicks") >= min_clicks)
     )
+
+
+def burst_impact(events: DataFrame, bursts: DataFrame) -> DataFrame:
+    """What ``click_bursts`` did to each pair that they hit, if every burst stands for one real click.
+
+    That click is taken to have cost the burst's mean price. The rest is what a refund claim would name.
+    """
+    extra_clicks = F.col("clicks") - 1
+    excess = bursts.groupBy(*PAIR).agg(
+        F.count("*").alias("bursts"),
+        F.sum(extra_clicks).alias("excess_clicks"),
+        F.sum(F.col("cost").cast("double") * extra_clicks / F.col("clicks")).alias("excess_cost"),
+    )
+    pairs = events.groupBy(*PAIR).agg(*stage_counts(), click_spend().alias("cost")).drop("signups", "activations")
+    clean_ctr = rate(F.col("clicks") - F.col("excess_clicks"), "impressions")
+    return pairs.join(excess, list(PAIR)).withColumns({"ctr": rate("clicks", "impressions"), "clean_ctr": clean_ctr})

@@ -56,20 +56,17 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     return events.select(*request, "pos", "event.*")
 
 
-def first_accepted_events(checked: DataFrame) -> DataFrame:
-    """The first accepted copy of each event. On equal arrival, single requests go before batches."""
-    events = accepted_events(checked).withColumn("kind", F.col("kind") == BATCH)
-    order = ["received_at", "kind", "request_id", "pos"]
+def first_copies(accepted: DataFrame) -> DataFrame:
+    """The first of the accepted events with each id. On equal arrival, single requests go before batches."""
+    events = accepted.withColumn("is_batch", F.col("kind") == BATCH).drop("kind")
+    order = ["received_at", "is_batch", "request_id", "pos"]
     return first_per_key(events, ["event_id"], order).select(*schemas.EVENT.names)
 
 
 def batch_elements(checked: DataFrame) -> DataFrame:
     """Each element judged alone, as valid or invalid; an empty or malformed request gives one row too."""
-    elements = checked.select(
-        "request_id",
-        F.col("events").isNull().alias("malformed"),
-        F.posexplode_outer("events").alias("pos", "element"),
-    )
+    marked = checked.withColumn("malformed", F.isnull("events"))
+    elements = marked.select("request_id", "malformed", F.posexplode_outer("events").alias("pos", "element"))
     is_valid = F.array_size("element.faults") == 0
     status = (
         F.when(F.col("malformed"), "malformed")

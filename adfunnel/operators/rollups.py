@@ -4,6 +4,7 @@ Rollups are sparse: a period without events has no row. Each is one aggregate wi
 of its only shuffle, so a dominant campaign costs no more than any other.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from adfunnel.functions.funnel import (
 )
 from adfunnel.operators.ranges import dates_of, during, is_on
 from adfunnel.operators.skew import as_lookup
-from adfunnel.schemas import PAIR, PAIR_HOUR
+from adfunnel.schemas import PAIR, PAIR_DAY, PAIR_HOUR
 
 
 def _metrics(events: DataFrame, periods: list[Column | str], total_cost: Column) -> DataFrame:
@@ -72,24 +73,37 @@ def late_hours(arrivals: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> D
     return late.groupBy(*PAIR, hour_of("ts").alias("hour")).agg(F.count("*").alias("late_events"))
 
 
-def reconcile(events: DataFrame, hourly: DataFrame, since: datetime, until: datetime) -> DataFrame:
+def reconcile_hourly(events: DataFrame, hourly: DataFrame, since: datetime, until: datetime) -> DataFrame:
     """The hourly rows that are missing, have no events behind them, or differ from the log.
 
-    Each difference is the log's value minus the stored one. Bounds are cut back to whole hours, as part
-    of an hour could never agree with its stored row.
+    Bounds are cut back to whole hours, as part of an hour could never agree with its stored row.
     """
     since, until = current_hour(since), current_hour(until)
-    measures = [*COUNTS, "cost"]
     logged = hourly_metrics(during(events, "ts", since, until))
-    stored = during(hourly, "hour", since, until)
-    both = logged.select(*PAIR_HOUR, F.struct(*measures).alias("logged")).join(
-        stored.select(*PAIR_HOUR, F.struct(*measures).alias("stored")), list(PAIR_HOUR), "full"
+    return _disagreements(logged, during(hourly, "hour", since, until), PAIR_HOUR)
+
+
+def reconcile_daily(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """The daily rows that are missing, have no hours behind them, or differ from the sum of their hours.
+
+    The two tables are written by separate jobs and outlive the log, so each is the only check on the
+    other. Days that the hourly table does not cover at all are left out.
+    """
+    covered = daily.where(is_on(daily, "day", dates_of(hourly, "hour")))
+    return _disagreements(daily_from_hourly(hourly), covered, PAIR_DAY)
+
+
+def _disagreements(derived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each difference is the derived value minus the stored one, where null or absent is 0."""
+    measures = [*COUNTS, "cost"]
+    both = derived.select(*key, F.struct(*measures).alias("derived")).join(
+        stored.select(*key, F.struct(*measures).alias("stored")), list(key), "full"
     )
-    gaps = {f"{name}_diff": F.zeroifnull(f"logged.{name}") - F.zeroifnull(f"stored.{name}") for name in measures}
+    gaps = {f"{name}_diff": F.zeroifnull(f"derived.{name}") - F.zeroifnull(f"stored.{name}") for name in measures}
     gaps["cost_diff"] = gaps["cost_diff"].cast(schemas.MONEY_SUM)
     status = (
         F.when(F.isnull("stored"), "missing")
-        .when(F.isnull("logged"), "unsupported")
+        .when(F.isnull("derived"), "unsupported")
         .when(F.greatest(*(gap != 0 for gap in gaps.values())), "differs")
     )
-    return both.withColumns({"status": status, **gaps}).where(F.isnotnull("status")).drop("logged", "stored")
+    return both.withColumns({"status": status, **gaps}).where(F.isnotnull("status")).drop("derived", "stored")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Groups are not split into pieces smaller than this many rows, however small the table.
 MIN_PIECE_SETTING = "spark.adfunnel.minPieceRows"
-MIN_PIECE_ROWS = 20_000
+MIN_PIECE_ROWS = 10_000
 
 # Pieces are smaller than tasks so that hashing them to tasks evens out.
 PIECES_PER_TASK = 4

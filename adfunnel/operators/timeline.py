@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adfunnel.operators.skew import MAX_PIECES, piece_rows
+from adfunnel.operators.skew import MAX_PIECES, PIECES_PER_TASK, piece_rows
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 SAMPLES_PER_SLICE = 16
 
+Direction = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -74,15 +76,11 @@ class Timeline:
 
     def look_back(self, within: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add columns that aggregate the earlier rows of the same key and the same ``within`` values."""
-        group = [*self.slice_key, *within]
-        earlier = _earlier_rows(group, self.order)
-        rows = self.rows.withColumns({name: run.aggregate(run.value).over(earlier) for name, run in columns.items()})
-        carried = dict.fromkeys(columns, F.lit(None))
-        if self.has_cuts:
-            rows = rows.join(self._earlier_slices(within, columns), group, "left")
-            carried = {name: F.col(f"_carried.{name}") for name in columns}
-        whole = {name: run.combine(F.col(name), carried[name]) for name, run in columns.items()}
-        return self.with_rows(rows.withColumns(whole).drop("_carried"))
+        return self._sweep(F.asc, within, columns)
+
+    def look_ahead(self, within: Sequence[str] = (), **columns: Running) -> "Timeline":
+        """Add columns that aggregate the later rows of the same key and the same ``within`` values."""
+        return self._sweep(F.desc, within, columns)
 
     def join_per_key(self, facts: DataFrame) -> "Timeline":
         """Join on ``facts``, which has one row per key, copying it to each slice of a key that was cut."""
@@ -90,33 +88,50 @@ class Timeline:
             facts = facts.join(self.rows.select(*self.slice_key).distinct(), list(self.key))
         return self.with_rows(self.rows.join(facts, self.slice_key))
 
-    def _earlier_slices(self, within: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a key that was cut, the aggregates of all slices before it."""
+    def _sweep(self, direction: Direction, within: Sequence[str], columns: dict[str, Running]) -> "Timeline":
+        group = [*self.slice_key, *within]
+        passed = _passed_rows(group, self.order, direction)
+        rows = self.rows.withColumns({name: run.aggregate(run.value).over(passed) for name, run in columns.items()})
+        carried = dict.fromkeys(columns, F.lit(None))
+        if self.has_cuts:
+            rows = rows.join(self._passed_slices(direction, within, columns), group, "left")
+            carried = {name: F.col(f"_carried.{name}") for name in columns}
+        whole = {name: run.combine(F.col(name), carried[name]) for name, run in columns.items()}
+        return self.with_rows(rows.withColumns(whole).drop("_carried"))
+
+    def _passed_slices(self, direction: Direction, within: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        """For each slice of a key that was cut, the aggregates of all slices that the sweep has passed."""
         group = [*self.slice_key, *within]
         totals = [run.aggregate(run.value).alias(name) for name, run in columns.items()]
-        before = _earlier_rows([*self.key, *within], [SLICE])
-        carried = [run.aggregate(name).over(before).alias(name) for name, run in columns.items()]
+        passed = _passed_rows([*self.key, *within], [SLICE], direction)
+        carried = [run.aggregate(name).over(passed).alias(name) for name, run in columns.items()]
         slices = self.rows.where(IS_CUT).groupBy(*group).agg(*totals)
         return slices.select(*group, F.struct(*carried).alias("_carried"))
 
 
-def _earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _passed_rows(group: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """The sorted places at which each oversized key is cut: ``MAX_PIECES`` at most, so safe to broadcast."""
+    """Where to cut each key that is more than one task's share: ``MAX_PIECES`` places in all at most."""
     total_rows = rows.count()
     slice_rows = piece_rows(rows.sparkSession, total_rows)
-    if total_rows <= slice_rows:
+    if total_rows <= slice_rows * PIECES_PER_TASK:
         return None
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    sample = rows.where(F.pmod(F.xxhash64(*key, *order), stride) == 0)
-    numbered = sample.select(*key, F.struct(*order).alias("cut"), place.alias("place"))
-    cuts = numbered.where(F.col("place") % (slice_rows // stride) == 0)
-    bounded = cuts.orderBy(F.xxhash64("cut")).limit(MAX_PIECES)
-    return bounded.groupBy(*key).agg(F.sort_array(F.collect_list("cut")).alias("_cuts")).toArrow()
+    return (
+        rows.where(F.pmod(F.xxhash64(*key, *order), stride) == 0)
+        .select(*key, F.struct(*order).alias("cut"), place.alias("place"))
+        .where(F.col("place") % (slice_rows // stride) == 0)
+        .orderBy(F.xxhash64("cut"))
+        .limit(MAX_PIECES)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= PIECES_PER_TASK)
+        .toArrow()
+    )
 
 
 def _with_slices(rows: DataFrame, cuts: pa.Table, key: Sequence[str], order: Sequence[str]) -> DataFrame:

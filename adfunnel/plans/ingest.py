@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import total_spend
 from adfunnel.operators import deliveries, requests
+from adfunnel.plans.parallel import side_by_side
 from adfunnel.sources import inputs, tables
 from adfunnel.sources.exports import export_parquet
 from adfunnel.sources.scratch import staged
@@ -18,8 +19,11 @@ from adfunnel.sources.tables import Table
 def store_requests(checked: DataFrame, log: Table, rejected: Table, receipts: Table | None = None) -> None:
     """Store what checked requests hold. Bodies are parsed once, and receipts follow the events they confirm."""
     with staged(requests.without_accepted_bodies(checked)) as parsed:
-        rejected.append_new(requests.rejections(parsed))
-        log.append_new(requests.first_accepted_events(parsed))
+        side_by_side(
+            parsed.sparkSession,
+            lambda: rejected.append_new(requests.rejections(parsed)),
+            lambda: log.append_new(requests.first_copies(requests.accepted_events(parsed))),
+        )
         if receipts is not None:
             receipts.append_new(requests.receipts(parsed))
 
@@ -46,9 +50,13 @@ def ingest_event_batches(
 def ingest_feed(spark: SparkSession, feed_path: str, log_path: str, rejected_path: str) -> DataFrame:
     """Add the new events of wholly valid delivery batches to the log. Returns the log."""
     feed, log = inputs.read_feed(spark, feed_path), tables.event_log(spark, log_path)
-    tables.rejected_deliveries(spark, rejected_path).append_new(deliveries.rejected_batches(feed))
+    rejected = tables.rejected_deliveries(spark, rejected_path)
     with staged(deliveries.first_arrivals(deliveries.accepted_batches(feed))) as arrivals:
-        log.append_new(arrivals)
+        side_by_side(
+            spark,
+            lambda: rejected.append_new(deliveries.rejected_batches(feed)),
+            lambda: log.append_new(arrivals),
+        )
     return log.read()
 
 

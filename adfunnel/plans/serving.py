@@ -1,6 +1,7 @@
 """Entry points for readers: the three look-ups, the dashboard refresh and the exports."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import COUNTS
 from adfunnel.functions.text import json_object
 from adfunnel.operators import alerts, dashboard, kpis, ranges, sketches
+from adfunnel.plans.parallel import side_by_side
 from adfunnel.schemas import AUDIENCE_SKETCH, PAIR
 from adfunnel.sources import inputs, tables
 from adfunnel.sources.exports import export_lines, export_parquet
@@ -60,7 +62,8 @@ def refresh_dashboard(
         "clicks_by_campaign_channel": dashboard.clicks_by_campaign_channel(funnel),
         "alert_feed": alerts.alert_feed(inputs.read_alerts(spark, alerts_path)),
     }
-    written = {name: export_parquet(rows, output_dir, name) for name, rows in panels.items()}
+    exports = [partial(export_parquet, rows, output_dir, name) for name, rows in panels.items()]
+    written = dict(zip(panels, side_by_side(spark, *exports)))
     shown = F.struct(F.count("*").alias("alerts_shown"), F.max("triggered_at").alias("newest_alert_at"))
     return totals.withColumn("shown", written["alert_feed"].agg(shown).scalar()).select(*totals.columns, "shown.*")
 

@@ -39,6 +39,11 @@ def ctr_drop_clean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_baseline.clean_baseline_verdicts(Snapshot(spark, data_dir).hourly())
 
 
+def ctr_drop_significant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click-through drops in the stored history that are too large for their traffic to be chance."""
+    return detection.significant_drops(Snapshot(spark, data_dir).hourly())
+
+
 def silent_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that have stopped reporting, which the drop test cannot see."""
     return detection.silent_pairs(Snapshot(spark, data_dir).hourly(), JOBS_RAN_AT)

@@ -37,6 +37,21 @@ FROM ({tests_of(_HOURLY, "click_to_signup")} UNION ALL {tests_of(_HOURLY, "signu
 WHERE relative_drop >= 0.3
 """
 
+CTR_DROP_SIGNIFICANT = f"""
+WITH known AS (FROM {_HOURLY} WHERE impressions > 0 AND clicks IS NOT NULL),
+pooled AS (
+    SELECT campaign_id, channel, now.hour, now.impressions, now.clicks,
+        sum(past.impressions) AS past_impressions, sum(past.clicks) AS past_clicks
+    FROM known now JOIN known past USING (campaign_id, channel)
+    WHERE epoch(now.hour) - epoch(past.hour) BETWEEN 3600 AND 71 * 3600 GROUP BY ALL HAVING past_clicks > 0
+)
+SELECT campaign_id, channel, hour, impressions, clicks, clicks / impressions AS current_value,
+    past_clicks / past_impressions AS baseline_value, round(1 - current_value / baseline_value, 9) AS relative_drop,
+    round((past_clicks * impressions - clicks * past_impressions)
+        / sqrt((clicks + past_clicks) * impressions * past_impressions), 9) AS z_score
+FROM pooled WHERE relative_drop >= 0.3 AND z_score >= 3
+"""
+
 SILENT_CAMPAIGNS = f"""
 SELECT campaign_id, channel, max(hour) AS last_seen_hour,
     date_diff('hour', max(hour), {_TESTED_HOUR})::INT AS silent_hours, count(*) AS active_hours,

@@ -62,4 +62,10 @@ def late_event_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hourly table disagrees with the log, over the full hours that the log covers."""
     data = Snapshot(spark, data_dir)
-    return rollups.reconcile(data.events(), data.hourly(), LOG_STARTS_AT, TAKEN_AT)
+    return rollups.reconcile_hourly(data.events(), data.hourly(), LOG_STARTS_AT, TAKEN_AT)
+
+
+def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily table disagrees with the hourly table, over the days that the hourly table covers."""
+    data = Snapshot(spark, data_dir)
+    return rollups.reconcile_daily(data.hourly(), data.daily())

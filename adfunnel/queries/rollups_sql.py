@@ -61,20 +61,28 @@ SELECT campaign_id, channel, ts::DATE AS day, count(*) AS events, count(*) FILTE
 FROM marked GROUP BY ALL
 """
 
+
+def _disagreements(derived: str, stored: str, period: str) -> str:
+    return f"""
+    SELECT campaign_id, channel, {period},
+        CASE WHEN s.{period} IS NULL THEN 'missing' WHEN d.{period} IS NULL THEN 'unsupported' ELSE 'differs' END
+            AS status,
+        coalesce(d.impressions, 0) - coalesce(s.impressions, 0) AS impressions_diff,
+        coalesce(d.clicks, 0) - coalesce(s.clicks, 0) AS clicks_diff,
+        coalesce(d.signups, 0) - coalesce(s.signups, 0) AS signups_diff,
+        coalesce(d.activations, 0) - coalesce(s.activations, 0) AS activations_diff,
+        (coalesce(d.cost, 0) - coalesce(s.cost, 0))::DECIMAL(28, 6) AS cost_diff
+    FROM ({derived}) d FULL JOIN {stored} s USING (campaign_id, channel, {period})
+    WHERE status <> 'differs' OR impressions_diff <> 0 OR clicks_diff <> 0 OR signups_diff <> 0
+        OR activations_diff <> 0 OR cost_diff <> 0"""
+
+
 ROLLUP_RECONCILIATION = f"""
-WITH compared AS (
-    SELECT campaign_id, channel, hour,
-        CASE WHEN s.hour IS NULL THEN 'missing' WHEN l.hour IS NULL THEN 'unsupported' ELSE 'differs' END AS status,
-        coalesce(l.impressions, 0) - coalesce(s.impressions, 0) AS impressions_diff,
-        coalesce(l.clicks, 0) - coalesce(s.clicks, 0) AS clicks_diff,
-        coalesce(l.signups, 0) - coalesce(s.signups, 0) AS signups_diff,
-        coalesce(l.activations, 0) - coalesce(s.activations, 0) AS activations_diff,
-        (coalesce(l.cost, 0) - coalesce(s.cost, 0))::DECIMAL(28, 6) AS cost_diff
-    FROM ({HOURLY_METRICS}) l FULL JOIN campaign_metrics_hourly s USING (campaign_id, channel, hour)
-)
-FROM compared
-WHERE hour >= '2025-03-10 00:00:00+00' AND hour < '2025-03-17 18:00:00+00' AND (
-    status <> 'differs' OR impressions_diff <> 0 OR clicks_diff <> 0 OR signups_diff <> 0
-    OR activations_diff <> 0 OR cost_diff <> 0
-)
+FROM ({_disagreements(HOURLY_METRICS, "campaign_metrics_hourly", "hour")})
+WHERE hour >= '2025-03-10 00:00:00+00' AND hour < '2025-03-17 18:00:00+00'
+"""
+
+DAILY_RECONCILIATION = f"""
+FROM ({_disagreements(DAILY_FROM_HOURLY, "campaign_metrics_daily", "day")})
+WHERE day IN (SELECT hour::DATE FROM campaign_metrics_hourly)
 """

@@ -36,6 +36,12 @@ def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.click_bursts(Snapshot(spark, data_dir).events())
 
 
+def click_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks and spend that bursts added to each pair, and its click-through rate without them."""
+    events = Snapshot(spark, data_dir).events()
+    return journeys.burst_impact(events, journeys.click_bursts(events))
+
+
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signup with the user's last click in the seven days before it."""
     return attribution.last_click(Snapshot(spark, data_dir).events())

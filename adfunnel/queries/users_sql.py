@@ -1,5 +1,7 @@
 """What the journey, attribution and audience queries return, in DuckDB SQL and by brute force."""
 
+from adfunnel.queries.shared_sql import CLICK_SPEND, STAGE_COUNTS
+
 _SAME_JOURNEY = "USING (user_id, campaign_id, channel)"
 
 _STAGES = """
@@ -107,6 +109,17 @@ SELECT user_id, campaign_id, channel, min(ts) AS first_ts, max(ts) AS last_ts, c
 FROM runs GROUP BY user_id, campaign_id, channel, run HAVING count(*) >= 5
 """
 
+CLICK_BURST_IMPACT = f"""
+SELECT * EXCLUDE (signups, activations), coalesce(clicks / nullif(impressions, 0), 0) AS ctr,
+    coalesce((clicks - excess_clicks) / nullif(impressions, 0), 0) AS clean_ctr
+FROM (SELECT campaign_id, channel, {STAGE_COUNTS}, {CLICK_SPEND} AS cost FROM raw_events GROUP BY ALL)
+JOIN (
+    SELECT campaign_id, channel, count(*) AS bursts, (sum(clicks) - count(*))::BIGINT AS excess_clicks,
+        sum(cost::DOUBLE * (clicks - 1) / clicks) AS excess_cost
+    FROM ({CLICK_BURSTS}) GROUP BY ALL
+) USING (campaign_id, channel)
+"""
+
 LAST_CLICK_ATTRIBUTION = f"""
 WITH {_STAGES}
 SELECT s.event_id, s.user_id, s.ts, c.event_id AS click_event_id, c.campaign_id AS credited_campaign_id,

@@ -22,8 +22,12 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Unchecked requests, whose bodies are meant to hold one event or an array of events."""
-    return read_parquet(spark, path, schemas.POST)
+    """Unchecked requests, whose bodies are meant to hold one event or an array of events.
+
+    Parsing a body costs far more than moving it, so requests from just a few files are spread out first.
+    """
+    posts, cores = read_parquet(spark, path, schemas.POST), spark.sparkContext.defaultParallelism
+    return posts.repartition(cores, "request_id") if len(posts.inputFiles()) < cores else posts
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ batch each hold about a third of their table.
 
 import json
 from datetime import date, timedelta
-from decimal import Decimal
 from pathlib import Path
 from random import Random
 

@@ -128,7 +128,8 @@ def test_the_realtime_funnel_comes_most_clicks_first(spark, sample_dir):
 
 
 def test_json_lines_hold_the_funnel(spark, data_dir):
-    funnel = {(row["campaign_id"], row["channel"]): row for row in records(run_sql(data_dir, reports_sql.REALTIME_FUNNEL))}
+    expected = records(run_sql(data_dir, reports_sql.REALTIME_FUNNEL))
+    funnel = {(row["campaign_id"], row["channel"]): row for row in expected}
     for row in records(reports.result_json(spark, data_dir)):
         assert json.loads(row.pop("json_line")) == row == funnel.pop((row["campaign_id"], row["channel"]))
     assert not funnel

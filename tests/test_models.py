@@ -152,7 +152,8 @@ def test_a_click_score_does_not_see_its_own_instant_or_later(spark, sample_dir):
     later = [row for row in snapshot_rows(sample_dir, "events") if row["ts"] >= moment]
 
     def score(rows: list[dict]):
-        return propensity.click_probabilities(frame(spark, rows), models.CLICK_CUTOFF).where("event_id = 'probe'").first()
+        scored = propensity.click_probabilities(frame(spark, rows), models.CLICK_CUTOFF)
+        return scored.where("event_id = 'probe'").first()
 
     alone, among_others = score([*earlier, probe]), score([*earlier, probe, *peers, *later])
     assert (alone.clicked, among_others.clicked) == (False, True)

@@ -134,7 +134,8 @@ def test_receipts_count_what_was_handed_over(checked_batches):
 
 
 def test_one_bad_element_rejects_its_batch_and_the_first_copy_wins(checked_batches):
-    assert tuples(requests.first_accepted_events(checked_batches).select("event_id", "cost")) == [("e1", 1)]
+    events = requests.first_copies(requests.accepted_events(checked_batches))
+    assert tuples(events.select("event_id", "cost")) == [("e1", 1)]
 
 
 def test_elements_are_judged_alone(checked_batches):
@@ -150,4 +151,4 @@ def test_elements_are_judged_alone(checked_batches):
 def test_a_single_request_goes_before_a_batch_that_arrived_with_it(spark):
     single = requests.check_single_posts(frame(spark, [post(body(cost="1"), 9)], schemas.POST))
     batch = requests.check_batch_posts(frame(spark, [post(f"[{body(cost='2')}]", 1)], schemas.POST))
-    assert tuples(requests.first_accepted_events(batch.unionByName(single)).select("cost")) == [(1,)]
+    assert requests.first_copies(requests.accepted_events(batch.unionByName(single))).first().cost == 1
