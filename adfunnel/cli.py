@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.plans import alerting, end_to_end, ingest, rollups, serving
+from adfunnel.plans import alerting, end_to_end, ingest, maintenance, rollups, serving
 from adfunnel.queries.catalog import QUERIES
 from adfunnel.session import build_session
 from adfunnel.streaming.alerts import start_alerts
@@ -31,7 +31,8 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 JOBS = (
-    ingest.import_table,
+    maintenance.import_table,
+    maintenance.compact_table,
     ingest.load_event_log,
     ingest.ingest_single_events,
     ingest.ingest_event_batches,

@@ -25,6 +25,7 @@ def recent_alerts(alerts: DataFrame, limit: int = DEFAULT_LIMIT, unresolved_only
     if unresolved_only:
         alerts = alerts.where(F.isnull("resolved_at"))
     page = alerts.orderBy(F.desc("triggered_at"), "alert_id").limit(min(max(limit, MIN_LIMIT), MAX_LIMIT))
+    # The page is numbered as one array of at most MAX_LIMIT rows, which needs no window over the log.
     newest_first = F.struct((-F.unix_micros("triggered_at")).alias("age"), *schemas.ALERT.names)
     listed = page.agg(F.sort_array(F.collect_list(newest_first)).alias("page"))
     numbered = listed.select(F.posexplode("page").alias("index", "alert"))

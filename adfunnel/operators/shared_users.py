@@ -6,6 +6,9 @@ Campaigns that were met by the very same roaming users form a *class*, and their
 other campaign depends on the two classes alone. One crawler therefore makes a single class, not millions
 of pairs. A caller proposes the few pairs that could win by roaming users only, and gets exact counts for
 those and for all pairs with an ordinary user in common.
+
+The worst case remains: dozens of crawlers that each meet a different large set of campaigns make about
+as many classes as campaigns. That work is spread over all tasks, but it is quadratic.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from adfunnel.operators.skew import salted_join
 from adfunnel.sources.scratch import checkpointed
 
-ROAMING_ABOVE = 64
+# A user who met more campaigns than this is roaming.
+ROAMING_ABOVE = 256
 CAMPAIGN_PAIR = ["campaign_id", "other_campaign_id"]
 CLASS_PAIR = ["class_id", "other_class_id"]
 

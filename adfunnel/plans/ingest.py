@@ -85,20 +85,3 @@ def load_event_log(spark: SparkSession, source_path: str, log_path: str) -> Data
         F.count_if(F.isnull("cost")).alias("null_costs"),
         total_spend().alias("total_cost"),
     )
-
-
-IMPORTABLE = {
-    "events": tables.event_log,
-    "hourly": tables.hourly_table,
-    "daily": tables.daily_table,
-    "alerts": tables.alert_log,
-}
-
-
-def import_table(spark: SparkSession, kind: str, source_path: str, table_path: str) -> DataFrame:
-    """Copy exported events, hourly, daily or alerts rows into a table that jobs can write. Returns it."""
-    if kind not in IMPORTABLE:
-        raise ValueError(f"kind must be one of {', '.join(IMPORTABLE)}, not {kind!r}")
-    table = IMPORTABLE[kind](spark, table_path)
-    table.load(source_path)
-    return table.read()

@@ -6,8 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.plans.ingest import IMPORTABLE
-from adfunnel.sources import inputs
+from adfunnel.sources import inputs, tables
 from adfunnel.sources.files import Location
 from adfunnel.sources.scratch import scratch_folder
 
@@ -69,5 +68,5 @@ class Snapshot:
 
     def working_copy(self, table: str) -> str:
         """Import a table so that a job can change it, and return where the copy is."""
-        IMPORTABLE[table](self.spark, self.output(table)).load(self.path(table))
+        tables.main_table(self.spark, table, self.output(table)).load(self.path(table))
         return self.output(table)

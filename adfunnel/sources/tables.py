@@ -118,6 +118,15 @@ class Table:
         incoming = rewritten(self._declared(rows), redo)
         survivors = not_replaced(self.read(dates_of(incoming, self.time_column)), incoming, self.key)
         survivors.write.mode("append").parquet(redo.path)
+        self._publish(redo)
+
+    def compact(self, day: date) -> None:
+        """Rewrite one date, which frequent appends leave as many small files, as safely as an upsert."""
+        redo = OwnFolder.create(self.location / REDO_FOLDER, "compact")
+        self.read([day]).write.mode("append").parquet(redo.path)
+        self._publish(redo)
+
+    def _publish(self, redo: OwnFolder) -> None:
         (redo / READY).touch()
         self._replace_dates(redo)
         redo.remove(first=READY)
@@ -181,3 +190,13 @@ def rejected_deliveries(spark: SparkSession, path: str) -> Table:
 def receipt_log(spark: SparkSession, path: str) -> Table:
     key = ["received_at", "request_id"]
     return Table(Location(spark, path), schemas.RECEIPT, key, "received_at", key).open()
+
+
+MAIN_TABLES = {"events": event_log, "hourly": hourly_table, "daily": daily_table, "alerts": alert_log}
+
+
+def main_table(spark: SparkSession, kind: str, path: str) -> Table:
+    """One of the four main tables, by the name of its kind."""
+    if kind not in MAIN_TABLES:
+        raise ValueError(f"kind must be one of {', '.join(MAIN_TABLES)}, not {kind!r}")
+    return MAIN_TABLES[kind](spark, path)

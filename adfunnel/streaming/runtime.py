@@ -1,6 +1,7 @@
 """What all streams share: their sources, their clock and the way they are started."""
 
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,12 +20,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_starting = Lock()
+
 
 def read_inbox(spark: SparkSession, inbox_dir: str, schema: StructType) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream.
 
-    Rows that land together may be in any order. Later landings must not go back in arrival order, or
-    the copy of an event that landed first is kept instead of the one that arrived first.
+    Rows that land together may be in any order. Landings must follow ``received_at`` and keep equal
+    times together, or the copy of an event that landed first is kept instead of the one that sorts first.
     """
     return configure(spark).readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox_dir)
 
@@ -51,5 +55,5 @@ def start(
     """Start a query. Unless a moving watermark alone gives it output, it skips batches without data."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    with overridden(spark, STATE_SETTINGS | idle_batches):
+    with _starting, overridden(spark, STATE_SETTINGS | idle_batches):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

@@ -18,7 +18,7 @@ CAMPAIGNS = ["cmp_evergreen_core", "cmp_evergreen_core ", "", 'a "b"\\\n/%s', "c
 CHANNELS = ["search", "Search", "", "a > b", "a", "b"]
 TYPES = [*STAGES, "ad_impression", "ad_impression", "ad_click", "page_view", "Signup"]
 COSTS = [None, "0", "0.25", "-1.5", "0.000001", "999999999999.999999"]
-WRONG_CLOCKS = ["1969-12-31 23:59:59.5", "1970-01-01", "2037-06-01 12:00"]
+WRONG_CLOCKS = ["0001-01-08", "1582-10-10", "1969-12-31 23:59:59.5", "1970-01-01", "2037-06-01 12:00", "9999-12-30"]
 SECONDS_BACK = [0, 30, 60, 90, 600, 1800, 3600, 4200, 7800, 21600, 86400, 90000, 7 * 86400, 7 * 86400 + 60]
 MINUTES_DELAYED = [-120, 0, 0, 10, 55, 105, 115, 116, 1440, 1441, 5000]
 BROKEN_BODIES = [None, "", "null", "17", '{"event_id": "x"', "{'a': 1}", "[{}] x", "[1,]", "[]", "{}", "[[]]", "[null]"]

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from adfunnel import schemas
-from adfunnel.plans import alerting, end_to_end, ingest, rollups, serving
+from adfunnel.plans import alerting, end_to_end, ingest, maintenance, rollups, serving
 from adfunnel.queries import alerts_sql, reports_sql
 from adfunnel.queries.snapshot import TAKEN_AT, Snapshot
 from adfunnel.sources import tables
@@ -61,7 +61,17 @@ def test_loading_the_log_again_adds_only_what_is_missing(spark, tmp_path, path):
     assert sorted(tuples(totals.select("events", "null_costs"))) == [(1, 0), (1, 1)]
 
 
-@pytest.mark.parametrize("write", [2, 3, 4], ids=["log", "hourly", "alerts"])
+def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path, path):
+    log = tables.event_log(spark, path("log"))
+    for _ in range(3):
+        log.append(frame(spark, [event(), event(ts="2025-01-02")]))
+    before = tuples(log.read())
+    maintenance.compact_table(spark, "events", path("log"), date(2025, 1, 1))
+    assert_same_rows(tuples(log.read()), before)
+    assert len(list(tmp_path.glob("log/event_date=*/*.parquet"))) == 1 + 3
+
+
+@pytest.mark.parametrize("write", [2, 3, 4], ids=["ingestion", "hourly", "alerts"])
 def test_the_whole_cycle_resumes_after_a_stop_at_any_stage(spark, tmp_path, path, write):
     good = [event("ad_impression", "09:00"), event("ad_click", "09:01"), event("ad_impression", "10:00")]
     spoiled = [event("ad_click", "10:01"), event("ad_click", None)]

@@ -34,12 +34,14 @@ def lopsided(spark, tiny_pieces):
 
 
 @pytest.mark.parametrize("within", [[], ["kind"]])
-def test_a_timeline_equals_a_plain_window(lopsided, within):
+@pytest.mark.parametrize(("look", "direction"), [(Timeline.look_back, F.asc), (Timeline.look_ahead, F.desc)])
+def test_a_timeline_equals_a_plain_window(lopsided, look, direction, within):
     value = F.col("value")
     timeline = Timeline.of(lopsided, ["key"], ["time", "id"])
-    sliced = timeline.look_back(within, sum=total(value), max=greatest(value), min=least(value)).rows
-    earlier = Window.partitionBy("key", *within).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
-    plain = [F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier), F.min(value).over(earlier)]
+    sliced = look(timeline, within, sum=total(value), max=greatest(value), min=least(value)).rows
+    ordered = Window.partitionBy("key", *within).orderBy(direction("time"), direction("id"))
+    passed = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    plain = [F.zeroifnull(F.sum(value).over(passed)), F.max(value).over(passed), F.min(value).over(passed)]
     assert sorted(tuples(sliced.select("id", "sum", "max", "min"))) == sorted(tuples(lopsided.select("id", *plain)))
 
 
