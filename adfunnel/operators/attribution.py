@@ -10,7 +10,7 @@ from adfunnel.functions.funnel import CLICK, IMPRESSION, SIGNUP, is_type
 from adfunnel.operators.journeys import event_timeline
 from adfunnel.operators.timeline import Timeline, count_of, greatest, total
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.sources.scratch import rewritten
 
 LOOK_BACK = timedelta(hours=168)
 PATH_SEPARATOR = " > "
@@ -45,7 +45,7 @@ def linear(events: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     takes it away where it closes, so the running sum at a touch is what that touch earns.
     """
     phase = F.col("phase")
-    swept = checkpointed(_sweep_windows(events, look_back))
+    swept = rewritten(_sweep_windows(events, look_back))
     touches_inside = F.max("touches") - F.min("touches")
     signups = (
         swept.where(phase != TOUCH)
@@ -54,7 +54,8 @@ def linear(events: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     )
     # As a decimal, a share that is added and later taken away leaves nothing behind.
     change = F.when(phase == OPENS, F.col("share")).otherwise(-F.col("share")).cast("decimal(36,24)")
-    changes = _window_ends(signups, look_back).select("user_id", *SWEEP_ORDER, change.alias("change"))
+    window_ends = _in_phases(signups, F.lit([OPENS, CLOSES]), look_back)
+    changes = window_ends.select("user_id", *SWEEP_ORDER, change.alias("change"))
     rows = swept.where(phase == TOUCH).unionByName(changes, allowMissingColumns=True)
     earned = Timeline.of(rows, ["user_id"], SWEEP_ORDER).look_back(credit=total(F.col("change")))
     return (
@@ -64,9 +65,11 @@ def linear(events: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
     )
 
 
-def _window_ends(signups: DataFrame, look_back: timedelta) -> DataFrame:
-    ends = signups.withColumn("phase", F.explode(F.lit([OPENS, CLOSES])))
-    return ends.withColumn("ts", F.when(F.col("phase") == OPENS, F.col("ts") - F.lit(look_back)).otherwise(F.col("ts")))
+def _in_phases(rows: DataFrame, phases: Column, look_back: timedelta) -> DataFrame:
+    """One row for each of a row's ``phases``, at the time when the sweep meets it."""
+    ts = F.col("ts")
+    met_at = F.when(F.col("phase") == OPENS, ts - F.lit(look_back)).otherwise(ts)
+    return rows.withColumn("phase", F.explode(phases)).withColumn("ts", met_at)
 
 
 def _sweep_windows(events: DataFrame, look_back: timedelta) -> DataFrame:
@@ -77,9 +80,9 @@ def _sweep_windows(events: DataFrame, look_back: timedelta) -> DataFrame:
     previous touch and have not closed yet.
     """
     phase = F.col("phase")
-    events = events.withColumns({"tie": F.hash("event_id"), "signup_id": F.when(is_type(SIGNUP), F.col("event_id"))})
-    touches = events.where(is_type(IMPRESSION, CLICK)).withColumn("phase", F.lit(TOUCH))
-    rows = touches.unionByName(_window_ends(events.where(is_type(SIGNUP)), look_back))
+    ids = {"tie": F.hash("event_id"), "signup_id": F.when(is_type(SIGNUP), F.col("event_id"))}
+    phases = F.when(is_type(SIGNUP), F.lit([OPENS, CLOSES])).otherwise(F.lit([TOUCH]))
+    rows = _in_phases(events.where(is_type(IMPRESSION, CLICK, SIGNUP)).withColumns(ids), phases, look_back)
     timeline = (
         Timeline.of(rows, ["user_id"], SWEEP_ORDER)
         .look_back(touches=count_of(phase == TOUCH), opened=count_of(phase == OPENS), closed=count_of(phase == CLOSES))

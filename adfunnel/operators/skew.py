@@ -19,10 +19,18 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def piece_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key a task should take. ``total_rows`` make ``MAX_PIECES`` of them at most."""
+def piece_rows(rows: DataFrame, key: Sequence[str], weight: int = 1) -> int | None:
+    """How many rows of a hot key make one piece of work, or None if no key is more than a task's share.
+
+    All rows together make ``MAX_PIECES`` pieces at most. One row stands for ``weight`` rows of work. Keys
+    are counted in a few hash buckets, which reads only their columns: no key is larger than its bucket.
+    """
+    spark = rows.sparkSession
     pieces = min(PIECES_PER_TASK * shuffle_tasks(spark), MAX_PIECES)
-    return max(int(spark.conf.get(MIN_PIECE_SETTING, str(MIN_PIECE_ROWS))), math.ceil(total_rows / pieces))
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*key), pieces)).count()
+    total, fullest = buckets.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    size = math.ceil(max(int(spark.conf.get(MIN_PIECE_SETTING, str(MIN_PIECE_ROWS))) / weight, total / pieces))
+    return size if fullest > size * PIECES_PER_TASK else None
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
@@ -41,7 +49,9 @@ def salted_join(probes: DataFrame, matches: DataFrame, key: Sequence[str], fan_o
     huge output, which is the case here: ``fan_out`` is roughly how many rows a probe matches.
     """
     spark, key = probes.sparkSession, list(key)
-    per_salt = math.ceil(piece_rows(spark, probes.count() * fan_out) / fan_out)
+    per_salt = piece_rows(probes, key, fan_out)
+    if per_salt is None:
+        return probes.join(matches, key)
     salts = probes.groupBy(*key).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
     # Each hot key fills more than one piece, so there are fewer than MAX_PIECES of them.
     hot = F.broadcast(salts.where(F.col("_salts") > 1))

@@ -61,7 +61,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Look for oversized keys, which reads ``rows`` twice but shuffles only a small sample of them."""
+        """Count the keys of ``rows`` right away, and read them once more if any key has to be cut."""
         cuts = _find_cuts(rows, key, order)
         return cls(_with_slices(rows, cuts, key, order) if cuts else rows, key, order, has_cuts=bool(cuts))
 
@@ -115,9 +115,8 @@ def _passed_rows(group: Sequence[str], order: Sequence[str], direction: Directio
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """Where to cut each key that is more than one task's share: ``MAX_PIECES`` places in all at most."""
-    total_rows = rows.count()
-    slice_rows = piece_rows(rows.sparkSession, total_rows)
-    if total_rows <= slice_rows * PIECES_PER_TASK:
+    slice_rows = piece_rows(rows, key)
+    if slice_rows is None:
         return None
     stride = max(1, slice_rows // SAMPLES_PER_SLICE)
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

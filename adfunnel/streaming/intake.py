@@ -79,9 +79,11 @@ def start_intake(
 
 
 def _mark_stored(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    logged = narrowed_to(arrivals, events, ["event_id"]).select("event_id", F.lit(True).alias("is_logged"))
-    outcome = F.when(F.col("is_logged") & (F.col("outcome") == KEPT), STORED).otherwise(F.col("outcome"))
-    return arrivals.join(logged, "event_id", "left").select(*schemas.DELIVERY.names, outcome.alias("outcome"))
+    """Only the kept rows are joined: unlike invalid ones, they cannot pile up on one id."""
+    kept = _kept(arrivals)
+    logged = narrowed_to(kept, events, ["event_id"]).select("event_id", F.lit(STORED).alias("outcome"))
+    marked = kept.join(logged, "event_id", "left").fillna({"outcome": KEPT})
+    return arrivals.where(F.col("outcome") != KEPT).unionByName(marked)
 
 
 def stream_outcomes(spark: SparkSession, intake_dir: str) -> DataFrame:
