@@ -54,6 +54,7 @@ JOBS = (
     serving.refresh_dashboard,
     serving.export_funnel_json,
     serving.export_kpi_json,
+    serving.export_alerts_json,
     serving.store_audiences,
 )
 REPORTS = (

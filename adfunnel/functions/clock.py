@@ -11,7 +11,7 @@ DAY = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
 
 # An hour is rolled up every five minutes during the next one, so its last run is 55 minutes after its end.
-ALLOWED_LATENESS = timedelta(minutes=55)
+LATENESS_MINUTES = 55
 
 # The date column by which a stored table is split, for each time column.
 DATE_COLUMN = {
@@ -73,11 +73,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / 1e6
 
 
-def hour_closes_at(instant: Column | str, lateness: timedelta = ALLOWED_LATENESS) -> Column:
+def hour_closes_at(instant: Column | str, lateness_minutes: int = LATENESS_MINUTES) -> Column:
     """The last moment at which an event can arrive and still count in the hour of ``instant``."""
-    return hour_of(instant) + F.lit(HOUR + lateness)
+    return hour_of(instant) + F.lit(HOUR + timedelta(minutes=lateness_minutes))
 
 
-def is_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
+def is_late(lateness_minutes: int = LATENESS_MINUTES) -> Column:
     """Whether a delivery arrived after the hour of its event had closed."""
-    return F.col("received_at") > hour_closes_at("ts", lateness)
+    return F.col("received_at") > hour_closes_at("ts", lateness_minutes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import count_sum, money_sum
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.scratch import checkpointed
 
 # Returns always diminish, and more money always helps a little.
 MIN_ELASTICITY, DEFAULT_ELASTICITY, MAX_ELASTICITY = 0.1, 0.5, 0.9

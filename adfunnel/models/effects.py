@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_type, rate, stage_counts
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed, rewritten
+from adfunnel.scratch import checkpointed, rewritten
 
 ITERATIONS = 20
 # Up to this many channels, their rates travel with the plan and an iteration needs no join.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import rate
 from adfunnel.operators.attribution import path_steps
-from adfunnel.sources.scratch import checkpointed, rewritten
+from adfunnel.scratch import checkpointed, rewritten
 
 # Up to this many channels the transition matrix is inverted directly: it then takes 2 MB at most.
 MAX_DENSE_CHANNELS = 500

@@ -21,7 +21,7 @@ from adfunnel.operators.journeys import time_of
 from adfunnel.operators.skew import as_lookup
 from adfunnel.operators.timeline import Timeline, count_of, least
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed, rewritten
+from adfunnel.scratch import checkpointed, rewritten
 
 CLICK_HORIZON = timedelta(minutes=30)
 ACTIVATION_HORIZON = timedelta(hours=24)

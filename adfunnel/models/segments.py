@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import RATES, count_sums, funnel_rates
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.scratch import checkpointed
 
 
 def funnel_segments(daily: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from adfunnel.functions.funnel import CLICK, IMPRESSION, SIGNUP, is_type
 from adfunnel.operators.journeys import event_timeline
 from adfunnel.operators.timeline import Timeline, count_of, greatest, total
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import rewritten
+from adfunnel.scratch import rewritten
 
 LOOK_BACK = timedelta(hours=168)
 PATH_SEPARATOR = " > "

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import as_lookup
-from adfunnel.sources.scratch import rewritten
+from adfunnel.scratch import rewritten
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

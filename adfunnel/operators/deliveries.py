@@ -1,17 +1,15 @@
 """Checking, de-duplicating and auditing the feed of decoded deliveries."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
-from adfunnel.functions.clock import ALLOWED_LATENESS, day_of, hour_of, is_late
+from adfunnel.functions.clock import LATENESS_MINUTES, day_of, hour_of, is_late
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_funnel_event, is_type, money_sum, rate
 from adfunnel.operators.merge import first_per_key, narrowed_to, only_new
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.scratch import checkpointed
 
 # Rows that agree on these are one delivery, handed over more than once.
 DELIVERY_KEY = ("batch_id", "pos")
@@ -95,7 +93,7 @@ def redelivery_conflicts(feed: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def feed_health(feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def feed_health(feed: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per hour of arrival: batches, and deliveries that were invalid, fresh, resent, late or future-dated."""
     received_hour = hour_of("received_at").alias("received_hour")
     per_batch = (
@@ -113,7 +111,7 @@ def feed_health(feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> Data
         .groupBy(received_hour)
         .agg(
             F.count("*").alias("fresh"),
-            F.count_if(is_late(lateness)).alias("late"),
+            F.count_if(is_late(lateness_minutes)).alias("late"),
             F.count_if(F.col("ts") > F.col("received_at")).alias("future_dated"),
         )
     )
@@ -122,9 +120,9 @@ def feed_health(feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> Data
     return both.select(*volume.columns, "fresh", resent, "late", "future_dated")
 
 
-def late_event_loss(feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def late_event_loss(feed: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Per pair and day: the traffic and spend that arrived after their hour had closed."""
-    missed, click, impression = is_late(lateness), is_type(CLICK), is_type(IMPRESSION)
+    missed, click, impression = is_late(lateness_minutes), is_type(CLICK), is_type(IMPRESSION)
     return (
         first_arrivals(feed)
         .groupBy(*PAIR, day_of("ts").alias("day"))

@@ -27,7 +27,7 @@ from adfunnel.functions.funnel import (
 )
 from adfunnel.operators.timeline import Timeline, count_of, greatest, least, total
 from adfunnel.schemas import JOURNEY, PAIR
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.scratch import checkpointed
 
 
 def event_timeline(

@@ -5,13 +5,13 @@ of its only shuffle, so a dominant campaign costs no more than any other.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
-from adfunnel.functions.clock import ALLOWED_LATENESS, current_hour, day_of, hour_of, is_late
+from adfunnel.functions.clock import LATENESS_MINUTES, current_hour, day_of, hour_of, is_late
 from adfunnel.functions.funnel import (
     COUNTS,
     click_spend,
@@ -67,9 +67,9 @@ def missed_hours(events: DataFrame, hourly: DataFrame, as_of: datetime | None) -
     return hourly_metrics(candidates).join(as_lookup(stored), "hour", "left_anti")
 
 
-def late_hours(arrivals: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def late_hours(arrivals: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """The pairs and hours that received events after they had closed, and how many."""
-    late = arrivals.where(is_late(lateness))
+    late = arrivals.where(is_late(lateness_minutes))
     return late.groupBy(*PAIR, hour_of("ts").alias("hour")).agg(F.count("*").alias("late_events"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import salted_join
-from adfunnel.sources.scratch import checkpointed
+from adfunnel.scratch import checkpointed
 
 # A user who met more campaigns than this is roaming.
 ROAMING_ABOVE = 256

@@ -9,9 +9,9 @@ from adfunnel.functions.clock import HOUR, last_full_hour, utc
 from adfunnel.functions.drops import BASELINE_HOURS, THRESHOLD
 from adfunnel.operators import alerts, detection
 from adfunnel.schemas import FINDING
+from adfunnel.scratch import checkpointed
 from adfunnel.sources import inputs, tables
 from adfunnel.sources.exports import export_parquet
-from adfunnel.sources.scratch import checkpointed
 
 
 def raise_ctr_alerts(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import total_spend
 from adfunnel.operators import deliveries, requests
 from adfunnel.plans.parallel import side_by_side
+from adfunnel.scratch import staged
 from adfunnel.sources import inputs, tables
 from adfunnel.sources.exports import export_parquet
-from adfunnel.sources.scratch import staged
 from adfunnel.sources.tables import Table
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
+from adfunnel.functions.clock import LATENESS_MINUTES
 from adfunnel.operators import deliveries, ranges, rollups
 from adfunnel.schemas import PAIR_HOUR
+from adfunnel.scratch import checkpointed, staged
 from adfunnel.sources import inputs, tables
-from adfunnel.sources.scratch import checkpointed, staged
 
 
 def hourly_rollup(spark: SparkSession, log_path: str, hourly_path: str, as_of: datetime | None = None) -> DataFrame:
@@ -55,7 +56,9 @@ def catch_up_hourly(
     return hourly.read()
 
 
-def restate_late_events(spark: SparkSession, feed_path: str, log_path: str, hourly_path: str) -> DataFrame:
+def restate_late_events(
+    spark: SparkSession, feed_path: str, log_path: str, hourly_path: str, lateness_minutes: int = LATENESS_MINUTES
+) -> DataFrame:
     """Store a feed's new events and recompute the hours for which any came too late. Returns those rows.
 
     The hourly table is written before the log. Events stop being new once they are logged, so a stop
@@ -64,7 +67,7 @@ def restate_late_events(spark: SparkSession, feed_path: str, log_path: str, hour
     log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
     arrivals = deliveries.first_arrivals(inputs.read_feed(spark, feed_path))
     with staged(arrivals) as arrived, staged(log.unknown(arrived)) as new:
-        late = rollups.late_hours(new)
+        late = rollups.late_hours(new, lateness_minutes)
         dates = ranges.dates_of(late, "hour")
         stored = hourly.read(dates).select(*PAIR_HOUR, F.lit(True).alias("replaced"))
         restated = checkpointed(

@@ -11,9 +11,9 @@ from adfunnel.functions.text import json_object
 from adfunnel.operators import alerts, dashboard, kpis, ranges, sketches
 from adfunnel.plans.parallel import side_by_side
 from adfunnel.schemas import AUDIENCE_SKETCH, PAIR
+from adfunnel.scratch import checkpointed
 from adfunnel.sources import inputs, tables
 from adfunnel.sources.exports import export_lines, export_parquet
-from adfunnel.sources.scratch import checkpointed
 
 
 def campaign_kpis(
@@ -95,6 +95,18 @@ def export_kpi_json(
     return documents
 
 
+def export_alerts_json(
+    spark: SparkSession,
+    alerts_path: str,
+    output_dir: str,
+    limit: int = alerts.DEFAULT_LIMIT,
+    unresolved_only: bool = False,
+) -> DataFrame:
+    """Export the newest alerts as JSON lines. Returns the lines."""
+    page = recent_alerts(spark, alerts_path, limit, unresolved_only)
+    return export_lines(page.select(json_object("*").alias("json_line")), output_dir, "alerts_json")
+
+
 def answer_kpi_requests(spark: SparkSession, requests_path: str, hourly_path: str, output_dir: str) -> DataFrame:
     """Answer a table of KPI requests, each as of its own time, and export the refused ones."""
     requests = inputs.read_kpi_requests(spark, requests_path)

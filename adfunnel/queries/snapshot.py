@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.files import Location
+from adfunnel.scratch import scratch_folder
 from adfunnel.sources import inputs, tables
-from adfunnel.sources.files import Location
-from adfunnel.sources.scratch import scratch_folder
 
 # When the snapshot was taken, when its scheduled jobs last ran, and how far back its log is complete.
 TAKEN_AT = datetime(2025, 3, 17, 18, 10, tzinfo=timezone.utc)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.sources.files import Location, OwnFolder
+from adfunnel.files import Location, OwnFolder
 
 
 def shared_root(spark: SparkSession) -> str:

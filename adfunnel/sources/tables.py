@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from adfunnel import schemas
+from adfunnel.files import Location, OwnFolder
 from adfunnel.functions.clock import DATE_COLUMN, around, day_of
 from adfunnel.operators.merge import narrowed_to, not_replaced, only_new
 from adfunnel.operators.ranges import dates_of, is_on
+from adfunnel.scratch import rewritten
 from adfunnel.session import configure
-from adfunnel.sources.files import Location, OwnFolder
 from adfunnel.sources.inputs import read_parquet
-from adfunnel.sources.scratch import rewritten
 
 # Parquet readers skip names that start with an underscore.
 REDO_FOLDER = "_redo"

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adfunnel import schemas
+from adfunnel.files import Location, OwnFolder
 from adfunnel.operators.deliveries import ARRIVAL_ORDER, DELIVERY_KEY, is_valid, with_default_cost
 from adfunnel.operators.merge import first_per_key, narrowed_to
+from adfunnel.scratch import staged
 from adfunnel.session import configure
 from adfunnel.sources import inputs
-from adfunnel.sources.files import Location, OwnFolder
-from adfunnel.sources.scratch import staged
 from adfunnel.streaming import runtime
 
 KEPT, STORED, RESENT, INVALID = "kept", "stored", "resent", "invalid"

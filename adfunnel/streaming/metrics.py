@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.functions.clock import hour_closes_at, is_late
+from adfunnel.functions.clock import LATENESS_MINUTES, hour_closes_at, is_late
 from adfunnel.functions.funnel import health_status, stage_counts
 from adfunnel.operators import rollups
 from adfunnel.operators.dashboard import DEFAULT_MINUTES, SLIDER_STEP
@@ -25,20 +25,30 @@ def _keep_current(table: Table, rows: DataFrame, checkpoint_dir: str, interval:
 
 
 def start_hourly(
-    spark: SparkSession, intake_dir: str, hourly_path: str, checkpoint_dir: str, interval: str | None = None
+    spark: SparkSession,
+    intake_dir: str,
+    hourly_path: str,
+    checkpoint_dir: str,
+    lateness_minutes: int = LATENESS_MINUTES,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the hourly table current, counting events until their hour closes."""
-    in_time = stream_clean_feed(spark, intake_dir).where(~is_late())
-    timed = runtime.on_arrival_clock(in_time, runtime.GRACE, "closes_at", hour_closes_at("ts"))
+    in_time = stream_clean_feed(spark, intake_dir).where(~is_late(lateness_minutes))
+    timed = runtime.on_arrival_clock(in_time, runtime.GRACE, "closes_at", hour_closes_at("ts", lateness_minutes))
     hours = rollups.hourly_metrics(timed, "closes_at")
     return _keep_current(tables.hourly_table(spark, hourly_path), hours, checkpoint_dir, interval)
 
 
 def start_late_events(
-    spark: SparkSession, intake_dir: str, late_dir: str, checkpoint_dir: str, interval: str | None = None
+    spark: SparkSession,
+    intake_dir: str,
+    late_dir: str,
+    checkpoint_dir: str,
+    lateness_minutes: int = LATENESS_MINUTES,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Collect the events that arrive after their hour has closed, as a feed for the restatement job."""
-    late = stream_clean_feed(spark, intake_dir).where(is_late())
+    late = stream_clean_feed(spark, intake_dir).where(is_late(lateness_minutes))
     return runtime.start(spark, late.writeStream.format("parquet").option("path", late_dir), checkpoint_dir, interval)
 
 

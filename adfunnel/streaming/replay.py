@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.sources.files import Location, OwnFolder
+from adfunnel.files import Location, OwnFolder
 
 INSTALMENTS = 3
 

@@ -156,6 +156,25 @@ def test_a_refresh_replaces_every_panel(spark, awkward_dir, empty_dir, path):
     assert all(spark.read.parquet(path(name)).isEmpty() for name in [*panels, "campaign_scorecard"])
 
 
+def test_exported_alerts_spell_out_that_they_are_open(spark, awkward_dir, path):
+    alerts_path = Snapshot(spark, awkward_dir).path("alerts")
+    lines = serving.export_alerts_json(spark, alerts_path, path("out"), unresolved_only=True)
+    exported = [json.loads(line) for (line,) in tuples(lines)]
+    expected = run_sql(awkward_dir, alerts_sql.UNRESOLVED_ALERTS).select(["position", "alert_id", "resolved_at"])
+    assert_same_rows([(row["position"], row["alert_id"], row["resolved_at"]) for row in exported], tuples(expected))
+
+
+def test_audiences_are_stored_one_day_at_a_time(spark, tmp_path, path):
+    visits = [("a", "2025-01-01"), ("a", "2025-01-02"), ("b", "2025-01-02"), ("c", "2025-01-03")]
+    log = write_rows(tmp_path / "log", [event(ts=day, user_id=user) for user, day in visits])
+    for day in (1, 2, 2):
+        serving.store_audiences(spark, log, path("audiences"), date(2025, 1, day))
+    assert sorted(tuples(serving.rolling_reach(spark, path("audiences"), days=2).drop("campaign_id"))) == [
+        (date(2025, 1, 1), 1, 1, 1),
+        (date(2025, 1, 2), 2, 2, 2),
+    ]
+
+
 def test_refused_kpi_requests_are_kept_with_the_reason(spark, tmp_path, path):
     request = {"requested_at": AS_OF, "campaign_id": "A"}
     asked = [request | {"request_id": n, "lookback_hours": hours} for n, hours in enumerate([None, 169, 1])]

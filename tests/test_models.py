@@ -191,8 +191,9 @@ def test_the_forecast_skips_gaps_and_never_sees_the_days_it_is_about(spark):
     assert [actual for *_, actual in forecasts if actual is not None] == [10**9]
 
 
-def test_segments_are_tight_and_each_pair_is_in_its_nearest(spark, large_sample_dir):
-    rows = models.campaign_segments(spark, large_sample_dir).toPandas()
+@pytest.mark.parametrize("snapshot", ["large_sample_dir", "awkward_dir"])
+def test_segments_are_tight_and_each_pair_is_in_its_nearest(spark, request, snapshot):
+    rows = models.campaign_segments(spark, request.getfixturevalue(snapshot)).toPandas()
     rates = rows[["ctr", "click_to_signup", "signup_to_activation"]]
     points = (rates - rates.mean()) / rates.std(ddof=0)
     centres = points.groupby(rows.segment).mean()
@@ -230,6 +231,13 @@ def test_anomalies_stand_out_from_a_daily_and_weekly_rhythm(spark):
     }
 
 
+def test_every_stored_hour_gets_one_finite_score(spark, data_dir):
+    scores = tuples(models.learned_anomaly_scores(spark, data_dir).select(*schemas.PAIR_HOUR, "anomaly_score"))
+    hours = [tuple(row[name] for name in schemas.PAIR_HOUR) for row in snapshot_rows(data_dir, "hourly")]
+    assert sorted(row[:3] for row in scores) == sorted(hours)
+    assert all(0 <= score < math.inf for *_, score in scores)
+
+
 def spend_history(campaign_id: str, scale: float, elasticity: float) -> list[dict]:
     random = Random(0)
     spends = {date(2025, 1, 1) - timedelta(days=back): random.choice([300, 1000, 3000]) for back in range(1, 200)}

@@ -1,5 +1,7 @@
 """Every snapshot query against its SQL statement, and on tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from adfunnel.queries import alerts_sql, ingest_sql, reports_sql, rollups_sql, streams_sql, users_sql
@@ -25,3 +27,8 @@ def test_query_equals_its_sql(spark, data_dir, name):
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     settings_tried = 12 if name == "detector_backtest" else 0
     assert len(QUERIES[name](spark, empty_dir).collect()) == settings_tried
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

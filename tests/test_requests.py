@@ -1,11 +1,15 @@
 """Validation of JSON requests. The broken bodies are made up for these tests."""
 
 import json
-from decimal import Decimal
+import re
+from datetime import datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 
 from adfunnel import schemas
+from adfunnel.functions.funnel import STAGES
 from adfunnel.operators import requests
 from tests.builders import at, frame, post
 from tests.compare import records, tuples
@@ -114,6 +118,38 @@ def test_other_members_are_ignored_and_a_repeated_one_counts_last(spark):
     assert event["cost"] == 2
 
 
+def read_in_python(text: str) -> tuple | None:
+    """The typed event of a body according to the standard library, or None if it is invalid."""
+    try:
+        given = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+        ts, cost = given["ts"], Decimal(given.get("cost", 0)).quantize(Decimal("1e-6"), ROUND_HALF_UP)
+        if isinstance(ts, Decimal):
+            instant = at("1970-01-01") + timedelta(microseconds=int(ts * (1000 if ts > 2e10 else 1_000_000)))
+        else:
+            shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?"
+            instant = datetime.fromisoformat(re.fullmatch(shape, ts)[0])
+            instant = instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+        event_id, *texts = (given[name] for name in ("event_id", "event_type", "user_id", "campaign_id", "channel"))
+    except (ValueError, KeyError, TypeError, ArithmeticError):
+        return None
+    is_valid = all(isinstance(text, str) for text in (event_id, *texts)) and texts[0] in STAGES and abs(cost) < 1e12
+    return (event_id, instant, *texts, cost) if is_valid else None
+
+
+def test_garbled_bodies_are_read_as_the_standard_library_reads_them(spark):
+    random, bodies = Random(0), []
+    spellings = {name: [text for field, text, _ in ACCEPTED if field == name] for name in ("ts", "cost")}
+    for _ in range(30_000):
+        text = body(**{name: random.choice(texts) for name, texts in spellings.items()})
+        place = random.randrange(len(text) + 1)
+        typo = random.choice(["", *'019.-+e:,"\\[]{} \n\tTZ'])
+        bodies.append(text[:place] + typo + text[place + random.randrange(2) :])
+    accepted = requests.accepted_events(requests.check_single_posts(posts(spark, bodies)))
+    read = {bodies[number]: tuple(event) for number, *event in tuples(accepted.drop("kind", "received_at", "pos"))}
+    assert len(read) > 1000
+    assert [(text, read.get(text)) for text in bodies if read.get(text) != read_in_python(text)] == []
+
+
 @pytest.fixture(scope="module")
 def checked_batches(spark):
     twice = f"[{body(cost='1')}, {body(cost='2')}]"

@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schemas
+from adfunnel.files import Location
 from adfunnel.plans.rollups import restate_late_events
 from adfunnel.sources import tables
-from adfunnel.sources.files import Location
 from adfunnel.sources.tables import Table
 from adfunnel.streaming import alerts, conversions, ingest, intake, metrics
 from tests.builders import at, delivery, event, frame, hour_row, post, write_rows

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from adfunnel import schemas
+from adfunnel import schemas, scratch
+from adfunnel.files import Location
 from adfunnel.operators import merge
-from adfunnel.sources import scratch, tables
+from adfunnel.sources import tables
 from adfunnel.sources.exports import export_parquet
-from adfunnel.sources.files import Location
 from tests.builders import at, event, frame, hour_row, write_rows
 from tests.compare import tuples
 from tests.faults import stopping_at
