@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR, PAIR_DAY
+from adfunnel.scratch import checkpointed
 
 MIN_TRAINING_DAYS = 7
 # A day counts half as much towards level and trend as the day this much later.
@@ -25,63 +26,67 @@ RHYTHM_PRIOR_CLICKS = 200.0
 
 def forecast_clicks(daily: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Forecast ``days`` from ``first_day`` with earlier rows only, beside the clicks that were stored since."""
-    pair = Window.partitionBy(*PAIR)
-    history = (
-        daily.where((F.col("day") < first_day) & F.isnotnull("clicks"))
-        .select(
-            *PAIR,
-            "clicks",
-            F.weekday("day").alias("weekday"),
-            F.max("day").over(pair).alias("last_day"),
-            F.date_diff("day", F.max("day").over(pair)).cast("double").alias("offset"),
-            F.avg("clicks").over(pair).alias("mean_clicks"),
-            F.count("*").over(pair).alias("known_days"),
-        )
-        .where(F.col("known_days") >= MIN_TRAINING_DAYS)
-    )
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1))))
     trend_days = (1 - F.pow(DAMPING, F.date_diff("day", "last_day"))) * (DAMPING / (1 - DAMPING))
-    expected = (F.col("level") + F.col("slope") * trend_days) * F.get("rhythm", F.weekday("day"))
+    expected = (F.col("level") + F.col("slope") * trend_days) * _factor_on(F.weekday("day"), "rhythm", "channel_rhythm")
+    weekdays = checkpointed(_weekday_sums(daily.where((F.col("day") < first_day) & F.isnotnull("clicks"))))
+    actual = daily.where(F.col("day") >= first_day).select(*PAIR_DAY, F.col("clicks").alias("actual_clicks"))
     return (
-        _trends(_with_rhythm(history))
+        _trends(_with_factors(weekdays))
         .withColumn("day", horizon)
         .select(*PAIR_DAY, F.greatest(expected, F.lit(0.0)).alias("forecast_clicks"))
-        .join(daily.select(*PAIR_DAY, F.col("clicks").alias("actual_clicks")), list(PAIR_DAY), "left")
+        .join(actual, list(PAIR_DAY), "left")
+    )
+
+
+def _weekday_sums(history: DataFrame) -> DataFrame:
+    """All that the fit needs, in one row per pair and weekday. x is the day, counted from the pair's last."""
+    pair = Window.partitionBy(*PAIR)
+    x, y = F.date_diff("day", "last_day").cast("double"), F.greatest("clicks", F.lit(0))
+    weight = F.pow(2.0, x / HALF_LIFE_DAYS)
+    moments = {"weight": F.lit(1), "x": x, "xx": x * x, "y": y, "xy": x * y}
+    return (
+        history.withColumns({"last_day": F.max("day").over(pair), "mean_clicks": F.avg(y).over(pair)})
+        .withColumn("known_days", F.count("*").over(pair))
+        .where(F.col("known_days") >= MIN_TRAINING_DAYS)
+        .groupBy(*PAIR, "last_day", F.weekday("day").alias("weekday"))
+        .agg(
+            F.sum(y).alias("clicks"),
+            F.sum("mean_clicks").alias("usual_clicks"),
+            *(F.sum(weight * value).alias(name) for name, value in moments.items()),
+        )
     )
 
 
-def _on(weekday: int, value: Column) -> Column:
-    return F.when(F.col("weekday") == weekday, value).otherwise(0)
+def _factor_on(weekday: Column, *rhythms: str) -> Column:
+    """A weekday's factor from the first of the maps that has one, or else 1."""
+    return F.coalesce(*(F.try_element_at(rhythm, weekday) for rhythm in rhythms), F.lit(1.0))
 
 
-def _with_rhythm(history: DataFrame) -> DataFrame:
-    """Add ``rhythm``: seven factors from Monday on, each a weekday's clicks over those of an average day."""
-    clicks, usual = (F.greatest(name, F.lit(0)) for name in ("clicks", "mean_clicks"))
+def _rhythm() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("weekday", "factor")))
 
-    def factor(observed: Column, expected: Column, prior: Column) -> Column:
-        return (observed + prior * RHYTHM_PRIOR_CLICKS) / (expected + RHYTHM_PRIOR_CLICKS)
 
-    sums = [(F.sum(_on(weekday, clicks)), F.sum(_on(weekday, usual))) for weekday in range(7)]
-    shared = F.array(*(factor(observed, expected, F.lit(1.0)) for observed, expected in sums))
-    pair = Window.partitionBy(*PAIR)
-    own = [
-        factor(observed.over(pair), expected.over(pair), F.get("channel_rhythm", weekday))
-        for weekday, (observed, expected) in enumerate(sums)
-    ]
-    channels = history.groupBy("channel").agg(shared.alias("channel_rhythm"))
-    return history.join(as_lookup(channels), "channel").withColumn("rhythm", F.array(*own))
+def _with_factors(weekdays: DataFrame) -> DataFrame:
+    """Add ``factor``, a weekday's clicks over those of an average day, and the rhythm of the channel."""
+
+    def factor(clicks: Column, usual_clicks: Column, prior: Column) -> Column:
+        return ((clicks + prior * RHYTHM_PRIOR_CLICKS) / (usual_clicks + RHYTHM_PRIOR_CLICKS)).alias("factor")
 
+    pooled = weekdays.groupBy("channel", "weekday").agg(factor(F.sum("clicks"), F.sum("usual_clicks"), F.lit(1.0)))
+    channels = pooled.groupBy("channel").agg(_rhythm().alias("channel_rhythm"))
+    own = factor(F.col("clicks"), F.col("usual_clicks"), _factor_on(F.col("weekday"), "channel_rhythm"))
+    return weekdays.join(as_lookup(channels), "channel").select("*", own)
 
-def _trends(history: DataFrame) -> DataFrame:
+
+def _trends(weekdays: DataFrame) -> DataFrame:
     """Weighted least squares on the clicks without their rhythm: ``level`` on the last day, and ``slope``."""
-    x, y = F.col("offset"), F.col("clicks") / F.get("rhythm", F.col("weekday"))
-    weight = F.pow(2.0, x / HALF_LIFE_DAYS)
-    moments = {"x": x, "y": y, "xx": x * x, "xy": x * y}
-    means = history.groupBy(*PAIR).agg(
-        F.max("last_day").alias("last_day"),
-        F.any_value("rhythm").alias("rhythm"),
-        *((F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in moments.items()),
+    x, xx = (F.sum(name) / F.sum("weight") for name in ("x", "xx"))
+    y, xy = (F.sum(F.col(name) / F.col("factor")) / F.sum("weight") for name in ("y", "xy"))
+    slope = (xy - x * y) / (xx - x * x + TREND_PENALTY)
+    return weekdays.groupBy(*PAIR, "last_day").agg(
+        _rhythm().alias("rhythm"),
+        F.any_value("channel_rhythm").alias("channel_rhythm"),
+        slope.alias("slope"),
+        (y - slope * x).alias("level"),
     )
-    x, y = F.col("x"), F.col("y")
-    slope = (F.col("xy") - x * y) / (F.col("xx") - x * x + TREND_PENALTY)
-    return means.select(*PAIR, "last_day", "rhythm", slope.alias("slope"), (y - slope * x).alias("level"))

@@ -8,6 +8,7 @@ the chances of converting at once, that is (N r)[c] / N[c, c]. One inverse serve
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from adfunnel.functions.funnel import rate
 from adfunnel.operators.attribution import path_steps
 from adfunnel.scratch import checkpointed, rewritten
 
-# Up to this many channels the transition matrix is inverted directly: it then takes 2 MB at most.
-MAX_DENSE_CHANNELS = 500
+# Up to this many channels the transition matrix is inverted directly: it then takes 32 MB at most.
+MAX_DENSE_CHANNELS = 2000
 # Beyond that, the series for the inverse is summed until no walk is still under way with this chance.
 NEGLIGIBLE_CHANCE = 1e-13
 
@@ -53,15 +54,15 @@ def _transition_counts(events: DataFrame) -> DataFrame:
 
 
 def _escapes_by_inverse(chances: DataFrame) -> DataFrame:
-    moves = chances.collect()
-    names = sorted({name for source, target, _ in moves for name in (source, target)} - {None})
-    index = {name: place for place, name in enumerate([*names, None])}
-    matrix = np.zeros((len(names), len(index)))
-    for source, target, chance in moves:
-        matrix[index[source], index[target]] = chance
+    """Invert the matrix of chances, which has a column for each channel and a last one for a signup."""
+    moves = chances.toArrow()
+    names = pa.chunked_array(moves["source"].chunks + moves["target"].chunks, pa.string()).drop_null().unique().sort()
+    source, target = (pc.index_in(moves[end], names).fill_null(len(names)).to_numpy() for end in ("source", "target"))
+    matrix = np.zeros((len(names), len(names) + 1))
+    matrix[source, target] = moves["chance"].to_numpy()
     visits = np.linalg.inv(np.eye(len(names)) - matrix[:, :-1])
     escapes = visits @ matrix[:, -1] / np.diag(visits)
-    return chances.sparkSession.createDataFrame(pa.table({"channel": pa.array(names, pa.string()), "escape": escapes}))
+    return chances.sparkSession.createDataFrame(pa.table({"channel": names, "escape": escapes}))
 
 
 def _escapes_by_series(chances: DataFrame) -> DataFrame:

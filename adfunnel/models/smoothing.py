@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_type, stage_counts
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
+from adfunnel.scratch import checkpointed
 
 MIN_PRIOR, MAX_PRIOR = 1e-3, 1e6
 GRID_POINTS = 41
@@ -30,7 +31,8 @@ def smoothed_ctr(events: DataFrame) -> DataFrame:
     """Each pair with an impression, its channel's prior, and its rate drawn towards the prior's mean."""
     clicks, impressions = F.col("clicks"), F.col("impressions")
     counted = events.where(is_type(IMPRESSION, CLICK)).groupBy(*PAIR).agg(*stage_counts())
-    pairs = counted.where(impressions > 0).select(*PAIR, impressions, F.least(clicks, impressions).alias("clicks"))
+    successes = F.least(clicks, impressions).alias("clicks")
+    pairs = checkpointed(counted.where(impressions > 0).select(*PAIR, impressions, successes))
     outcomes = F.posexplode(F.array(clicks, impressions - clicks, impressions)).alias("kind", "value")
     histograms = pairs.select("channel", outcomes).groupBy("channel", "kind", "value").count()
     priors = histograms.groupBy("channel").applyInArrow(

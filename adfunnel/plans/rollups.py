@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
-from adfunnel.functions.clock import LATENESS_MINUTES
+from adfunnel.functions.clock import LATENESS_MINUTES, last_full_hour, utc
 from adfunnel.operators import deliveries, ranges, rollups
 from adfunnel.schemas import PAIR_HOUR
 from adfunnel.scratch import checkpointed, staged
@@ -18,15 +18,16 @@ from adfunnel.sources import inputs, tables
 
 def hourly_rollup(spark: SparkSession, log_path: str, hourly_path: str, as_of: datetime | None = None) -> DataFrame:
     """Roll up the last full hour into the hourly table. Returns the table."""
-    hourly = tables.hourly_table(spark, hourly_path)
-    hourly.upsert(rollups.hourly_metrics(ranges.in_last_full_hour(inputs.read_events(spark, log_path), "ts", as_of)))
+    as_of, hourly = utc(as_of), tables.hourly_table(spark, hourly_path)
+    events = inputs.read_events(spark, log_path, last_full_hour(as_of).date())
+    hourly.upsert(rollups.hourly_metrics(ranges.in_last_full_hour(events, "ts", as_of)))
     return hourly.read()
 
 
 def daily_rollup(spark: SparkSession, log_path: str, daily_path: str, day: date) -> DataFrame:
     """Roll up one day into the daily table. Returns the table."""
     daily = tables.daily_table(spark, daily_path)
-    daily.upsert(rollups.daily_metrics(ranges.on_day(inputs.read_events(spark, log_path), "ts", day)))
+    daily.upsert(rollups.daily_metrics(ranges.on_day(inputs.read_events(spark, log_path, day), "ts", day)))
     return daily.read()
 
 

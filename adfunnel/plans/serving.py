@@ -1,11 +1,12 @@
 """Entry points for readers: the three look-ups, the dashboard refresh and the exports."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.functions.clock import utc
 from adfunnel.functions.funnel import COUNTS
 from adfunnel.functions.text import json_object
 from adfunnel.operators import alerts, dashboard, kpis, ranges, sketches
@@ -34,11 +35,17 @@ def recent_alerts(
     return alerts.recent_alerts(inputs.read_alerts(spark, alerts_path), limit, unresolved_only)
 
 
+def _trailing_funnel(spark: SparkSession, log_path: str, minutes: int, as_of: datetime | None) -> DataFrame:
+    as_of = utc(as_of)
+    earliest = as_of - timedelta(minutes=dashboard.MAX_MINUTES)
+    return dashboard.trailing_funnel(inputs.read_events(spark, log_path, earliest.date()), as_of, minutes)
+
+
 def realtime_funnel(
     spark: SparkSession, log_path: str, minutes: int = dashboard.DEFAULT_MINUTES, as_of: datetime | None = None
 ) -> DataFrame:
     """The funnel of a trailing window, most clicks first. Minutes are clamped to between 5 and 360."""
-    return dashboard.by_clicks(dashboard.trailing_funnel(inputs.read_events(spark, log_path), as_of, minutes))
+    return dashboard.by_clicks(_trailing_funnel(spark, log_path, minutes, as_of))
 
 
 def refresh_dashboard(
@@ -53,7 +60,7 @@ def refresh_dashboard(
 
     The log is read once and its funnel checkpointed, so all panels show the same events.
     """
-    funnel = checkpointed(dashboard.trailing_funnel(inputs.read_events(spark, log_path), as_of, minutes))
+    funnel = checkpointed(_trailing_funnel(spark, log_path, minutes, as_of))
     totals = dashboard.funnel_totals(funnel)
     panels = {
         "kpi_cards": dashboard.kpi_cards(totals),
@@ -76,8 +83,7 @@ def export_funnel_json(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Export the trailing funnel as JSON lines. Returns each line beside its members as parsed back."""
-    funnel = dashboard.trailing_funnel(inputs.read_events(spark, log_path), as_of, minutes)
-    funnel = funnel.select(*PAIR, "window_minutes", *COUNTS)
+    funnel = _trailing_funnel(spark, log_path, minutes, as_of).select(*PAIR, "window_minutes", *COUNTS)
     lines = export_lines(funnel.select(json_object("*").alias("json_line")), output_dir, "funnel_json")
     return lines.withColumn("parsed", F.from_json("json_line", funnel.schema)).select("parsed.*", "json_line")
 
@@ -116,7 +122,7 @@ def answer_kpi_requests(spark: SparkSession, requests_path: str, hourly_path: st
 
 def store_audiences(spark: SparkSession, log_path: str, audiences_path: str, day: date | None = None) -> DataFrame:
     """Store an audience sketch per campaign for one day, or for every day of the log. Returns the table."""
-    events, audiences = inputs.read_events(spark, log_path), tables.audience_sketches(spark, audiences_path)
+    events, audiences = inputs.read_events(spark, log_path, day), tables.audience_sketches(spark, audiences_path)
     audiences.upsert(sketches.daily_audiences(events if day is None else ranges.on_day(events, "ts", day)))
     return audiences.read()
 

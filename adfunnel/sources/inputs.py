@@ -5,20 +5,41 @@ In the last case the date column of the folders comes along, and time filters us
 A path that does not exist is an error.
 """
 
+import re
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adfunnel import schemas
+from adfunnel.files import Location
+from adfunnel.functions.clock import DATE_COLUMN
 from adfunnel.session import configure
 
+DATE_FOLDER = re.compile(rf"(?:{'|'.join(DATE_COLUMN.values())})=(\d{4}-\d\d-\d\d)")
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return configure(spark).read.schema(schema).parquet(path)
 
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, is_needed: Callable[[date], bool] | None = None
+) -> DataFrame:
+    """Read a path. If it has date folders, leave out those that are not needed.
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event log: one row per ``event_id``."""
-    return read_parquet(spark, path, schemas.EVENT)
+    Spark lists every file of a table before it prunes, which on a long log takes longer than a small
+    job itself. Input without date folders comes back whole, so callers filter their rows all the same.
+    """
+    reader, table = configure(spark).read.schema(schema), Location(spark, path)
+    folders = [found for found in map(DATE_FOLDER.fullmatch, table.names()) if found] if is_needed else []
+    if not folders:
+        return reader.parquet(path)
+    needed = [(table / folder[0]).path for folder in folders if is_needed(date.fromisoformat(folder[1]))]
+    reader = reader.option("basePath", path)
+    return reader.parquet(*needed) if needed else reader.parquet((table / folders[0][0]).path).limit(0)
+
+
+def read_events(spark: SparkSession, path: str, needed_from: date | None = None) -> DataFrame:
+    """The event log: one row per ``event_id``. Dates before ``needed_from`` may be left out."""
+    return read_parquet(spark, path, schemas.EVENT, None if needed_from is None else lambda day: day >= needed_from)
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:

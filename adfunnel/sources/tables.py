@@ -15,7 +15,7 @@ from adfunnel import schemas
 from adfunnel.files import Location, OwnFolder
 from adfunnel.functions.clock import DATE_COLUMN, around, day_of
 from adfunnel.operators.merge import narrowed_to, not_replaced, only_new
-from adfunnel.operators.ranges import dates_of, is_on
+from adfunnel.operators.ranges import dates_of
 from adfunnel.scratch import rewritten
 from adfunnel.session import configure
 from adfunnel.sources.inputs import read_parquet
@@ -58,16 +58,16 @@ class Table:
                 (redo / REPLAYED).touch()
         return self
 
-    def scan(self) -> DataFrame:
-        """All rows with their date column, which lets time filters skip folders."""
+    def scan(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The rows of the given dates or of all, with the date column that lets time filters skip folders."""
         fields = [field for field in self.schema if field.name != self.date_column]
         schema = StructType([*fields, StructField(self.date_column, schemas.DATE)])
-        return read_parquet(self.location.spark, self.location.path, schema)
+        is_needed = None if dates is None else lambda day: day in dates
+        return read_parquet(self.location.spark, self.location.path, schema, is_needed)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given dates or of all, with exactly the declared columns."""
-        rows = self.scan()
-        return self._declared(rows if dates is None else rows.where(is_on(rows, self.time_column, dates)))
+        """The same rows with exactly the declared columns."""
+        return self._declared(self.scan(dates))
 
     def unknown(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The ``rows`` whose key is not stored. They are read more than once, so stage costly ones."""

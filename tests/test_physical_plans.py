@@ -2,12 +2,14 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 
 from adfunnel.operators import ranges, rollups
+from adfunnel.plans import serving
 from adfunnel.queries.catalog import QUERIES
 from adfunnel.sources import inputs, tables
 from tests.builders import at, event, frame
@@ -67,6 +69,14 @@ def test_the_hourly_rollup_opens_no_other_dates(spark, tmp_path):
     assert rollups.hourly_metrics(last_hour).first().impressions == 1
 
 
+def test_dates_that_are_not_needed_are_not_even_listed(spark, tmp_path):
+    days = ["2024-12-31", "2025-01-01", "2037-01-01"]
+    tables.event_log(spark, str(tmp_path)).append(frame(spark, [event(ts=day) for day in days]))
+    assert len(inputs.read_events(spark, str(tmp_path), date(2025, 1, 1)).inputFiles()) == 2
+    assert inputs.read_events(spark, str(tmp_path), date(2040, 1, 1)).isEmpty()
+    assert serving.realtime_funnel(spark, str(tmp_path), 360, at("06:00")).first().impressions == 2
+
+
 @pytest.mark.parametrize("name", ["events_parse_json", "events_parse_batch", "ingest_receipts"])
 def test_a_body_is_parsed_once(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
