@@ -17,7 +17,7 @@ from adfunnel.files import Location
 from adfunnel.functions.clock import DATE_COLUMN
 from adfunnel.session import configure
 
-DATE_FOLDER = re.compile(rf"(?:{'|'.join(DATE_COLUMN.values())})=(\d{4}-\d\d-\d\d)")
+DATE_FOLDER = re.compile(rf"(?:{'|'.join(DATE_COLUMN.values())})=(\d\d\d\d-\d\d-\d\d)")
 
 
 def read_parquet(

@@ -15,7 +15,7 @@ from adfunnel import schemas
 from adfunnel.files import Location, OwnFolder
 from adfunnel.functions.clock import DATE_COLUMN, around, day_of
 from adfunnel.operators.merge import narrowed_to, not_replaced, only_new
-from adfunnel.operators.ranges import dates_of
+from adfunnel.operators.ranges import dates_of, is_on
 from adfunnel.scratch import rewritten
 from adfunnel.session import configure
 from adfunnel.sources.inputs import read_parquet
@@ -63,7 +63,8 @@ class Table:
         fields = [field for field in self.schema if field.name != self.date_column]
         schema = StructType([*fields, StructField(self.date_column, schemas.DATE)])
         is_needed = None if dates is None else lambda day: day in dates
-        return read_parquet(self.location.spark, self.location.path, schema, is_needed)
+        rows = read_parquet(self.location.spark, self.location.path, schema, is_needed)
+        return rows if dates is None else rows.where(is_on(rows, self.time_column, dates))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The same rows with exactly the declared columns."""
