@@ -16,7 +16,7 @@ from adfunnel.functions.funnel import rate
 from adfunnel.operators.attribution import path_steps
 from adfunnel.scratch import checkpointed, rewritten
 
-# Up to this many channels the transition matrix is inverted directly: it then takes 32 MB at most.
+# Up to this many channels the transition matrix is solved in memory: it then takes 32 MB at most.
 MAX_DENSE_CHANNELS = 2000
 # Beyond that, the series for the inverse is summed until no walk is still under way with this chance.
 NEGLIGIBLE_CHANCE = 1e-13
@@ -32,7 +32,7 @@ def removal_effects(events: DataFrame, max_dense_channels: int = MAX_DENSE_CHANN
     channel_count, converted = counts.agg(
         F.count_distinct("target"), F.zeroifnull(F.sum(F.when(F.isnull("target"), F.col("moves"))))
     ).first()
-    escapes = _escapes_by_inverse(chances) if channel_count <= max_dense_channels else _escapes_by_series(chances)
+    escapes = _escapes_in_memory(chances) if channel_count <= max_dense_channels else _escapes_by_series(chances)
     effect = rate(F.col("visits") * F.col("escape"), F.lit(converted)).alias("removal_effect")
     effects = channels.join(escapes, "channel", "left").select("channel", "users", effect)
     all_effects = effects.agg(F.sum("removal_effect")).scalar()
@@ -53,15 +53,20 @@ def _transition_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _escapes_by_inverse(chances: DataFrame) -> DataFrame:
-    """Invert the matrix of chances, which has a column for each channel and a last one for a signup."""
+def _escapes_in_memory(chances: DataFrame) -> DataFrame:
+    """Add up the chances of all walks by letting them pass through one more channel at a time.
+
+    The matrix has a column for each channel and a last one for a signup. ``numpy.linalg`` is avoided on
+    purpose: its threaded solver can hang for good in a process that has started Spark.
+    """
     moves = chances.toArrow()
     names = pa.chunked_array(moves["source"].chunks + moves["target"].chunks, pa.string()).drop_null().unique().sort()
     source, target = (pc.index_in(moves[end], names).fill_null(len(names)).to_numpy() for end in ("source", "target"))
-    matrix = np.zeros((len(names), len(names) + 1))
-    matrix[source, target] = moves["chance"].to_numpy()
-    visits = np.linalg.inv(np.eye(len(names)) - matrix[:, :-1])
-    escapes = visits @ matrix[:, -1] / np.diag(visits)
+    walks = np.zeros((len(names), len(names) + 1))
+    walks[source, target] = moves["chance"].to_numpy()
+    for via in range(len(names)):
+        walks += np.outer(walks[:, via] / (1 - walks[via, via]), walks[via])
+    escapes = walks[:, -1] / (1 + np.diag(walks))
     return chances.sparkSession.createDataFrame(pa.table({"channel": names, "escape": escapes}))
 
 

@@ -57,7 +57,19 @@ def test_removal_effects_equal_brute_force(spark, data_dir):
     assert_same_rows(tuples(models.markov_attribution(spark, data_dir)), expected)
 
 
-def test_removal_effects_are_the_same_with_too_many_channels_to_invert(spark, sample_dir):
+def test_removal_effects_of_hundreds_of_channels(spark):
+    """Each user passes two neighbouring channels of a ring, so by symmetry all have the same effect."""
+    steps = [("ad_impression", "10:00", 0), ("ad_click", "10:01", 1), ("signup", "10:02", 1)]
+    rows = [
+        event(kind, ts, user_id=str(user), channel=str((user + ahead) % 300))
+        for user in range(300)
+        for kind, ts, ahead in steps
+    ]
+    expected = [(str(channel), 2, 2 / 300, 1.0) for channel in range(300)]
+    assert_same_rows(tuples(markov.removal_effects(frame(spark, rows))), expected)
+
+
+def test_removal_effects_are_the_same_with_too_many_channels_for_memory(spark, sample_dir):
     expected = removal_effects_by_removing_each_channel(snapshot_rows(sample_dir, "events"))
     assert_same_rows(tuples(markov.removal_effects(Snapshot(spark, sample_dir).events(), 0)), expected)
 
