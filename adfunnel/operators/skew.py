@@ -45,18 +45,17 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 def salted_join(probes: DataFrame, matches: DataFrame, key: Sequence[str], fan_out: int = 1) -> DataFrame:
     """An inner join that deals the probes of a hot key out over several tasks, copying its matches.
 
-    Adaptive execution finds skew by the bytes going into a join. It misses a key with modest input and
-    huge output, which is the case here: ``fan_out`` is roughly how many rows a probe matches.
+    Adaptive execution sizes tasks by the bytes going into a join, so it would leave a join with modest
+    input and huge output to very few of them. ``fan_out`` is roughly how many rows a probe matches.
     """
-    spark, key = probes.sparkSession, list(key)
+    key, tasks = list(key), shuffle_tasks(probes.sparkSession)
     per_salt = piece_rows(probes, key, fan_out)
-    if per_salt is None:
-        return probes.join(matches, key)
-    salts = probes.groupBy(*key).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-    # Each hot key fills more than one piece, so there are fewer than MAX_PIECES of them.
-    hot = F.broadcast(salts.where(F.col("_salts") > 1))
-    salt_count = F.coalesce("_salts", F.lit(1))
-    dealt = probes.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), salt_count))
-    copied = matches.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    left, right = (side.drop("_salts").repartition(shuffle_tasks(spark), *key, "_salt") for side in (dealt, copied))
-    return left.join(right, [*key, "_salt"]).drop("_salt")
+    if per_salt is not None:
+        salts = probes.groupBy(*key).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+        # Each hot key fills more than one piece, so there are fewer than MAX_PIECES of them.
+        hot, count = F.broadcast(salts.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
+        probes = probes.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), count))
+        matches = matches.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+        key.append("_salt")
+    left, right = (side.drop("_salts").repartition(tasks, *key) for side in (probes, matches))
+    return left.join(right, key).drop("_salt")
