@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_type, stage_counts
-from adfunnel.operators.skew import as_lookup, shuffle_tasks
+from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
 from adfunnel.scratch import checkpointed
 
+PRIOR_SCHEMA = "channel string, prior_alpha double, prior_beta double"
 MIN_PRIOR, MAX_PRIOR = 1e-3, 1e6
 GRID_POINTS = 41
 GRID_PASSES = 3
@@ -35,8 +36,7 @@ def smoothed_ctr(events: DataFrame) -> DataFrame:
     pairs = checkpointed(counted.where(impressions > 0).select(*PAIR, impressions, successes))
     outcomes = F.posexplode(F.array(clicks, impressions - clicks, impressions)).alias("kind", "value")
     histograms = pairs.select("channel", outcomes).groupBy("channel", "kind", "value").count()
-    channels = histograms.repartition(shuffle_tasks(events.sparkSession), "channel").groupBy("channel")
-    priors = channels.applyInArrow(_fit_channel, "channel string, prior_alpha double, prior_beta double")
+    priors = histograms.groupBy("channel").applyInArrow(_fit_channel, PRIOR_SCHEMA)
     alpha, beta = F.col("prior_alpha"), F.col("prior_beta")
     smoothed = ((clicks + alpha) / (impressions + alpha + beta)).alias("smoothed_ctr")
     return pairs.join(as_lookup(priors), "channel").select(*pairs.columns, alpha, beta, smoothed)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from adfunnel.operators.skew import shuffle_tasks
 from adfunnel.session import configure, overridden
 
 # State outlives its deadline by this much, in case deliveries land a little out of order.
@@ -54,6 +55,9 @@ def start(
 ) -> StreamingQuery:
     """Start a query. Unless a moving watermark alone gives it output, it skips batches without data."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    with _starting, overridden(spark, STATE_SETTINGS | idle_batches):
+    settings = STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition is a state store with its own checkpoint files. One machine gains nothing from many.
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+    with _starting, overridden(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
