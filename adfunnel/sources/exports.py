@@ -6,17 +6,28 @@ An export lives in a sub-folder with a fixed name, so whatever else is in the ou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.files import Location
+
+
+def _export_path(rows: DataFrame, output_dir: str, name: str) -> str:
+    """The export's folder, which must hold nothing but what Spark writes."""
+    folder = Location(rows.sparkSession, output_dir) / name
+    foreign = [entry for entry in folder.names() if not entry.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{folder.path} holds {foreign[0]}, which is not part of an earlier export")
+    return folder.path
+
 
 def export_parquet(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write ``rows`` to ``output_dir/name`` and return them as read back."""
-    path = f"{output_dir}/{name}"
+    path = _export_path(rows, output_dir, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def export_lines(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a single text column to ``output_dir/name``, one line per row, and return it as read back."""
-    path = f"{output_dir}/{name}"
+    path = _export_path(lines, output_dir, name)
     (column,) = lines.columns
     lines.write.mode("overwrite").text(path)
     return lines.sparkSession.read.text(path).select(F.col("value").alias(column))

@@ -1,9 +1,13 @@
 """Every snapshot query against its SQL statement, and on tables without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from adfunnel.operators.skew import MIN_PIECE_SETTING
 from adfunnel.queries import alerts_sql, ingest_sql, reports_sql, rollups_sql, streams_sql, users_sql
 from adfunnel.queries.catalog import QUERIES
 from tests.compare import assert_same_table, run_sql
@@ -16,17 +20,36 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases a few at a time, since one small query leaves most cores idle."""
+    splitting = spark.newSession()
+    splitting.conf.set(MIN_PIECE_SETTING, "4")
+    sessions = {"sample": spark, "awkward": splitting, "empty": spark}
+    folders = {snapshot: request.getfixturevalue(f"{snapshot}_dir") for snapshot in sessions}
+
+    def run(snapshot: str, name: str) -> pa.Table:
+        return QUERIES[name](sessions[snapshot], folders[snapshot]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["snapshot"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_query_equals_its_sql(request, results, snapshot, name):
+    expected = run_sql(request.getfixturevalue(f"{snapshot}_dir"), STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[snapshot, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("snapshot", ["empty"])
+def test_query_copes_with_empty_tables(results, snapshot, name):
     settings_tried = 12 if name == "detector_backtest" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == settings_tried
+    assert results[snapshot, name].result().num_rows == settings_tried
 
 
 def test_every_query_is_documented():

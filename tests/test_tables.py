@@ -112,6 +112,12 @@ def test_an_export_replaces_itself_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_refuses_to_replace_files_that_are_not_an_export(spark, tmp_path):
+    write_rows(tmp_path / "numbers" / "precious.parquet", [event()])
+    with pytest.raises(FileExistsError, match="precious.parquet"):
+        export_parquet(spark.range(5), str(tmp_path), "numbers")
+
+
 def test_staged_rows_lie_under_the_shared_root_until_the_block_ends(spark):
     with scratch.staged(spark.range(3)) as rows:
         file = Location(spark, rows.inputFiles()[0])
