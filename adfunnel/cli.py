@@ -6,6 +6,7 @@ apart: ``hourly_rollup(spark, log_path, ...)`` is ``adfunnel hourly-rollup --log
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -111,6 +112,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("adfunnel").setLevel(logging.INFO)
     function, show, save_to = (arguments.pop(name, None) for name in ("function", "show", "save_to"))
     result = function(build_session(f"adfunnel {function.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):

@@ -5,7 +5,7 @@ rates and the campaign factors in turn so that each reproduces its own clicks.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_type, rate, stage_counts
@@ -41,17 +41,27 @@ def _refit(other_factor: str) -> Column:
 
 
 def _fit_inline(pairs: DataFrame, channels: list[str], iterations: int) -> DataFrame:
-    """A campaign has at most one row per channel here, so its window is small."""
-    pairs = pairs.withColumn("slot", F.array_position(F.lit(channels), F.col("channel")).cast("int") - 1)
-    campaign = Window.partitionBy("campaign_id")
-    exposure = F.sum(F.col("impressions") * F.col("channel_rate")).over(campaign)
-    campaign_factor, channel_rate = rate(F.sum("clicks").over(campaign), exposure), _refit("campaign_factor")
-    fitted = pairs.withColumn("campaign_factor", F.lit(1.0))
+    """Each campaign becomes one row with its few pairs, so an iteration shuffles only sums per channel."""
+    slot = F.array_position(F.lit(channels), F.col("channel")).cast("int") - 1
+    own_pairs = F.collect_list(F.struct("channel", "impressions", "clicks", slot.alias("slot"))).alias("pairs")
+    campaigns = checkpointed(pairs.groupBy("campaign_id").agg(own_pairs, F.sum("clicks").alias("all_clicks")))
+
+    def with_factor(campaign_factor: Column) -> DataFrame:
+        factored = campaigns.withColumn("campaign_factor", campaign_factor)
+        return factored.select("campaign_id", "campaign_factor", F.inline("pairs"))
+
+    def factor_under(rates: Column) -> Column:
+        def add_exposure(exposure: Column, pair: Column) -> Column:
+            return exposure + pair["impressions"] * rates[pair["slot"]]
+
+        return rate("all_clicks", F.aggregate("pairs", F.lit(0.0), add_exposure))
+
+    fitted = with_factor(F.lit(1.0))
     for _ in range(iterations):
-        rates = [value for _, value in sorted(fitted.groupBy("slot").agg(channel_rate).collect())]
-        rated = pairs.withColumn("channel_rate", F.get(F.lit(np.array(rates)), "slot"))
-        fitted = rated.withColumn("campaign_factor", campaign_factor)
-    return fitted
+        by_slot = sorted(fitted.groupBy("slot").agg(_refit("campaign_factor")).collect())
+        channel_rates = F.lit(np.array([channel_rate for _, channel_rate in by_slot]))
+        fitted = with_factor(factor_under(channel_rates))
+    return fitted.withColumn("channel_rate", channel_rates[F.col("slot")])
 
 
 def _fit_with_joins(pairs: DataFrame, iterations: int) -> DataFrame:

@@ -32,7 +32,10 @@ def _metrics(events: DataFrame, periods: list[Column | str], total_cost: Column)
 
 
 def hourly_metrics(events: DataFrame, *also_by: str) -> DataFrame:
-    """Counts, spend and rates per pair and hour. Both cost columns hold the spend on clicks."""
+    """Counts, spend and rates per pair and hour. Both cost columns hold the spend on clicks.
+
+    ``also_by`` names further grouping columns, such as the closing time by which a stream's state expires.
+    """
     return _metrics(events, [hour_of("ts").alias("hour"), *also_by], click_spend())
 
 

@@ -1,11 +1,14 @@
 """Deciding when a key is too large for one task, and joining on such keys."""
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # Groups are not split into pieces smaller than this many rows, however small the table.
 MIN_PIECE_SETTING = "spark.adfunnel.minPieceRows"
 MIN_PIECE_ROWS = 10_000
@@ -30,7 +33,10 @@ def piece_rows(rows: DataFrame, key: Sequence[str], weight: int = 1) -> int | No
     buckets = rows.groupBy(F.pmod(F.xxhash64(*key), pieces)).count()
     total, fullest = buckets.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     size = math.ceil(max(int(spark.conf.get(MIN_PIECE_SETTING, str(MIN_PIECE_ROWS))) / weight, total / pieces))
-    return size if fullest > size * PIECES_PER_TASK else None
+    if fullest <= size * PIECES_PER_TASK:
+        return None
+    logger.info("Up to %d of %d rows share one %s; splitting into pieces of %d", fullest, total, list(key), size)
+    return size
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:

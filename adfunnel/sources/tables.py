@@ -3,6 +3,7 @@
 A table takes one writer at a time. Any Parquet reader can read it.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,6 +21,8 @@ from adfunnel.scratch import rewritten
 from adfunnel.session import configure
 from adfunnel.sources.inputs import read_parquet
 
+logger = logging.getLogger(__name__)
+
 # Parquet readers skip names that start with an underscore.
 REDO_FOLDER = "_redo"
 READY = "_READY"
@@ -54,6 +57,7 @@ class Table:
         for name in (self.location / REDO_FOLDER).names():
             redo = self.location / REDO_FOLDER / name
             if (redo / READY).exists() and not (redo / REPLAYED).exists():
+                logger.warning("Finishing the interrupted write saved in %s", redo.path)
                 self._replace_dates(redo)
                 (redo / REPLAYED).touch()
         return self
@@ -89,6 +93,7 @@ class Table:
         """
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", randbits(31))
         writer.mode("append").parquet(self.location.path)
+        logger.info("Appended to %s", self.location.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored: the first write wins. ``rows`` must not repeat a key.
@@ -141,6 +146,7 @@ class Table:
     def _replace_dates(self, redo: Location) -> None:
         writer = self._writer(read_parquet(redo.spark, redo.path, self.schema))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        logger.info("Replaced the changed dates of %s", self.location.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a quiet date one file and spreads a busy one over many tasks."""

@@ -125,6 +125,12 @@ def test_staged_rows_lie_under_the_shared_root_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
