@@ -90,7 +90,7 @@ def _balanced_scale(curves: DataFrame, max_change: float) -> Column:
     for _ in range(SEARCH_PASSES):
         prices = F.explode(F.lit(np.linspace(low, high, SEARCH_POINTS)))
         tried = sorted(curves.withColumn("log_price", prices).groupBy("log_price").agg(overspend).collect())
-        crossing = next(place for place, (_, excess) in enumerate(tried) if excess < 0)
+        crossing = next((place for place, (_, excess) in enumerate(tried) if excess < 0), len(tried) - 1)
         if crossing == 0:
             return _scale_with_surplus(curves, -tried[0][1], _scale_at(F.lit(low), max_change))
         (low, over), (high, under) = tried[crossing - 1 : crossing + 1]
