@@ -25,6 +25,10 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> "Location":
+        """The same place with its scheme and full path, which mean the same on every machine."""
+        return Location(self.spark, self._file_system.makeQualified(self._handle).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
@@ -44,6 +48,13 @@ class Location:
     def touch(self) -> None:
         self._file_system.create(self._handle).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._file_system.create(self._handle)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet, in a folder that does."""
         if target.exists() or not self._file_system.rename(self._handle, target._handle):

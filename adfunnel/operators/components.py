@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import as_lookup
-from adfunnel.scratch import rewritten
+from adfunnel.scratch import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns, in either direction.
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    edges = rewritten(ordered.where(F.col("node") != F.col("root")).distinct())
+    stored = Passes()
+    edges = stored(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = rewritten(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
     return edges
 
 

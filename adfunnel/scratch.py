@@ -1,13 +1,15 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.files import Location, OwnFolder
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -45,11 +47,32 @@ def rewritten(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+class Passes:
+    """``rewritten`` for a loop in which each pass reads only the one before it. Only the newest table is kept."""
+
+    def __init__(self):
+        self._newest: OwnFolder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._newest = self._newest, scratch_folder(rows.sparkSession, "pass")
+        stored = rewritten(rows, self._newest)
+        if earlier is not None:
+            earlier.remove()
+        return stored
+
+
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rewritten`` for the length of a ``with`` block, after which the table is removed."""
-    folder = scratch_folder(rows.sparkSession, "staged")
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``rewritten`` whose tables are all removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, "staged")
     try:
-        yield rewritten(rows, folder)
+        yield lambda rows: rewritten(rows, OwnFolder.create(folder, "step"))
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rewritten`` for the length of a ``with`` block, after which the table is removed."""
+    with workspace(rows.sparkSession) as stored:
+        yield stored(rows)
