@@ -1,9 +1,6 @@
 """Running array code inside Spark tasks with bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import adfunnel
 from adfunnel.llm.arrays import as_binaries, portions
-from adfunnel.scratch import scratch_folder
 from adfunnel.session import configure
+from adfunnel.shipping import ship_library
 
-ARCHIVE_NAME = "adfunnel-tasks.zip"
 ARROW_BATCH_BYTES = 4 << 20
 PORTION_BYTES = 1 << 19
 ROW_OVERHEAD_BYTES = 256
@@ -28,24 +23,10 @@ Batches = Iterator[pa.RecordBatch]
 def prepare(spark: SparkSession) -> SparkSession:
     """Make a session ready for this package's Python tasks. Every operator that has such tasks calls this."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-    if not any(path.endswith(ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
-        _ship_library(spark)
+    ship_library(spark)
     return spark
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import the library. One that was itself loaded from an archive has been shipped already."""
-    package = Path(adfunnel.__file__).parent
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = scratch_folder(spark, "code") / ARCHIVE_NAME
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.path)
-
-
 def text_portions(*columns: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of rows with about ``limit`` bytes of text, so that working arrays stay small. No text is cut."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
