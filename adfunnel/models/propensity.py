@@ -93,7 +93,7 @@ class Examples:
     @classmethod
     def of(cls, timeline: Timeline, outcome: str, horizon: timedelta, history: Sequence[str] = ()) -> "Examples":
         """Label each question by whether its journey has an ``outcome`` within ``horizon`` of it."""
-        relevant = timeline.with_rows(timeline.rows.where(~F.col("is_fact") | is_type(outcome)))
+        relevant = timeline.transform(lambda rows: rows.where(~F.col("is_fact") | is_type(outcome)))
         questions = relevant.look_ahead(within=PAIR, next_outcome=least(time_of(outcome))).rows.where(~F.col("is_fact"))
         label = (micros_between("ts", "next_outcome") <= horizon // MICROSECOND).eqNullSafe(True).alias("label")
         rows = checkpointed(questions.select("event_id", "ts", *PAIR, "fold", label, *history))

@@ -105,7 +105,8 @@ def path_steps(events: DataFrame) -> Timeline:
     )
     previous = F.col("touch.channel")
     moves_on = F.when(is_signup, previous.isNotNull()).otherwise(~previous.eqNullSafe(F.col("channel")))
-    return timeline.with_rows(timeline.rows.where((F.col("signups") == 0) & moves_on).withColumn("previous", previous))
+    is_step = (F.col("signups") == 0) & moves_on
+    return timeline.transform(lambda rows: rows.where(is_step).withColumn("previous", previous))
 
 
 def conversion_paths(events: DataFrame) -> DataFrame:

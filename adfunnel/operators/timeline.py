@@ -4,6 +4,9 @@ A plain window sends all rows of a key to one task. A ``Timeline`` first cuts ov
 consecutive slices of about equal size. The window then runs inside each slice, and what the earlier
 slices add up to is joined on. The cuts are rows picked by hash, so they follow the data however it is
 bunched in time. They decide only where the work happens, never its result.
+
+The rows of the keys that were cut are stored before each sweep, which reads them twice. All other keys stay in
+one plan, where any number of sweeps share one scan and one shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adfunnel.operators.skew import MAX_PIECES, PIECES_PER_TASK, piece_rows
+from adfunnel.scratch import rewritten
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
 SAMPLES_PER_SLICE = 16
 
 Direction = Callable[[str], Column]
@@ -52,27 +55,42 @@ def least(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ``order`` within each ``key``. The order should be free of ties, which cannot be cut apart."""
+    """Rows in ``order`` within each ``key``. The order should be free of ties, which cannot be cut apart.
+
+    ``whole`` has the rows of the keys that are small enough, and ``cut`` those of the others, if there are any.
+    """
 
-    rows: DataFrame
+    whole: DataFrame
+    cut: DataFrame | None
     key: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Count the keys of ``rows`` right away, and read them once more if any key has to be cut."""
         cuts = _find_cuts(rows, key, order)
-        return cls(_with_slices(rows, cuts, key, order) if cuts else rows, key, order, has_cuts=bool(cuts))
+        if not cuts:
+            return cls(rows, None, key, order)
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+        cut = _with_slices(rows.join(hot_keys, list(key)), max(map(len, cuts["_cuts"])), order)
+        return cls(rows.join(hot_keys, list(key), "left_anti"), cut, key, order)
+
+    @property
+    def has_cuts(self) -> bool:
+        return self.cut is not None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.whole.unionByName(self.cut, allowMissingColumns=True) if self.has_cuts else self.whole
 
     @property
     def slice_key(self) -> list[str]:
-        """Columns whose groups are small enough for one task."""
-        return [*self.key, IS_CUT, SLICE] if self.has_cuts else list(self.key)
+        """Columns of ``rows`` whose groups are small enough for one task."""
+        return [*self.key, SLICE] if self.has_cuts else list(self.key)
 
-    def with_rows(self, rows: DataFrame) -> "Timeline":
-        """The same slices over rows that were derived from ``self.rows``."""
-        return replace(self, rows=rows)
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Apply a change that treats each row by itself, such as a filter or a new column."""
+        return replace(self, whole=change(self.whole), cut=change(self.cut) if self.has_cuts else None)
 
     def look_back(self, within: Sequence[str] = (), **columns: Running) -> "Timeline":
         """Add columns that aggregate the earlier rows of the same key and the same ``within`` values."""
@@ -84,29 +102,34 @@ class Timeline:
 
     def join_per_key(self, facts: DataFrame) -> "Timeline":
         """Join on ``facts``, which has one row per key, copying it to each slice of a key that was cut."""
+        cut = self.cut
         if self.has_cuts:
-            facts = facts.join(self.rows.select(*self.slice_key).distinct(), list(self.key))
-        return self.with_rows(self.rows.join(facts, self.slice_key))
+            cut = cut.join(facts.join(cut.select(*self.slice_key).distinct(), list(self.key)), self.slice_key)
+        return replace(self, whole=self.whole.join(facts, list(self.key)), cut=cut)
 
     def _sweep(self, direction: Direction, within: Sequence[str], columns: dict[str, Running]) -> "Timeline":
-        group = [*self.slice_key, *within]
-        passed = _passed_rows(group, self.order, direction)
-        rows = self.rows.withColumns({name: run.aggregate(run.value).over(passed) for name, run in columns.items()})
-        carried = dict.fromkeys(columns, F.lit(None))
-        if self.has_cuts:
-            rows = rows.join(self._passed_slices(direction, within, columns), group, "left")
-            carried = {name: F.col(f"_carried.{name}") for name in columns}
-        whole = {name: run.combine(F.col(name), carried[name]) for name, run in columns.items()}
-        return self.with_rows(rows.withColumns(whole).drop("_carried"))
-
-    def _passed_slices(self, direction: Direction, within: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        def swept(rows: DataFrame, group: Sequence[str], carried: Callable[[str], Column]) -> DataFrame:
+            passed = _passed_rows([*group, *within], self.order, direction)
+            rows = rows.withColumns({name: run.aggregate(run.value).over(passed) for name, run in columns.items()})
+            return rows.withColumns({name: run.combine(F.col(name), carried(name)) for name, run in columns.items()})
+
+        whole = swept(self.whole, self.key, lambda _: F.lit(None))
+        if not self.has_cuts:
+            return replace(self, whole=whole)
+        cut = rewritten(self.cut)
+        cut = cut.join(self._passed_slices(cut, direction, within, columns), [*self.slice_key, *within], "left")
+        cut = swept(cut, self.slice_key, lambda name: F.col(f"_carried.{name}"))
+        return replace(self, whole=whole, cut=cut.drop("_carried"))
+
+    def _passed_slices(
+        self, cut: DataFrame, direction: Direction, within: Sequence[str], columns: dict[str, Running]
+    ) -> DataFrame:
         """For each slice of a key that was cut, the aggregates of all slices that the sweep has passed."""
         group = [*self.slice_key, *within]
         totals = [run.aggregate(run.value).alias(name) for name, run in columns.items()]
         passed = _passed_rows([*self.key, *within], [SLICE], direction)
         carried = [run.aggregate(name).over(passed).alias(name) for name, run in columns.items()]
-        slices = self.rows.where(IS_CUT).groupBy(*group).agg(*totals)
-        return slices.select(*group, F.struct(*carried).alias("_carried"))
+        return cut.groupBy(*group).agg(*totals).select(*group, F.struct(*carried).alias("_carried"))
 
 
 def _passed_rows(group: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
@@ -133,15 +156,13 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> pa.
     )
 
 
-def _with_slices(rows: DataFrame, cuts: pa.Table, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_slices(rows: DataFrame, most_cuts: int, order: Sequence[str]) -> DataFrame:
     """Number each row's slice by binary search in the cuts of its key.
 
     The search is unrolled into projections. That keeps it in generated code, where the broadcast array
     is read in place and not copied for every row.
     """
-    most_cuts = max(map(len, cuts["_cuts"]))
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(key), "left")
-    rows = rows.withColumns({IS_CUT: F.isnotnull("_cuts"), SLICE: F.lit(0)})
+    rows = rows.withColumn(SLICE, F.lit(0))
     position, found = F.struct(*order), F.col(SLICE)
     for power in reversed(range(most_cuts.bit_length())):
         step = 2**power

@@ -7,10 +7,13 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adfunnel.operators import ranges, rollups
+from adfunnel.operators.timeline import Timeline, total
 from adfunnel.plans import serving
 from adfunnel.queries.catalog import QUERIES
+from adfunnel.queries.snapshot import Snapshot
 from adfunnel.sources import inputs, tables
 from tests.builders import at, event, frame
 
@@ -55,6 +58,15 @@ def test_query_reads_once_stays_in_the_jvm_and_shuffles_little(spark, sample_dir
     assert not [step for step in steps if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
 
 
+def test_further_sweeps_over_cut_keys_add_no_scan_of_the_log_and_no_shuffle(spark, awkward_dir, tiny_pieces):
+    timeline = Timeline.of(Snapshot(spark, awkward_dir).events(), ["user_id"], ["ts", "event_id"])
+    once = timeline.look_back(first=total(F.lit(1)))
+    thrice = once.look_back(second=total(F.col("first"))).look_ahead(["channel"], third=total(F.col("second")))
+    assert timeline.has_cuts
+    assert [plan_of(swept.rows).count("raw_events") for swept in (once, thrice)] == [1, 1]
+    assert operators(thrice.rows).count("Exchange") == operators(once.rows).count("Exchange")
+
+
 def test_the_funnel_pushes_its_window_down_and_reads_four_columns(spark, sample_dir):
     plan = plan_of(QUERIES["realtime_funnel"](spark, sample_dir))
     assert "GreaterThanOrEqual(ts," in plan
