@@ -1,7 +1,9 @@
 """Whom campaigns reach, how often, and which campaigns reach the same people. All figures are exact."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,18 @@ def _leaders(rows: DataFrame, key: str, order: Sequence[Column | str], count: in
 
 def audience_overlap(events: DataFrame, partners: int = 5, roaming_above: int = ROAMING_ABOVE) -> DataFrame:
     """For each campaign, the others that share most of the users who saw it. Ties go to the lower id."""
-    shared = SharedUsers.of(events.where(is_type(IMPRESSION)), roaming_above)
+    shared = SharedUsers.of(events.where(is_type(IMPRESSION)), partial(pick_best, partners + 1), roaming_above)
     proposed = None if shared.roaming is None else _best_by_roaming_users(shared, partners)
     best = _leaders(shared.count(proposed), "campaign_id", [F.desc("shared_users"), "other_campaign_id"], partners)
     overlap = (F.col("shared_users") / F.col("combined_users")).alias("overlap")
-    return best.select("campaign_id", "position", "other_campaign_id", "shared_users", overlap)
+    return shared.with_combined(best).select("campaign_id", "position", "other_campaign_id", "shared_users", overlap)
+
+
+def pick_best(count: int, scores: np.ndarray, _: np.ndarray | None = None) -> np.ndarray:
+    """The highest ``count`` entries of each row, and of equal ones the first."""
+    picked = np.zeros(scores.shape, bool)
+    np.put_along_axis(picked, np.argsort(-scores, axis=1, kind="stable")[:, :count], True, axis=1)
+    return picked
 
 
 def _best_by_roaming_users(shared: SharedUsers, partners: int) -> DataFrame:
@@ -63,10 +72,11 @@ def audience_groups(
     Two campaigns are linked if they share at least ``min_shared`` users, and at least one in ``one_in``
     of their combined audience. A group is named after its lowest campaign id.
     """
-    shared = SharedUsers.of(events.where(is_type(CLICK)), roaming_above)
+    shared = SharedUsers.of(events.where(is_type(CLICK)), partial(pick_links, min_shared, one_in), roaming_above)
     proposed = None if shared.roaming is None else _links_by_roaming_users(shared, min_shared, one_in)
     in_common = F.col("shared_users")
-    links = shared.count(proposed).where((in_common >= min_shared) & (in_common * one_in >= F.col("combined_users")))
+    sized = shared.with_combined(shared.count(proposed).where(in_common >= min_shared))
+    links = sized.where(in_common * one_in >= F.col("combined_users"))
     roots = component_roots(links.select(*CAMPAIGN_PAIR)).toDF("campaign_id", "group_id")
     followers = roots.groupBy("group_id").agg(F.count("*").alias("followers"))
     return (
@@ -77,6 +87,22 @@ def audience_groups(
     )
 
 
+def pick_links(min_shared: int, one_in: int, overlaps: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+    """Each class's best offer, and a spanning forest of the links between the classes' smallest campaigns."""
+    largest_partner = overlaps * (one_in + 1) - smallest
+    linked = (overlaps >= max(min_shared, 1)) & (largest_partner >= smallest[:, None])
+    picked, unreached = linked & pick_best(1, np.where(linked, largest_partner, 0)), linked.any(axis=1)
+    while unreached.any():
+        frontier = unreached.argmax(keepdims=True)
+        while len(frontier):
+            unreached[frontier] = False
+            onward = linked[frontier] & unreached
+            reached = np.flatnonzero(onward.any(axis=0))
+            picked[frontier[onward[:, reached].argmax(axis=0)], reached] = True
+            frontier = reached
+    return picked
+
+
 def _links_by_roaming_users(shared: SharedUsers, min_shared: int, one_in: int) -> DataFrame:
     """Enough pairs to connect everything that roaming users alone would link.
 

@@ -7,20 +7,32 @@ other campaign depends on the two classes alone. One crawler therefore makes a s
 of pairs. A caller proposes the few pairs that could win by roaming users only, and gets exact counts for
 those and for all pairs with an ordinary user in common.
 
-The worst case remains: dozens of crawlers that each meet a different large set of campaigns make about
-as many classes as campaigns. That work is spread over all tasks, but it is quadratic.
+Dozens of crawlers that each meet a different large set make about as many classes as campaigns. So classes are
+never paired up as rows. Their overlaps are matrix products in tiles, of which only the entries that are asked for
+or that the caller's rule picks leave the task. Two blocks of classes share a tile only if one user met both.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.operators.skew import salted_join
+from adfunnel.operators.skew import as_lookup
 from adfunnel.scratch import checkpointed
+from adfunnel.shipping import ship_library
+
+# Given a tile's overlaps and each class's smallest audience, both in order of class id: which entries to keep.
+Picker = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A user who met more campaigns than this is roaming.
 ROAMING_ABOVE = 256
+BLOCK_CLASSES = 512
+USERS_AT_ONCE = 2048
 CAMPAIGN_PAIR = ["campaign_id", "other_campaign_id"]
 CLASS_PAIR = ["class_id", "other_class_id"]
 
@@ -36,7 +48,8 @@ class SharedUsers:
 
     ``campaigns``: campaign_id, audience_size, class_id (null if no roaming user met it).
     ``ordinary``: campaign_id, other_campaign_id, shared_users; in both directions.
-    ``roaming``: class_id, other_class_id, roaming_users; None if there are no such users.
+    ``roaming``: class_id, other_class_id, roaming_users; for the classes of the ordinary pairs and the picked
+    ones. None if there are no such users.
     """
 
     campaigns: DataFrame
@@ -44,7 +57,7 @@ class SharedUsers:
     roaming: DataFrame | None
 
     @classmethod
-    def of(cls, events: DataFrame, roaming_above: int = ROAMING_ABOVE) -> "SharedUsers":
+    def of(cls, events: DataFrame, pick: Picker, roaming_above: int = ROAMING_ABOVE) -> "SharedUsers":
         """Take each campaign's audience to be the distinct users of its ``events``."""
         members = checkpointed(events.select("user_id", "campaign_id").distinct())
         sizes = members.groupBy("campaign_id").agg(F.count("*").alias("audience_size"))
@@ -52,25 +65,33 @@ class SharedUsers:
         if roamers.isEmpty():
             return cls(sizes, _ordinary_overlaps(members), None)
         visits = checkpointed(members.join(roamers, "user_id", "left_semi"))
-        classes = checkpointed(_classes(visits))
-        ordinary = _ordinary_overlaps(members.join(roamers, "user_id", "left_anti"))
-        campaigns = checkpointed(sizes.join(classes, "campaign_id", "left"))
-        return cls(campaigns, ordinary, checkpointed(_class_overlaps(visits, classes, roaming_above + 1)))
+        ordinary = checkpointed(_ordinary_overlaps(members.join(roamers, "user_id", "left_anti")))
+        campaigns = checkpointed(sizes.join(_classes(visits), "campaign_id", "left"))
+        asked = _on_both_sides(ordinary, campaigns, "class_id").select(*CLASS_PAIR).dropna().distinct()
+        return cls(campaigns, ordinary, checkpointed(_class_overlaps(visits, campaigns, asked, pick)))
 
     def count(self, proposed: DataFrame | None = None) -> DataFrame:
-        """``shared_users`` and ``combined_users`` of the pairs with an ordinary user in common or proposed."""
+        """The ``shared_users`` of the pairs that have an ordinary user in common or are proposed."""
         pairs = self.ordinary
         if proposed is not None:
             extra = proposed.select(*CAMPAIGN_PAIR, F.lit(0).alias("shared_users"))
             extra = extra.where(F.col("campaign_id") != F.col("other_campaign_id"))
             pairs = pairs.unionByName(extra).groupBy(*CAMPAIGN_PAIR).agg(F.sum("shared_users").alias("shared_users"))
-        pairs = pairs.join(as_other(self.campaigns), "other_campaign_id").join(self.campaigns, "campaign_id")
-        shared = F.col("shared_users")
-        if self.roaming is not None:
-            pairs = pairs.join(self.roaming, CLASS_PAIR, "left")
-            shared += F.zeroifnull("roaming_users")
-        combined = F.col("audience_size") + F.col("other_audience_size") - shared
-        return pairs.select(*CAMPAIGN_PAIR, shared.alias("shared_users"), combined.alias("combined_users"))
+        if self.roaming is None:
+            return pairs
+        pairs = _on_both_sides(pairs, self.campaigns, "class_id").join(self.roaming, CLASS_PAIR, "left")
+        shared = F.col("shared_users") + F.zeroifnull("roaming_users")
+        return pairs.select(*CAMPAIGN_PAIR, shared.alias("shared_users"))
+
+    def with_combined(self, counted: DataFrame) -> DataFrame:
+        """Add ``combined_users``, the size of both audiences together."""
+        combined = F.col("audience_size") + F.col("other_audience_size") - F.col("shared_users")
+        return _on_both_sides(counted, self.campaigns, "audience_size").withColumn("combined_users", combined)
+
+
+def _on_both_sides(pairs: DataFrame, campaigns: DataFrame, column: str) -> DataFrame:
+    facts = campaigns.select("campaign_id", column)
+    return pairs.join(as_other(facts), "other_campaign_id").join(facts, "campaign_id")
 
 
 def _ordinary_overlaps(members: DataFrame) -> DataFrame:
@@ -96,9 +117,41 @@ def _classes(visits: DataFrame) -> DataFrame:
     return prints.join(names, "fingerprint").drop("fingerprint")
 
 
-def _class_overlaps(visits: DataFrame, classes: DataFrame, fan_out: int) -> DataFrame:
+def _class_overlaps(visits: DataFrame, campaigns: DataFrame, asked: DataFrame, pick: Picker) -> DataFrame:
     """Each class is named after one of its campaigns, whose visits stand for those of all the others."""
-    by_class = visits.withColumnRenamed("campaign_id", "class_id").join(classes, "class_id", "left_semi")
-    others = by_class.withColumnRenamed("class_id", "other_class_id")
-    met = salted_join(by_class, others, ["user_id"], fan_out)
-    return met.groupBy(*CLASS_PAIR).agg(F.count("*").alias("roaming_users"))
+    ship_library(visits.sparkSession)
+    classes = campaigns.dropna().groupBy("class_id").agg(F.min("audience_size").alias("smallest"))
+    blocks = math.ceil(classes.count() / BLOCK_CLASSES)
+
+    def block(class_id: str) -> Column:
+        return F.pmod(F.xxhash64(class_id), blocks)
+
+    def in_tiles(rows: DataFrame, other_block: Column) -> DataFrame:
+        ends = block("class_id"), other_block
+        return rows.withColumn("tile", F.least(*ends) * blocks + F.greatest(*ends))
+
+    met = visits.withColumnRenamed("campaign_id", "class_id").join(as_lookup(classes), "class_id")
+    met = checkpointed(met.withColumn("block", block("class_id")))
+    reach = met.select("user_id", F.col("block").alias("other_block")).distinct()
+    dealt = in_tiles(met.join(as_lookup(reach), "user_id"), F.col("other_block"))
+    tiles = dealt.groupBy("tile").cogroup(in_tiles(asked, block("other_class_id")).groupBy("tile"))
+    schema = "class_id string, other_class_id string, roaming_users long"
+    return tiles.applyInArrow(lambda met, asked: _tile_overlaps(met, asked, pick), schema)
+
+
+def _tile_overlaps(met: pa.Table, asked: pa.Table, pick: Picker) -> pa.Table:
+    classes = met.group_by(["class_id", "smallest", "block", "other_block"]).aggregate([]).sort_by("class_id")
+    names, users = classes["class_id"].combine_chunks(), met["user_id"].combine_chunks().dictionary_encode()
+    row, (chunk, column) = pc.index_in(met["class_id"], names).to_numpy(), np.divmod(users.indices, USERS_AT_ONCE)
+    overlaps = np.zeros((len(names), len(names)), np.int64)
+    for number in np.unique(chunk):
+        incidence = np.zeros((len(names), min(len(users.dictionary), USERS_AT_ONCE)), np.float32)
+        incidence[row[chunk == number], column[chunk == number]] = 1
+        overlaps += (incidence @ incidence.T).astype(np.int64)
+    # Two classes of one block are counted in that block's own tile.
+    overlaps *= np.equal.outer(classes["other_block"].to_numpy(), classes["block"].to_numpy())
+    wanted = pick(overlaps, classes["smallest"].to_numpy())
+    places = pa.table({name: pc.index_in(asked[name], names) for name in CLASS_PAIR}).drop_null()
+    wanted[tuple(place.to_numpy() for place in places.columns)] = True
+    first, second = np.nonzero(wanted & (overlaps > 0))
+    return pa.table([names.take(first), names.take(second), overlaps[first, second]], [*CLASS_PAIR, "roaming_users"])

@@ -1,13 +1,15 @@
 """The tools for hot keys: their results equal brute force, and no piece of work stays large."""
 
 from collections import Counter
+from functools import partial
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from adfunnel.operators import audiences
+from adfunnel.operators import audiences, shared_users
 from adfunnel.operators.components import component_roots
 from adfunnel.operators.shared_users import SharedUsers
 from adfunnel.operators.skew import salted_join
@@ -93,8 +95,32 @@ def test_overlaps_are_exact_wherever_the_line_for_roaming_users_is_drawn(
     assert_same_table(groups.toArrow(), run_sql(data_dir, users_sql.AUDIENCE_GROUPS))
 
 
+def test_dozens_of_crawlers_with_different_beats_stay_exact_and_make_few_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shared_users, "BLOCK_CLASSES", 250)
+    random, campaigns = Random(0), 700
+    loners = [(f"loner{c}-{n}", c) for c in range(0, campaigns, 5) for n in range(random.choice([20, 120, 250]))]
+    ordinary = [(f"user{n}", c) for n in range(200) for c in random.sample(range(campaigns), 3)]
+    crawlers = [(f"crawler{n}", c) for n in range(30) for c in random.sample(range(campaigns), 300)]
+    data_dir = write_snapshot(tmp_path, events=audience_rows(loners + ordinary + crawlers))
+    events = Snapshot(spark, data_dir).events()
+    assert_same_table(audiences.audience_overlap(events).toArrow(), run_sql(data_dir, users_sql.AUDIENCE_OVERLAP))
+    for pick in (partial(audiences.pick_best, 6), partial(audiences.pick_links, 2, 20)):
+        assert SharedUsers.of(events, pick).roaming.count() < campaigns**2 / 30
+
+    users = {c: set() for c in range(campaigns)}
+    for user, campaign in loners + ordinary + crawlers:
+        users[campaign].add(user)
+    group = list(range(campaigns))
+    for a, b in combinations(users, 2):
+        shared = len(users[a] & users[b])
+        if group[a] != group[b] and shared >= 2 and 20 * shared >= len(users[a]) + len(users[b]) - shared:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = dict(tuples(audiences.audience_groups(events).select("campaign_id", "group_id")))
+    assert len(set(group)) > 1 and found == {f"c{c:03}": f"c{g:03}" for c, g in enumerate(group)}
+
+
 def test_crawlers_that_meet_every_campaign_make_one_row_of_overlap(spark):
     events = frame(spark, audience_rows((crawler, campaign) for crawler in "ab" for campaign in range(500)))
-    shared = SharedUsers.of(events)
+    shared = SharedUsers.of(events, partial(audiences.pick_best, 6))
     assert shared.ordinary.isEmpty() and tuples(shared.roaming) == [("c000", "c000", 2)]
     assert set(tuples(audiences.audience_groups(events).select("group_id", "group_size"))) == {("c000", 500)}
