@@ -1,12 +1,10 @@
 """Drop detection against a baseline that leaves out alerted hours, so a long slump cannot hide itself.
 
-Each verdict depends on the verdicts before it, which no window function can express. Spark spreads and
-sorts the pairs; each task then streams through its rows, remembering one look-back at a time.
+Each verdict depends on the verdicts before it, which no window function can express. Spark gathers each pair's
+series, which has one entry per clock hour at most. A task then steps through many series side by side in NumPy.
 """
 
-from collections import deque
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,41 +13,43 @@ from adfunnel.functions.clock import hour_number
 from adfunnel.functions.drops import BASELINE_HOURS, DROP_DECIMALS, THRESHOLD
 from adfunnel.operators.detection import history_hours
 from adfunnel.schemas import PAIR
-
-WITH_VERDICT = (
-    "campaign_id string, channel string, hour long, ctr double, "
-    "verdict struct<baseline_ctr: double, baseline_rows: long, alerted: boolean>"
-)
-VERDICT = pa.struct([("baseline_ctr", pa.float64()), ("baseline_rows", pa.int64()), ("alerted", pa.bool_())])
+from adfunnel.shipping import ship_library
 
 
 def clean_baseline_verdicts(
     hourly: DataFrame, threshold: float = THRESHOLD, baseline_hours: int = BASELINE_HOURS
 ) -> DataFrame:
     """Every stored hour with its clean baseline and whether its click-through rate dropped against it."""
+    ship_library(hourly.sparkSession)
     reach = history_hours(baseline_hours)
 
-    def add_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_pair, clean_hours, clean_rates = None, deque(), deque()
-        for batch in batches:
-            verdicts = []
-            for *pair, hour, ctr in zip(*batch.to_pydict().values()):
-                while clean_hours and (pair != current_pair or clean_hours[0] < hour - reach):
-                    clean_hours.popleft()
-                    clean_rates.popleft()
-                current_pair = pair
-                baseline = sum(clean_rates) / len(clean_rates) if clean_rates else None
-                alerted = bool(baseline) and round((baseline - ctr) / baseline, DROP_DECIMALS) >= threshold
-                verdicts.append((baseline, len(clean_rates), alerted))
-                if not alerted:
-                    clean_hours.append(hour)
-                    clean_rates.append(ctr)
-            yield batch.append_column("verdict", pa.array(verdicts, VERDICT))
+    @F.arrow_udf("array<struct<baseline_ctr: double, baseline_rows: long, alerted: boolean>>")
+    def verdicts(hours: pa.Array, rates: pa.Array) -> pa.Array:
+        return _verdicts(hours, rates, reach, threshold)
 
+    entry = F.struct("hour", hour_number("hour").alias("number"), "ctr")
     return (
-        hourly.select(*PAIR, hour_number("hour").alias("hour"), "ctr")
-        .repartition(*PAIR)
-        .sortWithinPartitions(*PAIR, "hour")
-        .mapInArrow(add_verdicts, WITH_VERDICT)
-        .select(*PAIR, F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "ctr", "verdict.*")
+        hourly.groupBy(*PAIR)
+        .agg(F.sort_array(F.collect_list(entry)).alias("series"))
+        .withColumn("verdicts", verdicts("series.number", "series.ctr"))
+        .select(*PAIR, F.inline(F.arrays_zip("series", "verdicts")))
+        .select(*PAIR, "series.hour", "series.ctr", "verdicts.*")
     )
+
+
+def _verdicts(hours: pa.ListArray, rates: pa.ListArray, reach: int, threshold: float) -> pa.ListArray:
+    """Judge the first entry of every series, then the second, and so on. The baseline lies within ``reach`` entries."""
+    lengths = hours.value_lengths().to_numpy()
+    bounds = np.append(0, np.cumsum(lengths))
+    hour, rate = hours.flatten().to_numpy(), rates.flatten().to_numpy()
+    baseline, rows, alerted = np.zeros(len(hour)), np.zeros(len(hour), np.int64), np.zeros(len(hour), bool)
+    for step in range(1, lengths.max(initial=0)):
+        now = bounds[:-1][lengths > step] + step
+        before = now - np.arange(min(step, reach), 0, -1)[:, None]
+        clean = (hour[before] >= hour[now] - reach) & ~alerted[before]
+        rows[now] = clean.sum(axis=0)
+        baseline[now] = (rate[before] * clean).sum(axis=0) / np.maximum(rows[now], 1)
+        now = now[baseline[now] > 0]
+        alerted[now] = np.round((baseline[now] - rate[now]) / baseline[now], DROP_DECIMALS) >= threshold
+    columns = {"baseline_ctr": pa.array(baseline, mask=rows == 0), "baseline_rows": rows, "alerted": alerted}
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.record_batch(columns).to_struct_array())
