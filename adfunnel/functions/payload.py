@@ -112,5 +112,5 @@ def _iso_micros(text: Column) -> Column:
 
 
 def _epoch_micros(number: Column) -> Column:
-    micros_per_unit = F.when(number > MILLISECONDS_ABOVE, 1_000).otherwise(1_000_000).cast("decimal(7,0)")
+    micros_per_unit = F.when(F.abs(number) > MILLISECONDS_ABOVE, 1_000).otherwise(1_000_000).cast("decimal(7,0)")
     return (number * micros_per_unit).try_cast("long")

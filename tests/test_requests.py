@@ -37,6 +37,8 @@ ACCEPTED = [
     ("ts", "1735725600123.4569", at("10:00:00.123456")),
     ("ts", "1.7357256e9", at("10:00")),
     ("ts", "20000000000", at("2603-10-11 11:33:20")),
+    ("ts", "-20000000000", at("1336-03-23 12:26:40")),
+    ("ts", "-20000000001", at("1969-05-14 12:26:39.999")),
     ("ts", "20000000001", at("1970-08-20 11:33:20.001")),
     ("ts", "0", at("1970-01-01")),
     ("ts", "-1.5", at("1969-12-31 23:59:58.5")),
@@ -124,7 +126,7 @@ def read_in_python(text: str) -> tuple | None:
         given = json.loads(text, parse_float=Decimal, parse_int=Decimal)
         ts, cost = given["ts"], Decimal(given.get("cost", 0)).quantize(Decimal("1e-6"), ROUND_HALF_UP)
         if isinstance(ts, Decimal):
-            instant = at("1970-01-01") + timedelta(microseconds=int(ts * (1000 if ts > 2e10 else 1_000_000)))
+            instant = at("1970-01-01") + timedelta(microseconds=int(ts * (1000 if abs(ts) > 2e10 else 1_000_000)))
         else:
             shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?"
             instant = datetime.fromisoformat(re.fullmatch(shape, ts)[0])
