@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.funnel import CLICK, IMPRESSION, is_type, rate, stage_counts
 from adfunnel.operators.skew import as_lookup
 from adfunnel.schemas import PAIR
-from adfunnel.scratch import checkpointed, rewritten
+from adfunnel.scratch import Passes, checkpointed
 
 ITERATIONS = 20
 # Up to this many channels, their rates travel with the plan and an iteration needs no join.
@@ -65,10 +65,10 @@ def _fit_inline(pairs: DataFrame, channels: list[str], iterations: int) -> DataF
 
 
 def _fit_with_joins(pairs: DataFrame, iterations: int) -> DataFrame:
-    fitted = pairs.withColumn("campaign_factor", F.lit(1.0))
+    fitted, stored = pairs.withColumn("campaign_factor", F.lit(1.0)), Passes()
     for _ in range(iterations):
         rates = fitted.groupBy("channel").agg(_refit("campaign_factor").alias("channel_rate"))
         rated = pairs.join(as_lookup(rates), "channel")
         factors = rated.groupBy("campaign_id").agg(_refit("channel_rate").alias("campaign_factor"))
-        fitted = rewritten(rated.join(as_lookup(factors), "campaign_id"))
+        fitted = stored(rated.join(as_lookup(factors), "campaign_id"))
     return fitted
