@@ -49,10 +49,14 @@ def anomaly_scores(hourly: DataFrame, flag_at: float = FLAG_AT) -> DataFrame:
 
 
 def _stabilised(measure: str) -> Column:
-    """The measure on a scale where effects add up: logarithms for volumes, the arcsine for rates."""
+    """The measure on a scale where effects add up: logarithms for volumes, the arcsine for rates.
+
+    Stages are counted independently, so a rate can exceed 1. From there on it rises as a count would, by its root.
+    """
     value = F.col(measure)
     if measure in RATES:
-        return F.when(F.col(RATES[measure][1]) > 0, 2 * F.asin(F.sqrt(F.least(value, F.lit(1.0)))))
+        rising = F.when(value <= 1, F.asin(F.sqrt(value))).otherwise(F.pi() / 2 + F.sqrt(value) - 1)
+        return F.when(F.col(RATES[measure][1]) > 0, 2 * rising)
     return F.signum(value) * F.log1p(F.abs(value))
 
 

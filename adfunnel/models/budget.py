@@ -1,8 +1,8 @@
 """A better split of the same daily budget, from how activations have responded to spend.
 
 A pair's activations are modelled as proportional to spend ** elasticity. The best split gives every pair
-the same return on its last unit of money, within limits on how far its budget may move. The history is
-observed and not experimental, so the result is a proposal to test, not a promise.
+the same return on its last unit of money, within limits on how far its budget may move. In the daily history
+spend mostly follows traffic, which overstates its effect, so elasticities are better learned from randomised trials.
 """
 
 from datetime import date, timedelta
@@ -20,19 +20,27 @@ from adfunnel.scratch import checkpointed
 MIN_ELASTICITY, DEFAULT_ELASTICITY, MAX_ELASTICITY = 0.1, 0.5, 0.9
 # A pair starts from its channel's elasticity, with the weight of this much variation in log spend.
 PRIOR_VARIATION = 2.0
+# Among pairs of one channel, elasticities are expected to differ by about this much.
+ELASTICITY_SPREAD = 0.15
 SEARCH_POINTS = 64
 SEARCH_PASSES = 3
 
 
-def reallocate(daily: DataFrame, first_day: date, recent_days: int = 28, max_change: float = 0.5) -> DataFrame:
+def reallocate(
+    daily: DataFrame, first_day: date, recent_days: int = 28, max_change: float = 0.5, trials: DataFrame | None = None
+) -> DataFrame:
     """Propose a daily spend from ``first_day`` on for each pair that spent money in the days before it.
 
     Current figures are daily means over ``recent_days``. The proposed spends add up to the current
-    ones, and none differs from its current one by more than the share ``max_change``.
+    ones, and none differs from its current one by more than the share ``max_change``. Elasticities
+    are learned from ``trials`` if given, and otherwise from ``daily``.
     """
     if not 0 < max_change < 1:
         raise ValueError(f"max_change must be between 0 and 1, not {max_change}")
-    curves = checkpointed(_response_curves(daily, first_day, recent_days))
+    is_past = F.col("day") < first_day
+    evidence = _from_history(daily.where(is_past)) if trials is None else _from_trials(trials.where(is_past))
+    recent = daily.where(is_past & (F.col("day") >= first_day - timedelta(days=recent_days)))
+    curves = checkpointed(_response_curves(recent, recent_days, evidence))
     scale = F.col("scale")
     return curves.withColumn("scale", _balanced_scale(curves, max_change)).select(
         *PAIR,
@@ -44,21 +52,35 @@ def reallocate(daily: DataFrame, first_day: date, recent_days: int = 28, max_cha
     )
 
 
-def _response_curves(daily: DataFrame, first_day: date, recent_days: int) -> DataFrame:
-    """The elasticity is the slope of log activations on log spend within the pair, over its whole history."""
-    is_recent = F.col("day") >= first_day - timedelta(days=recent_days)
-    spend = F.coalesce("total_cost", "cost")
-    x, y = F.log(spend), F.log(F.col("activations") + 0.5)
-    pairs = (
-        daily.where(F.col("day") < first_day)
-        .groupBy(*PAIR)
-        .agg(
-            F.zeroifnull(F.regr_sxy(y, x)).alias("covariation"),
-            F.zeroifnull(F.regr_sxx(y, x)).alias("variation"),
-            (money_sum(F.when(is_recent, spend)).cast("double") / recent_days).alias("current_spend"),
-            (count_sum(F.when(is_recent, F.col("activations"))) / recent_days).alias("current_activations"),
-        )
+def _spend() -> Column:
+    return F.coalesce("total_cost", "cost")
+
+
+def _from_history(daily: DataFrame) -> DataFrame:
+    """Per pair, the two sums whose ratio is the slope of log activations on log spend."""
+    x, y = F.log(_spend()), F.log(F.col("activations") + 0.5)
+    return daily.groupBy(*PAIR).agg(F.regr_sxy(y, x).alias("covariation"), F.regr_sxx(y, x).alias("variation"))
+
+
+def _from_trials(trials: DataFrame) -> DataFrame:
+    """The same from the trials that ran, with the random budget as an instrument for what was spent.
+
+    Test audiences are small, so counts are not logged: the sums are the score and the information of a Poisson
+    regression, in the units of ``PRIOR_VARIATION``.
+    """
+    ran = trials.where((F.col("budget") > 0) & (F.col("spend") > 0) & (F.col("activations") >= 0))
+    drawn, unit = F.log("budget"), PRIOR_VARIATION * ELASTICITY_SPREAD**2
+    information = F.avg("activations") * F.greatest(F.regr_sxy(F.log("spend"), drawn), F.lit(0.0))
+    score = F.regr_sxy("activations", drawn)
+    return ran.groupBy(*PAIR).agg((score * unit).alias("covariation"), (information * unit).alias("variation"))
+
+
+def _response_curves(recent: DataFrame, recent_days: int, evidence: DataFrame) -> DataFrame:
+    pairs = recent.groupBy(*PAIR).agg(
+        (money_sum(_spend()).cast("double") / recent_days).alias("current_spend"),
+        (count_sum("activations") / recent_days).alias("current_activations"),
     )
+    pairs = pairs.join(evidence, list(PAIR), "full").fillna(0.0)
 
     def slope(covariation: Column, variation: Column, prior: Column) -> Column:
         shrunk = (covariation + prior * PRIOR_VARIATION) / (variation + PRIOR_VARIATION)

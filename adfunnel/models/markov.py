@@ -1,11 +1,15 @@
 """The value of each channel as the share of signups that would be lost without it.
 
-Users' paths give a first-order Markov chain. A converting walk that touches a channel leaves it for the
-last time exactly once. The signups that depend on a channel are therefore its visits times its *escape
-chance*: that of converting from there without coming back. With N the chain's fundamental matrix and r
-the chances of converting at once, that is (N r)[c] / N[c, c]. One inverse serves all channels.
+Users' paths give a first-order Markov chain. A converting walk that touches a channel leaves it for the last time
+exactly once, so the signups that depend on a channel follow from one row of the chain's fundamental matrix. In
+counts, with A = diag(visits) - moves and y the solution of y A = e_c, they are (y . signups) / y[c].
+
+Channels are dealt out to tasks. Each task gets the sparse table of moves, which has one row per pair of channels
+that ever follow each other, and solves for its channels by multiplying with that table. No matrix is filled in.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,27 +18,27 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.funnel import rate
 from adfunnel.operators.attribution import path_steps
-from adfunnel.scratch import checkpointed, rewritten
+from adfunnel.operators.skew import shuffle_tasks
+from adfunnel.scratch import checkpointed
+from adfunnel.shipping import ship_library
 
-# Up to this many channels the transition matrix is solved in memory: it then takes 32 MB at most.
-MAX_DENSE_CHANNELS = 2000
-# Beyond that, the series for the inverse is summed until no walk is still under way with this chance.
-NEGLIGIBLE_CHANCE = 1e-13
+RESTART_STEPS = 50
+NEGLIGIBLE_RESIDUAL = 1e-14
 
 
-def removal_effects(events: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per channel: the users whose path holds it, its removal effect and its share of the converted users."""
+    ship_library(events.sparkSession)
     counts = checkpointed(_transition_counts(events))
-    channels = counts.where(F.isnotnull("target")).groupBy(F.col("target").alias("channel"))
-    channels = channels.agg(F.sum("users").alias("users"), F.sum("moves").alias("visits"))
-    chances = counts.join(channels, F.col("source") == F.col("channel"))
-    chances = chances.select("source", "target", (F.col("moves") / F.col("visits")).alias("chance"))
-    channel_count, converted = counts.agg(
+    channels, converted = counts.agg(
         F.count_distinct("target"), F.zeroifnull(F.sum(F.when(F.isnull("target"), F.col("moves"))))
     ).first()
-    escapes = _escapes_in_memory(chances) if channel_count <= max_dense_channels else _escapes_by_series(chances)
-    effect = rate(F.col("visits") * F.col("escape"), F.lit(converted)).alias("removal_effect")
-    effects = channels.join(escapes, "channel", "left").select("channel", "users", effect)
+    tasks = max(min(channels, shuffle_tasks(events.sparkSession)), 1)
+    dealt = counts.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "task")
+    solved = dealt.groupBy("task").applyInArrow(
+        lambda moves: _dependent_signups(moves, tasks), "channel string, users long, signups double"
+    )
+    effects = checkpointed(solved.select("channel", "users", rate("signups", F.lit(converted)).alias("removal_effect")))
     all_effects = effects.agg(F.sum("removal_effect")).scalar()
     return effects.withColumn("attributed_users", rate("removal_effect", all_effects) * converted)
 
@@ -53,40 +57,46 @@ def _transition_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _escapes_in_memory(chances: DataFrame) -> DataFrame:
-    """Add up the chances of all walks by letting them pass through one more channel at a time.
+def _dependent_signups(counts: pa.Table, tasks: int) -> pa.Table:
+    """The users of this task's channels, and the signups that would be lost without each."""
+    names = counts["target"].drop_null().unique().sort()
+    size = len(names)
+    source, target = (pc.index_in(counts[end], names).fill_null(size).to_numpy() for end in ("source", "target"))
+    moves, users = (counts[name].fill_null(0).to_numpy() for name in ("moves", "users"))
+
+    def per_channel(channel: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(channel, amounts, size + 1)[:size]
+
+    # Scaling rows and columns alike makes the diagonal 1. The start and the signups get no weight.
+    scale = np.append(per_channel(target, moves) ** -0.5, 0)
+    weights, signups = moves * scale[source] * scale[target], per_channel(source, moves * (target == size))
+    own, dependent = np.arange(counts["task"][0].as_py(), size, tasks), []
+    for channel in own:
+        unit = (np.arange(size) == channel).astype(float)
+        row = scale[:size] * _solve(lambda y: y - per_channel(target, np.append(y, 0)[source] * weights), unit)
+        dependent.append(max(row @ signups / row[channel], 0.0))
+    own_users = per_channel(target, users)[own].astype(np.int64)
+    return pa.table({"channel": names.take(own), "users": own_users, "signups": np.array(dependent)})
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve a linear system by restarted generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
 
-    The matrix has a column for each channel and a last one for a signup. ``numpy.linalg`` is avoided on
-    purpose: its threaded solver can hang for good in a process that has started Spark.
+    That converges whenever the matrix's symmetric part is positive definite. It is here, as no channel is
+    entered or left more often than it is visited, and it takes few steps even where walks are very long.
     """
-    moves = chances.toArrow()
-    names = pa.chunked_array(moves["source"].chunks + moves["target"].chunks, pa.string()).drop_null().unique().sort()
-    source, target = (pc.index_in(moves[end], names).fill_null(len(names)).to_numpy() for end in ("source", "target"))
-    walks = np.zeros((len(names), len(names) + 1))
-    walks[source, target] = moves["chance"].to_numpy()
-    for via in range(len(names)):
-        walks += np.outer(walks[:, via] / (1 - walks[via, via]), walks[via])
-    escapes = walks[:, -1] / (1 + np.diag(walks))
-    return chances.sparkSession.createDataFrame(pa.table({"channel": names, "escape": escapes}))
-
-
-def _escapes_by_series(chances: DataFrame) -> DataFrame:
-    """N = (I + Q)(I + Q^2)(I + Q^4)... as sparse joins. Each pass doubles the length of the walks covered."""
-    power = rewritten(chances.where(F.isnotnull("target")))
-    visits = chances.select("source", F.col("source").alias("target"), F.lit(1.0).alias("chance")).distinct()
-    while (power.agg(F.sum("chance")).first()[0] or 0.0) > NEGLIGIBLE_CHANCE:
-        visits = rewritten(_summed(visits.unionByName(_walks(visits, power))))
-        power = rewritten(_summed(_walks(power, power)))
-    converts = _summed(_walks(visits, chances.where(F.isnull("target"))))
-    returns = visits.where(F.col("source") == F.col("target")).select("source", F.col("chance").alias("stays"))
-    escape = (F.col("chance") / F.col("stays")).alias("escape")
-    return converts.join(returns, "source").select(F.col("source").alias("channel"), escape)
-
-
-def _walks(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
-    return joined.select("source", "target", (F.col("there") * F.col("onward")).alias("chance"))
-
-
-def _summed(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("source", "target").agg(F.sum("chance").alias("chance"))
+    solution, residual = np.zeros_like(wanted), wanted.copy()
+    directions, images = np.zeros((2, RESTART_STEPS, len(wanted)))
+    step = 0
+    while np.linalg.norm(residual) > NEGLIGIBLE_RESIDUAL:
+        direction, image = residual, multiply(residual)
+        # The second pass removes what rounding left of the earlier images.
+        for _ in range(2):
+            overlaps = images[:step] @ image
+            direction, image = direction - overlaps @ directions[:step], image - overlaps @ images[:step]
+        directions[step], images[step] = np.array([direction, image]) / np.linalg.norm(image)
+        length = residual @ images[step]
+        solution += length * directions[step]
+        residual -= length * images[step]
+        step = (step + 1) % min(RESTART_STEPS, len(wanted))
+    return solution

@@ -56,3 +56,9 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of the same daily budget that should bring more activations, as of the jobs' last run."""
     return budget.reallocate(Snapshot(spark, data_dir).daily(), JOBS_RAN_AT.date())
+
+
+def budget_from_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same proposal with each pair's response to spend learned from randomised budget trials."""
+    data = Snapshot(spark, data_dir)
+    return budget.reallocate(data.daily(), JOBS_RAN_AT.date(), trials=data.trials())

@@ -24,6 +24,7 @@ TABLE_NAMES = {
     "daily": "campaign_metrics_daily",
     "alerts": "alerts",
     "kpi_requests": "kpi_requests",
+    "trials": "budget_trials",
 }
 
 
@@ -58,6 +59,9 @@ class Snapshot:
     def alerts(self) -> DataFrame:
         return inputs.read_alerts(self.spark, self.path("alerts"))
 
+    def trials(self) -> DataFrame:
+        return inputs.read_budget_trials(self.spark, self.path("trials"))
+
     @cached_property
     def _workspace(self) -> Location:
         return scratch_folder(self.spark, "query")

@@ -51,6 +51,7 @@ EVENT = _struct(**_EVENT)
 POST = _struct(**_POST)
 DELIVERY = _struct(**_DELIVERY)
 KPI_REQUEST = _struct(request_id=LONG, requested_at=INSTANT, campaign_id=TEXT, lookback_hours=INT)
+BUDGET_TRIAL = _struct(trial_id=LONG, **_PAIR, day=DATE, budget=MONEY, spend=MONEY, activations=LONG)
 
 HOURLY = _struct(**_PAIR, hour=INSTANT, **_MEASURES)
 DAILY = _struct(**_PAIR, day=DATE, **_MEASURES)

@@ -16,10 +16,16 @@ from adfunnel import schemas
 from adfunnel.files import Location
 from adfunnel.functions.clock import DATE_COLUMN
 from adfunnel.session import configure
+from adfunnel.sources.spans import SPAN_COLUMN
 
 DATE_FOLDER = re.compile(rf"(?:{'|'.join(DATE_COLUMN.values())})=(\d\d\d\d-\d\d-\d\d)")
 
 
+def date_folders(table: Location) -> dict[date, Location]:
+    matches = filter(None, map(DATE_FOLDER.fullmatch, table.names()))
+    return {date.fromisoformat(match[1]): table / match[0] for match in matches}
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, is_needed: Callable[[date], bool] | None = None
 ) -> DataFrame:
@@ -28,13 +34,14 @@ def read_parquet(
     Spark lists every file of a table before it prunes, which on a long log takes longer than a small
     job itself. Input without date folders comes back whole, so callers filter their rows all the same.
     """
-    reader, table = configure(spark).read.schema(schema), Location(spark, path)
-    folders = [found for found in map(DATE_FOLDER.fullmatch, table.names()) if found] if is_needed else []
+    reader = configure(spark).read.schema(schema)
+    folders = date_folders(Location(spark, path)) if is_needed else {}
     if not folders:
-        return reader.parquet(path)
-    needed = [(table / folder[0]).path for folder in folders if is_needed(date.fromisoformat(folder[1]))]
+        return reader.parquet(path).drop(SPAN_COLUMN)
+    needed = [folder.path for day, folder in folders.items() if is_needed(day)]
     reader = reader.option("basePath", path)
-    return reader.parquet(*needed) if needed else reader.parquet((table / folders[0][0]).path).limit(0)
+    rows = reader.parquet(*needed) if needed else reader.parquet(folders[max(folders)].path).limit(0)
+    return rows.drop(SPAN_COLUMN)
 
 
 def read_events(spark: SparkSession, path: str, needed_from: date | None = None) -> DataFrame:
@@ -74,3 +81,8 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 def read_kpi_requests(spark: SparkSession, path: str) -> DataFrame:
     """Requests for one campaign's recent hourly metrics."""
     return read_parquet(spark, path, schemas.KPI_REQUEST)
+
+
+def read_budget_trials(spark: SparkSession, path: str) -> DataFrame:
+    """One-day trials of a pair on a test audience, each with a budget drawn at random."""
+    return read_parquet(spark, path, schemas.BUDGET_TRIAL)

@@ -24,6 +24,7 @@ SNAPSHOT_SCHEMAS = {
     "daily": schemas.DAILY,
     "alerts": schemas.ALERT,
     "kpi_requests": schemas.KPI_REQUEST,
+    "trials": schemas.BUDGET_TRIAL,
 }
 
 _serial = count()
@@ -64,6 +65,13 @@ def hour_row(hours_after_ten: int, clicks: int, impressions: int, **fields) -> d
     return measures(clicks, impressions, hour=at("10:00") + timedelta(hours=hours_after_ten), **fields)
 
 
+def alert(hours_after_ten: int, **fields) -> dict:
+    hour = at("10:00") + timedelta(hours=hours_after_ten)
+    row = {"alert_id": f"a{next(_serial)}", "triggered_at": hour + timedelta(hours=1), "hour": hour}
+    row |= {"campaign_id": "A", "channel": "search", "metric": "ctr_drop", "message": "", "resolved_at": None}
+    return row | {"current_value": 0.01, "baseline_value": 0.1, "threshold_value": 0.3} | fields
+
+
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -69,14 +69,18 @@ def test_removal_effects_of_hundreds_of_channels(spark):
     assert_same_rows(tuples(markov.removal_effects(frame(spark, rows))), expected)
 
 
-def test_removal_effects_are_the_same_with_too_many_channels_for_memory(spark, sample_dir):
-    expected = removal_effects_by_removing_each_channel(snapshot_rows(sample_dir, "events"))
-    assert_same_rows(tuples(markov.removal_effects(Snapshot(spark, sample_dir).events(), 0)), expected)
+def test_removal_effects_with_many_channels_and_a_very_long_walk(spark):
+    random = Random(0)
+    paths = [random.choices(range(70), k=random.randint(1, 12)) for _ in range(200)] + [[0, *[98, 99] * 3000]]
+    rows = [event("signup", "20:00", user_id=str(user)) for user in range(0, len(paths), 4)]
+    for user, path in enumerate(paths):
+        times = (at("10:00") + timedelta(seconds=step) for step in range(len(path)))
+        rows += [event(ts=ts, user_id=str(user), channel=f"c{channel}") for ts, channel in zip(times, path)]
+    assert_same_rows(tuples(markov.removal_effects(frame(spark, rows))), removal_effects_by_removing_each_channel(rows))
 
 
-@pytest.mark.parametrize("max_dense_channels", [0, 500])
-def test_without_a_signup_no_channel_has_an_effect(spark, max_dense_channels):
-    found = markov.removal_effects(frame(spark, [event(), event(channel="")]), max_dense_channels)
+def test_without_a_signup_no_channel_has_an_effect(spark):
+    found = markov.removal_effects(frame(spark, [event(), event(channel="")]))
     assert sorted(tuples(found)) == [("", 1, 0.0, 0.0), ("search", 1, 0.0, 0.0)]
 
 
@@ -243,6 +247,12 @@ def test_anomalies_stand_out_from_a_daily_and_weekly_rhythm(spark):
     }
 
 
+def test_a_rate_far_above_one_is_more_unusual_than_a_rate_of_one(spark):
+    rows = [hour_row(hours, {100: 100, 200: 5000}.get(hours, 5), 100) for hours in range(24 * 21)]
+    scores = dict(tuples(anomalies.anomaly_scores(frame(spark, rows, schemas.HOURLY)).select("hour", "ctr_z")))
+    assert scores[rows[200]["hour"]] > 2 * scores[rows[100]["hour"]] > 0
+
+
 def test_every_stored_hour_gets_one_finite_score(spark, data_dir):
     scores = tuples(models.learned_anomaly_scores(spark, data_dir).select(*schemas.PAIR_HOUR, "anomaly_score"))
     hours = [tuple(row[name] for name in schemas.PAIR_HOUR) for row in snapshot_rows(data_dir, "hourly")]
@@ -275,8 +285,24 @@ def test_money_that_no_productive_pair_can_take_stays_where_it_was(spark):
     assert [row.proposed_spend / row.current_spend for row in plan] == pytest.approx([1.5, *[0.875] * 4])
 
 
-def test_a_proposal_keeps_the_budget_and_its_limits_and_gains_activations(spark, data_dir):
-    plan = models.budget_reallocation(spark, data_dir).toPandas()
+def test_trials_recover_elasticities_from_small_counts_and_lend_them_to_untried_pairs(spark):
+    random, truth = np.random.default_rng(0), {"flat": 0.25, "steep": 0.65}
+    cancelled = {"budget": Decimal(250), "spend": Decimal(0), "activations": 0}
+    rows = [
+        {"campaign_id": name, "channel": "search", "day": date(2024, 12, 1)} | outcome
+        for name, elasticity in truth.items()
+        for spend in np.round(100 * 2.5 ** random.uniform(-1, 1, 5000))
+        for activations in [int(random.poisson(1.5 * (spend / 100) ** elasticity))]
+        for outcome in [cancelled, {"budget": Decimal(spend), "spend": Decimal(spend), "activations": activations}]
+    ]
+    daily = frame(spark, [row for name in [*truth, "untried"] for row in spend_history(name, 1, 1.0)], schemas.DAILY)
+    plan = budget.reallocate(daily, date(2025, 1, 1), trials=frame(spark, rows, schemas.BUDGET_TRIAL))
+    assert dict(tuples(plan.select("campaign_id", "elasticity"))) == pytest.approx(truth | {"untried": 0.45}, abs=0.05)
+
+
+@pytest.mark.parametrize("query", [models.budget_reallocation, models.budget_from_trials])
+def test_a_proposal_keeps_the_budget_and_its_limits_and_gains_activations(spark, data_dir, query):
+    plan = query(spark, data_dir).toPandas()
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum(), rel=1e-9)
     assert (plan.proposed_spend / plan.current_spend).between(0.5 - 1e-9, 1.5 + 1e-9).all()
     assert plan.expected_activations.sum() > plan.current_activations.sum()
