@@ -19,9 +19,11 @@ from adfunnel.queries.catalog import QUERIES
 from adfunnel.session import build_session
 from adfunnel.streaming.alerts import start_alerts
 from adfunnel.streaming.conversions import start_conversions
-from adfunnel.streaming.ingest import start_ingest
+from adfunnel.streaming.dashboard import start_dashboard
+from adfunnel.streaming.inbox import mark_complete
+from adfunnel.streaming.ingest import start_feed_ingest, start_ingest
 from adfunnel.streaming.intake import start_intake
-from adfunnel.streaming.metrics import start_daily, start_funnel, start_hourly, start_late_events
+from adfunnel.streaming.metrics import start_daily, start_funnel, start_hourly, start_hourly_from_log, start_late_events
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -34,6 +36,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 JOBS = (
     maintenance.import_table,
     maintenance.compact_table,
+    maintenance.archive_events,
     ingest.load_event_log,
     ingest.ingest_single_events,
     ingest.ingest_event_batches,
@@ -62,12 +65,16 @@ REPORTS = (
     serving.campaign_kpis,
     serving.recent_alerts,
     serving.realtime_funnel,
+    serving.dashboard_panel,
     serving.answer_kpi_requests,
     serving.rolling_reach,
     query,
 )
 STREAMS = (
     start_ingest,
+    start_feed_ingest,
+    start_dashboard,
+    start_hourly_from_log,
     start_intake,
     start_hourly,
     start_late_events,
@@ -75,6 +82,7 @@ STREAMS = (
     start_funnel,
     start_alerts,
     start_conversions,
+    mark_complete,
 )
 
 REPORT_ROWS = 50

@@ -25,6 +25,10 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def qualified(self) -> "Location":
         """The same place with its scheme and full path, which mean the same on every machine."""
         return Location(self.spark, self._file_system.makeQualified(self._handle).toString())
@@ -42,6 +46,14 @@ class Location:
         """Whether anything directly inside this folder matches a glob pattern."""
         return bool(self._file_system.globStatus((self / pattern)._handle))
 
+    def modification_times(self, pattern: str) -> dict[str, int]:
+        """The paths inside this folder that match a glob pattern, each with its time in milliseconds."""
+        entries = self._file_system.globStatus((self / pattern)._handle) or []
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in entries}
+
+    def set_modification_time(self, milliseconds: int) -> None:
+        self._file_system.setTimes(self._handle, milliseconds, -1)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 
@@ -55,6 +67,13 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        stream = self._file_system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that does not exist yet, in a folder that does."""
         if target.exists() or not self._file_system.rename(self._handle, target._handle):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # An hour is rolled up every five minutes during the next one, so its last run is 55 minutes after its end.
 LATENESS_MINUTES = 55
@@ -32,6 +33,10 @@ def utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def from_micros(micros: int) -> datetime:
+    return EPOCH + micros * MICROSECOND
+
+
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 

@@ -41,9 +41,8 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
 def dedup_events(feed: DataFrame) -> DataFrame:
     """The first valid delivery of each event, with the number of times that it was delivered."""
-    distinct = valid_deliveries(feed).distinct()
-    firsts = first_per_key(distinct, ["event_id"], ARRIVAL_ORDER, F.count("*").alias("deliveries"))
-    return firsts.select(*schemas.EVENT.names, "received_at", "deliveries")
+    counts = valid_deliveries(feed).groupBy("event_id").agg(F.count_distinct(*DELIVERY_KEY).alias("deliveries"))
+    return first_arrivals(feed).join(counts, "event_id").select(*schemas.EVENT.names, "received_at", "deliveries")
 
 
 def _spoiled_batches(feed: DataFrame) -> DataFrame:
@@ -56,11 +55,15 @@ def accepted_batches(feed: DataFrame) -> DataFrame:
     return valid_deliveries(feed).join(_spoiled_batches(feed), "batch_id", "left_anti")
 
 
+def faults() -> Column:
+    """What is wrong with an invalid delivery, in words."""
+    nulls = [F.when(F.isnull(name), f"{name} is null") for name in REQUIRED_FIELDS]
+    return F.concat_ws("; ", *nulls, F.when(~is_funnel_event(), "event_type is unknown"))
+
+
 def rejected_batches(feed: DataFrame) -> DataFrame:
     """Each delivery of each batch that holds an invalid row, with the reason why it was refused."""
-    faults = [F.when(F.isnull(name), f"{name} is null") for name in REQUIRED_FIELDS]
-    faults.append(F.when(~is_funnel_event(), "event_type is unknown"))
-    reason = F.when(is_valid(), "another row of the batch is invalid").otherwise(F.concat_ws("; ", *faults))
+    reason = F.when(is_valid(), "another row of the batch is invalid").otherwise(faults())
     return feed.join(_spoiled_batches(feed), "batch_id", "left_semi").distinct().withColumn("reason", reason)
 
 

@@ -6,7 +6,17 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.clock import DATE_COLUMN, DAY, HOUR, MICROSECOND, day_of, last_full_hour, midnight, utc
+from adfunnel.functions.clock import (
+    DATE_COLUMN,
+    DAY,
+    HOUR,
+    MICROSECOND,
+    day_of,
+    hour_number,
+    last_full_hour,
+    midnight,
+    utc,
+)
 
 
 def during(
@@ -35,6 +45,24 @@ def on_day(rows: DataFrame, column: str, day: date) -> DataFrame:
     return during(rows, column, midnight(day), midnight(day) + DAY)
 
 
+def in_hours_of(rows: DataFrame, column: str, hours: DataFrame, hours_before: int = 0) -> DataFrame:
+    """The rows in any ``hour`` of ``hours``, or up to ``hours_before`` earlier. Each run of hours is one range."""
+    runs: list[list[int]] = []
+    for number in sorted(hours.agg(F.collect_set(hour_number("hour"))).first()[0]):
+        if not runs or number - hours_before > runs[-1][1]:
+            runs.append([number - hours_before, number])
+        runs[-1][1] = number + 1
+    bounds = [[F.timestamp_seconds(F.lit(3600 * number)) for number in run] for run in runs]
+    return rows.where(_any_of([(F.col(column) >= since) & (F.col(column) < until) for since, until in bounds]))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """As a balanced tree, since a long chain would overflow the optimizer's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def dates_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates in a column, to prune folders with: one value per folder, however many rows."""
     return rows.agg(F.collect_set(day_of(column))).first()[0]

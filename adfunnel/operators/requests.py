@@ -14,6 +14,9 @@ from adfunnel.operators.merge import first_per_key
 
 SINGLE, BATCH = "single", "batch"
 
+# Which copy of an event is the first. On equal arrival, single requests go before batches.
+COPY_ORDER = ("received_at", "is_batch", "request_id", "pos")
+
 # The position given to something that concerns a whole body rather than one of its events.
 WHOLE_BODY = -1
 
@@ -56,11 +59,14 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     return events.select(*request, "pos", "event.*")
 
 
+def in_copy_order(accepted: DataFrame) -> DataFrame:
+    """Accepted events with the columns of ``COPY_ORDER``."""
+    return accepted.withColumn("is_batch", F.col("kind") == BATCH).drop("kind")
+
+
 def first_copies(accepted: DataFrame) -> DataFrame:
-    """The first of the accepted events with each id. On equal arrival, single requests go before batches."""
-    events = accepted.withColumn("is_batch", F.col("kind") == BATCH).drop("kind")
-    order = ["received_at", "is_batch", "request_id", "pos"]
-    return first_per_key(events, ["event_id"], order).select(*schemas.EVENT.names)
+    """The first of the accepted events with each id."""
+    return first_per_key(in_copy_order(accepted), ["event_id"], COPY_ORDER).select(*schemas.EVENT.names)
 
 
 def batch_elements(checked: DataFrame) -> DataFrame:

@@ -90,10 +90,13 @@ def reconcile_daily(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """The daily rows that are missing, have no hours behind them, or differ from the sum of their hours.
 
     The two tables are written by separate jobs and outlive the log, so each is the only check on the
-    other. Days that the hourly table does not cover at all are left out.
+    other. Rows of days before the hourly table's first or after its last are ``unchecked``, without differences.
     """
-    covered = daily.where(is_on(daily, "day", dates_of(hourly, "hour")))
-    return _disagreements(daily_from_hourly(hourly), covered, PAIR_DAY)
+    first, last = hourly.agg(*(F.unix_date(day_of(end("hour"))) for end in (F.min, F.max))).first()
+    is_covered = F.unix_date("day").between(F.lit(first), F.lit(last))
+    found = _disagreements(daily_from_hourly(hourly), daily, PAIR_DAY)
+    gaps = {name: F.when(is_covered, F.col(name)) for name in found.columns if name.endswith("_diff")}
+    return found.withColumns({"status": F.when(is_covered, F.col("status")).otherwise("unchecked"), **gaps})
 
 
 def _disagreements(derived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

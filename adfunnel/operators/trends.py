@@ -1,13 +1,17 @@
 """Comparisons between campaigns, channels and periods."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.clock import day_of
 from adfunnel.functions.funnel import (
     CLICK,
     COUNTS,
+    RATES,
     click_spend,
+    count_sum,
     count_sums,
     funnel_rates,
     grouping_level,
@@ -19,6 +23,7 @@ from adfunnel.functions.funnel import (
     total_spend,
 )
 from adfunnel.schemas import PAIR
+from adfunnel.scratch import checkpointed
 
 
 def health_spells(daily: DataFrame) -> DataFrame:
@@ -41,11 +46,12 @@ def health_spells(daily: DataFrame) -> DataFrame:
 def acquisition_costs(events: DataFrame) -> DataFrame:
     """What a click, a signup and an activation cost per pair, per campaign, per channel and overall."""
     pairs = events.groupBy(*PAIR).agg(*stage_counts(), click_spend().alias("cost"), total_spend().alias("spend"))
+    pairs = checkpointed(pairs)
     levels = pairs.cube(*PAIR).agg(
         grouping_level(), *count_sums(), F.sum("cost").alias("cost"), money_sum("spend").alias("total_cost")
     )
     spend = F.col("total_cost").cast("double")
-    overall_spend = events.agg(total_spend().cast("double")).scalar()
+    overall_spend = pairs.agg(F.sum("spend").cast("double")).scalar()
     return levels.select(
         "level",
         *PAIR,
@@ -89,6 +95,40 @@ def week_over_week(daily: DataFrame) -> DataFrame:
     return weeks.withColumns(previous).withColumn("clicks_change", change)
 
 
+def rate_change_drivers(daily: DataFrame, first_day: date, days: int = 7) -> DataFrame:
+    """Split the change of each overall rate, from the ``days`` before ``first_day`` to those from it on, by pair.
+
+    A pair's ``rate_effect`` comes from its own rate moving, and its ``mix_effect`` from gaining or losing traffic
+    while being better or worse than the overall rate was. All effects of a metric add up to its overall change.
+    """
+    periods = {"before": F.col("day") < first_day, "after": F.col("day") >= first_day}
+    sums = {f"{n}_{period}": count_sum(F.when(is_in, F.col(n))) for n in COUNTS for period, is_in in periods.items()}
+    compared = daily.where(F.col("day").between(first_day - timedelta(days), first_day + timedelta(days - 1)))
+    pairs = checkpointed(compared.groupBy(*PAIR).agg(*(total.alias(name) for name, total in sums.items())))
+    overall = pairs.agg(F.struct(*(F.sum(name).alias(name) for name in sums))).scalar()
+    return pairs.withColumn("overall", overall).select(F.inline(F.array(*map(_rate_drivers, RATES))))
+
+
+def _rate_drivers(metric: str) -> Column:
+    (n0, n1), (d0, d1) = ((f"{count}_before", f"{count}_after") for count in RATES[metric])
+    rate0, rate1, overall0 = rate(n0, d0), rate(n1, d1), rate(f"overall.{n0}", f"overall.{d0}")
+    share0, share1 = rate(d0, f"overall.{d0}"), rate(d1, f"overall.{d1}")
+    shift = (share1 - share0) * ((rate0 + rate1) / 2 - overall0)
+    # A pair that is new or has stopped has no two rates to compare, so all that it changed counts as mix.
+    in_both = (F.col(d0) > 0) & (F.col(d1) > 0)
+    whole_change = rate(n1, f"overall.{d1}") - rate(n0, f"overall.{d0}") - (share1 - share0) * overall0
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        *PAIR,
+        rate0.alias("rate_before"),
+        rate1.alias("rate_after"),
+        share0.alias("share_before"),
+        share1.alias("share_after"),
+        F.when(in_both, (rate1 - rate0) * (share0 + share1) / 2).otherwise(0.0).alias("rate_effect"),
+        F.when(in_both, shift).otherwise(whole_change).alias("mix_effect"),
+    )
+
+
 def hour_of_week_profile(events: DataFrame) -> DataFrame:
     """Each channel's funnel in each of the 168 hours of the week, and its CTR relative to the channel's."""
     slot = [(F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour_of_day")]

@@ -25,8 +25,9 @@ def raise_ctr_alerts(
     """Test the last full hour for click-through drops and log the new ones. Returns the added alerts."""
     as_of, log = utc(as_of), tables.alert_log(spark, alerts_path)
     drops = detection.last_hour_drops(inputs.read_hourly(spark, hourly_path), as_of, threshold, baseline_hours)
-    added = checkpointed(log.unknown(detection.to_alerts(drops, threshold, F.lit(as_of)), FINDING))
-    log.append(added)
+    with log.writing():
+        added = checkpointed(log.unknown(detection.to_alerts(drops, threshold, F.lit(as_of)), FINDING))
+        log.append(added)
     return log.read([last_full_hour(as_of).date()]).join(added, "alert_id", "left_semi")
 
 
@@ -50,7 +51,8 @@ def resolve_alerts(
 ) -> DataFrame:
     """Close the open click-through alerts whose campaign has recovered. Returns the alert log."""
     log = tables.alert_log(spark, alerts_path)
-    log.upsert(alerts.recovered_alerts(log.read(), inputs.read_hourly(spark, hourly_path), as_of))
+    with log.writing():
+        log.upsert(alerts.recovered_alerts(log.read(), inputs.read_hourly(spark, hourly_path), as_of))
     return log.read()
 
 

@@ -1,10 +1,17 @@
-"""Jobs that set tables up and keep their files in shape. ``kind`` is events, hourly, daily or alerts."""
+"""Jobs that set tables up and keep them in shape. ``kind`` is events, hourly, daily or alerts."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adfunnel.functions.clock import DAY
+from adfunnel.functions.funnel import COUNTS, count_sum, count_sums, money_sum
+from adfunnel.operators import rollups
+from adfunnel.plans.parallel import side_by_side
 from adfunnel.sources import tables
+from adfunnel.sources.tables import Table
 
 
 def import_table(spark: SparkSession, kind: str, source_path: str, table_path: str) -> DataFrame:
@@ -19,3 +26,45 @@ def compact_table(spark: SparkSession, kind: str, table_path: str, day: date) ->
     table = tables.main_table(spark, kind, table_path)
     table.compact(day)
     return table.read([day])
+
+
+def archive_events(
+    spark: SparkSession,
+    log_path: str,
+    archive_path: str,
+    hourly_path: str,
+    daily_path: str,
+    previous_cutoff: date,
+    cutoff: date,
+) -> DataFrame:
+    """Move the events of the days before ``cutoff`` from the log to an archive. Returns control totals per day.
+
+    The days from ``previous_cutoff`` on are first rolled up a last time, from both stores, so that a stopped run
+    can be repeated. Stragglers from earlier days are moved too but change no metrics, as their days' other events
+    are gone. The archive has the log's layout and must be on its file system.
+    """
+    log, archive = tables.event_log(spark, log_path), tables.event_log(spark, archive_path)
+    hourly, daily = tables.hourly_table(spark, hourly_path), tables.daily_table(spark, daily_path)
+    days = [previous_cutoff + number * DAY for number in range((cutoff - previous_cutoff).days)]
+    with log.writing():
+        events = log.read(days).unionByName(archive.read(days))
+        side_by_side(
+            spark,
+            lambda: hourly.upsert(rollups.hourly_metrics(events)),
+            lambda: daily.upsert(rollups.daily_metrics(events)),
+        )
+        log.move_dates(cutoff, archive)
+    return _control_totals(log, archive, hourly, daily)
+
+
+def _control_totals(log: Table, archive: Table, hourly: Table, daily: Table) -> DataFrame:
+    stores = {
+        "log_events": log.scan().select(F.col(log.date_column).alias("day")),
+        "archived_events": archive.scan().select(F.col(archive.date_column).alias("day")),
+        "hourly_rows": hourly.scan().select("day", F.col("clicks").alias("hourly_clicks")),
+        "daily_rows": daily.scan().select("day", *COUNTS, "total_cost"),
+    }
+    marked = (rows.withColumn(name, F.lit(1)) for name, rows in stores.items())
+    sums = [count_sum(name).alias(name) for name in (*stores, "hourly_clicks")]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return together.groupBy("day").agg(*sums, *count_sums(), money_sum("total_cost").alias("total_cost"))

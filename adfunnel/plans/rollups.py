@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel import schemas
 from adfunnel.functions.clock import LATENESS_MINUTES, last_full_hour, utc
+from adfunnel.functions.funnel import COUNTS
 from adfunnel.operators import deliveries, ranges, rollups
 from adfunnel.schemas import PAIR_HOUR
 from adfunnel.scratch import checkpointed, staged
@@ -53,29 +54,39 @@ def catch_up_hourly(
     The write is all or nothing, because an hour that was left half filled would no longer look missed.
     """
     hourly = tables.hourly_table(spark, hourly_path)
-    hourly.upsert_whole(rollups.missed_hours(inputs.read_events(spark, log_path), hourly.scan(), as_of))
+    with hourly.writing():
+        hourly.upsert_whole(rollups.missed_hours(inputs.read_events(spark, log_path), hourly.scan(), as_of))
     return hourly.read()
 
 
 def restate_late_events(
-    spark: SparkSession, feed_path: str, log_path: str, hourly_path: str, lateness_minutes: int = LATENESS_MINUTES
+    spark: SparkSession,
+    feed_path: str,
+    log_path: str,
+    hourly_path: str,
+    lateness_minutes: int = LATENESS_MINUTES,
+    only_new: bool = False,
 ) -> DataFrame:
     """Store a feed's new events and recompute the hours for which any came too late. Returns those rows.
 
-    The hourly table is written before the log. Events stop being new once they are logged, so a stop
-    between the two in the other order would leave their hours stale for good.
+    A late event counts whether or not another job has logged it first. A stored row that counts more events than
+    the log holds stays as it is, since the log has yet to catch up with that hour or has let it expire.
+
+    With ``only_new``, the log is taken to be complete, and only events that this run adds to it count as late. The
+    hourly table is written before the log, as a stop between the two would otherwise leave their hours stale.
     """
     log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
     arrivals = deliveries.first_arrivals(inputs.read_feed(spark, feed_path))
-    with staged(arrivals) as arrived, staged(log.unknown(arrived)) as new:
-        late = rollups.late_hours(new, lateness_minutes)
+    events = sum(map(F.zeroifnull, COUNTS))
+    with staged(arrivals) as arrived, log.writing(), hourly.writing(), staged(log.unknown(arrived)) as new:
+        late = rollups.late_hours(new if only_new else arrived, lateness_minutes)
         dates = ranges.dates_of(late, "hour")
-        stored = hourly.read(dates).select(*PAIR_HOUR, F.lit(True).alias("replaced"))
         restated = checkpointed(
             rollups.hourly_metrics(log.read(dates).unionByName(new.select(*schemas.EVENT.names)))
             .join(late, list(PAIR_HOUR))
-            .join(stored, list(PAIR_HOUR), "left")
-            .select(*schemas.HOURLY.names, "late_events", F.isnotnull("replaced").alias("replaced"))
+            .join(hourly.read(dates).select(*PAIR_HOUR, events.alias("stored_events")), list(PAIR_HOUR), "left")
+            .where(F.lit(only_new) | (events >= F.zeroifnull("stored_events")))
+            .select(*schemas.HOURLY.names, "late_events", F.isnotnull("stored_events").alias("replaced"))
         )
         hourly.upsert(restated)
         log.append(new)

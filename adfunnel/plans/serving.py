@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.files import Location
 from adfunnel.functions.clock import utc
 from adfunnel.functions.funnel import COUNTS
 from adfunnel.functions.text import json_object
@@ -14,6 +15,7 @@ from adfunnel.plans.parallel import side_by_side
 from adfunnel.schemas import AUDIENCE_SKETCH, PAIR
 from adfunnel.scratch import checkpointed
 from adfunnel.sources import inputs, tables
+from adfunnel.sources.editions import Edition, current_edition, next_edition
 from adfunnel.sources.exports import export_lines, export_parquet
 
 
@@ -56,7 +58,17 @@ def refresh_dashboard(
     minutes: int = dashboard.DEFAULT_MINUTES,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Replace the data behind every dashboard panel. Returns the headline totals.
+    """Replace the data behind all dashboard panels in one step. Returns the headline totals."""
+    alert_log = inputs.read_alerts(spark, alerts_path)
+    totals, edition = publish_dashboard(spark, log_path, alert_log, output_dir, minutes, utc(as_of))
+    shown = F.struct(F.count("*").alias("alerts_shown"), F.max("triggered_at").alias("newest_alert_at"))
+    return totals.withColumn("shown", edition.read("alert_feed").agg(shown).scalar()).select(*totals.columns, "shown.*")
+
+
+def publish_dashboard(
+    spark: SparkSession, log_path: str, alert_log: DataFrame, output_dir: str, minutes: int, as_of: datetime
+) -> tuple[DataFrame, Edition]:
+    """Publish the panels as a new edition, and return that after the headline totals.
 
     The log is read once and its funnel checkpointed, so all panels show the same events.
     """
@@ -67,12 +79,19 @@ def refresh_dashboard(
         "funnel_stages": dashboard.funnel_stages(totals),
         "campaign_scorecard": dashboard.campaign_scorecard(funnel),
         "clicks_by_campaign_channel": dashboard.clicks_by_campaign_channel(funnel),
-        "alert_feed": alerts.alert_feed(inputs.read_alerts(spark, alerts_path)),
+        "alert_feed": alerts.alert_feed(alert_log),
     }
-    exports = [partial(export_parquet, rows, output_dir, name) for name, rows in panels.items()]
-    written = dict(zip(panels, side_by_side(spark, *exports)))
-    shown = F.struct(F.count("*").alias("alerts_shown"), F.max("triggered_at").alias("newest_alert_at"))
-    return totals.withColumn("shown", written["alert_feed"].agg(shown).scalar()).select(*totals.columns, "shown.*")
+    with next_edition(Location(spark, output_dir), as_of) as edition:
+        side_by_side(spark, *(partial(edition.write, name, rows) for name, rows in panels.items()))
+    return totals, edition
+
+
+def dashboard_panel(spark: SparkSession, output_dir: str, panel: str) -> DataFrame:
+    """One panel of the latest whole refresh. To read several of the same refresh, use ``current_edition``."""
+    edition = current_edition(Location(spark, output_dir))
+    if edition is None:
+        raise FileNotFoundError(f"no dashboard has been published in {output_dir}")
+    return edition.read(panel)
 
 
 def export_funnel_json(

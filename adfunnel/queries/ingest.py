@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.operators import deliveries, requests
 from adfunnel.plans import end_to_end, ingest
+from adfunnel.plans.parallel import side_by_side
 from adfunnel.queries.snapshot import TAKEN_AT, Snapshot
+from adfunnel.sources import tables
 
 
 def ingest_single_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,18 @@ def ingest_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_event_batches(spark, data.path("batch_posts"), log, rejected, receipts)
 
 
+def concurrent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log after the single-event job and the batch job have written it at the same time."""
+    data = Snapshot(spark, data_dir)
+    log, rejected, receipts = data.working_copy("events"), data.output("rejected"), data.output("receipts")
+    side_by_side(
+        spark,
+        lambda: ingest.ingest_single_events(spark, data.path("single_posts"), log, rejected),
+        lambda: ingest.ingest_event_batches(spark, data.path("batch_posts"), log, rejected, receipts),
+    )
+    return tables.event_log(spark, log).read()
+
+
 def events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log after each new event of the feed's wholly valid batches has been added to it."""
     data = Snapshot(spark, data_dir)

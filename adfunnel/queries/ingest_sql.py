@@ -38,7 +38,7 @@ typed AS (
         try_cast(item->>'ts' AS DECIMAL(28, 12)) AS epoch,
         CASE
             WHEN json_type(item, 'ts') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                THEN try(make_timestamptz(trunc(epoch * if(epoch > 2e10, 1000, 1000000))::BIGINT))
+                THEN try(make_timestamptz(trunc(epoch * if(abs(epoch) > 2e10, 1000, 1000000))::BIGINT))
             WHEN regexp_full_match(
                 item->>'ts', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
                 THEN try_cast(item->>'ts' AS TIMESTAMPTZ)
@@ -66,6 +66,8 @@ WITH {_POSTS}, kept AS (FROM accepted WHERE is_batch {_FIRST_COPY}) {log_with("k
 
 FIRST_BATCH_EVENTS = f"WITH {_POSTS} SELECT {EVENT_COLUMNS} FROM accepted WHERE is_batch {_FIRST_COPY}"
 
+LOG_WITH_ALL_POSTS = f"WITH {_POSTS}, kept AS (FROM accepted {_FIRST_COPY}) {log_with('kept')}"
+
 EVENTS_APPEND = f"WITH {FEED} {log_with('first_accepted')}"
 
 INGEST_TO_ALERTS_CYCLE = f"""

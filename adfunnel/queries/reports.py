@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.functions.clock import DAY
 from adfunnel.operators import dashboard, kpis, trends
 from adfunnel.plans import serving
 from adfunnel.queries.snapshot import JOBS_RAN_AT, TAKEN_AT, Snapshot
@@ -108,6 +109,11 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.week_over_week(Snapshot(spark, data_dir).daily())
 
 
+def rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each overall rate moved in the last stored week: each pair's own rate, or its share of the traffic."""
+    return trends.rate_change_drivers(Snapshot(spark, data_dir).daily(), JOBS_RAN_AT.date() - 7 * DAY)
+
+
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each channel gets its traffic and converts best."""
     return trends.hour_of_week_profile(Snapshot(spark, data_dir).events())

@@ -165,3 +165,35 @@ FROM (
 )
 WINDOW whole AS (PARTITION BY channel)
 """
+
+RATE_CHANGE_DRIVERS = """
+WITH metrics AS (
+    SELECT unnest(['ctr', 'click_to_signup', 'signup_to_activation']) AS metric, campaign_id, channel,
+        unnest([clicks, signups, activations]) AS n, unnest([impressions, clicks, signups]) AS d,
+        day >= '2025-03-03' AS is_after
+    FROM campaign_metrics_daily WHERE day BETWEEN '2025-02-24' AND '2025-03-09'
+),
+pairs AS (
+    SELECT metric, campaign_id, channel,
+        coalesce(sum(n) FILTER (NOT is_after), 0) AS n0, coalesce(sum(d) FILTER (NOT is_after), 0) AS d0,
+        coalesce(sum(n) FILTER (is_after), 0) AS n1, coalesce(sum(d) FILTER (is_after), 0) AS d1
+    FROM metrics GROUP BY ALL
+),
+shares AS (
+    SELECT *, coalesce(n0 / nullif(d0, 0), 0) AS rate_before, coalesce(n1 / nullif(d1, 0), 0) AS rate_after,
+        coalesce(d0 / all_d0, 0) AS share_before, coalesce(d1 / all_d1, 0) AS share_after,
+        coalesce(all_n0 / all_d0, 0) AS overall
+    FROM pairs JOIN (
+        SELECT metric, sum(n0) AS all_n0, nullif(sum(d0), 0) AS all_d0, nullif(sum(d1), 0) AS all_d1
+        FROM pairs GROUP BY metric
+    ) USING (metric)
+)
+SELECT metric, campaign_id, channel, rate_before, rate_after, share_before, share_after,
+    if(d0 > 0 AND d1 > 0, (rate_after - rate_before) * (share_before + share_after) / 2, 0) AS rate_effect,
+    if(
+        d0 > 0 AND d1 > 0,
+        (share_after - share_before) * ((rate_before + rate_after) / 2 - overall),
+        coalesce(n1 / all_d1, 0) - coalesce(n0 / all_d0, 0) - (share_after - share_before) * overall
+    ) AS mix_effect
+FROM shares
+"""

@@ -1,12 +1,17 @@
 """Building, repairing and auditing the hourly and daily tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.functions.clock import DAY
 from adfunnel.operators import deliveries, ranges, rollups
+from adfunnel.plans import maintenance
 from adfunnel.plans import rollups as jobs
 from adfunnel.queries.snapshot import LOG_STARTS_AT, TAKEN_AT, Snapshot
 
+KEEP_EVENTS_FROM = date(2025, 3, 14)
+
 
 def hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after the last full hour has been upserted into it."""
@@ -51,7 +56,8 @@ def hourly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows that are recomputed because the feed brings events that came too late for them."""
     data = Snapshot(spark, data_dir)
-    return jobs.restate_late_events(spark, data.path("feed"), data.working_copy("events"), data.working_copy("hourly"))
+    log, hourly = data.working_copy("events"), data.working_copy("hourly")
+    return jobs.restate_late_events(spark, data.path("feed"), log, hourly, only_new=True)
 
 
 def late_event_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +72,14 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the daily table disagrees with the hourly table, over the days that the hourly table covers."""
+    """Where the daily table disagrees with the hourly table, and which of its rows lie outside that table's span."""
     data = Snapshot(spark, data_dir)
     return rollups.reconcile_daily(data.hourly(), data.daily())
+
+
+def event_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store holds per day after old events have been rolled up and moved to an archive."""
+    data = Snapshot(spark, data_dir)
+    log, hourly, daily = map(data.working_copy, ["events", "hourly", "daily"])
+    cutoffs = LOG_STARTS_AT.date(), KEEP_EVENTS_FROM
+    return maintenance.archive_events(spark, log, data.output("archive"), hourly, daily, *cutoffs)

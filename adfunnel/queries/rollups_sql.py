@@ -83,6 +83,30 @@ WHERE hour >= '2025-03-10 00:00:00+00' AND hour < '2025-03-17 18:00:00+00'
 """
 
 DAILY_RECONCILIATION = f"""
+WITH span AS (SELECT min(hour)::DATE AS first_day, max(hour)::DATE AS last_day FROM campaign_metrics_hourly)
 FROM ({_disagreements(DAILY_FROM_HOURLY, "campaign_metrics_daily", "day")})
-WHERE day IN (SELECT hour::DATE FROM campaign_metrics_hourly)
+SEMI JOIN span ON day BETWEEN first_day AND last_day
+UNION ALL BY NAME
+SELECT campaign_id, channel, day, 'unchecked' AS status
+FROM campaign_metrics_daily ANTI JOIN span ON day BETWEEN first_day AND last_day
+"""
+
+EVENT_RETENTION_JOB = f"""
+WITH expiring AS (FROM raw_events WHERE ts >= '2025-03-10 00:00:00+00' AND ts < '2025-03-14 00:00:00+00'),
+hours AS ({hourly_of("expiring")}),
+days AS ({daily_of("expiring")}),
+stores AS (
+    SELECT if(ts < '2025-03-14 00:00:00+00', 'archive', 'log') AS store, ts::DATE AS day FROM raw_events
+    UNION ALL BY NAME
+    SELECT 'hourly' AS store, hour::DATE AS day, clicks AS hour_clicks
+    FROM (FROM hours UNION ALL FROM campaign_metrics_hourly ANTI JOIN hours USING (campaign_id, channel, hour))
+    UNION ALL BY NAME
+    SELECT 'daily' AS store, *
+    FROM (FROM days UNION ALL FROM campaign_metrics_daily ANTI JOIN days USING (campaign_id, channel, day))
+)
+SELECT day, count(*) FILTER (store = 'log') AS log_events, count(*) FILTER (store = 'archive') AS archived_events,
+    count(*) FILTER (store = 'hourly') AS hourly_rows, count(*) FILTER (store = 'daily') AS daily_rows,
+    coalesce(sum(hour_clicks), 0)::BIGINT AS hourly_clicks, {COUNT_SUMS},
+    coalesce(sum(total_cost), 0)::DECIMAL(28, 6) AS total_cost
+FROM stores GROUP BY day
 """

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schemas
+from adfunnel.files import Location
+from adfunnel.functions.funnel import COUNTS
 from adfunnel.queries.snapshot import Snapshot
 from adfunnel.sources import tables
-from adfunnel.streaming import alerts, conversions, ingest, intake, metrics
+from adfunnel.sources.editions import current_edition
+from adfunnel.streaming import alerts, conversions, dashboard, ingest, intake, metrics
 from adfunnel.streaming.replay import Replay
 
 
@@ -22,6 +26,32 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.event_log(spark, log).read()
 
 
+def stream_posts_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly table of the whole log, kept current while requests of both kinds stream into that log."""
+    data = Snapshot(spark, data_dir)
+    batches, singles, rejected, receipts = map(data.output, ["batches", "singles", "rejected", "receipts"])
+    log, hourly = data.working_copy("events"), data.output("hourly")
+    with Replay(spark, batches, singles) as replay:
+        replay.start(ingest.start_ingest, batches, log, rejected, receipts, data.output("checkpoints/ingest"), singles)
+        replay.start(metrics.start_hourly_from_log, log, hourly, data.output("checkpoints/hourly"))
+        replay.play(data.batch_posts(), data.single_posts())
+    return tables.hourly_table(spark, hourly).read()
+
+
+def stream_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard last published while the live feed streams into the log and on to the dashboard."""
+    data = Snapshot(spark, data_dir)
+    inbox, rejected, output, checkpoint = map(data.output, ["inbox", "rejected", "dashboard", "checkpoint"])
+    log = data.working_copy("events")
+    with Replay(spark, inbox) as replay:
+        replay.start(dashboard.start_dashboard, inbox, log, rejected, data.path("alerts"), output, checkpoint)
+        replay.play(data.feed())
+    edition = current_edition(Location(spark, output))
+    scorecard = edition.read("campaign_scorecard") if edition else spark.createDataFrame([], schemas.FUNNEL_WINDOW)
+    as_of = F.lit(edition and edition.as_of).cast("timestamp")
+    return scorecard.select(as_of.alias("as_of"), *schemas.PAIR, *COUNTS, "status")
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean feed: the first arrival of each valid event that the log does not hold."""
     data = Snapshot(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the streams leave once they have caught up, in DuckDB SQL over their whole input."""
 
-from adfunnel.queries.ingest_sql import FIRST_BATCH_EVENTS
+from adfunnel.queries.ingest_sql import FIRST_BATCH_EVENTS, LOG_WITH_ALL_POSTS
 from adfunnel.queries.shared_sql import (
     EVENT_COLUMNS,
     FEED,
@@ -9,11 +9,22 @@ from adfunnel.queries.shared_sql import (
     STATUS,
     daily_of,
     hourly_of,
+    log_with,
     tests_of,
 )
 
 STREAM_INGEST = FIRST_BATCH_EVENTS
 
+STREAM_POSTS_TO_HOURLY = hourly_of(f"({LOG_WITH_ALL_POSTS})")
+
+STREAM_FEED_TO_DASHBOARD = f"""
+WITH {FEED}, log AS ({log_with("first_valid")}), clock AS (SELECT max(received_at) AS as_of FROM event_feed)
+SELECT *, {STATUS} AS status FROM (
+    SELECT as_of, campaign_id, channel, {STAGE_COUNTS}
+    FROM log JOIN clock ON ts >= as_of - INTERVAL 60 MINUTE GROUP BY ALL
+)
+"""
+
 STREAM_DEDUP = f"""
 WITH {FEED} SELECT {EVENT_COLUMNS}, received_at FROM first_valid ANTI JOIN raw_events USING (event_id)
 """

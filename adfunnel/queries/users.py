@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.operators import attribution, audiences, journeys
+from adfunnel.operators import attribution, audiences, journeys, sessions
 from adfunnel.queries.snapshot import Snapshot
 
 
@@ -11,6 +11,11 @@ def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.user_funnel(Snapshot(spark, data_dir).events())
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, cut at pauses of over 30 minutes, with the pair that opened them and their funnel."""
+    return sessions.user_sessions(Snapshot(spark, data_dir).events())
+
+
 def stage_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from each stage to the next on each channel."""
     return journeys.stage_lags(Snapshot(spark, data_dir).events())

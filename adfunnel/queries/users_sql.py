@@ -1,6 +1,6 @@
 """What the journey, attribution and audience queries return, in DuckDB SQL and by brute force."""
 
-from adfunnel.queries.shared_sql import CLICK_SPEND, STAGE_COUNTS
+from adfunnel.queries.shared_sql import CLICK_SPEND, STAGE_COUNTS, TOTAL_SPEND
 
 _SAME_JOURNEY = "USING (user_id, campaign_id, channel)"
 
@@ -192,3 +192,18 @@ connected(campaign_id, peer) AS (
 SELECT campaign_id, audience_size, min(peer) AS group_id, count(*) AS group_size
 FROM sizes JOIN connected USING (campaign_id) GROUP BY ALL
 """
+
+USER_SESSIONS = f"""
+WITH marked AS (
+    SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER in_order) > 1800000000, true) AS opens
+    FROM raw_events WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, event_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS session_number FROM marked
+)
+SELECT user_id, session_number, min(ts) AS first_ts, max(ts) AS last_ts,
+    first(campaign_id ORDER BY ts, event_id) AS entry_campaign_id,
+    first(channel ORDER BY ts, event_id) AS entry_channel,
+    count(*) AS events, count(DISTINCT campaign_id) AS campaigns, {STAGE_COUNTS}, {TOTAL_SPEND} AS total_cost
+FROM numbered GROUP BY user_id, session_number
+"""

@@ -1,10 +1,11 @@
 """Keyed tables on plain Parquet, one folder per date, with writes that are safe to repeat.
 
-A table takes one writer at a time. Any Parquet reader can read it.
+Writers take turns by a lease, so any number of jobs may write one table. Any Parquet reader can read it.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from secrets import randbits
@@ -14,12 +15,14 @@ from pyspark.sql.types import StructField, StructType
 
 from adfunnel import schemas
 from adfunnel.files import Location, OwnFolder
-from adfunnel.functions.clock import DATE_COLUMN, around, day_of
-from adfunnel.operators.merge import narrowed_to, not_replaced, only_new
+from adfunnel.functions.clock import DATE_COLUMN, day_of
+from adfunnel.operators.merge import merge_rows, narrowed_to, only_new
 from adfunnel.operators.ranges import dates_of, is_on
-from adfunnel.scratch import rewritten
+from adfunnel.scratch import staged
 from adfunnel.session import configure
-from adfunnel.sources.inputs import read_parquet
+from adfunnel.sources.inputs import date_folders, read_parquet
+from adfunnel.sources.lease import is_leased, leased
+from adfunnel.sources.spans import SPAN_COLUMN, Spans
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +37,7 @@ class Table:
     """A table that is unique on ``key`` and split by the UTC date of ``time_column``.
 
     A key that does not include the time may be stored under any date, so all dates are searched for it.
-    If copies are known to lie at most ``search_days`` apart, saying so spares the rest of the table.
+    A table ``with_spans`` divides its dates further, as ``adfunnel.sources.spans`` describes.
     """
 
     location: Location
@@ -42,26 +45,32 @@ class Table:
     key: Sequence[str]
     time_column: str
     file_order: Sequence[str]
-    search_days: int | None = None
+    with_spans: bool = False
 
     @property
     def date_column(self) -> str:
         return DATE_COLUMN[self.time_column]
 
     def open(self) -> "Table":
-        """Make the table ready for writing: create it if need be, and finish an interrupted upsert."""
+        """Create the table if need be, and finish an interrupted upsert."""
         configure(self.location.spark)
         self.location.make_folder()
-        if self.location.holds("*.parquet"):
-            raise ValueError(f"{self.location.path} is not split by {self.date_column}; import it first")
-        for name in (self.location / REDO_FOLDER).names():
-            redo = self.location / REDO_FOLDER / name
-            if (redo / READY).exists() and not (redo / REPLAYED).exists():
-                logger.warning("Finishing the interrupted write saved in %s", redo.path)
-                self._replace_dates(redo)
-                (redo / REPLAYED).touch()
+        if self.location.holds("*.parquet") or (self.with_spans and self.location.holds("*=*/*.parquet")):
+            raise ValueError(f"{self.location.path} is not split by {self._folder_columns}; import it first")
+        if self._unfinished():
+            with leased(self.location):
+                self._finish_interrupted()
         return self
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other writers out. Each write does so itself; use this to cover the reads that it depends on too."""
+        is_outermost = not is_leased(self.location)
+        with leased(self.location):
+            if is_outermost:
+                self._finish_interrupted()
+            yield
+
     def scan(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates or of all, with the date column that lets time filters skip folders."""
         fields = [field for field in self.schema if field.name != self.date_column]
@@ -81,9 +90,7 @@ class Table:
             return rows
         if self.time_column in key:
             return only_new(rows, self.read(dates_of(rows, self.time_column)), key)
-        days = self.search_days
-        stored = self.read(None if days is None else around(dates_of(rows, self.time_column), days, days))
-        return only_new(rows, narrowed_to(rows, stored, key), key)
+        return only_new(rows, narrowed_to(rows, self.read(), key), key)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new.
@@ -91,8 +98,9 @@ class Table:
         Hadoop commits every finished task that it finds under the attempt number, including those of a
         killed job. A number of its own keeps this write from adopting such leftovers as duplicates.
         """
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", randbits(31))
-        writer.mode("append").parquet(self.location.path)
+        with self.writing():
+            writer = self._writer(self._placed(rows, self._spans(rows)))
+            writer.option("mapreduce.job.application.attempt.id", randbits(31)).parquet(self.location.path, "append")
         logger.info("Appended to %s", self.location.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
@@ -100,7 +108,8 @@ class Table:
 
         Stored files are never touched, so after a failure the same call adds just what is missing.
         """
-        self.append(self.unknown(rows, key))
+        with self.writing():
+            self.append(self.unknown(rows, key))
 
     def load(self, source_path: str) -> None:
         """Add the missing rows of an exported copy of this table."""
@@ -108,34 +117,50 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key: the last write wins. ``rows`` must not repeat a key."""
-        if self._is_empty():
-            self.append(rows)
-        else:
-            self.upsert_whole(rows)
+        with self.writing():
+            if not self._is_empty():
+                self.upsert_whole(rows)
+            elif self.with_spans:
+                with staged(rows) as incoming:
+                    self.append(incoming)
+            else:
+                self.append(rows)
 
     def upsert_whole(self, rows: DataFrame) -> None:
         """Upsert so that, after a stop, the next writer finds all of ``rows`` stored or none.
 
-        Only the dates of ``rows`` are rewritten. Spark replaces a folder by deleting it and moving
+        Only the folders of ``rows`` are rewritten. Spark replaces a folder by deleting it and moving
         another in, and a stop in between would lose rows that nothing can recompute. So the merged
-        dates are first saved whole, and ``open`` writes them again if this call does not finish.
+        folders are first saved whole, and the next writer writes them again if this call does not finish.
         """
-        redo = OwnFolder.create(self.location / REDO_FOLDER, "upsert")
-        incoming = rewritten(self._declared(rows), redo)
-        survivors = not_replaced(self.read(dates_of(incoming, self.time_column)), incoming, self.key)
-        survivors.write.mode("append").parquet(redo.path)
-        self._publish(redo)
+        with self.writing(), staged(self._declared(rows)) as incoming:
+            spans = self._spans(incoming)
+            folders = spans.stored_folders if spans else self._date_paths(dates_of(incoming, self.time_column))
+            self._rewrite(merge_rows(self._in_folders(folders), self._placed(incoming, spans), self.key))
 
     def compact(self, day: date) -> None:
         """Rewrite one date, which frequent appends leave as many small files, as safely as an upsert."""
-        redo = OwnFolder.create(self.location / REDO_FOLDER, "compact")
-        self.read([day]).write.mode("append").parquet(redo.path)
-        self._publish(redo)
+        with self.writing():
+            self._rewrite(self._in_folders(self._date_paths([day])))
 
-    def _publish(self, redo: OwnFolder) -> None:
-        (redo / READY).touch()
-        self._replace_dates(redo)
-        redo.remove(first=READY)
+    def move_dates(self, before: date, target: "Table") -> None:
+        """Hand all dates before one over to a like table on the same file system.
+
+        Files are renamed, not copied, so wherever this stops, each row is in exactly one of the two.
+        """
+        with self.writing(), target.writing():
+            for day, folder in date_folders(self.location).items():
+                if day < before:
+                    _move_into(folder, target.location / folder.name)
+
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [self.date_column, SPAN_COLUMN] if self.with_spans else [self.date_column]
+
+    @property
+    def _placed_schema(self) -> StructType:
+        fields = [field for field in self.schema if field.name != self.date_column]
+        return StructType([*fields, *map(StructField, self._folder_columns, [schemas.DATE, schemas.TEXT])])
 
     def _is_empty(self) -> bool:
         return not self.location.holds(f"{self.date_column}=*")
@@ -143,27 +168,68 @@ class Table:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
-    def _replace_dates(self, redo: Location) -> None:
-        writer = self._writer(read_parquet(redo.spark, redo.path, self.schema))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
-        logger.info("Replaced the changed dates of %s", self.location.path)
+    def _spans(self, rows: DataFrame) -> Spans | None:
+        return Spans(self.location, self.time_column, rows) if self.with_spans else None
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a quiet date one file and spreads a busy one over many tasks."""
+    def _placed(self, rows: DataFrame, spans: Spans | None) -> DataFrame:
+        """The rows with the columns that name their folder."""
         dated = self._declared(rows).withColumn(self.date_column, day_of(self.time_column))
+        return spans.label(dated) if spans else dated
+
+    def _date_paths(self, dates: Collection[date]) -> list[str]:
+        return [folder.path for day, folder in date_folders(self.location).items() if day in dates]
+
+    def _in_folders(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(self._placed_schema)
+        return reader.option("basePath", self.location.path).parquet(*paths)
+
+    def _rewrite(self, placed: DataFrame) -> None:
+        redo = OwnFolder.create(self.location / REDO_FOLDER, "write")
+        placed.write.mode("append").parquet(redo.path)
+        (redo / READY).touch()
+        self._replace_dates(redo)
+        redo.remove(first=READY)
+
+    def _unfinished(self) -> list[Location]:
+        saved = [self.location / REDO_FOLDER / name for name in (self.location / REDO_FOLDER).names()]
+        return [redo for redo in saved if (redo / READY).exists() and not (redo / REPLAYED).exists()]
+
+    def _finish_interrupted(self) -> None:
+        for redo in self._unfinished():
+            logger.warning("Finishing the interrupted write saved in %s", redo.path)
+            self._replace_dates(redo)
+            (redo / REPLAYED).touch()
+
+    def _replace_dates(self, redo: Location) -> None:
+        with leased(self.location):
+            writer = self._writer(redo.spark.read.schema(self._placed_schema).parquet(redo.path))
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        logger.info("Replaced the changed folders of %s", self.location.path)
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        """Rebalancing gives a quiet folder one file and spreads a busy one over many tasks."""
         return (
-            dated.hint("rebalance", self.date_column)
-            .sortWithinPartitions(self.date_column, *self.file_order)
-            .write.partitionBy(self.date_column)
+            placed.hint("rebalance", *self._folder_columns)
+            .sortWithinPartitions(*self._folder_columns, *self.file_order)
+            .write.partitionBy(*self._folder_columns)
         )
 
 
-def event_log(spark: SparkSession, path: str, search_days: int | None = None) -> Table:
-    return Table(Location(spark, path), schemas.EVENT, ["event_id"], "ts", ["ts"], search_days).open()
+def _move_into(source: Location, target: Location) -> None:
+    if not target.exists():
+        source.move_to(target)
+    else:
+        for name in source.names():
+            (source / name).move_to(target / name)
+
+
+def event_log(spark: SparkSession, path: str) -> Table:
+    return Table(Location(spark, path), schemas.EVENT, ["event_id"], "ts", ["ts"]).open()
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
-    return Table(Location(spark, path), schemas.HOURLY, schemas.PAIR_HOUR, "hour", schemas.PAIR_HOUR).open()
+    key = schemas.PAIR_HOUR
+    return Table(Location(spark, path), schemas.HOURLY, key, "hour", key, with_spans=True).open()
 
 
 def daily_table(spark: SparkSession, path: str) -> Table:
@@ -176,7 +242,7 @@ def alert_log(spark: SparkSession, path: str) -> Table:
 
 def funnel_windows(spark: SparkSession, path: str) -> Table:
     key = ["window_start", *schemas.PAIR]
-    return Table(Location(spark, path), schemas.FUNNEL_WINDOW, key, "window_start", key).open()
+    return Table(Location(spark, path), schemas.FUNNEL_WINDOW, key, "window_start", key, with_spans=True).open()
 
 
 def audience_sketches(spark: SparkSession, path: str) -> Table:

@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-``intake`` turns the raw delivery feed into a folder of first arrivals. The metric, alert and conversion
-streams all read that folder, so event ids are remembered in one place only. Every ``start_*`` function
-returns a running query that resumes from its checkpoint. With no ``interval`` it works off what has
-arrived and stops; with one, such as "2 seconds", it keeps running.
+``ingest`` and ``dashboard`` write the event log. ``intake`` turns the raw delivery feed into a folder of first
+arrivals, which the metric, alert and conversion streams share. All three rest on ``arrivals``.
+
+Every ``start_*`` function returns a running query that resumes from its checkpoint. With no ``interval`` it
+works off what has arrived and stops; with one, such as "2 seconds", it keeps running.
 """

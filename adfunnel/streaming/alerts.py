@@ -7,24 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.functions.clock import LATENESS_MINUTES, around, hour_closes_at, is_late
+from adfunnel.functions.clock import LATENESS_MINUTES, around, hour_closes_at
 from adfunnel.functions.drops import BASELINE_HOURS, THRESHOLD
 from adfunnel.operators import detection, rollups
-from adfunnel.operators.ranges import dates_of
-from adfunnel.schemas import FINDING, PAIR_HOUR
-from adfunnel.scratch import staged
+from adfunnel.operators.ranges import dates_of, in_hours_of
+from adfunnel.schemas import FINDING, PAIR, PAIR_HOUR
+from adfunnel.scratch import workspace
 from adfunnel.sources import tables
 from adfunnel.streaming import runtime
 from adfunnel.streaming.intake import KEPT, stream_outcomes
 
 
 def closed_hours(outcomes: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
-    """In append mode, each pair's hourly metrics once a delivery has arrived at or after the hour's close.
+    """In append mode, each pair's hourly metrics once the intake's clock has reached the hour's close.
 
-    Any delivery moves the clock, even an invalid or repeated one. So the rows that do not count pass
-    the watermark with no closing time, and are only dropped afterwards.
+    Ticks move the clock but count nowhere. So they pass the watermark with no closing time, and are only
+    dropped afterwards.
     """
-    closes_at = F.when((F.col("outcome") == KEPT) & ~is_late(lateness_minutes), hour_closes_at("ts", lateness_minutes))
+    deadline = hour_closes_at("ts", lateness_minutes)
+    counts = (F.col("outcome") == KEPT) & (F.greatest("received_at", "clock") <= deadline)
+    closes_at = F.when(counts, deadline)
     timed = runtime.on_arrival_clock(outcomes, timedelta(0), "closes_at", closes_at)
     return rollups.hourly_metrics(timed.where(F.isnotnull("closes_at")), "closes_at")
 
@@ -42,19 +44,22 @@ def start_alerts(
 ) -> StreamingQuery:
     """Write each hour to the hourly table as it closes, then test it against the history stored there."""
     hourly, log = tables.hourly_table(spark, hourly_path), tables.alert_log(spark, alerts_path)
-    days_back = math.ceil(detection.history_hours(baseline_hours) / 24)
+    reach = detection.history_hours(baseline_hours)
     closed_at = hour_closes_at("hour", lateness_minutes)
 
     def store_and_test(rows: DataFrame, _: int) -> None:
-        with staged(rows) as closed:
+        with workspace(spark) as stored:
+            closed = stored(rows)
             dates = dates_of(closed, "hour")
             if not dates:
                 return
-            hourly.upsert(closed)
-            history = hourly.read(around(dates, days_back, 0))
-            drops = detection.all_drops(history, ["ctr"], threshold, baseline_hours)
-            with staged(drops.join(closed, list(PAIR_HOUR), "left_semi")) as found:
-                log.append_new(detection.to_alerts(found, threshold, closed_at), FINDING)
+            with hourly.writing():
+                hourly.upsert(closed)
+                recent = in_hours_of(hourly.read(around(dates, math.ceil(reach / 24), 0)), "hour", closed, reach)
+                history = recent.join(closed.select(*PAIR), list(PAIR), "left_semi")
+                drops = detection.all_drops(history, ["ctr"], threshold, baseline_hours)
+                found = stored(drops.join(closed, list(PAIR_HOUR), "left_semi"))
+            log.append_new(detection.to_alerts(found, threshold, closed_at), FINDING)
 
     writer = closed_hours(stream_outcomes(spark, intake_dir), lateness_minutes).writeStream.foreachBatch(store_and_test)
     return runtime.start(spark, writer, checkpoint_dir, interval, emits_on_watermark=True)

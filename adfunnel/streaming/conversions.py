@@ -15,6 +15,7 @@ from adfunnel.streaming.intake import stream_clean_feed
 
 MAX_LAG = timedelta(minutes=60)
 MAX_DELAY = timedelta(hours=24)
+SALTS = 16
 
 
 def click_signup_matches(feed: DataFrame, max_lag: timedelta = MAX_LAG, max_delay: timedelta = MAX_DELAY) -> DataFrame:
@@ -22,7 +23,8 @@ def click_signup_matches(feed: DataFrame, max_lag: timedelta = MAX_LAG, max_dela
 
     Events delayed by more than ``max_delay`` are left out, which is what lets the join forget old ones.
     The join key includes a span of time as long as ``max_lag``, so a busy user's events are spread
-    over many keys and meet only those of the same span and the next.
+    over many keys and meet only those of the same span and the next. A burst within one span is spread too: each
+    click takes one of ``SALTS`` keys, and the much rarer signups are copied to all of them.
     """
     prompt = feed.where(F.col("received_at") <= F.col("ts") + F.lit(max_delay))
     span = F.floor(F.unix_seconds("ts") / max_lag.total_seconds())
@@ -35,9 +37,11 @@ def click_signup_matches(feed: DataFrame, max_lag: timedelta = MAX_LAG, max_dela
         *JOURNEY, F.explode(F.array(span, span + 1)).alias("span"), "click_event_id", "click_ts", "cost"
     )
     signups = side(SIGNUP, "signup").select(*JOURNEY, span.alias("span"), "signup_event_id", "signup_ts")
+    clicks = clicks.withColumn("salt", F.pmod(F.hash("click_event_id"), SALTS))
+    signups = signups.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     lag_limit = F.expr(f"INTERVAL {max_lag // MICROSECOND} MICROSECONDS")
     return (
-        signups.join(clicks, [*JOURNEY, "span"])
+        signups.join(clicks, [*JOURNEY, "span", "salt"])
         .where(F.col("signup_ts").between(F.col("click_ts"), F.col("click_ts") + lag_limit))
         .select(
             "signup_event_id",

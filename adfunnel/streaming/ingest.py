@@ -1,13 +1,24 @@
-"""Continuous ingestion of batch requests into the event log."""
+"""Continuous ingestion into the event log, from requests or from the delivery feed.
+
+Any number of these streams and of the batch jobs may write one log together. No event is too late, and no resend
+gets in, however long after.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schemas
-from adfunnel.operators.requests import check_batch_posts
-from adfunnel.plans.ingest import store_requests
+from adfunnel.operators import requests
+from adfunnel.operators.deliveries import ARRIVAL_ORDER
+from adfunnel.plans.parallel import side_by_side
 from adfunnel.sources import tables
-from adfunnel.streaming import runtime
+from adfunnel.streaming import arrivals
+from adfunnel.streaming.arrivals import Arrivals, Source
+from adfunnel.streaming.inbox import read_inbox
+from adfunnel.streaming.intake import feed_sources
 
 
 def start_ingest(
@@ -17,21 +28,54 @@ def start_ingest(
     rejected_path: str,
     receipts_path: str,
     checkpoint_dir: str,
-    search_days: int | None = None,
+    singles_inbox_dir: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Validate batch requests as they land and store each event once.
+    """Validate batch requests as they land, and single-event requests if they have an inbox, and store each event once.
 
-    The log itself says which ids are known. So no event is too late, a repeated micro-batch adds
-    nothing, and events that batch jobs stored while the stream was stopped count as well. That
-    takes a scan of the log's ids per micro-batch. If senders never move a resent event by more than
-    ``search_days``, set it, and only the dates near those of the micro-batch are scanned.
+    With both inboxes, an event waits until each is complete through its arrival. A receipt is written once its
+    events are safe, in the log or with the checkpoint.
     """
-    log = tables.event_log(spark, log_path, search_days)
+    log = tables.event_log(spark, log_path)
     rejected, receipts = tables.rejected_requests(spark, rejected_path), tables.receipt_log(spark, receipts_path)
+    sources = {requests.BATCH: _request_source(requests.check_batch_posts(read_inbox(spark, inbox_dir, schemas.POST)))}
+    if singles_inbox_dir is not None:
+        singles = read_inbox(spark, singles_inbox_dir, schemas.POST)
+        sources[requests.SINGLE] = _request_source(requests.check_single_posts(singles))
+
+    def store(settled: Arrivals) -> None:
+        checked = settled.asides
+        side_by_side(spark, lambda: settled.store(log), lambda: rejected.append_new(requests.rejections(checked)))
+        receipts.append_new(requests.receipts(checked.where(F.col("kind") == requests.BATCH)))
+
+    return arrivals.start(sources, requests.COPY_ORDER, log_path, store, checkpoint_dir, interval)
+
+
+def start_feed_ingest(
+    spark: SparkSession,
+    inbox_dir: str,
+    log_path: str,
+    rejected_path: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Store the first valid delivery of each event that lands in a folder, and keep invalid ones apart."""
+    store = feed_storer(spark, log_path, rejected_path)
+    return arrivals.start(feed_sources(spark, inbox_dir), ARRIVAL_ORDER, log_path, store, checkpoint_dir, interval)
+
+
+def feed_storer(spark: SparkSession, log_path: str, rejected_path: str) -> Callable[[Arrivals], None]:
+    log, rejected = tables.event_log(spark, log_path), tables.rejected_deliveries(spark, rejected_path)
+
+    def store(settled: Arrivals) -> None:
+        side_by_side(spark, lambda: settled.store(log), lambda: rejected.append_new(settled.asides.distinct()))
+
+    return store
 
-    def store(checked: DataFrame, _: int) -> None:
-        store_requests(checked, log, rejected, receipts)
 
-    checked = check_batch_posts(runtime.read_inbox(spark, inbox_dir, schemas.POST))
-    return runtime.start(spark, checked.writeStream.foreachBatch(store), checkpoint_dir, interval)
+def _request_source(checked: DataFrame) -> Source:
+    """Every request is handed on for its rejection or receipt, with its faults but without its events."""
+    faults_only = F.transform("events", lambda element: F.struct(element.faults.alias("faults")))
+    summaries = requests.without_accepted_bodies(checked).withColumn("events", faults_only)
+    copies = requests.in_copy_order(requests.accepted_events(checked))
+    return Source(summaries, F.isnull("request_id"), copies, F.struct(*checked.columns))

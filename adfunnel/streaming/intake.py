@@ -1,11 +1,14 @@
-"""The first stage of every feed stream: check deliveries and keep the first arrival of each event.
+"""The first stage of the metric streams: check deliveries and keep the first arrival of each event.
 
 Its output is ``<intake_dir>/micro_batch=<n>/outcome=<outcome>``, with the columns of the feed:
 
 ``kept``     the first valid delivery of an event; together these are the clean feed
 ``stored``   the same, but the event log has that id already
-``resent``   an event from an earlier micro-batch, with the time of its latest redelivery
-``invalid``  a delivery that failed the checks, and so claims no id
+``invalid``  a delivery that failed the checks, and so claims no id, with the ``reason``
+``tick``     no delivery: a last row that moves the ``clock`` on
+
+A row's ``clock`` is an instant through which all deliveries were published before it. Readers take their
+watermark from that, so they may split the files of a micro-batch in any way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,36 +18,27 @@ from pyspark.sql.types import StructType
 
 from adfunnel import schemas
 from adfunnel.files import Location, OwnFolder
-from adfunnel.operators.deliveries import ARRIVAL_ORDER, DELIVERY_KEY, is_valid, with_default_cost
-from adfunnel.operators.merge import first_per_key, narrowed_to
-from adfunnel.scratch import staged
-from adfunnel.session import configure
+from adfunnel.functions.clock import EPOCH
+from adfunnel.operators.deliveries import ARRIVAL_ORDER, faults, is_valid, valid_deliveries
 from adfunnel.sources import inputs
-from adfunnel.streaming import runtime
-
-KEPT, STORED, RESENT, INVALID = "kept", "stored", "resent", "invalid"
-INTAKE = StructType(list(schemas.DELIVERY)).add("micro_batch", schemas.LONG).add("outcome", schemas.TEXT)
+from adfunnel.streaming import arrivals, runtime
+from adfunnel.streaming.arrivals import Arrivals, Source, instant
+from adfunnel.streaming.inbox import read_inbox, write_instant
 
+KEPT, STORED, INVALID, TICK = "kept", "stored", "invalid", "tick"
+INTAKE = (
+    StructType(list(schemas.REJECTED_DELIVERY))
+    .add("clock", schemas.INSTANT)
+    .add("micro_batch", schemas.LONG)
+    .add("outcome", schemas.TEXT)
+)
 
-def with_outcomes(feed: DataFrame) -> DataFrame:
-    """In update mode, one row for each event id or invalid delivery that a micro-batch holds.
 
-    Ids are unique for all time, so this state never expires. In return a micro-batch looks up its own
-    ids only, however long the history, and copies of one id are reduced before the shuffle.
-    ``current_timestamp`` is fixed for a micro-batch, also when it is replayed, and so identifies it.
-    """
-    claim = F.when(is_valid(), F.concat(F.lit("event "), "event_id")).otherwise(F.concat_ws(" ", *DELIVERY_KEY))
-    firsts = first_per_key(
-        with_default_cost(feed).withColumns({"claim": claim, "seen_at": F.current_timestamp()}),
-        ["claim"],
-        ["seen_at", *ARRIVAL_ORDER],
-        F.max("seen_at").alias("last_seen_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    is_new = F.col("seen_at") == F.col("last_seen_at")
-    outcome = F.when(~is_valid(), INVALID).when(is_new, KEPT).otherwise(RESENT)
-    received_at = F.when(is_new, F.col("received_at")).otherwise(F.col("last_received_at"))
-    return firsts.withColumn("received_at", received_at).select(*schemas.DELIVERY.names, outcome.alias("outcome"))
+def feed_sources(spark: SparkSession, inbox_dir: str) -> dict[str, Source]:
+    """An inbox of deliveries, of which the invalid ones are set aside with their reasons."""
+    feed = read_inbox(spark, inbox_dir, schemas.DELIVERY)
+    refused = F.when(~is_valid(), F.struct(*schemas.DELIVERY.names, faults().alias("reason")))
+    return {"feed": Source(feed, F.isnull("batch_id"), valid_deliveries(feed), refused)}
 
 
 def start_intake(
@@ -57,49 +51,37 @@ def start_intake(
     """
     intake = Location(spark, intake_dir)
 
-    def write(rows: DataFrame, target: Location) -> None:
+    def publish(settled: Arrivals) -> None:
+        target = intake / f"micro_batch={settled.micro_batch}"
+        if target.exists():
+            return
+        events = settled.events.withColumn("outcome", F.when(F.col("is_stored"), STORED).otherwise(KEPT))
+        invalid = settled.asides.withColumn("outcome", F.lit(INVALID))
+        rows = invalid.unionByName(events.drop("is_stored"), allowMissingColumns=True)
         draft = OwnFolder.create(intake / "_drafts", "micro-batch")
-        rows.write.mode("append").partitionBy("outcome").parquet(draft.path)
+        clock = instant(settled.before.settled) or EPOCH
+        rows.withColumn("clock", F.lit(clock)).write.mode("append").partitionBy("outcome").parquet(draft.path)
+        write_instant(draft / f"outcome={TICK}", "clock", instant(settled.after.settled) or clock)
         draft.move_to(target)
 
-    def publish(rows: DataFrame, micro_batch: int) -> None:
-        target = intake / f"micro_batch={micro_batch}"
-        if target.exists():
-            # A replay after a stop: the output is there, but the state has to be computed again.
-            rows.write.format("noop").mode("append").save()
-        elif log_path is None:
-            write(rows, target)
-        else:
-            with staged(rows) as arrivals:
-                write(_mark_stored(arrivals, inputs.read_events(spark, log_path)), target)
-
-    outcomes = with_outcomes(runtime.read_inbox(spark, inbox_dir, schemas.DELIVERY))
-    writer = outcomes.writeStream.outputMode("update").foreachBatch(publish)
-    return runtime.start(spark, writer, (intake / "_checkpoint").path, interval)
-
-
-def _mark_stored(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    """Only the kept rows are joined: unlike invalid ones, they cannot pile up on one id."""
-    kept = _kept(arrivals)
-    logged = narrowed_to(kept, events, ["event_id"]).select("event_id", F.lit(STORED).alias("outcome"))
-    marked = kept.join(logged, "event_id", "left").fillna({"outcome": KEPT})
-    return arrivals.where(F.col("outcome") != KEPT).unionByName(marked)
+    checkpoint_dir = (intake / "_checkpoint").path
+    return arrivals.start(feed_sources(spark, inbox_dir), ARRIVAL_ORDER, log_path, publish, checkpoint_dir, interval)
 
 
 def stream_outcomes(spark: SparkSession, intake_dir: str) -> DataFrame:
     """Everything that the intake publishes, as a stream."""
-    return configure(spark).readStream.schema(INTAKE).parquet(intake_dir)
+    return runtime.file_reader(spark, INTAKE).parquet(intake_dir)
 
 
 def _kept(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("outcome") == KEPT).select(*schemas.DELIVERY.names)
+    return outcomes.where(F.col("outcome") == KEPT).select(*schemas.DELIVERY.names, "clock")
 
 
 def stream_clean_feed(spark: SparkSession, intake_dir: str) -> DataFrame:
-    """Each event once, as a stream."""
+    """Each event once, with the intake's ``clock``, as a stream."""
     return _kept(stream_outcomes(spark, intake_dir))
 
 
 def read_clean_feed(spark: SparkSession, intake_dir: str) -> DataFrame:
     """Each event that the intake has passed so far."""
-    return _kept(inputs.read_parquet(spark, intake_dir, INTAKE))
+    return _kept(inputs.read_parquet(spark, intake_dir, INTAKE)).drop("clock")

@@ -4,15 +4,16 @@ They use the aggregates of the batch jobs. A micro-batch emits the full totals o
 and upserting those twice is the same as once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.functions.clock import LATENESS_MINUTES, hour_closes_at, is_late
+from adfunnel.functions.clock import LATENESS_MINUTES, hour_closes_at, hour_of, is_late
 from adfunnel.functions.funnel import health_status, stage_counts
-from adfunnel.operators import rollups
+from adfunnel.operators import ranges, rollups
 from adfunnel.operators.dashboard import DEFAULT_MINUTES, SLIDER_STEP
-from adfunnel.schemas import PAIR
+from adfunnel.schemas import EVENT, PAIR, PAIR_HOUR
+from adfunnel.scratch import staged
 from adfunnel.sources import tables
 from adfunnel.sources.tables import Table
 from adfunnel.streaming import runtime
@@ -24,6 +25,12 @@ def _keep_current(table: Table, rows: DataFrame, checkpoint_dir: str, interval:
     return runtime.start(rows.sparkSession, writer, checkpoint_dir, interval)
 
 
+def _misses_its_hour(lateness_minutes: int) -> Column:
+    """Whether an event is late, or landed so far out of order that its hour's state may be gone."""
+    is_forgotten = hour_closes_at("ts", lateness_minutes) <= F.col("clock") - F.lit(runtime.GRACE)
+    return is_late(lateness_minutes) | is_forgotten
+
+
 def start_hourly(
     spark: SparkSession,
     intake_dir: str,
@@ -33,7 +40,7 @@ def start_hourly(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the hourly table current, counting events until their hour closes."""
-    in_time = stream_clean_feed(spark, intake_dir).where(~is_late(lateness_minutes))
+    in_time = stream_clean_feed(spark, intake_dir).where(~_misses_its_hour(lateness_minutes))
     timed = runtime.on_arrival_clock(in_time, runtime.GRACE, "closes_at", hour_closes_at("ts", lateness_minutes))
     hours = rollups.hourly_metrics(timed, "closes_at")
     return _keep_current(tables.hourly_table(spark, hourly_path), hours, checkpoint_dir, interval)
@@ -48,10 +55,28 @@ def start_late_events(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Collect the events that arrive after their hour has closed, as a feed for the restatement job."""
-    late = stream_clean_feed(spark, intake_dir).where(is_late(lateness_minutes))
+    late = stream_clean_feed(spark, intake_dir).where(_misses_its_hour(lateness_minutes))
     return runtime.start(spark, late.writeStream.format("parquet").option("path", late_dir), checkpoint_dir, interval)
 
 
+def start_hourly_from_log(
+    spark: SparkSession, log_path: str, hourly_path: str, checkpoint_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the hourly table equal to the log's rollup, whoever writes the log and however late.
+
+    New log files only say which rows to recompute. So there is no state, and nothing can be counted twice.
+    """
+    log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
+
+    def restate(added: DataFrame, _: int) -> None:
+        with staged(added.select(*PAIR, hour_of("ts").alias("hour")).distinct()) as touched, hourly.writing():
+            events = ranges.in_hours_of(log.read(ranges.dates_of(touched, "hour")), "ts", touched)
+            hourly.upsert(rollups.hourly_metrics(events).join(touched, list(PAIR_HOUR), "left_semi"))
+
+    writer = runtime.follow_table(spark, log_path, EVENT).select(*PAIR, "ts").writeStream.foreachBatch(restate)
+    return runtime.start(spark, writer, checkpoint_dir, interval)
+
+
 def start_daily(
     spark: SparkSession, intake_dir: str, daily_path: str, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -1,25 +1,31 @@
 """Running archived arrivals through live streams, to rebuild their output or to try out a change."""
 
+import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.files import Location, OwnFolder
+from adfunnel.functions.clock import from_micros
+from adfunnel.streaming.inbox import WAITING_FOLDER, write_instant
+from adfunnel.streaming.runtime import stream_tasks
 
 INSTALMENTS = 3
 
 
 class Replay(AbstractContextManager):
-    """An inbox and the streams fed from it, which stop when the ``with`` block ends."""
+    """Inboxes and the streams fed from them, which stop when the ``with`` block ends."""
 
-    def __init__(self, spark: SparkSession, inbox_dir: str) -> None:
+    def __init__(self, spark: SparkSession, *inbox_dirs: str) -> None:
         self.spark = spark
-        self.inbox = Location(spark, inbox_dir)
-        self.inbox.make_folder()
+        self.inboxes = [Location(spark, inbox_dir) for inbox_dir in inbox_dirs]
         self.queries: list[StreamingQuery] = []
+        for inbox in self.inboxes:
+            inbox.make_folder()
 
     def __exit__(self, *_) -> None:
         for query in self.queries:
@@ -29,23 +35,33 @@ class Replay(AbstractContextManager):
         """Start a stream that runs as soon as it has input. Start each one before those that read from it."""
         self.queries.append(start_stream(self.spark, *paths, interval="0 seconds"))
 
-    def play(self, archive: DataFrame, instalments: int = INSTALMENTS) -> None:
-        """Land all of ``archive`` in order of ``received_at``, and wait until every stream has caught up."""
-        waiting = OwnFolder.create(self.inbox / "_waiting", "replay")
-        _with_instalments(archive, instalments).write.mode("append").partitionBy("instalment").parquet(waiting.path)
-        landed = OwnFolder.create(self.inbox, "replay")
-        for name in (f"instalment={number}" for number in range(instalments)):
-            if (waiting / name).exists():
-                (waiting / name).move_to(landed / name)
+    def play(self, *archives: DataFrame, instalments: int = INSTALMENTS) -> None:
+        """Land one archive in each inbox in order of ``received_at``, mark the end, and wait for every stream."""
+        ends = [archive.agg(F.max(F.unix_micros("received_at"))).first()[0] for archive in archives]
+        if ends := [from_micros(end) for end in ends if end is not None]:
+            waiting = [_prepare(*both, instalments, max(ends)) for both in zip(self.inboxes, archives, strict=True)]
+            for folders in zip(*waiting):
+                for inbox, folder in zip(self.inboxes, folders):
+                    folder.move_to(inbox / folder.name)
                 self.queries[0].processAllAvailable()
-        waiting.remove()
         for query in self.queries:
             query.processAllAvailable()
 
 
-def _with_instalments(archive: DataFrame, instalments: int) -> DataFrame:
-    """Number consecutive spans of arrival time with about equal volume. Equal times stay together."""
-    arrival = F.unix_micros("received_at")
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    ends = archive.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    return archive.withColumn("instalment", sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
+def _prepare(inbox: Location, archive: DataFrame, instalments: int, end: datetime) -> list[Location]:
+    """Hidden folders of about equal volume, whose files cover consecutive times and are dated in that order.
+
+    Rows with equal times may fall on both sides of a cut, so even a busy instant is spread over many files.
+    """
+    draft, order = OwnFolder.create(inbox / WAITING_FOLDER, "draft"), ["received_at", archive.columns[0]]
+    ranges = max(instalments, stream_tasks(inbox.spark))
+    archive.repartitionByRange(ranges, *order).write.mode("append").parquet(draft.path)
+    files = [draft / name for name in draft.names() if name.startswith("part-")]
+    files.sort(key=lambda file: int(file.name.split("-")[1]))
+    folders = [OwnFolder.create(inbox / WAITING_FOLDER, "replay") for _ in range(instalments)]
+    first_time = time.time_ns() // 1_000_000 - len(files)
+    for number, file in enumerate([*files, write_instant(draft, "received_at", end)]):
+        file.set_modification_time(first_time + number)
+        file.move_to(folders[min(number * instalments // len(files), instalments - 1)] / file.name)
+    draft.remove()
+    return folders

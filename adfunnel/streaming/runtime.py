@@ -4,7 +4,7 @@ from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adfunnel.operators.skew import shuffle_tasks
@@ -13,6 +13,12 @@ from adfunnel.session import configure, overridden
 # State outlives its deadline by this much, in case deliveries land a little out of order.
 GRACE = timedelta(hours=1)
 
+# The most that a micro-batch reads from one source, unless a single file is larger.
+BATCH_BYTES_SETTING = "spark.adfunnel.microBatchBytes"
+BATCH_BYTES = 64 << 30
+# Spark has no setting for "no limit". No file can be this old.
+ANY_AGE = f"{2**62}ms"
+
 # Keep state on the executors' disks rather than their heaps, and checkpoint only what changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,25 +31,33 @@ STATE_SETTINGS = {
 _starting = Lock()
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream.
+def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that skips no file for its age, and works off a backlog oldest first in bounded micro-batches."""
+    batch_bytes = configure(spark).conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, maxBytesPerTrigger=batch_bytes)
 
-    Rows that land together may be in any order. Landings must follow ``received_at`` and keep equal
-    times together, or the copy of an event that landed first is kept instead of the one that sorts first.
-    """
-    return configure(spark).readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox_dir)
+
+def follow_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every file of a stored table as a stream. Rows come again, in new files, when their date is compacted."""
+    return file_reader(spark, schema).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)
 
 
 def on_arrival_clock(rows: DataFrame, delay: timedelta, name: str, instant: Column) -> DataFrame:
-    """Make ``instant`` the stream's event time, under a watermark that trails ``received_at`` by ``delay``.
+    """Make ``instant`` the stream's event time, under a watermark that trails the intake's ``clock`` by ``delay``.
 
     A watermark on the senders' own times would let one clock that runs ahead close every open window.
     Arrival times can be trusted, so they move the watermark, and its mark is handed on to the column
-    ``name`` by which state expires. ``received_at`` is dropped, as a stream has one event time only.
+    ``name`` by which state expires. ``clock`` is dropped, as a stream has one event time only.
     """
-    timed = rows.withWatermark("received_at", f"{delay // timedelta(seconds=1)} seconds")
-    others = [column for column in rows.columns if column not in (name, "received_at")]
-    return timed.select(*others, instant.alias(name, metadata=timed.schema["received_at"].metadata))
+    timed = rows.withWatermark("clock", f"{delay // timedelta(seconds=1)} seconds")
+    others = [column for column in rows.columns if column not in (name, "clock")]
+    return timed.select(*others, instant.alias(name, metadata=timed.schema["clock"].metadata))
+
+
+def stream_tasks(spark: SparkSession) -> int:
+    """Every partition is a state store with its own checkpoint files. One machine gains nothing from many."""
+    context, tasks = spark.sparkContext, shuffle_tasks(spark)
+    return min(tasks, context.defaultParallelism) if context.master.startswith("local") else tasks
 
 
 def start(
@@ -56,8 +70,6 @@ def start(
     """Start a query. Unless a moving watermark alone gives it output, it skips batches without data."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     settings = STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    if spark.sparkContext.master.startswith("local"):
-        # Every partition is a state store with its own checkpoint files. One machine gains nothing from many.
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+    settings["spark.sql.shuffle.partitions"] = str(stream_tasks(spark))
     with _starting, overridden(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

@@ -1,8 +1,9 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and making files unreadable."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -24,3 +25,15 @@ def stopping_at(owner: object, method: str, call: int = 1, afterwards: bool = Fa
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(owner, method, stop)
         yield
+
+
+@contextmanager
+def corrupted(files: Iterable[Path]) -> Iterator[None]:
+    """For the length of the block, any job that opens one of the files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("Corrupted on purpose for a test.")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

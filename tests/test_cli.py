@@ -3,6 +3,7 @@
 import pytest
 
 from adfunnel import cli, schemas
+from adfunnel.streaming.intake import read_clean_feed
 from tests.builders import delivery, event, write_rows
 
 
@@ -21,8 +22,9 @@ def test_import_roll_up_and_look_up(spark, tmp_path, capsys):
 
 def test_a_stream_without_an_interval_stops_when_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "first.parquet", [delivery("10:00", event())], schemas.DELIVERY)
+    run(f"mark-complete --inbox-dir {tmp_path}/inbox --through 2025-01-01T10:00")
     run(f"start-intake --inbox-dir {tmp_path}/inbox --intake-dir {tmp_path}/intake")
-    assert spark.read.parquet(f"{tmp_path}/intake").count() == 1
+    assert read_clean_feed(spark, f"{tmp_path}/intake").count() == 1
 
 
 def test_a_query_result_can_be_saved(spark, sample_dir, tmp_path):

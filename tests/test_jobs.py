@@ -2,14 +2,18 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pytest
 
 from adfunnel import schemas
+from adfunnel.files import Location
 from adfunnel.plans import alerting, end_to_end, ingest, maintenance, rollups, serving
-from adfunnel.queries import alerts_sql, reports_sql
+from adfunnel.queries import alerts_sql, ingest_sql, reports_sql
+from adfunnel.queries.ingest import concurrent_ingest
 from adfunnel.queries.snapshot import TAKEN_AT, Snapshot
 from adfunnel.sources import tables
+from adfunnel.sources.editions import Edition
 from adfunnel.sources.tables import Table
 from tests.builders import at, delivery, event, frame, hour_row, post, write_rows
 from tests.compare import assert_same_rows, assert_same_table, records, run_sql, tuples
@@ -97,20 +101,20 @@ def test_restatement_resumes_after_a_stop_between_its_two_tables(spark, tmp_path
     arrivals = [delivery("11:55:00.000001", event("ad_click", "10:30")), delivery("12:55", event("ad_click", "11:30"))]
     locations = write_rows(tmp_path / "feed", arrivals, schemas.DELIVERY), path("log"), path("hourly")
     with stopping_at(Table, method):
-        rollups.restate_late_events(spark, *locations)
-    restated = rollups.restate_late_events(spark, *locations)
+        rollups.restate_late_events(spark, *locations, only_new=True)
+    restated = rollups.restate_late_events(spark, *locations, only_new=True)
     assert tuples(restated.select("hour", "clicks", "late_events", "replaced")) == [(at("10:00"), 2, 1, True)]
-    assert rollups.restate_late_events(spark, *locations).isEmpty()
+    assert rollups.restate_late_events(spark, *locations, only_new=True).isEmpty()
     assert stored(spark, path("hourly"), "hour", "clicks") == [(at("10:00"), 2), (at("11:00"), 9)]
     assert len(stored(spark, path("log"), "event_id")) == 3
 
 
 def test_catching_up_leaves_no_hour_half_filled(spark, tmp_path, path):
     log = write_rows(tmp_path / "log", [event(campaign_id="A"), event(campaign_id="B"), event(ts="11:00")])
-    hourly = tables.hourly_table(spark, path("hourly"))
     with stopping_at(Table, "_replace_dates"):
         rollups.catch_up_hourly(spark, log, path("hourly"), AS_OF)
-    hourly.append(frame(spark, [hour_row(0, 0, 1)], schemas.HOURLY))  # As if only one file had been moved in.
+    # As if only one file had been moved in.
+    write_rows(tmp_path / "hourly/day=2025-01-01/span=1000_1000/part-0.parquet", [hour_row(0, 0, 1)], schemas.HOURLY)
     caught_up = rollups.catch_up_hourly(spark, log, path("hourly"), AS_OF)
     assert sorted(tuples(caught_up.select("campaign_id", "hour"))) == [("A", at("10:00")), ("B", at("10:00"))]
 
@@ -145,15 +149,57 @@ def test_a_refresh_replaces_every_panel(spark, awkward_dir, empty_dir, path):
         "clicks_by_campaign_channel": reports_sql.CLICKS_BY_CAMPAIGN_CHANNEL,
         "alert_feed": alerts_sql.ALERT_FEED,
     }
+    panel = partial(serving.dashboard_panel, spark, path(""))
+    refresh(awkward_dir, 5)
     refresh(awkward_dir, 360)
     refresh(awkward_dir, 60)
     for name, sql in panels.items():
-        assert_same_table(spark.read.parquet(path(name)).toArrow(), run_sql(awkward_dir, sql))
+        assert_same_table(panel(name).toArrow(), run_sql(awkward_dir, sql))
     funnel = run_sql(awkward_dir, reports_sql.REALTIME_FUNNEL).drop_columns("window_minutes")
-    assert_same_rows(stored(spark, path("campaign_scorecard"), *funnel.column_names), tuples(funnel))
+    assert_same_rows(tuples(panel("campaign_scorecard").select(*funnel.column_names)), tuples(funnel))
 
     assert refresh(empty_dir, 60) == []
-    assert all(spark.read.parquet(path(name)).isEmpty() for name in [*panels, "campaign_scorecard"])
+    assert all(panel(name).isEmpty() for name in [*panels, "campaign_scorecard"])
+
+
+def test_a_refresh_that_fails_at_any_panel_leaves_the_previous_panels_whole(spark, awkward_dir, empty_dir, path):
+    names = ["kpi_cards", "funnel_stages", "campaign_scorecard", "clicks_by_campaign_channel", "alert_feed"]
+
+    def refresh(data: Snapshot) -> None:
+        serving.refresh_dashboard(spark, data.path("events"), data.path("alerts"), path(""), as_of=TAKEN_AT)
+
+    def shown() -> list[list[tuple]]:
+        return [tuples(serving.dashboard_panel(spark, path(""), name)) for name in names]
+
+    refresh(Snapshot(spark, awkward_dir))
+    before = shown()
+    for call in range(1, len(names) + 1):
+        with stopping_at(Edition, "write", call):
+            refresh(Snapshot(spark, empty_dir))
+        assert all(before) and shown() == before
+
+
+def test_both_ingest_jobs_may_write_one_log_at_once(spark, data_dir):
+    alone = (ingest_sql.INGEST_SINGLE_EVENTS, ingest_sql.INGEST_EVENT_BATCHES)
+    candidates = {row for sql in alone for row in tuples(run_sql(data_dir, sql))}
+    logged = tuples(concurrent_ingest(spark, data_dir))
+    assert set(logged) <= candidates and sorted(row[0] for row in logged) == sorted({row[0] for row in candidates})
+
+
+@pytest.mark.parametrize(("owner", "method", "call"), [(Table, "upsert", 2), (Location, "move_to", 3)])
+def test_archiving_resumes_after_a_stop_with_each_event_in_one_store(spark, path, owner, method, call):
+    log, archive = tables.event_log(spark, path("log")), tables.event_log(spark, path("archive"))
+    archive.append(frame(spark, [event(event_id="moved before")]))
+    log.append(frame(spark, [event(event_id="a"), event(ts="2024-12-31", event_id="straggler")]))
+    log.append(frame(spark, [event(event_id="b"), event(ts="2025-01-02", event_id="stays")]))
+    arguments = *map(path, ["log", "archive", "hourly", "daily"]), date(2025, 1, 1), date(2025, 1, 2)
+    with stopping_at(owner, method, call):
+        maintenance.archive_events(spark, *arguments)
+    assert log.read().count() + archive.read().count() == 5
+    for _ in range(2):
+        totals = maintenance.archive_events(spark, *arguments).orderBy("day")
+        counts = totals.select("log_events", "archived_events", "hourly_rows", "impressions")
+        assert tuples(counts) == [(0, 1, 0, 0), (0, 3, 1, 3), (1, 0, 0, 0)]
 
 
 def test_exported_alerts_spell_out_that_they_are_open(spark, awkward_dir, path):

@@ -1,6 +1,8 @@
-"""Streams across stops, restarts and repeated micro-batches."""
+"""Streams across pauses, stops, restarts and repeated micro-batches."""
 
 import json
+import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -10,13 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schemas
 from adfunnel.files import Location
+from adfunnel.plans import serving
+from adfunnel.plans.ingest import ingest_feed
 from adfunnel.plans.rollups import restate_late_events
+from adfunnel.session import overridden
 from adfunnel.sources import tables
+from adfunnel.sources.editions import Edition
 from adfunnel.sources.tables import Table
-from adfunnel.streaming import alerts, conversions, ingest, intake, metrics
-from tests.builders import at, delivery, event, frame, hour_row, post, write_rows
+from adfunnel.streaming import alerts, conversions, dashboard, ingest, intake, metrics, runtime
+from adfunnel.streaming.arrivals import Arrivals
+from adfunnel.streaming.inbox import mark_complete
+from tests.builders import alert, at, delivery, event, frame, hour_row, post, write_rows
 from tests.compare import tuples
-from tests.faults import stopping_at
+from tests.faults import corrupted, stopping_at
+
+INGEST = "inbox", "log", "rejected", "receipts", "checkpoint"
+FEED_INGEST = "inbox", "log", "rejected", "checkpoint"
 
 
 class Streams:
@@ -28,16 +39,19 @@ class Streams:
     def path(self, name: str) -> str:
         return str(self.root / name)
 
-    def land(self, rows: list[dict], schema=schemas.DELIVERY) -> None:
-        write_rows(self.root / "inbox" / f"{next(self.landings)}.parquet", rows, schema)
+    def land(self, rows: list[dict], schema=schemas.DELIVERY, complete: bool = True, inbox: str = "inbox") -> str:
+        file = write_rows(self.root / inbox / f"{next(self.landings)}.parquet", rows, schema)
+        if complete:
+            mark_complete(self.spark, self.path(inbox), max(row["received_at"] for row in rows))
+        return file
 
     def run(self, start, *folders: str) -> StreamingQuery:
         query = start(self.spark, *map(self.path, folders))
         query.awaitTermination()
         return query
 
-    def deliver(self, *rows: dict) -> None:
-        self.land(list(rows))
+    def deliver(self, *rows: dict, complete: bool = True) -> None:
+        self.land(list(rows), complete=complete)
         self.run(intake.start_intake, "inbox", "intake")
 
     def consume(self, start, *outputs: str) -> StreamingQuery:
@@ -46,49 +60,129 @@ class Streams:
     def read(self, folder: str, *columns: str) -> list[tuple]:
         return sorted(tuples(self.spark.read.parquet(self.path(folder)).select(*columns)))
 
+    def outcomes(self, *columns: str) -> list[tuple]:
+        published = self.spark.read.schema(intake.INTAKE).parquet(self.path("intake"))
+        return sorted(tuples(published.where(published.outcome != intake.TICK).select(*columns)))
+
 
 @pytest.fixture
 def streams(spark, tmp_path):
-    return Streams(spark, tmp_path)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield Streams(spark, tmp_path)
 
 
 def state_rows(query: StreamingQuery) -> int:
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
-def test_ingestion_stores_each_event_once_across_a_failure(streams):
-    def batch(request_id: int, received_at: str, **costs: int) -> dict:
-        events = [event(event_id=name) | {"ts": 0, "cost": cost} for name, cost in costs.items()]
-        return post(json.dumps(events), request_id, received_at)
+def payload(event_id: str, cost: int) -> dict:
+    return event(event_id=event_id) | {"ts": "2025-01-01T10:00:00Z", "cost": cost}
+
 
-    folders = "inbox", "log", "rejected", "receipts", "checkpoint"
+def batch(request_id: int, received_at: str, **costs: int) -> dict:
+    return post(json.dumps([payload(*item) for item in costs.items()]), request_id, received_at)
+
+
+def test_ingestion_stores_each_event_once_across_a_failure(streams):
     streams.land([batch(2, "10:01", a=2), batch(1, "10:00", a=1), post("[1]", 3, "10:02")], schemas.POST)
     with stopping_at(Table, "append", call=2, afterwards=True):
-        streams.run(ingest.start_ingest, *folders)
+        streams.run(ingest.start_ingest, *INGEST)
     streams.land([batch(4, "2030-01-01", a=3, b=4)], schemas.POST)
-    streams.run(ingest.start_ingest, *folders)
+    streams.run(ingest.start_ingest, *INGEST)
     assert streams.read("log", "event_id", "cost") == [("a", 1), ("b", 4)]
     assert streams.read("receipts", "request_id", "ingested") == [(1, 1), (2, 1), (3, 0), (4, 2)]
     assert streams.read("rejected", "request_id") == [(3,)]
 
 
+def test_the_first_request_wins_across_a_pause_and_across_both_inboxes(streams):
+    (streams.root / "singles").mkdir()
+    streams.land([batch(2, "10:00", a=2, b=2)], schemas.POST, complete=False)
+    streams.run(ingest.start_ingest, *INGEST, "singles")
+    streams.land([batch(1, "10:00", a=1)], schemas.POST)
+    streams.run(ingest.start_ingest, *INGEST, "singles")
+    streams.land([post(json.dumps(payload("b", 9)), 9, "10:00"), post("{", 1, "10:00")], schemas.POST, inbox="singles")
+    streams.run(ingest.start_ingest, *INGEST, "singles")
+    assert streams.read("log", "event_id", "cost") == [("a", 1), ("b", 9)]
+    assert streams.read("rejected", "kind", "request_id") == [("single", 1)]
+
+
+def test_a_later_micro_batch_opens_no_old_log_file_and_still_drops_resends(spark, streams):
+    tables.event_log(spark, streams.path("log")).append(frame(spark, [event(event_id="old")]))
+    old_files = list(streams.root.glob("log/*/*.parquet"))
+    streams.land([delivery("10:00", event(event_id="a"))])
+    streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    streams.run(intake.start_intake, "inbox", "intake", "log")
+    streams.land([delivery("11:00", event(ts="2037-01-01", event_id=name)) for name in ("old", "a", "b")])
+    with corrupted(old_files):
+        streams.run(intake.start_intake, "inbox", "intake", "log")
+        streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    assert streams.read("log", "event_id", "ts") == [("a", at("10:00")), ("b", at("2037-01-01")), ("old", at("10:00"))]
+    assert streams.outcomes("event_id", "outcome") == [("a", "stored"), ("b", "kept"), ("old", "stored")]
+
+
+def test_an_event_that_another_writer_stores_during_a_micro_batch_is_not_stored_again(spark, streams, monkeypatch):
+    store = Arrivals.store
+
+    def overtaken(settled: Arrivals, log: Table) -> None:
+        log.append_new(frame(spark, [event(event_id="a", cost=7)]))
+        store(settled, log)
+
+    monkeypatch.setattr(Arrivals, "store", overtaken)
+    streams.land([delivery("10:00", event(event_id=name)) for name in "ab"])
+    streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    assert streams.read("log", "event_id", "cost") == [("a", 7), ("b", 0)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_the_intake_passes_each_event_once_across_a_failure(streams, published):
+    first, second = delivery("10:00", event(event_id="a", cost=1)), delivery("10:01", event(event_id="a", cost=2))
+    streams.land([second, first, delivery("10:00", event(event_id="b", user_id=None))])
     with stopping_at(Location, "move_to", afterwards=published):
-        streams.deliver(
-            delivery("10:01", event(event_id="a", cost=2)),
-            delivery("10:00", event(event_id="a", cost=1)),
-            delivery("10:00", event(event_id="b", user_id=None)),
-        )
+        streams.run(intake.start_intake, "inbox", "intake")
     streams.deliver(delivery("2030-01-01", event(event_id="a", cost=3)), delivery("2030-01-01", event(event_id="b")))
-    assert streams.read("intake", "event_id", "outcome", "cost", "received_at") == [
-        ("a", "kept", 1, at("10:00")),
-        ("a", "resent", 1, at("2030-01-01")),
-        ("b", "invalid", 0, at("10:00")),
-        ("b", "kept", 0, at("2030-01-01")),
+    assert streams.outcomes("event_id", "outcome", "cost", "received_at", "reason") == [
+        ("a", "kept", 1, at("10:00"), None),
+        ("b", "invalid", 0, at("10:00"), "user_id is null"),
+        ("b", "kept", 0, at("2030-01-01"), None),
     ]
 
 
+def test_a_pause_between_equal_arrival_times_changes_neither_the_first_copy_nor_an_hours_close(spark, streams):
+    tables.hourly_table(spark, streams.path("hourly")).append(frame(spark, [hour_row(-1, 1, 1)], schemas.HOURLY))
+    landings = [
+        [delivery("10:00", event()), delivery("11:55", event("signup", event_id="a", cost=9), batch_id=2)],
+        [delivery("11:55", event("signup"))],
+        [delivery("11:55", event("ad_click", event_id="a", cost=1), batch_id=1)],
+        [delivery("11:55:00.000001", event(ts=None))],
+    ]
+    for rows in landings:
+        streams.deliver(*rows, complete=False)
+        streams.consume(alerts.start_alerts, "hourly", "alerts")
+    assert streams.read("hourly", "hour", "clicks", "signups", "cost")[1:] == [(at("10:00"), 1, 1, 1)]
+    assert tables.alert_log(spark, streams.path("alerts")).read().isEmpty()
+
+
+def test_a_month_old_file_is_not_skipped(streams):
+    streams.land([delivery("2025-02-01", event(event_id="new"))])
+    streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    streams.run(intake.start_intake, "inbox", "intake")
+    month_ago = time.time() - 31 * 24 * 3600
+    os.utime(streams.land([delivery("10:00", event(event_id="old"))]), (month_ago, month_ago))
+    streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    streams.run(intake.start_intake, "inbox", "intake")
+    streams.consume(metrics.start_late_events, "late")
+    assert streams.read("log", "event_id") == streams.read("late", "event_id") == [("new",), ("old",)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, streams):
+    for hour in ("10", "20"):
+        streams.land([delivery(f"{hour}:0{minute}", event(ts=f"{hour}:00")) for minute in range(3)])
+    with overridden(spark, {runtime.BATCH_BYTES_SETTING: "1"}):
+        assert streams.run(intake.start_intake, "inbox", "intake").lastProgress.batchId == 3
+        streams.consume(metrics.start_hourly, "hourly")
+    assert streams.read("hourly", "hour", "impressions") == [(at("10:00"), 3), (at("20:00"), 3)]
+
+
 def test_an_hour_stays_open_for_55_minutes_whatever_the_senders_clocks_say(streams):
     streams.deliver(delivery("10:30", event(ts="10:30")), delivery("10:31", event(ts="2037-01-01")))
     with stopping_at(Table, "upsert", afterwards=True):
@@ -96,24 +190,72 @@ def test_an_hour_stays_open_for_55_minutes_whatever_the_senders_clocks_say(strea
     too_late = delivery("11:55:00.000001", event(ts="10:30"))
     streams.deliver(delivery("11:55", event(ts="10:30")), too_late, delivery("15:00", event(ts="2037-01-01")))
     streams.consume(metrics.start_hourly, "hourly")
-    streams.deliver(delivery("16:00", event(ts="2037-01-01")))
-    query = streams.consume(metrics.start_hourly, "hourly")
-    assert streams.read("hourly", "hour", "impressions") == [(at("10:00"), 2), (at("2037-01-01"), 3)]
+    for received_at in ("16:00", "16:01"):
+        streams.deliver(delivery(received_at, event(ts="2037-01-01")))
+        query = streams.consume(metrics.start_hourly, "hourly")
+    assert streams.read("hourly", "hour", "impressions") == [(at("10:00"), 2), (at("2037-01-01"), 4)]
     assert state_rows(query) == 1
 
     streams.consume(metrics.start_late_events, "late")
     assert streams.read("late", "event_id") == [(too_late["event_id"],)]
 
 
-def test_late_events_can_be_handed_to_the_restatement_job(spark, streams):
-    in_time = event(ts="10:10")
-    tables.event_log(spark, streams.path("log")).append(frame(spark, [in_time]))
-    streams.deliver(delivery("10:10", in_time), delivery("13:00", event(ts="10:30")))
+@pytest.mark.parametrize("logged_by", ["job, first", "stream, last"])
+def test_five_punctual_events_and_a_late_one_make_six(spark, streams, logged_by):
+    rows = [*(delivery("10:10", event(ts="10:10")) for _ in range(5)), delivery("13:00", event(ts="10:30"))]
+    locations = list(map(streams.path, ["late", "log", "hourly"]))
+    if logged_by == "job, first":
+        feed = write_rows(streams.root / "feed", rows, schemas.DELIVERY)
+        ingest_feed(spark, feed, streams.path("log"), streams.path("rejected"))
+    streams.deliver(*rows)
     streams.consume(metrics.start_hourly, "hourly")
     streams.consume(metrics.start_late_events, "late")
-    assert streams.read("hourly", "impressions") == [(1,)]
-    restate_late_events(spark, *map(streams.path, ["late", "log", "hourly"]))
-    assert streams.read("hourly", "impressions") == [(2,)]
+    if logged_by == "stream, last":
+        restate_late_events(spark, *locations)
+        streams.run(ingest.start_feed_ingest, *FEED_INGEST)
+    assert streams.read("hourly", "impressions") == [(5,)]
+    restate_late_events(spark, *locations)
+    assert streams.read("hourly", "impressions") == [(6,)] and len(streams.read("log", "event_id")) == 6
+
+
+def test_the_hourly_table_follows_the_log_through_late_events_and_compaction(spark, streams):
+    log, folders = tables.event_log(spark, streams.path("log")), ("log", "hourly", "checkpoint")
+    log.append(frame(spark, [event(), event(ts="12:00"), event(ts="0001-01-01")]))
+    with stopping_at(Table, "upsert", afterwards=True):
+        streams.run(metrics.start_hourly_from_log, *folders)
+    log.append(frame(spark, [event(ts="10:59")]))
+    log.compact(at("10:00").date())
+    streams.run(metrics.start_hourly_from_log, *folders)
+    assert streams.read("hourly", "hour", "impressions") == [(at("0001-01-01"), 1), (at("10:00"), 2), (at("12:00"), 1)]
+
+
+def test_the_dashboard_follows_the_feed_and_survives_a_failed_refresh(spark, streams):
+    folders = "inbox", "log", "rejected", "alerts", "dashboard", "checkpoint"
+
+    def shown(panel: str, column: str) -> list[tuple]:
+        return tuples(serving.dashboard_panel(spark, streams.path("dashboard"), panel).select(column))
+
+    alert_log = tables.alert_log(spark, streams.path("alerts"))
+    streams.land([delivery("10:00", event()), delivery("10:30", event(ts="10:30"))])
+    streams.run(dashboard.start_dashboard, *folders)
+    alert_log.append(frame(spark, [alert(0)], schemas.ALERT))
+    streams.land([delivery("11:30", event("unknown"))])
+    with stopping_at(Edition, "write", call=3):
+        streams.run(dashboard.start_dashboard, *folders)
+    assert (shown("campaign_scorecard", "impressions"), shown("alert_feed", "position")) == ([(2,)], [])
+    streams.run(dashboard.start_dashboard, *folders)
+    assert (shown("campaign_scorecard", "impressions"), shown("alert_feed", "position")) == ([(1,)], [(1,)])
+    assert streams.read("rejected", "reason") == [("event_type is unknown",)]
+
+
+def test_the_newest_alerts_are_found_without_reading_old_files_again(spark, tmp_path):
+    log, newest = tables.alert_log(spark, str(tmp_path)), dashboard.NewestAlerts(spark, str(tmp_path))
+    log.append(frame(spark, map(alert, range(0, 24, 2)), schemas.ALERT))
+    newest()
+    with corrupted(tmp_path.glob("*/*.parquet")):
+        log.append(frame(spark, [alert(1), alert(21)], schemas.ALERT))
+        found = sorted(tuples(newest().select("hour")))
+    assert found == [(alert(hours)["hour"],) for hours in (*range(6, 22, 2), 21, 22)]
 
 
 def test_a_day_is_corrected_however_late_an_event_is(streams):
@@ -123,12 +265,14 @@ def test_a_day_is_corrected_however_late_an_event_is(streams):
     assert streams.read("daily", "impressions", "cost", "total_cost") == [(3, 0, 6)]
 
 
-def test_an_event_counts_in_the_windows_that_had_not_ended_when_it_arrived(streams):
+def test_an_event_counts_in_the_windows_that_had_not_ended_and_leaves_the_files_of_others_alone(streams):
     for received_at, ts in [("10:00", "10:00"), ("10:50", "10:05"), ("20:00", "10:00"), ("21:00", "20:05")]:
+        earlier_files = set(streams.root.glob("windows/day=*/*/*.parquet"))
         streams.deliver(delivery(received_at, event(ts=ts)))
         streams.consume(metrics.start_funnel, "windows")
     ends = [f"{end:%H:%M}={impressions}" for end, impressions in streams.read("windows", "window_end", "impressions")]
     assert ends == ["10:10=1", "10:20=1", "10:30=1", "10:40=1", "10:50=2", "11:00=2", "21:00=1"]
+    assert earlier_files and all(file.exists() for file in earlier_files)
 
 
 @pytest.mark.parametrize("closer", [event(ts=None), event(event_id="first")], ids=["invalid", "resent"])
@@ -138,7 +282,7 @@ def test_any_delivery_can_close_an_hour_and_its_alert_is_raised_once(spark, stre
     streams.consume(alerts.start_alerts, "hourly", "alerts")
     assert len(streams.read("hourly", "hour")) == 1
 
-    streams.deliver(delivery("11:55", closer))
+    streams.deliver(delivery("11:55:00.000001", closer), complete=False)
     with stopping_at(Table, "append", afterwards=True):
         streams.consume(alerts.start_alerts, "hourly", "alerts")
     query = streams.consume(alerts.start_alerts, "hourly", "alerts")
@@ -153,7 +297,7 @@ def test_a_click_may_arrive_a_day_after_its_signup_and_is_then_forgotten(streams
 
     landings = [
         [delivery("11:00", event("signup", "11:00", event_id="s")), delivery("11:00", event("ad_click", "2037-01-01"))],
-        other_journey("2025-01-02 09:59"),
+        other_journey("2025-01-02 09:58"),
         [
             delivery("2025-01-02 09:59", event("ad_click", "09:59:59.999999")),
             delivery("2025-01-02 10:00", event("ad_click", "10:00", event_id="c")),
@@ -161,10 +305,19 @@ def test_a_click_may_arrive_a_day_after_its_signup_and_is_then_forgotten(streams
             *other_journey("2025-01-09"),
         ],
         other_journey("2025-01-09 00:01"),
+        other_journey("2025-01-09 00:02"),
     ]
     for rows in landings:
         streams.deliver(*rows)
         query = streams.consume(conversions.start_conversions, "matches")
     assert streams.read("matches", "signup_event_id", "click_event_id", "lag_seconds") == [("s", "c", 3600.0)]
-    clicks_held, signups_held = 3, 2
-    assert state_rows(query) == 2 * clicks_held + signups_held
+    clicks_held, signups_held = 4, 3
+    assert state_rows(query) == 2 * clicks_held + conversions.SALTS * signups_held
+
+
+def test_one_users_burst_is_spread_over_the_state_partitions(spark, streams):
+    streams.deliver(*(delivery("10:00", event("ad_click")) for _ in range(300)), delivery("10:01", event("signup")))
+    streams.consume(conversions.start_conversions, "matches")
+    assert len(set(streams.read("matches", "click_event_id"))) == len(streams.read("matches", "lag_seconds")) == 300
+    clicks = spark.read.format("statestore").option("joinSide", "right").load(streams.path("start_conversions"))
+    assert clicks.select("partition_id").distinct().count() == 3

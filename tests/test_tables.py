@@ -1,6 +1,8 @@
 """Keyed writes on Parquet, and what is left when one is interrupted."""
 
 import shutil
+import time
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,9 @@ import pytest
 from adfunnel import schemas, scratch
 from adfunnel.files import Location
 from adfunnel.operators import merge
-from adfunnel.sources import tables
+from adfunnel.plans.parallel import side_by_side
+from adfunnel.session import overridden
+from adfunnel.sources import lease, tables
 from adfunnel.sources.exports import export_parquet
 from tests.builders import at, event, frame, hour_row, write_rows
 from tests.compare import tuples
@@ -25,7 +29,7 @@ def clicks_by_hour(table) -> dict:
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.glob("*=*/*.parquet"))
+    return set(folder.glob("*=*/**/*.parquet"))
 
 
 @pytest.fixture
@@ -36,13 +40,24 @@ def hourly(spark, tmp_path):
 
 
 def test_an_upsert_replaces_its_keys_and_rewrites_only_their_dates(spark, tmp_path, hourly):
-    other_day = set((tmp_path / "day=2025-01-02").glob("*.parquet"))
+    other_day = set((tmp_path / "day=2025-01-02").rglob("*.parquet"))
     hourly.upsert(hours(spark, hour_row(1, 7, 9), hour_row(2, 8, 9)))
     assert clicks_by_hour(hourly) == {at("10:00"): 1, at("11:00"): 7, at("12:00"): 8, at("2025-01-02 10:00"): 3}
     assert other_day and other_day <= data_files(tmp_path)
     assert not list((tmp_path / tables.REDO_FOLDER).iterdir())
 
 
+def test_hours_that_were_written_apart_are_rewritten_apart(spark, tmp_path, hourly):
+    hourly.upsert(hours(spark, hour_row(-3, 4, 9), hour_row(3, 5, 9), hour_row(5, 6, 9)))
+    untouched = {file for file in data_files(tmp_path) if file.parent.name != "span=1300_1500"}
+    hourly.upsert(hours(spark, hour_row(4, 7, 9), hour_row(5, 8, 9), hour_row(6, 9, 9)))
+    spans = sorted(folder.name for folder in (tmp_path / "day=2025-01-01").iterdir())
+    assert spans == ["span=0700_0700", "span=1000_1100", "span=1300_1500", "span=1600_1600"]
+    assert len(untouched) == 3 and untouched <= data_files(tmp_path)
+    hourly.compact(at("10:00").date())
+    assert [clicks for _, clicks in sorted(tuples(hourly.read().select("hour", "clicks")))] == [4, 1, 2, 5, 7, 8, 9, 3]
+
+
 def test_merging_in_memory_predicts_an_upsert(spark, hourly):
     incoming = hours(spark, hour_row(0, 7, 9), hour_row(48, 8, 9))
     predicted = tuples(merge.merge_rows(hourly.read(), incoming, hourly.key))
@@ -77,11 +92,32 @@ def test_a_known_event_is_ignored_even_under_another_date(spark, tmp_path):
     assert sorted(stored) == [("a", at("10:00"), None), ("b", at("0001-01-01"), 0)]
 
 
-def test_the_search_for_known_events_can_be_limited_to_nearby_dates(spark, tmp_path):
-    log = tables.event_log(spark, str(tmp_path), search_days=1)
-    log.append(frame(spark, [event(event_id="near"), event(event_id="far")]))
-    resent = [event(ts="2025-01-02", event_id="near"), event(ts="0001-01-01", event_id="far")]
-    assert [log.unknown(frame(spark, [row])).count() for row in resent] == [0, 1]
+def test_writers_that_run_at_once_store_each_id_once(spark, tmp_path):
+    def write(number: int) -> None:
+        rows = [event(event_id=name, cost=number) for name in ("shared", str(number))]
+        tables.event_log(spark, str(tmp_path)).append_new(frame(spark, rows))
+
+    side_by_side(spark, *(partial(write, number) for number in range(4)))
+    assert sorted(tuples(spark.read.parquet(str(tmp_path)).select("event_id"))) == [*zip("0123"), ("shared",)]
+
+
+def test_a_dead_writer_blocks_others_only_until_its_lease_expires(spark, tmp_path):
+    log, heartbeat = tables.event_log(spark, str(tmp_path)), tmp_path / lease.LEASE_FOLDER / "dead" / lease.HEARTBEAT
+    heartbeat.parent.mkdir(parents=True)
+    heartbeat.touch()
+    with overridden(spark, {lease.EXPIRY_SETTING: "3"}), log.writing():
+        assert time.time() - heartbeat.stat().st_mtime >= 3
+
+
+def test_a_writer_keeps_its_lease_by_renewing_it_and_stops_if_it_could_not(spark, tmp_path, monkeypatch):
+    log = tables.event_log(spark, str(tmp_path))
+    with overridden(spark, {lease.EXPIRY_SETTING: "3"}), log.writing():
+        time.sleep(3.5)
+    monkeypatch.setattr(lease.Lease, "_keep_alive", lambda _: None)
+    with pytest.raises(lease.LeaseLost), overridden(spark, {lease.EXPIRY_SETTING: "0.1"}), log.writing():
+        time.sleep(0.1)
+        log.append(frame(spark, [event()]))
+    assert log.read().isEmpty()
 
 
 def test_a_delivery_too_large_to_broadcast_is_checked_all_the_same(spark, tmp_path, monkeypatch):
