@@ -10,6 +10,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding has no statistics, so a time filter could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise pushed time filters pass through a calendar that lacks ten days of 1582, and lose such rows.
+    "spark.sql.datetime.java8API.enabled": "true",
     # A JSON object that repeats a name is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot partitions of a join even where that costs the next aggregate a shuffle.

@@ -63,7 +63,7 @@ INVALID = {
         *('"soon"', '"2025"', '"2025-01-01"', '"2025-01-01 10:00:00"', '"2025-01-01T10:00"', '"1735725600"'),
         *('"2025-02-29T10:00:00"', '"2025-01-01T24:00:00"', '"2025-01-01T10:00:60"', '"0000-12-31T23:00:00-02:00"'),
         *('"2025-01-01T10:00:00+24:00"', '"2025-01-01T10:00:00+0200"', r'"2025-01-01T10:00:00Z\n"'),
-        *('"9999-12-31T23:00:00-02:00"', "true", "1e15", "1e400", "-1e11", "[1]"),
+        *('"9999-12-31T23:00:00-02:00"', "true", "1e15", "1e400", "-1e14", "[1]"),
     ],
     "cost": ['"abc"', '"NaN"', '"Infinity"', '""', '"0,75"', '"١٢"', '"1e999999999"', "true", "[1]", "1e12", "1e400"],
     "event_type": ['"Signup"', '"purchase"', r'"signup\n"', '" signup"', '["signup"]', "1"],
