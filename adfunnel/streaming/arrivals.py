@@ -183,7 +183,8 @@ class _CarryOver:
     def save(self, micro_batch: int, progress: Progress, held: DataFrame) -> None:
         folder = OwnFolder.create(self._root, str(micro_batch))
         held.write.mode("append").parquet(folder.path)
-        (folder / PROGRESS_FILE).write_bytes(json.dumps(asdict(progress)).encode())
+        (folder / "_draft").write_bytes(json.dumps(asdict(progress)).encode())
+        (folder / "_draft").move_to(folder / PROGRESS_FILE)
         self._own.append(folder)
         # The running micro-batch may yet be repeated, and would then need the folder before this one.
         if len(self._own) > 2:
