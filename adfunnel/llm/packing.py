@@ -30,11 +30,11 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
     are full. A null or empty text is one piece with the end id. Every row counts, whether its id is null or
     repeated, and other columns are ignored.
     """
-    id_bytes = encoding.id_bytes
+    encode, id_bytes = encoding.encoder(docs.sparkSession), encoding.id_bytes
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            ids, bounds = bytes_of(batch["ids"])
+            ids, bounds = bytes_of(encode(batch["text"]))
             totals = np.diff(bounds) // id_bytes
             counts = -(-totals // capacity)
             doc, piece = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
@@ -50,8 +50,8 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
                 }
             )
 
-    encoded = docs.select(F.col("doc_id").cast("long"), encoding.ids(docs.sparkSession, "text").alias("ids"))
-    return encoded.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -1,14 +1,11 @@
 """Each corpus operator with production settings on a whole table, summarised so that results are easy to compare."""
 
-import zlib
-from collections.abc import Callable
+from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm import chat, corpus, language_model, packing, quality, token_store
-from adfunnel.llm.arrays import bytes_of
 from adfunnel.llm.corpus import Corpus, is_held_out
 from adfunnel.llm.decontamination import find_contamination
 from adfunnel.llm.embedding_dedup import embedding_duplicates
@@ -16,8 +13,7 @@ from adfunnel.llm.lattice import Vocabulary
 from adfunnel.llm.line_dedup import dedup_lines
 from adfunnel.llm.near_duplicates import duplicate_classes
 from adfunnel.llm.sharding import assign_shards, record_size
-from adfunnel.llm.tasks import text_function
-from adfunnel.llm.tokenization import Encoding, vocabulary_path
+from adfunnel.llm.tokenization import vocabulary_path
 from adfunnel.scratch import scratch_folder
 
 STORE_END_ID = 2
@@ -30,7 +26,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path, encoding = scratch_folder(spark, "tokens").path, corpus.encoding(STORE_END_ID)
     token_store.write_token_store(Corpus(spark, data_dir).table("documents"), path, encoding)
     stored = token_store.read_token_store(spark, path)
-    return stored.select("doc_id", "start", "n_tokens", _ids_crc32(encoding)("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,18 +115,6 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 2,048 tokens."""
-    encoding = corpus.encoding(corpus.PACKING_END_ID)
+    encoding = replace(corpus.encoding(corpus.PACKING_END_ID), id_bytes=4)
     pieces = packing.cut_pieces(Corpus(spark, data_dir).table("documents"), encoding, corpus.SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", _ids_crc32(encoding)("ids")).drop("ids"), corpus.SEQUENCE_LENGTH)
-
-
-def _ids_crc32(encoding: Encoding) -> Callable[..., Column]:
-    """The CRC-32 of ids as little-endian 32-bit integers, whatever width they are stored in."""
-    dtype = encoding.dtype
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        content, bounds = bytes_of(ids)
-        wide, bounds = content.view(dtype).astype("<u4"), (bounds // dtype.itemsize).tolist()
-        return pa.array([zlib.crc32(wide[start:end]) for start, end in zip(bounds, bounds[1:])], pa.int64())
-
-    return text_function(checksums, "long")
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), corpus.SEQUENCE_LENGTH)

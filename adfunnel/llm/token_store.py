@@ -84,10 +84,10 @@ def write_token_store(docs: DataFrame, path: str, encoding: Encoding, file_bytes
     if (folder / "manifest").exists():
         raise FileExistsError(f"{path} already holds a token store")
     folder.make_folder()
-    uri, id_bytes = folder.path, encoding.id_bytes
+    uri, encode, id_bytes = folder.path, encoding.encoder(spark), encoding.id_bytes
 
     def write_files(batches: Batches) -> Batches:
-        batches = iter(batches)
+        batches = (batch.append_column("ids", encode(batch["text"])) for batch in batches)
         for number, first in enumerate(batches):
             name = f"part-{first['range'][0].as_py():07d}-{number:05d}-{uuid4().hex}.tokens"
             documents, tokens = _write_file(f"{uri}/{name}", chain([first], batches), id_bytes, file_bytes)
@@ -95,14 +95,17 @@ def write_token_store(docs: DataFrame, path: str, encoding: Encoding, file_bytes
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", encoding.ids(spark, "text").alias("ids"), F.spark_partition_id().alias("range"))
-    with staged(encoded.mapInArrow(write_files, "file string, documents long, tokens long")) as files:
+    ranged = ordered.withColumn("range", F.spark_partition_id())
+    with staged(ranged.mapInArrow(write_files, "file string, documents long, tokens long")) as files:
         manifest = with_fields(prefix_sums(files, ["file"], F.col("tokens")).rows, {"start": F.col("before")})
         manifest.write.parquet((folder / "manifest").path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids`` as stored."""
+    """One row per stored document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``.
+
+    The ids are the bytes of little-endian 32-bit integers, whatever width they are stored in.
+    """
     uri = Location(prepare(spark), path).qualified().path
 
     def read_files(batches: Batches) -> Batches:
@@ -146,6 +149,6 @@ def _documents(file: TokenFile, file_start: int) -> Batches:
     boundaries, doc_ids = file.boundaries.decode().astype(np.int64), file.doc_ids()
     for part in portions(np.diff(boundaries), READ_IDS):
         bounds = boundaries[part.start : part.stop + 1]
-        ids = as_binaries(file.ids(bounds[0], bounds[-1]), bounds - bounds[0])
+        ids = as_binaries(file.ids(bounds[0], bounds[-1]).astype("<u4"), bounds - bounds[0])
         starts = file_start + bounds[:-1]
         yield pa.record_batch({"doc_id": doc_ids[part], "start": starts, "n_tokens": np.diff(bounds), "ids": ids})

@@ -6,6 +6,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -13,12 +14,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from adfunnel.llm.arrays import as_binaries, bytes_of
-from adfunnel.llm.tasks import ARROW_BATCH_BYTES, prepare, text_function
+from adfunnel.llm.tasks import prepare
 from adfunnel.llm.words import WordMemo, classify
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
@@ -58,11 +58,13 @@ class Encoding:
     def dtype(self) -> np.dtype:
         return np.dtype(f"<u{self.id_bytes}")
 
-    def ids(self, spark: SparkSession, text: Column | str) -> Column:
-        """The ids of a whole text and the end id, as little-endian bytes. A null text is an empty one."""
+    def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.BinaryArray]:
+        """A function for tasks that gives each text's ids and the end id as little-endian bytes. Null is empty.
+
+        It is not a column function, as a task with two Python steps would keep two workers and two memos.
+        """
         shared = prepare(spark).sparkContext.broadcast(self)
-        encode = text_function(lambda texts: _encoder(shared.value)(texts), "binary", 2 * ARROW_BATCH_BYTES)
-        return encode(F.make_valid_utf8(text))
+        return lambda texts: _encoder(shared.value)(texts)
 
 
 class Encoder:
@@ -108,7 +110,7 @@ class Encoder:
         """A run of letters is one split of the pattern, and goes straight to the model, which is far cheaper."""
         ids, bounds, merge = array("I"), [0], self._tokenizer.model.tokenize
         for piece in pieces.to_numpy(zero_copy_only=False):
-            text = piece.decode()
+            text = piece.decode(errors="replace")
             if self._splits_words and text.removeprefix(" ").isalpha():
                 ids.extend([token.id for token in merge(codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)[0])])
             else:

@@ -89,13 +89,14 @@ def test_a_store_returns_every_row_in_id_order(spark, tmp_path, plain_ids):
 
     stored = sorted(read_token_store(spark, path).collect(), key=lambda row: row.start)
     rows.sort(key=lambda row: nulls_first(row[0]))
-    assert [(row.doc_id, ids_in(row.ids)) for row in stored] == [(i, [*plain_ids(text), 2]) for i, text in rows]
+    assert [(row.doc_id, ids_in(row.ids, "<u4")) for row in stored] == [(i, [*plain_ids(text), 2]) for i, text in rows]
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
 
     files = pq.read_table(f"{path}/manifest").sort_by("start")["file"].to_pylist()
     assert len(files) > 8
     with TokenFile.open(f"{path}/{files[0]}") as file:
-        assert [file[index].tolist() for index in range(len(file))] == [ids_in(r.ids) for r in stored[: len(file)]]
+        assert file.id_bytes == 2
+        assert [ids.tolist() for ids in file] == [ids_in(row.ids, "<u4") for row in stored[: len(file)]]
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, rows), path, corpus.encoding(2))
 
