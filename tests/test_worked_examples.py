@@ -2,7 +2,6 @@
 
 import math
 from datetime import date, timedelta
-from decimal import Decimal
 
 import pytest
 
