@@ -5,14 +5,17 @@ a class is what links connect. Large groups of copies take linear work:
 
 1. Documents with equal shingles are represented by one of them.
 2. Within a band's bucket, each member is verified against the most central one.
-3. Only members that are still outside that one's class are compared with the rest of the bucket, in tiles.
+3. Only members that are still outside that one's class are compared with the rest of the bucket, in tiles,
+   first by signature and then by text. A tile returns no pairs but the links that join classes.
 
 Nothing is capped. With the defaults, signatures miss a pair right at the threshold about once in 10,000 times,
 and one of 0.85 once in a million.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import as_binaries, as_structs, bytes_of
-from adfunnel.llm.probminhash import Shingles
+from adfunnel.llm.probminhash import Bag, Shingles
 from adfunnel.llm.relational import likely_among
 from adfunnel.llm.tasks import Batches, prepare, text_function, text_portions
 from adfunnel.llm.tiles import TILE_SIDE, compare_all, tile_pairs
@@ -30,6 +33,8 @@ from adfunnel.scratch import Store, rewritten, workspace
 
 REGISTER_BYTES = 2
 ROUNDING = 1e-9
+LINK = ["doc_id", "partner"]
+LINK_SCHEMA = "doc_id long, partner long"
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,37 @@ class Similarity:
         signatures, bounds = shingles.signatures(self.registers).ravel(), np.arange(len(texts) + 1) * self.registers
         return as_structs(digest=shingles.digests(), signature=as_binaries(signatures, bounds))
 
-    def promising_pairs(self, tiles: pa.RecordBatch) -> Batches:
+    def are_linked(self, first: Bag, second: Bag) -> bool:
+        return first.similarity(second) >= self.threshold - ROUNDING
+
+    def verified_spokes(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_portions(batch["text"], batch["partner_text"]):
+                pairs = batch[part]
+                texts = pa.concat_arrays([pairs["text"], pairs["partner_text"]]).fill_null("").dictionary_encode()
+                bag = cache(Shingles.of(texts.dictionary, self.shingle_words).bag)
+                ends = texts.indices.to_numpy().reshape(2, -1).tolist()
+                yield pairs.select(LINK).filter(pa.array([self.are_linked(bag(a), bag(b)) for a, b in zip(*ends)]))
+
+    def promising_members(self, tiles: pa.RecordBatch) -> Batches:
+        """The members whose texts are worth fetching."""
+        promising = np.zeros(len(tiles), bool)
+        for left, right in self._promising_pairs(tiles):
+            promising[left] = promising[right] = True
+        yield tiles.select(["bucket", "doc_id"]).filter(promising)
+
+    def joining_links(self, tiles: pa.RecordBatch) -> Batches:
+        """Verify promising pairs, but none whose classes an earlier link of these tiles has already joined."""
+        bag = cache(lambda row: Shingles.of(tiles["text"][row : row + 1], self.shingle_words).bag(0))
+        doc_id, joined, links = tiles["doc_id"].to_numpy(), tiles["group"].to_numpy().copy(), []
+        for left, right in self._promising_pairs(tiles):
+            for first, second in zip(left.tolist(), right.tolist()):
+                if joined[first] != joined[second] and self.are_linked(bag(first), bag(second)):
+                    joined[joined == joined[first]] = joined[second]
+                    links.append((first, second))
+        yield pa.record_batch(list(doc_id[np.array(links, int).reshape(-1, 2).T]), LINK)
+
+    def _promising_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs from different classes whose signatures agree enough, each in the first band that they share."""
         signatures = bytes_of(tiles["signature"])[0].view("<u2").reshape(-1, self.bands, self.band_registers)
         doc_id, group, band, outside = (
@@ -67,16 +102,7 @@ class Similarity:
             equal = signatures[left] == signatures[right]
             close = np.flatnonzero(equal.sum(axis=(1, 2)) >= self.least_agreement * self.registers)
             close = close[equal[close].all(axis=2).argmax(axis=1) == band[left[close]]]
-            yield pa.record_batch({"doc_id": doc_id[right[close]], "partner": doc_id[left[close]]})
-
-    def verified_links(self, batches: Batches) -> Batches:
-        for batch in batches:
-            for part in text_portions(batch["text"], batch["partner_text"]):
-                pairs = batch[part]
-                texts = pa.concat_arrays([pairs["text"], pairs["partner_text"]]).fill_null("").dictionary_encode()
-                shingles = Shingles.of(texts.dictionary, self.shingle_words)
-                values = np.fromiter(map(shingles.similarity, *texts.indices.to_numpy().reshape(2, -1)), float)
-                yield pairs.select(["doc_id", "partner"]).filter(values >= self.threshold - ROUNDING)
+            yield left[close], right[close]
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE) -> DataFrame:
@@ -117,17 +143,15 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     members = _bucket_members(originals, similarity, stored)
     texts = stored(likely_among(texts, members, "doc_id"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        # The partner is the side that repeats. Joining it last keeps the copies of its text out of any shuffle.
-        both = pairs.join(texts, "doc_id").join(texts.toDF("partner", "partner_text"), "partner")
-        return both.mapInArrow(similarity.verified_links, "doc_id long, partner long")
-
     # The document that others were derived from sits in the fullest buckets.
     centrality = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
     center = F.max_by("doc_id", F.struct("centrality", "doc_id"))
     centers = stored(members.join(centrality, "doc_id").groupBy("bucket").agg(center.alias("doc_id")))
     spokes = members.join(centers.toDF("bucket", "partner"), "bucket").where(F.col("doc_id") != F.col("partner"))
-    roots = component_roots(verified(spokes.select("doc_id", "partner").distinct()))
+    # A center repeats. Joining its text last keeps the copies of that text out of any shuffle.
+    spokes = spokes.select(*LINK).distinct().join(texts, "doc_id")
+    spokes = spokes.join(texts.toDF("partner", "partner_text"), "partner")
+    roots = component_roots(spokes.mapInArrow(similarity.verified_spokes, LINK_SCHEMA))
 
     center_groups = _with_group(centers, roots).select("bucket", F.col("group").alias("center_group"))
     outside = F.col("group") != F.col("center_group")
@@ -135,8 +159,9 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     unsettled = grouped.join(as_lookup(grouped.where("outside").select("bucket").distinct()), "bucket", "left_semi")
     signed = unsettled.join(originals, "doc_id").select("bucket", "band", "doc_id", "group", "outside", "signature")
     signed = stored(signed).withColumns({"probing": F.col("outside"), "draw": F.xxhash64("doc_id")})
-    rest = compare_all(signed, similarity.promising_pairs, "doc_id long, partner long", tile_side)
-    return verified(rest).union(roots)
+    promising = compare_all(signed, similarity.promising_members, "bucket long, doc_id long", tile_side)
+    fetched = stored(signed.join(promising, ["bucket", "doc_id"], "left_semi")).join(texts, "doc_id")
+    return compare_all(fetched, similarity.joining_links, LINK_SCHEMA, tile_side).union(roots)
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:

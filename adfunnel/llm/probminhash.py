@@ -47,19 +47,9 @@ class Shingles:
         parts = map(self._of_text, range(len(self.bounds) - 1))
         return pa.array([xxhash.xxh3_128_digest(hashes.tobytes() + counts.tobytes()) for hashes, counts in parts])
 
-    def similarity(self, first: int, second: int) -> float:
-        """The sum over shared shingles i of 1 / sum over all j of max(x_j / x_i, y_j / y_i), for weights x and y.
-
-        In order of x / y, the maximum takes y below i and x from there on, so running sums give all terms.
-        """
-        (first_hashes, first_counts), (second_hashes, second_counts) = self._of_text(first), self._of_text(second)
-        at = np.minimum(np.searchsorted(second_hashes, first_hashes), len(second_hashes) - 1)
-        shared = second_hashes[at] == first_hashes
-        all_x, all_y = weight(first_counts), weight(second_counts)
-        x, y = all_x[shared], all_y[at[shared]]
-        order = np.argsort(x / y)
-        x, y = x[order], y[order]
-        return float(np.sum(1 / ((all_x.sum() - np.cumsum(x)) / x + (all_y.sum() - y.sum() + np.cumsum(y)) / y)))
+    def bag(self, text: int) -> "Bag":
+        hashes, counts = self._of_text(text)
+        return Bag(hashes, weight(counts))
 
     def signatures(self, registers: int) -> np.ndarray:
         """16 bits per text and register. Two texts agree in a register with the probability of their similarity.
@@ -86,6 +76,27 @@ class Shingles:
         return mix(winners).astype("<u2").reshape(texts, registers)
 
 
+@dataclass(frozen=True)
+class Bag:
+    """The sorted hashes of one text's distinct shingles, and their weights."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+
+    def similarity(self, other: "Bag") -> float:
+        """The sum over shared shingles i of 1 / sum over all j of max(x_j / x_i, y_j / y_i), for weights x and y.
+
+        In order of x / y, the maximum takes y up to i and x from there on, so running sums give all terms.
+        """
+        at = np.minimum(other.hashes.searchsorted(self.hashes), len(other.hashes) - 1)
+        shared = other.hashes[at] == self.hashes
+        x, y = self.weights[shared], other.weights[at[shared]]
+        order = (x / y).argsort()
+        x, y = x[order], y[order]
+        after, up_to = self.weights.sum() - x.cumsum(), other.weights.sum() - y.sum() + y.cumsum()
+        return float((1 / (after / x + up_to / y)).sum())
+
+
 def weight(counts: np.ndarray) -> np.ndarray:
     """Repeats add weight slowly, so that one refrain does not outweigh the rest of a text."""
     return 1 + np.log(counts)

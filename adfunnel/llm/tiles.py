@@ -16,7 +16,7 @@ from adfunnel.llm.arrays import portions, ranges
 from adfunnel.llm.tasks import Batches
 from adfunnel.operators.skew import as_lookup
 
-TILE_SIDE = 512
+TILE_SIDE = 128
 PAIRS_AT_ONCE = 1 << 16
 
 TileFunction = Callable[[pa.RecordBatch], Batches]

@@ -58,7 +58,8 @@ def edited(text, seed, edits):
 )
 def test_signatures_estimate_the_exact_similarity(first, second):
     shingles, expected = Shingles.of(pa.array([first, second]), 5), similarity(weights(first), weights(second))
-    assert shingles.similarity(0, 1) == pytest.approx(expected) == shingles.similarity(1, 0)
+    bags = shingles.bag(0), shingles.bag(1)
+    assert bags[0].similarity(bags[1]) == pytest.approx(expected) == bags[1].similarity(bags[0])
     signatures = shingles.signatures(4096)
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(expected, abs=0.03)
     assert np.array_equal(Shingles.of(pa.array([second]), 5).signatures(4096)[0], signatures[1])
