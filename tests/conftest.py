@@ -12,7 +12,8 @@ from tests.builders import write_snapshot
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    """Every task has a second attempt, so that tests can lose the first."""
+    settings = {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("adfunnel tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
