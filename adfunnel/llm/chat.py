@@ -74,7 +74,7 @@ class ChatTemplate:
         ]
         return F.array([F.struct(F.lit(k).alias("kind"), t.alias("text"), loss.alias("loss")) for k, t, loss in parts])
 
-    def walk(self, roles: Column) -> Column:
+    def walk(self, roles: Column, first_state: str) -> Column:
         """Run the state machine: the ``state`` reached, null if a role was refused, and the turns ``accepted``."""
 
         def step(run: Column, role: Column) -> Column:
@@ -85,10 +85,15 @@ class ChatTemplate:
                     for speaker, target in moves.items()
                 )
             )
-            return F.struct(state.alias("state"), (run.accepted + state.isNotNull().cast("int")).alias("accepted"))
+            return _run(state, run.accepted + state.isNotNull().cast("long"))
 
-        start = F.struct(F.lit(self.first_state), F.lit(0)).cast("struct<state: string, accepted: int>")
-        return F.aggregate(roles, start, step)
+        return F.aggregate(roles, _run(F.lit(first_state), F.lit(0)), step)
+
+    def judge(self, run: Column) -> list[Column]:
+        """``status`` and ``refused_turn`` for the run over a whole conversation."""
+        refused, complete = run.state.isNull(), run.state.isin(*self.final_states)
+        status = F.when(refused, "out_of_order").when(complete, "complete").otherwise("unfinished")
+        return [status.alias("status"), F.when(refused, run.accepted).alias("refused_turn")]
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted conversation, as an array of their original ``role`` and ``text``."""
@@ -111,17 +116,46 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     Rows are ordered by ``turn``, nulls last, then by role and text. Repeated rows are repeated turns. A null text
     or role is written as empty, and no state accepts a null role. Rows without ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no rows. An example is one value, so it must fit in a Spark row.
+    Other columns are ignored, and no rows give no rows.
+
+    An example is one value, so it must fit in a Spark row. ``turn_segments`` and ``check_turn_order`` give the same
+    segments and judgement for conversations of any size.
     """
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    grouped = turns.groupBy("conv_id").agg(_in_order("turn", "role", "text").alias("turns"))
     segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn.role, turn.text)))
-    walked = grouped.select("conv_id", segments.alias("segments"), template.walk(F.col("turns.role")).alias("run"))
-    refused, complete = F.col("run.state").isNull(), F.col("run.state").isin(*template.final_states)
-    return walked.select(
-        "conv_id",
-        F.array_join("segments.text", "").alias("text"),
-        "segments",
-        F.when(refused, "out_of_order").when(complete, "complete").otherwise("unfinished").alias("status"),
-        F.when(refused, F.col("run.accepted")).alias("refused_turn"),
-    )
+    run = template.walk(F.col("turns.role"), template.first_state)
+    walked = grouped.select("conv_id", segments.alias("segments"), run.alias("run"))
+    text = F.array_join("segments.text", "").alias("text")
+    return walked.select("conv_id", text, "segments", *template.judge(F.col("run")))
+
+
+def turn_segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each row's ``conv_id``, ``turn`` and ``segments``, with no shuffle. A null text or role is written as empty."""
+    return turns.select("conv_id", "turn", template.segments(F.col("role"), F.col("text")).alias("segments"))
+
+
+def check_turn_order(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
+    """``conv_id``, ``status`` and ``refused_turn`` as in ``format_conversations``, without gathering a conversation.
+
+    The machine runs over each part of ``part_turns`` turn numbers from every state, and only those runs are chained.
+    """
+    states = list(template.transitions)
+    part = F.floor(F.col("turn") / part_turns).alias("part")
+    parts = turns.groupBy("conv_id", part).agg(_in_order("turn", "role").alias("turns"))
+    parts = parts.withColumn("runs", F.array([template.walk(F.col("turns.role"), state) for state in states]))
+
+    def chain(run: Column, runs: Column) -> Column:
+        onward = F.get(runs, F.array_position(F.lit(states), run.state).cast("int") - 1)
+        return _run(onward.state, run.accepted + F.zeroifnull(onward.accepted))
+
+    run = F.aggregate(_in_order("part", "runs").runs, _run(F.lit(template.first_state), F.lit(0)), chain)
+    return parts.groupBy("conv_id").agg(run.alias("run")).select("conv_id", *template.judge(F.col("run")))
+
+
+def _run(state: Column, accepted: Column) -> Column:
+    return F.struct(state, accepted).cast("struct<state: string, accepted: long>")
+
+
+def _in_order(number: str, *others: str) -> Column:
+    """An aggregate that lists rows by ``number``, nulls last, and then by the other columns."""
+    return F.sort_array(F.collect_list(F.struct(F.isnull(number).alias("unnumbered"), number, *others)))

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.llm.chat import ChatTemplate, format_conversations
+from adfunnel.llm.chat import ChatTemplate, check_turn_order, format_conversations, turn_segments
 from adfunnel.llm.queries import chat_digests
 from tests.llm.samples import plan_of, prose
 
@@ -43,8 +43,16 @@ def test_the_state_machine_judges_the_order_of_roles(spark):
         (["user", "narrator"], "out_of_order", 1),
     ]
     rows = [(number, at, role, "x") for number, case in enumerate(cases) for at, role in enumerate(case[0])]
-    found = format_conversations(turns(spark, rows)).orderBy("conv_id").select("status", "refused_turn").collect()
-    assert list(map(tuple, found)) == [case[1:] for case in cases]
+    for judged in (format_conversations(turns(spark, rows)), check_turn_order(turns(spark, rows), part_turns=2)):
+        found = judged.orderBy("conv_id").select("status", "refused_turn").collect()
+        assert list(map(tuple, found)) == [case[1:] for case in cases]
+
+
+def test_a_huge_conversation_is_checked_and_segmented_in_parts(spark):
+    role = F.when((F.col("id") % 2 == 0) | (F.col("id") == 250_001), "user").otherwise("assistant")
+    huge = spark.range(300_000).select(F.lit(1), "id", role, F.lit("x")).toDF("conv_id", "turn", "role", "text")
+    assert check_turn_order(huge).collect() == [(1, "out_of_order", 250_001)]
+    assert turn_segments(huge).select(F.inline("segments")).where("loss").count() == 149_999
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), TAGGED])
