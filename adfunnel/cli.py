@@ -21,7 +21,7 @@ from adfunnel.streaming.alerts import start_alerts
 from adfunnel.streaming.conversions import start_conversions
 from adfunnel.streaming.dashboard import start_dashboard
 from adfunnel.streaming.inbox import mark_complete
-from adfunnel.streaming.ingest import start_feed_ingest, start_ingest
+from adfunnel.streaming.ingest import start_feed_ingest, start_ingest, start_single_ingest
 from adfunnel.streaming.intake import start_intake
 from adfunnel.streaming.metrics import start_daily, start_funnel, start_hourly, start_hourly_from_log, start_late_events
 
@@ -72,6 +72,7 @@ REPORTS = (
 )
 STREAMS = (
     start_ingest,
+    start_single_ingest,
     start_feed_ingest,
     start_dashboard,
     start_hourly_from_log,

@@ -129,7 +129,8 @@ def _best_copies(copies: DataFrame, order: Sequence[str], log_path: str | None)
     copy = F.struct(*order, *(name for name in copies.columns if name not in order))
     rows = copies.select("event_id", copy.alias("copy"), F.lit(None).cast("string").alias("log_file"))
     if log_path is not None:
-        logged = runtime.follow_table(copies.sparkSession, log_path, EVENT_ID)
+        # No copy may be judged before the whole log is known.
+        logged = runtime.follow_table(copies.sparkSession, log_path, EVENT_ID, bounded=False)
         file = F.substring_index("_metadata.file_path", "/", -2).alias("log_file")
         rows = rows.unionByName(logged.select("event_id", file), allowMissingColumns=True)
     now, seen_at = F.current_timestamp(), F.col("seen_at")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfunnel import schemas
 from adfunnel.operators import requests
 from adfunnel.operators.deliveries import ARRIVAL_ORDER
+from adfunnel.operators.requests import BATCH, SINGLE
 from adfunnel.plans.parallel import side_by_side
 from adfunnel.sources import tables
 from adfunnel.streaming import arrivals
@@ -36,18 +37,29 @@ def start_ingest(
     With both inboxes, an event waits until each is complete through its arrival. A receipt is written once its
     events are safe, in the log or with the checkpoint.
     """
-    log = tables.event_log(spark, log_path)
-    rejected, receipts = tables.rejected_requests(spark, rejected_path), tables.receipt_log(spark, receipts_path)
-    sources = {requests.BATCH: _request_source(requests.check_batch_posts(read_inbox(spark, inbox_dir, schemas.POST)))}
+    store, receipts = _request_storer(spark, log_path, rejected_path), tables.receipt_log(spark, receipts_path)
+    sources = {BATCH: _request_source(spark, inbox_dir, requests.check_batch_posts)}
     if singles_inbox_dir is not None:
-        singles = read_inbox(spark, singles_inbox_dir, schemas.POST)
-        sources[requests.SINGLE] = _request_source(requests.check_single_posts(singles))
+        sources[SINGLE] = _request_source(spark, singles_inbox_dir, requests.check_single_posts)
 
-    def store(settled: Arrivals) -> None:
-        checked = settled.asides
-        side_by_side(spark, lambda: settled.store(log), lambda: rejected.append_new(requests.rejections(checked)))
-        receipts.append_new(requests.receipts(checked.where(F.col("kind") == requests.BATCH)))
+    def store_and_confirm(settled: Arrivals) -> None:
+        store(settled)
+        receipts.append_new(requests.receipts(settled.asides.where(F.col("kind") == BATCH)))
+
+    return arrivals.start(sources, requests.COPY_ORDER, log_path, store_and_confirm, checkpoint_dir, interval)
 
+
+def start_single_ingest(
+    spark: SparkSession,
+    inbox_dir: str,
+    log_path: str,
+    rejected_path: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Validate single-event requests as they land and store each event once, without waiting for any batches."""
+    sources = {SINGLE: _request_source(spark, inbox_dir, requests.check_single_posts)}
+    store = _request_storer(spark, log_path, rejected_path)
     return arrivals.start(sources, requests.COPY_ORDER, log_path, store, checkpoint_dir, interval)
 
 
@@ -73,8 +85,19 @@ def feed_storer(spark: SparkSession, log_path: str, rejected_path: str) -> Calla
     return store
 
 
-def _request_source(checked: DataFrame) -> Source:
+def _request_storer(spark: SparkSession, log_path: str, rejected_path: str) -> Callable[[Arrivals], None]:
+    log, rejected = tables.event_log(spark, log_path), tables.rejected_requests(spark, rejected_path)
+
+    def store(settled: Arrivals) -> None:
+        refused = requests.rejections(settled.asides)
+        side_by_side(spark, lambda: settled.store(log), lambda: rejected.append_new(refused))
+
+    return store
+
+
+def _request_source(spark: SparkSession, inbox_dir: str, check: Callable[[DataFrame], DataFrame]) -> Source:
     """Every request is handed on for its rejection or receipt, with its faults but without its events."""
+    checked = check(read_inbox(spark, inbox_dir, schemas.POST))
     faults_only = F.transform("events", lambda element: F.struct(element.faults.alias("faults")))
     summaries = requests.without_accepted_bodies(checked).withColumn("events", faults_only)
     copies = requests.in_copy_order(requests.accepted_events(checked))

@@ -31,15 +31,16 @@ STATE_SETTINGS = {
 _starting = Lock()
 
 
-def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that skips no file for its age, and works off a backlog oldest first in bounded micro-batches."""
-    batch_bytes = configure(spark).conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return spark.readStream.schema(schema).options(maxFileAge=ANY_AGE, maxBytesPerTrigger=batch_bytes)
+def file_reader(spark: SparkSession, schema: StructType, bounded: bool = True) -> DataStreamReader:
+    """A reader that skips no file for its age. If ``bounded``, it works off a backlog in parts, oldest first."""
+    reader = configure(spark).readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return reader.option("maxBytesPerTrigger", batch_bytes) if bounded else reader
 
 
-def follow_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def follow_table(spark: SparkSession, path: str, schema: StructType, bounded: bool = True) -> DataFrame:
     """Every file of a stored table as a stream. Rows come again, in new files, when their date is compacted."""
-    return file_reader(spark, schema).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)
+    return file_reader(spark, schema, bounded).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)
 
 
 def on_arrival_clock(rows: DataFrame, delay: timedelta, name: str, instant: Column) -> DataFrame:

@@ -106,6 +106,15 @@ def test_the_first_request_wins_across_a_pause_and_across_both_inboxes(streams):
     assert streams.read("rejected", "kind", "request_id") == [("single", 1)]
 
 
+def test_single_requests_stream_into_the_log_beside_batches(spark, streams):
+    streams.land([batch(1, "10:00", a=1, b=1)], schemas.POST)
+    streams.land([post(json.dumps(payload(name, 1)), n) for n, name in enumerate("bc")], schemas.POST, inbox="singles")
+    batches = ingest.start_ingest(spark, *map(streams.path, INGEST))
+    streams.run(ingest.start_single_ingest, "singles", "log", "rejected", "second checkpoint")
+    batches.awaitTermination()
+    assert streams.read("log", "event_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_later_micro_batch_opens_no_old_log_file_and_still_drops_resends(spark, streams):
     tables.event_log(spark, streams.path("log")).append(frame(spark, [event(event_id="old")]))
     old_files = list(streams.root.glob("log/*/*.parquet"))
@@ -176,9 +185,12 @@ def test_a_month_old_file_is_not_skipped(streams):
 
 def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, streams):
     for hour in ("10", "20"):
-        streams.land([delivery(f"{hour}:0{minute}", event(ts=f"{hour}:00")) for minute in range(3)])
+        rows = [delivery(f"{hour}:0{minute}", event(ts=f"{hour}:00")) for minute in range(5)]
+        streams.land(rows)
+        for stored in rows[3:]:
+            write_rows(streams.root / "log" / f"{stored['event_id']}.parquet", [stored])
     with overridden(spark, {runtime.BATCH_BYTES_SETTING: "1"}):
-        assert streams.run(intake.start_intake, "inbox", "intake").lastProgress.batchId == 3
+        assert streams.run(intake.start_intake, "inbox", "intake", "log").lastProgress.batchId == 3
         streams.consume(metrics.start_hourly, "hourly")
     assert streams.read("hourly", "hour", "impressions") == [(at("10:00"), 3), (at("20:00"), 3)]
 
