@@ -8,14 +8,12 @@ a class is what links connect. Large groups of copies take linear work:
 3. Only members that are still outside that one's class are compared with the rest of the bucket, in tiles,
    first by signature and then by text. A tile returns no pairs but the links that join classes.
 
-Nothing is capped. With the defaults, signatures miss a pair right at the threshold about once in 10,000 times,
+Nothing is capped. With the defaults, signatures miss a pair right at the threshold about once in 5,000 times,
 and one of 0.85 once in a million.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import as_binaries, as_structs, bytes_of
-from adfunnel.llm.probminhash import Bag, Shingles
+from adfunnel.llm.probminhash import Bag, Shingles, similarity_bounds
 from adfunnel.llm.relational import likely_among
 from adfunnel.llm.tasks import Batches, prepare, text_function, text_portions
-from adfunnel.llm.tiles import TILE_SIDE, compare_all, tile_pairs
+from adfunnel.llm.tiles import TILE_SIDE, compare_all, tile_pairs, tile_sides
 from adfunnel.operators.components import component_roots
 from adfunnel.operators.skew import as_lookup
 from adfunnel.scratch import Store, rewritten, workspace
 
 REGISTER_BYTES = 2
 ROUNDING = 1e-9
+# In a tile, a text counts as one more member for each so many bytes.
+MEMBER_TEXT_BYTES = 16 << 10
 LINK = ["doc_id", "partner"]
 LINK_SCHEMA = "doc_id long, partner long"
 
@@ -64,45 +64,37 @@ class Similarity:
         return first.similarity(second) >= self.threshold - ROUNDING
 
     def verified_spokes(self, batches: Batches) -> Batches:
-        for batch in batches:
-            for part in text_portions(batch["text"], batch["partner_text"]):
-                pairs = batch[part]
-                texts = pa.concat_arrays([pairs["text"], pairs["partner_text"]]).fill_null("").dictionary_encode()
-                bag = cache(Shingles.of(texts.dictionary, self.shingle_words).bag)
-                ends = texts.indices.to_numpy().reshape(2, -1).tolist()
-                yield pairs.select(LINK).filter(pa.array([self.are_linked(bag(a), bag(b)) for a, b in zip(*ends)]))
+        for pairs in batches:
+            texts = pa.concat_arrays([pairs["text"], pairs["partner_text"]]).fill_null("").dictionary_encode()
+            bags, ends = self._bags(texts.dictionary), texts.indices.to_numpy().reshape(2, -1).tolist()
+            yield pairs.select(LINK).filter(pa.array([self.are_linked(bags[a], bags[b]) for a, b in zip(*ends)]))
 
     def promising_members(self, tiles: pa.RecordBatch) -> Batches:
-        """The members whose texts are worth fetching."""
-        promising = np.zeros(len(tiles), bool)
-        for left, right in self._promising_pairs(tiles):
-            promising[left] = promising[right] = True
+        """The members whose texts are worth fetching, as their signatures are close to one of another class."""
+        signatures = bytes_of(tiles["signature"])[0].view("<u2").reshape(-1, self.registers)
+        group, promising = tiles["group"].to_numpy(), np.zeros(len(tiles), bool)
+        for pairs in map(np.array, tile_pairs(tiles)):
+            pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
+            agreeing = (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1, dtype=np.uint16)
+            promising[pairs[:, agreeing >= self.least_agreement * self.registers]] = True
         yield tiles.select(["bucket", "doc_id"]).filter(promising)
 
     def joining_links(self, tiles: pa.RecordBatch) -> Batches:
-        """Verify promising pairs, but none whose classes an earlier link of these tiles has already joined."""
-        bag = cache(lambda row: Shingles.of(tiles["text"][row : row + 1], self.shingle_words).bag(0))
-        doc_id, joined, links = tiles["doc_id"].to_numpy(), tiles["group"].to_numpy().copy(), []
-        for left, right in self._promising_pairs(tiles):
-            for first, second in zip(left.tolist(), right.tolist()):
-                if joined[first] != joined[second] and self.are_linked(bag(first), bag(second)):
+        """Verify the pairs that a bound lets through, but none whose classes the tile has already joined."""
+        bags, links = self._bags(tiles["text"]), []
+        doc_id, group = tiles["doc_id"].to_numpy(), tiles["group"].to_numpy()
+        for probes, targets in tile_sides(tiles):
+            bounds = similarity_bounds([bags[row] for row in probes], [bags[row] for row in targets])
+            rows = np.concatenate([probes, targets])
+            joined = group[rows]
+            for first, second in (np.argwhere(bounds >= self.threshold - ROUNDING) + [0, len(probes)]).tolist():
+                if joined[first] != joined[second] and self.are_linked(bags[rows[first]], bags[rows[second]]):
                     joined[joined == joined[first]] = joined[second]
-                    links.append((first, second))
+                    links.append(rows[[first, second]])
         yield pa.record_batch(list(doc_id[np.array(links, int).reshape(-1, 2).T]), LINK)
 
-    def _promising_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs from different classes whose signatures agree enough, each in the first band that they share."""
-        signatures = bytes_of(tiles["signature"])[0].view("<u2").reshape(-1, self.bands, self.band_registers)
-        doc_id, group, band, outside = (
-            tiles[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "group", "band", "outside")
-        )
-        for left, right in tile_pairs(tiles):
-            due = (group[left] != group[right]) & ((doc_id[left] < doc_id[right]) | ~outside[right])
-            left, right = left[due], right[due]
-            equal = signatures[left] == signatures[right]
-            close = np.flatnonzero(equal.sum(axis=(1, 2)) >= self.least_agreement * self.registers)
-            close = close[equal[close].all(axis=2).argmax(axis=1) == band[left[close]]]
-            yield left[close], right[close]
+    def _bags(self, texts: pa.Array) -> list[Bag]:
+        return [bag for part in text_portions(texts) for bag in Shingles.of(texts[part], self.shingle_words).bags()]
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE) -> DataFrame:
@@ -146,34 +138,36 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     # The document that others were derived from sits in the fullest buckets.
     centrality = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
     center = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    centers = stored(members.join(centrality, "doc_id").groupBy("bucket").agg(center.alias("doc_id")))
-    spokes = members.join(centers.toDF("bucket", "partner"), "bucket").where(F.col("doc_id") != F.col("partner"))
-    # A center repeats. Joining its text last keeps the copies of that text out of any shuffle.
-    spokes = spokes.select(*LINK).distinct().join(texts, "doc_id")
-    spokes = spokes.join(texts.toDF("partner", "partner_text"), "partner")
-    roots = component_roots(spokes.mapInArrow(similarity.verified_spokes, LINK_SCHEMA))
+    centers = members.join(centrality, "doc_id").groupBy("bucket").agg(center.alias("partner"))
+    spokes = stored(members.join(as_lookup(centers), "bucket").select(*LINK).distinct())
 
-    center_groups = _with_group(centers, roots).select("bucket", F.col("group").alias("center_group"))
-    outside = F.col("group") != F.col("center_group")
-    grouped = stored(_with_group(members, roots).join(center_groups, "bucket").withColumn("outside", outside))
-    unsettled = grouped.join(as_lookup(grouped.where("outside").select("bucket").distinct()), "bucket", "left_semi")
-    signed = unsettled.join(originals, "doc_id").select("bucket", "band", "doc_id", "group", "outside", "signature")
-    signed = stored(signed).withColumns({"probing": F.col("outside"), "draw": F.xxhash64("doc_id")})
-    promising = compare_all(signed, similarity.promising_members, "bucket long, doc_id long", tile_side)
-    fetched = stored(signed.join(promising, ["bucket", "doc_id"], "left_semi")).join(texts, "doc_id")
-    return compare_all(fetched, similarity.joining_links, LINK_SCHEMA, tile_side).union(roots)
+    # A center repeats. Joining its text last keeps the copies of that text out of any shuffle.
+    pairs = spokes.where(F.col("doc_id") != F.col("partner")).join(texts, "doc_id")
+    pairs = pairs.join(texts.toDF("partner", "partner_text"), "partner")
+    roots = component_roots(pairs.mapInArrow(similarity.verified_spokes, LINK_SCHEMA))
+
+    # From here on the buckets of one center are one, as they hold much the same documents in every band.
+    grouped = _with_group(_with_group(spokes, roots), roots, "partner", "center_group")
+    probing = (F.col("group") != F.col("center_group")).alias("probing")
+    grouped = stored(grouped.select(F.col("partner").alias("bucket"), "doc_id", "group", probing))
+    unsettled = grouped.join(as_lookup(grouped.where("probing").select("bucket").distinct()), "bucket", "left_semi")
+    draw = F.xxhash64("doc_id")
+    signed = stored(unsettled.join(originals.select("doc_id", "signature"), "doc_id")).withColumn("draw", draw)
+    promising = compare_all(signed, similarity.promising_members, "bucket long, doc_id long", tile_side).distinct()
+    fetched = stored(signed.drop("signature").join(promising, ["bucket", "doc_id"]).join(texts, "doc_id"))
+    weight = 1 + F.floor(F.zeroifnull(F.octet_length("text")) / MEMBER_TEXT_BYTES)
+    return stored(compare_all(fetched, similarity.joining_links, LINK_SCHEMA, tile_side, weight)).union(roots)
 
 
 def _bucket_members(originals: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
-    """``doc_id``, ``band``, ``bucket`` and its ``size``, for the buckets with more than one document."""
+    """``doc_id``, ``bucket`` and its ``size``, for the buckets with more than one document."""
     width = similarity.band_registers * REGISTER_BYTES
-    banded = originals.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
-    bucket = F.xxhash64("band", F.substr("signature", F.col("band") * width + 1, F.lit(width)))
-    entries = banded.select("doc_id", "band", bucket.alias("bucket"))
+    starts = range(1, similarity.bands * width, width)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
+    entries = originals.select("doc_id", F.explode(F.array(bands)).alias("bucket"))
     shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     return stored(likely_among(entries, shared, "bucket").join(shared, "bucket"))
 
 
-def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF("doc_id", "group"), "doc_id", "left")
-    return joined.withColumn("group", F.coalesce("group", "doc_id"))
+def _with_group(rows: DataFrame, roots: DataFrame, key: str = "doc_id", name: str = "group") -> DataFrame:
+    return rows.join(roots.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))

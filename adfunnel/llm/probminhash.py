@@ -4,7 +4,9 @@ See Ertl, "ProbMinHash" (IEEE TKDE 2022), and Moulton and Jiang, "Maximally cons
 For texts that repeat no shingle, the similarity is the plain Jaccard index.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ import xxhash
 from adfunnel.llm.arrays import GOLDEN, RangeHasher, bounds_of, mix, owners, ranges
 from adfunnel.llm.words import BETWEEN_BLANKS, Words
 
+SHINGLES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -30,7 +34,7 @@ class Shingles:
         counts = words.counts - widths + 1
         starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
         hashes = RangeHasher(words.hashes())(starts, starts + np.repeat(widths, counts))
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(bounds.tolist()):
             hashes[start:end].sort()
         is_edge = np.ones(len(hashes) + 1, bool)
         is_edge[1:-1] = hashes[1:] != hashes[:-1]
@@ -38,18 +42,15 @@ class Shingles:
         edges = np.flatnonzero(is_edge)
         return cls(hashes[edges[:-1]], np.diff(edges), np.searchsorted(edges, bounds))
 
-    def _of_text(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(self.bounds[text], self.bounds[text + 1])
-        return self.hashes[own], self.counts[own]
+    def _by_text(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((self.hashes[start:end], self.counts[start:end]) for start, end in pairwise(self.bounds.tolist()))
 
     def digests(self) -> pa.BinaryArray:
         """128 bits per text, equal for texts with the same shingles and counts."""
-        parts = map(self._of_text, range(len(self.bounds) - 1))
-        return pa.array([xxhash.xxh3_128_digest(hashes.tobytes() + counts.tobytes()) for hashes, counts in parts])
+        return pa.array([xxhash.xxh3_128_digest(b"".join(parts)) for parts in self._by_text()])
 
-    def bag(self, text: int) -> "Bag":
-        hashes, counts = self._of_text(text)
-        return Bag(hashes, weight(counts))
+    def bags(self) -> list["Bag"]:
+        return [Bag(hashes, weight(counts)) for hashes, counts in self._by_text()]
 
     def signatures(self, registers: int) -> np.ndarray:
         """16 bits per text and register. Two texts agree in a register with the probability of their similarity.
@@ -88,14 +89,42 @@ class Bag:
 
         In order of x / y, the maximum takes y up to i and x from there on, so running sums give all terms.
         """
-        at = np.minimum(other.hashes.searchsorted(self.hashes), len(other.hashes) - 1)
-        shared = other.hashes[at] == self.hashes
+        at, shared = _find(self.hashes, other.hashes)
         x, y = self.weights[shared], other.weights[at[shared]]
         order = (x / y).argsort()
         x, y = x[order], y[order]
         after, up_to = self.weights.sum() - x.cumsum(), other.weights.sum() - y.sum() + y.cumsum()
         return float((1 / (after / x + up_to / y)).sum())
 
+    def shares(self, hashes: np.ndarray) -> np.ndarray:
+        """The part of this bag's weight that each of the given shingles has."""
+        at, found = _find(hashes, self.hashes)
+        return self.weights[at] * found / self.weights.sum()
+
+
+def similarity_bounds(left: Sequence[Bag], right: Sequence[Bag]) -> np.ndarray:
+    """An upper bound on the similarity of each left with each right bag, by matrix products.
+
+    If shared shingles carry the parts X and Y of two bags' weights, the bound is 1 / (1 / X + 1 / Y - 1). For
+    texts that repeat no shingle, it is the similarity itself.
+    """
+    ours, theirs = (np.sort(np.concatenate([bag.hashes for bag in bags])) for bags in (left, right))
+    ours = ours[np.append(True, ours[1:] != ours[:-1])]
+    shared = ours[_find(ours, theirs)[1]]
+    x, y = np.zeros((2, len(left), len(right)))
+    for start in range(0, len(shared), SHINGLES_AT_ONCE):
+        hashes = shared[start : start + SHINGLES_AT_ONCE]
+        left_shares, right_shares = (np.array([bag.shares(hashes) for bag in bags]) for bags in (left, right))
+        x += left_shares @ np.sign(right_shares).T
+        y += np.sign(left_shares) @ right_shares.T
+    return np.divide(x * y, x + y - x * y, out=np.zeros_like(x), where=x > 0)
+
+
+def _find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is among the ordered ones, and whether it is there at all."""
+    at = np.minimum(ordered.searchsorted(wanted), len(ordered) - 1)
+    return at, ordered[at] == wanted
+
 
 def weight(counts: np.ndarray) -> np.ndarray:
     """Repeats add weight slowly, so that one refrain does not outweigh the rest of a text."""

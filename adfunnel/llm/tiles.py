@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import portions, ranges
@@ -22,11 +22,16 @@ PAIRS_AT_ONCE = 1 << 16
 TileFunction = Callable[[pa.RecordBatch], Batches]
 
 
-def compare_all(members: DataFrame, compare: TileFunction, schema: str, side: int = TILE_SIDE) -> DataFrame:
-    """Run ``compare`` on tiles of about ``side`` probes and targets, in which each probe meets each target once."""
-    sizes = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("probing") / side).alias("rows"), F.ceil(F.count("*") / side).alias("columns")
-    )
+def compare_all(
+    members: DataFrame, compare: TileFunction, schema: str, side: int = TILE_SIDE, weight: Column | None = None
+) -> DataFrame:
+    """Run ``compare`` on tiles of about ``side`` probes and targets, in which each probe meets each target once.
+
+    A large member may count as several by its ``weight``.
+    """
+    weight = F.lit(1) if weight is None else F.least(weight, F.lit(side))
+    probes, targets = F.sum(F.when(F.col("probing"), weight)), F.sum(weight)
+    sizes = members.groupBy("bucket").agg(F.ceil(probes / side).alias("rows"), F.ceil(targets / side).alias("columns"))
     rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row, column = F.pmod("draw", rows), F.pmod("draw", columns)
     as_target = F.sequence(column, rows * columns - 1, columns)
@@ -46,7 +51,7 @@ def compare_within_blocks(members: DataFrame, compare: TileFunction, schema: str
 def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of each probe beside those of the other targets in its tile."""
     tile_of = np.cumsum(_opens_tile(tiles))
-    probes, targets = (np.flatnonzero(tiles[role].to_numpy(zero_copy_only=False)) for role in ("probing", "target"))
+    probes, targets = map(np.flatnonzero, _roles(tiles))
     first, end = (np.searchsorted(tile_of[targets], tile_of[probes], edge) for edge in ("left", "right"))
     counts = end - first
     for part in portions(counts, PAIRS_AT_ONCE):
@@ -54,6 +59,19 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield left[left != right], right[left != right]
 
 
+def tile_sides(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the probes and of the targets of each tile that has both."""
+    roles = _roles(tiles)
+    for rows in np.split(np.arange(len(tiles)), np.flatnonzero(_opens_tile(tiles))[1:]):
+        probes, targets = (rows[has_role[rows]] for has_role in roles)
+        if len(probes) and len(targets):
+            yield probes, targets
+
+
+def _roles(tiles: pa.RecordBatch) -> list[np.ndarray]:
+    return [tiles[role].to_numpy(zero_copy_only=False) for role in ("probing", "target")]
+
+
 def _opens_tile(rows: pa.RecordBatch) -> np.ndarray:
     bucket, tile = rows["bucket"].to_numpy(), rows["tile"].to_numpy()
     return np.append(True, (bucket[1:] != bucket[:-1]) | (tile[1:] != tile[:-1]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm import queries
 from adfunnel.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from adfunnel.llm.probminhash import Shingles
+from adfunnel.llm.probminhash import Shingles, similarity_bounds
 from adfunnel.llm.tasks import prepare
 from adfunnel.llm.tiles import compare_all, tile_pairs
 from tests.llm.samples import ODD_TEXTS, documents, least_connected, lowered, prose
@@ -58,13 +58,23 @@ def edited(text, seed, edits):
 )
 def test_signatures_estimate_the_exact_similarity(first, second):
     shingles, expected = Shingles.of(pa.array([first, second]), 5), similarity(weights(first), weights(second))
-    bags = shingles.bag(0), shingles.bag(1)
+    bags = shingles.bags()
     assert bags[0].similarity(bags[1]) == pytest.approx(expected) == bags[1].similarity(bags[0])
     signatures = shingles.signatures(4096)
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(expected, abs=0.03)
     assert np.array_equal(Shingles.of(pa.array([second]), 5).signatures(4096)[0], signatures[1])
 
 
+def test_the_matrix_bound_is_never_too_low_and_exact_without_repeats():
+    choices = random.Random(0)
+    repetitive = [" ".join(choices.choices("ab", k=choices.randint(1, 60))) for _ in range(40)]
+    plain = [prose(0, 3000), prose(0, 9000), edited(prose(0, 9000), 1, 300), prose(1, 20)]
+    bags = Shingles.of(pa.array(repetitive + plain), 5).bags()
+    exact = np.array([[first.similarity(second) for second in bags[3:]] for first in bags])
+    bounds = similarity_bounds(bags, bags[3:])
+    assert np.all(bounds >= exact - 1e-12) and np.allclose(bounds[-4:, -4:], exact[-4:, -4:])
+
+
 def test_each_probe_meets_each_target_once_in_small_tiles(spark):
     members = prepare(spark).range(130).withColumns(
         {"bucket": F.greatest(F.floor(F.col("id") / 5), F.lit(22)), "probing": F.col("id") % 7 < 2}
