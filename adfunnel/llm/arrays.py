@@ -13,7 +13,7 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-CACHED_POWERS = 1 << 21
+CACHED_POWERS = 1 << 19
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -87,7 +87,7 @@ class RangeHasher:
     """64-bit polynomial hashes of any ranges of an unsigned array, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverse_powers = _powers(max(CACHED_POWERS, len(values) + 1))
+        powers, self._inverse_powers = _powers(max(CACHED_POWERS, len(values)) + 1)
         self._prefix = np.zeros(len(values) + 1, np.uint64)
         np.multiply(values, powers[: len(values)], out=self._prefix[1:])
         np.cumsum(self._prefix, out=self._prefix)

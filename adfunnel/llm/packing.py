@@ -30,11 +30,11 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
     are full. A null or empty text is one piece with the end id. Every row counts, whether its id is null or
     repeated, and other columns are ignored.
     """
-    encode, id_bytes = encoding.encoder(docs.sparkSession), encoding.id_bytes
+    tokenize, id_bytes = encoding.tokenizer(docs.sparkSession), encoding.id_bytes
 
     def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            ids, bounds = bytes_of(encode(batch["text"]))
+        for batch in tokenize(batches):
+            ids, bounds = bytes_of(batch["ids"])
             totals = np.diff(bounds) // id_bytes
             counts = -(-totals // capacity)
             doc, piece = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)

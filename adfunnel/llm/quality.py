@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import as_lists, mix, owners
+from adfunnel.llm.arrays import as_binaries, mix, owners
 from adfunnel.llm.network import Network, train_network
 from adfunnel.llm.tasks import prepare, summed, text_function, text_portions
 from adfunnel.llm.words import LETTERS_OR_SYMBOLS, Words
@@ -41,8 +41,9 @@ class QualityModel:
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     """Unit context vectors from all words of all texts, one row per bucket. A bucket without neighbours is zero."""
     prepare(docs.sparkSession)
-    contexts = summed(docs.select("text"), _add_contexts, (BUCKETS, DIMENSIONS))
-    return (contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)).astype(np.float32)
+    contexts = summed(docs.select("text"), _add_contexts, (BUCKETS, DIMENSIONS)).astype(np.float32)
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+    return contexts
 
 
 def pooled(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
@@ -66,22 +67,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     word_vectors = learn_word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(word_vectors)
 
-    def features(texts: pa.Array) -> pa.ListArray:
-        return as_lists(pooled(texts, shared.value).ravel(), np.arange(len(texts) + 1) * FEATURES)
+    def features(texts: pa.Array) -> pa.BinaryArray:
+        return as_binaries(pooled(texts, shared.value).ravel(), np.arange(len(texts) + 1) * FEATURES)
 
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", text_function(features, "array<float>")("text").alias("features"))
+        .join(F.broadcast(_chosen_labels(docs, labels, max_examples)), "doc_id")
+        .select("doc_id", "quality", text_function(features, "binary")("text").alias("features"))
         .groupBy("doc_id", "quality")
         .agg(F.max("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    matrix = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return QualityModel(word_vectors, train_network(matrix, examples["quality"].to_numpy()))
+    rows = sorted(examples.collect())
+    matrix = np.frombuffer(b"".join(row.features for row in rows), np.float32).reshape(-1, FEATURES)
+    return QualityModel(word_vectors, train_network(matrix, np.array([row.quality for row in rows])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -99,6 +97,13 @@ def keep_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SC
     return scored.where(F.col("score") >= min_score).select("row.*")
 
 
+def _chosen_labels(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """A hash thins the labels to about the right number first, so that the task that applies the limit gets few."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    usable, draw = known.join(docs.select("doc_id"), "doc_id", "left_semi"), F.xxhash64("doc_id")
+    return usable.where(F.pmod(draw, max(usable.count(), 1)) < max_examples).orderBy(draw).limit(max_examples)
+
+
 def _buckets(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = Words.of(texts, LETTERS_OR_SYMBOLS, lower=False)
     return words, (words.hashes() % BUCKETS).astype(np.int64)

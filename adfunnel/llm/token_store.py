@@ -84,10 +84,10 @@ def write_token_store(docs: DataFrame, path: str, encoding: Encoding, file_bytes
     if (folder / "manifest").exists():
         raise FileExistsError(f"{path} already holds a token store")
     folder.make_folder()
-    uri, encode, id_bytes = folder.path, encoding.encoder(spark), encoding.id_bytes
+    uri, tokenize, id_bytes = folder.path, encoding.tokenizer(spark), encoding.id_bytes
 
     def write_files(batches: Batches) -> Batches:
-        batches = (batch.append_column("ids", encode(batch["text"])) for batch in batches)
+        batches = tokenize(batches)
         for number, first in enumerate(batches):
             name = f"part-{first['range'][0].as_py():07d}-{number:05d}-{uuid4().hex}.tokens"
             documents, tokens = _write_file(f"{uri}/{name}", chain([first], batches), id_bytes, file_bytes)

@@ -8,7 +8,7 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from adfunnel.llm.arrays import as_binaries, bytes_of
-from adfunnel.llm.tasks import prepare
+from adfunnel.llm.tasks import Batches, prepare
 from adfunnel.llm.words import WordMemo, classify
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
@@ -51,20 +51,34 @@ class Encoding:
     @classmethod
     def from_file(cls, path: str, end_id: int, plain_specials: bool = False) -> "Encoding":
         definition = Path(path).read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        settings = json.loads(definition)
+        vocabulary = settings["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        largest = max(end_id, *ids, *(token["id"] for token in settings["added_tokens"]))
         return cls(definition, end_id, 2 if largest < 1 << 16 else 4, plain_specials)
 
     @property
     def dtype(self) -> np.dtype:
         return np.dtype(f"<u{self.id_bytes}")
 
-    def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.BinaryArray]:
-        """A function for tasks that gives each text's ids and the end id as little-endian bytes. Null is empty.
+    def tokenizer(self, spark: SparkSession) -> Callable[[Batches], Batches]:
+        """A step for tasks that adds ``ids``: those of ``text`` and the end id, as little-endian bytes. Null is empty.
 
         It is not a column function, as a task with two Python steps would keep two workers and two memos.
         """
         shared = prepare(spark).sparkContext.broadcast(self)
-        return lambda texts: _encoder(shared.value)(texts)
+
+        def tokenize(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.append_column("ids", shared.value._encoder(batch["text"]))
+            pa.default_memory_pool().release_unused()
+
+        return tokenize
+
+    @cached_property
+    def _encoder(self) -> "Encoder":
+        """Kept with a worker's copy of the broadcast, so its memo serves all tasks of a stage and is then freed."""
+        return Encoder(self)
 
 
 class Encoder:
@@ -129,10 +143,3 @@ def _splits_words(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )
-
-
-@lru_cache(maxsize=1)
-def _encoder(encoding: Encoding) -> Encoder:
-    """One encoder per Python worker, so that its memo serves task after task. Spark supplies the parallelism."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(encoding)

@@ -8,7 +8,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from adfunnel.llm.arrays import RangeHasher, as_binaries, bytes_of
+from adfunnel.llm.arrays import RangeHasher, as_binaries, bytes_of, portions
+
+HASHED_BYTES = 1 << 19
 
 _BLANKS = set(string.whitespace.encode())
 _LETTERS = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
@@ -57,7 +59,12 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        return RangeHasher(self.data)(self.starts, self.ends)
+        """Hashed in portions, since the working arrays take many times the bytes of a very long text."""
+        hashes = np.empty(len(self), np.uint64)
+        for part in portions(np.diff(self.starts, append=len(self.data)), HASHED_BYTES):
+            starts, ends = self.starts[part], self.ends[part]
+            hashes[part] = RangeHasher(self.data[starts[0] : ends[-1]])(starts - starts[0], ends - starts[0])
+        return hashes
 
     def strings(self) -> pa.BinaryArray:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from adfunnel.llm import corpus, queries
@@ -101,6 +102,26 @@ def test_a_store_returns_every_row_in_id_order(spark, tmp_path, plain_ids):
         write_token_store(documents(spark, rows), path, corpus.encoding(2))
 
 
+def test_tasks_that_die_halfway_leave_the_store_as_if_they_had_not(spark, tmp_path, plain_ids):
+    class Dying(Encoding):
+        def tokenizer(self, spark):
+            tokenize = corpus.encoding(2).tokenizer(spark)
+
+            def die_in_first_attempt(batches):
+                yield from tokenize(batches)
+                if TaskContext.get().attemptNumber() == 0:
+                    raise OSError("lost on purpose")
+
+            return die_in_first_attempt
+
+    rows = [(number, prose(number, 20)) for number in range(60)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        write_token_store(documents(spark, rows), str(tmp_path), Dying("", 2, 2), file_bytes=1)
+    stored = sorted(read_token_store(spark, str(tmp_path)).collect())
+    assert [ids_in(row.ids, "<u4") for row in stored] == [[*plain_ids(text), 2] for _, text in rows]
+    assert len(list(tmp_path.glob("*.tokens"))) == 2 * pq.read_table(tmp_path / "manifest").num_rows
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), corpus.encoding(2))
     assert read_token_store(spark, str(tmp_path)).collect() == []
