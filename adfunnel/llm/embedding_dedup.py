@@ -130,9 +130,8 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _principal_axes(distinct: DataFrame) -> np.ndarray:
+def _principal_axes(distinct: DataFrame, width: int) -> np.ndarray:
     """As columns, the eigenvectors of the second moments of all unit vectors, the strongest first."""
-    width = distinct.agg(F.max(F.array_size("vector"))).first()[0] or 1
 
     def add(moments: np.ndarray, batch: pa.RecordBatch) -> None:
         units = _unit(_matrix(batch["vector"])[0])
@@ -142,7 +141,11 @@ def _principal_axes(distinct: DataFrame) -> np.ndarray:
 
 
 def _compare_blocks(distinct: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    axes = _principal_axes(distinct)
+    # A stray vector whose length no other has cannot link, and must not set the size of the axes.
+    size = F.array_size("vector")
+    width = distinct.groupBy(size.alias("size")).count().where(F.col("count") > 1).agg(F.max("size")).first()[0] or 1
+    distinct = distinct.where(size <= width)
+    axes = _principal_axes(distinct, width)
     first_axis = axes[:, 0].copy()
 
     @F.arrow_udf("double")

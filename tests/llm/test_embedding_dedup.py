@@ -37,9 +37,10 @@ def test_links_equal_brute_force(spark, width, block_rows):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [math.inf, 0.0]]
-    rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
+    rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), (21, [0.0, 1.0, 0.0])]
+    rows.append((22, [1.0] * 100_000))
     rows += [(12, [1.0, 0.0]), (12, [1.0, 0.0]), (11, [1e300, 0.0]), (10, [1e-300, 0.0])]
-    expected = [*((vec_id, 0, vec_id, True) for vec_id, _ in rows[:10]), (10, 3, 10, True)]
+    expected = [*((vec_id, 0, vec_id, True) for vec_id, _ in rows[:12]), (10, 3, 10, True)]
     expected += [(vec_id, 3, 10, False) for vec_id in (11, 12, 12)]
     assert Counter(map(tuple, embedding_duplicates(embeddings(spark, rows)).collect())) == Counter(expected)
 

@@ -34,6 +34,9 @@ def brute_force(rows):
         for shingle in bag:
             holders[shingle].append(number)
     overlapping = {pair for numbers in set(map(tuple, holders.values())) for pair in combinations(numbers, 2)}
+    # The similarity is at most the part of either text's weight that is shared.
+    totals = [sum(bag.values()) for bag in bags]
+    overlapping = [(a, b) for a, b in overlapping if 2 * sum(map(bags[a].get, bags[a].keys() & bags[b])) >= totals[a]]
     links = [(rows[a][0], rows[b][0]) for a, b in overlapping if similarity(bags[a], bags[b]) >= 0.8 - 1e-9]
     return least_connected((doc_id for doc_id, _ in rows), links)
 
