@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from adfunnel.llm.arrays import bytes_of, portions
+from adfunnel.llm.arrays import bytes_of, owners, portions, row_sums
 
 LATTICE_BYTES = 1 << 17
 NO_PIECE = -1
@@ -75,44 +75,65 @@ class Vocabulary:
 
 
 class Lattice:
-    """The forward recursion in log space, advancing through many words together, one byte at a time."""
+    """The forward recursion in log space over many words at once.
+
+    A *joint* is a node that no piece jumps over, so that every path passes it and the sum over paths factors there.
+    The recursion advances through all stretches between joints together, one byte at a time. So even a huge word
+    takes few steps, unless it is a run in which pieces overlap throughout.
+    """
 
     def __init__(self, words: pa.BinaryArray, vocabulary: Vocabulary, log_weights: np.ndarray):
-        # The byte after each word keeps its last node apart from the next word's first.
-        data, bounds = bytes_of(pc.binary_join_element_wise(b" ", words, b"\xff", b""))
-        self._starts, self._ends = bounds[:-1], bounds[1:] - 1
+        data, word_bounds = bytes_of(pc.binary_join_element_wise(b" ", words, b""))
         self._matches = vocabulary.matches(data)
+        self._joints = _joints(self._matches, word_bounds)
+        self._word_bounds = np.searchsorted(self._joints, word_bounds)
         self._log_weights = np.append(log_weights, -np.inf)
-        self._forward = np.zeros(len(data))
-        for nodes, sources, pieces in self._columns():
-            terms = self._forward[sources] + self._log_weights[pieces]
+        self._forward = np.zeros(len(data) + 1)
+        for depth, nodes in self._fronts():
+            terms = self._edges(depth, nodes)[-1]
             peak = terms.max(axis=0)
             self._forward[nodes] = peak + np.log(np.exp(terms - peak).sum(axis=0))
 
-    def _columns(self, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth, the nodes of the words that reach it, and the source and piece of each edge into them."""
-        lengths = self._ends - self._starts
-        order = np.argsort(lengths, kind="stable")
-        starts, lengths = self._starts[order], lengths[order]
-        depths = range(1, lengths[-1] + 1)
-        for depth in reversed(depths) if backwards else depths:
-            nodes = starts[np.searchsorted(lengths, depth) :] + depth
-            pieces = self._matches[:depth].take(nodes, axis=1)
-            yield nodes, nodes - np.arange(1, len(pieces) + 1)[:, None], pieces
-
     def log_marginals(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all of its segmentations."""
-        return self._forward[self._ends]
+        return row_sums(self._forward[self._joints[1:]], self._word_bounds)
 
     def add_expected_uses(self, uses: np.ndarray, word_counts: np.ndarray) -> None:
         """Add to ``uses`` how often each piece is expected in these words, by sending their counts backwards."""
         flow = np.zeros(len(self._forward))
-        flow[self._ends] = word_counts
-        for nodes, sources, pieces in self._columns(backwards=True):
-            shares = flow[nodes] * np.exp(self._forward[sources] + self._log_weights[pieces] - self._forward[nodes])
-            flow[sources] += shares
+        flow[self._joints[1:]] = word_counts[owners(self._word_bounds)]
+        for depth, nodes in self._fronts(backwards=True):
+            sources, pieces, terms = self._edges(depth, nodes)
+            shares = flow[nodes] * np.exp(terms - self._forward[nodes])
+            flow[sources] += shares[: len(sources)]
             np.add.at(uses, pieces.ravel(), shares.ravel())
 
+    def _fronts(self, backwards: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth, with the nodes that lie so far into their stretch."""
+        lengths = np.diff(self._joints)
+        order = np.argsort(lengths, kind="stable")
+        starts, lengths = self._joints[order], lengths[order]
+        depths = range(1, lengths[-1] + 1)
+        for depth in reversed(depths) if backwards else depths:
+            yield depth, starts[lengths.searchsorted(depth) :] + depth
+
+    def _edges(self, depth: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By piece length, the edges into ``nodes``: their sources other than joints, pieces and log path sums."""
+        pieces = self._matches[:depth].take(nodes, axis=1)
+        sources = nodes - np.arange(1, min(depth, len(pieces) + 1))[:, None]
+        terms = self._log_weights[pieces]
+        terms[: len(sources)] += self._forward[sources]
+        return sources, pieces, terms
+
+
+def _joints(matches: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+    nodes = np.arange(matches.shape[1])
+    longest = ((matches != NO_PIECE) * np.arange(1, len(matches) + 1, dtype=np.int16)[:, None]).max(axis=0)
+    earliest_later_source = np.minimum.accumulate((nodes - longest)[::-1])[::-1]
+    is_joint = np.append(earliest_later_source[1:] >= nodes[:-1], True)
+    is_joint[word_bounds] = True
+    return np.flatnonzero(is_joint)
+
 
 def lattices(words: pa.BinaryArray, vocabulary: Vocabulary, log_weights: np.ndarray) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of bounded size that together cover ``words``."""

@@ -49,8 +49,13 @@ def test_the_lattice_sums_over_all_segmentations():
 
 def test_a_very_long_word_does_not_underflow():
     log_weights = np.log(VOCABULARY.probabilities)
-    (value,) = Lattice(pa.array([b"q" * 5000]), VOCABULARY, log_weights).log_marginals()
-    assert value == pytest.approx(log_weights[NUMBERS[b" "]] + 5000 * log_weights[NUMBERS[b"q"]])
+    jointed, jointless = Lattice(pa.array([b"q" * 10**6, b"ab" * 2000]), VOCABULARY, log_weights).log_marginals()
+    assert jointed == pytest.approx(log_weights[NUMBERS[b" "]] + 10**6 * log_weights[NUMBERS[b"q"]])
+    word, forward = b" " + b"ab" * 2000, [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - 3, 0), end) if word[start:end] in NUMBERS]
+        forward.append(np.logaddexp.reduce([forward[at] + log_weights[NUMBERS[word[at:end]]] for at in starts]))
+    assert jointless == pytest.approx(forward[-1]) and jointless < -1000
 
 
 def test_counts_survive_being_handed_on_early(monkeypatch):
