@@ -12,6 +12,14 @@ from adfunnel.files import Location, OwnFolder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Scratch tables need no success marker, and no checksum files, as Parquet has checksums of its own. On a mounted
+# folder, Hadoop without its native library starts a process for each such file.
+WITHOUT_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. A local session without it gets one until Python exits."""
@@ -46,7 +54,7 @@ def rewritten(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     joins need that, as estimated sizes multiply from one pass to the next.
     """
     folder = folder or scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**WITHOUT_SIDE_FILES).mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
