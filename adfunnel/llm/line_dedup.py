@@ -110,7 +110,7 @@ def _similar(candidates: DataFrame, rule: EditRule, tile_side: int, stored: Stor
     if crowded.isEmpty():
         return settled
     marked = crowded.join(settled.distinct().withColumn("probing", F.lit(False)), "place", "left")
-    return settled.union(compare_all(marked.fillna({"probing": True}), compare, PLACE, tile_side))
+    return settled.union(stored(compare_all(marked.fillna({"probing": True}), compare, PLACE, tile_side)))
 
 
 def _matched_places(rule: EditRule, tiles: pa.RecordBatch) -> Batches:
