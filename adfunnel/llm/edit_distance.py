@@ -5,7 +5,7 @@ Segments and the choice of substrings follow Li et al., "Pass-Join" (VLDB 2012).
 Edits and lengths count code points.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,24 +54,38 @@ class EditRule:
     def allowed(self, shorter_length: np.ndarray) -> np.ndarray:
         return np.minimum(shorter_length // self.chars_per_edit, self.max_edits)
 
-    def keys(self, lines: pa.Array) -> pa.ListArray:
+    def keys(self, lines: pa.Array, cuts: pa.ListArray | None = None) -> pa.ListArray:
         """Per line, the hashes of its segments, which are odd, and of the substrings that it probes, which are even.
 
         A line that allows ``k`` edits has ``k + 1`` segments, so one of them is intact in any longer or equally long
         line that matches it. The two then share a key but for its last bit. A key includes the segment's number and
         the shorter line's length. Lines that allow no edit have no keys.
+
+        Segments are equally long unless each line comes with ``telling_cuts``. No match is lost between two lines
+        that have the same cuts, whatever these are.
         """
         batch = Lines.of(lines)
         hasher, lengths, probes = RangeHasher(batch.points), np.diff(batch.bounds), list(self._probes())
         keys, used = np.zeros((len(probes), len(lines)), np.uint64), np.zeros((len(probes), len(lines)), bool)
+        chosen = None if cuts is None else cuts.flatten().to_numpy().reshape(len(lines), self.max_edits)
         for row, (edits, extra, segment, shift) in enumerate(probes):
             used[row] = self.allowed(lengths - extra) == edits
             shorter, origin = lengths[used[row]] - extra, batch.bounds[:-1][used[row]] + shift
-            hashes = hasher(*(origin + shorter * edge // (edits + 1) for edge in (segment, segment + 1)))
+            own_cuts = None if chosen is None else chosen[used[row]]
+            hashes = hasher(*(origin + _edge(edge, edits, shorter, own_cuts) for edge in (segment, segment + 1)))
             place = (shorter * (self.max_edits + 1) + segment).astype(np.uint64)
             keys[row, used[row]] = (hashes + place * GOLDEN) << 1 | (extra == shift == 0)
         return as_lists(keys.T[used.T].view(np.int64), bounds_of(used.sum(axis=0)))
 
+    def telling_cuts(self, lines: Sequence[np.ndarray]) -> np.ndarray:
+        """``max_edits`` rising places that give each segment an equal part of where such lines differ."""
+        length = min(map(len, lines))
+        points = np.array([line[:length] for line in lines])
+        differences = (points[1:] != points[:-1]).sum(axis=0).cumsum()
+        numbers = np.arange(1, self.max_edits + 1)
+        places = differences.searchsorted(differences[-1] * numbers / (self.allowed(length) + 1)) + 1
+        return np.maximum.accumulate(np.maximum(places - numbers, 0)) + numbers
+
     def _probes(self) -> Iterator[tuple[int, int, int, int]]:
         """The edits allowed, by how much the other line is shorter, its segment, and how far that may have moved.
 
@@ -85,6 +99,13 @@ class EditRule:
                         yield edits, extra, segment, shift
 
 
+def _edge(number: int, edits: int, lengths: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
+    """Where segment ``number`` starts in lines of the given lengths. A cut moves left to leave no segment empty."""
+    if cuts is None or not 0 < number <= edits:
+        return lengths * number // (edits + 1)
+    return np.minimum(cuts[:, number - 1], lengths - (edits + 1 - number))
+
+
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other."""
     longer, shorter = sorted((first, second), key=len, reverse=True)

@@ -2,7 +2,8 @@
 
 Lines are ordered by ``doc_id`` and then by their place in the document. One pass indexes every line by a
 fingerprint and by the segment keys of ``EditRule``. Equal lines are settled by an aggregate. Only distinct lines
-that share a key are fetched and compared, and a line stops looking at its first earlier match.
+that share a key are fetched and compared, and a line stops looking at its first earlier match. Where many lines
+share a segment but do not match, as lines filled in from one template do, they are cut anew where they differ.
 """
 
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm.edit_distance import PAIRS_PER_EDIT, EditRule, Lines, within_edits
 from adfunnel.llm.relational import fingerprint, likely_among, with_fields
 from adfunnel.llm.tasks import Batches, prepare, text_function
-from adfunnel.llm.tiles import TILE_SIDE, compare_all, compare_within_blocks, tile_pairs
+from adfunnel.llm.tiles import TILE_SIDE, compare_all, compare_within_blocks, tile_pairs, tile_sides
 from adfunnel.operators.skew import as_lookup
 from adfunnel.scratch import Store, rewritten, workspace
 
@@ -87,15 +88,15 @@ def _candidates(index: DataFrame, lines: DataFrame, tile_side: int, stored: Stor
         {"bucket": F.shiftright("key", 1), "is_segment": F.col("key").bitwiseAND(1) == 1}
     )
     is_shared = F.bool_or("is_segment") & (F.min("digest.high") != F.max("digest.high"))
-    shared = stored(entries.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared").select("bucket"))
     members = stored(
-        likely_among(entries, shared, "bucket")
-        .join(shared, "bucket")
+        _in_buckets(entries, is_shared, stored)
         .groupBy("bucket", "digest")
         .agg(F.min("place").alias("place"), F.bool_or("is_segment").alias("is_segment"))
     )
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
-    fetched = members.join(as_lookup(sizes), "bucket").join(likely_among(lines, members, "place"), "place")
+    # A repeated row has each of its places several times, and a line must not meet itself.
+    contents = likely_among(lines, members, "place").dropDuplicates(["place"])
+    fetched = members.join(as_lookup(sizes), "bucket").join(contents, "place")
     return stored(fetched.withColumn("draw", F.col("digest.low")).drop("digest"))
 
 
@@ -110,7 +111,41 @@ def _similar(candidates: DataFrame, rule: EditRule, tile_side: int, stored: Stor
     if crowded.isEmpty():
         return settled
     marked = crowded.join(settled.distinct().withColumn("probing", F.lit(False)), "place", "left")
-    return settled.union(stored(compare_all(marked.fillna({"probing": True}), compare, PLACE, tile_side)))
+    members = _split_busy_buckets(stored(marked.fillna({"probing": True})), rule, tile_side, stored)
+    return settled.union(stored(compare_all(members, compare, PLACE, tile_side)))
+
+
+def _split_busy_buckets(members: DataFrame, rule: EditRule, tile_side: int, stored: Store) -> DataFrame:
+    """Replace each bucket with more probes than fit a tile by the buckets of a segment join among its own lines.
+
+    One block of a bucket shows where to cut. That decides how small the new buckets get, but never what matches.
+    """
+    busy = members.where("probing").groupBy("bucket").count().where(F.col("count") > tile_side)
+    first_blocks = members.where(F.pmod("draw", "blocks") == 0).join(busy, "bucket", "left_semi")
+    cuts = stored(compare_within_blocks(first_blocks, partial(_bucket_cuts, rule), "bucket long, cuts array<long>"))
+    if cuts.isEmpty():
+        return members
+    keys = text_function(rule.keys, "array<long>")("content", "cuts")
+    recut = stored(members.join(cuts, "bucket").select(*members.columns, keys.alias("keys")))
+    parts = F.array_distinct(F.transform("keys", lambda key: key.bitwiseOR(1)))
+    entries = recut.withColumn("part", F.explode(parts)).withColumns(
+        {"bucket": F.xxhash64("bucket", "part"), "is_segment": F.array_contains("keys", F.col("part"))}
+    )
+    is_shared = F.bool_or("is_segment") & F.bool_or("probing") & (F.min("draw") != F.max("draw"))
+    split = stored(_in_buckets(entries, is_shared, stored).select(members.columns))
+    return members.join(cuts, "bucket", "left_anti").unionByName(split)
+
+
+def _in_buckets(entries: DataFrame, is_wanted: Column, stored: Store) -> DataFrame:
+    """The entries of the buckets for which an aggregate holds. Most of the others are dropped before the join."""
+    wanted = stored(entries.groupBy("bucket").agg(is_wanted.alias("is_wanted")).where("is_wanted").select("bucket"))
+    return likely_among(entries, wanted, "bucket").join(wanted, "bucket")
+
+
+def _bucket_cuts(rule: EditRule, tiles: pa.RecordBatch) -> Batches:
+    lines, blocks = Lines.of(tiles["content"]), [rows for rows, _ in tile_sides(tiles)]
+    cuts = [rule.telling_cuts([lines[row] for row in rows]) for rows in blocks]
+    yield pa.record_batch({"bucket": tiles["bucket"].take([rows[0] for rows in blocks]), "cuts": cuts})
 
 
 def _matched_places(rule: EditRule, tiles: pa.RecordBatch) -> Batches:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from adfunnel.llm import queries
+from adfunnel.llm import line_dedup, queries
 from adfunnel.llm.edit_distance import PAIRS_PER_EDIT, EditRule, Lines, within_edits
 from adfunnel.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.samples import ODD_TEXTS, documents, nulls_first, prose
@@ -69,6 +69,38 @@ def test_no_filter_loses_a_match(rule):
             assert np.bitwise_count(parities[0] ^ parities[1]) <= PAIRS_PER_EDIT * distance(first, second)
 
 
+@pytest.mark.parametrize("rule", [EditRule(), EditRule(4, 3), EditRule(1, 2)])
+def test_no_choice_of_cuts_loses_a_match(rule):
+    choices = random.Random(3)
+    for first, second in similar_pairs(2400):
+        if 0 < distance(first, second) <= rule.allowed(min(len(first), len(second))):
+            cuts = sorted(choices.sample(range(1, 30), rule.max_edits))
+            left, right = rule.keys(pa.array([first, second]), pa.array([cuts, cuts])).to_pylist()
+            assert any(a >> 1 == b >> 1 and (a | b) & 1 for a in left for b in right)
+
+
+def test_cuts_divide_the_part_in_which_lines_differ():
+    lines = Lines.of(pa.array([f"{'-' * 30}{letter * 9}{'-' * 21}" for letter in "abc"]))
+    assert EditRule().telling_cuts([lines[0], lines[1], lines[2]]).tolist() == [33, 36]
+    assert EditRule().telling_cuts([lines[0]]).tolist() == [1, 2]
+
+
+def test_lines_from_one_template_end_up_in_small_buckets_and_lose_no_match(spark, monkeypatch):
+    choices, compare_all, largest = random.Random(4), line_dedup.compare_all, []
+
+    def measured(members, *arguments):
+        largest.append(max(size for _, size in members.groupBy("bucket").count().collect()))
+        return compare_all(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "compare_all", measured)
+    codes = [choices.randbytes(9).hex() for _ in range(1500)] + ["0" * 18]
+    variants = [edited(code, 2, choices) for code in codes[:300]]
+    rows = enumerate(f"This page of the long list was put together for visit {code}." for code in codes + variants)
+    kept = drop_repeated_lines(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(codes)))
+    assert largest and max(largest) < 10
+
+
 @pytest.mark.parametrize("rule, tile_side", [(EditRule(), 512), (EditRule(3, 6), 3), (EditRule(0), 512)])
 def test_removals_equal_brute_force(spark, rule, tile_side):
     choices = random.Random(2)
@@ -98,6 +130,11 @@ def test_long_texts_repeated_rows_and_emptied_documents(spark):
     assert sorted(f"{first[1]}\n{second[1]}".split()) == ["first", "second", "shared"]
 
 
+def test_a_repeated_row_does_not_match_its_own_lines(spark):
+    rows = [(1, "The same opening words, then one ending")] * 3 + [(2, "The same opening words but nothing else")]
+    assert sorted(row[:2] for row in drop_repeated_lines(documents(spark, rows)).collect()) == rows
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
