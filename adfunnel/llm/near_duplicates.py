@@ -5,8 +5,10 @@ a class is what links connect. Large groups of copies take linear work:
 
 1. Documents with equal shingles are represented by one of them.
 2. Within a band's bucket, each member is verified against the most central one.
-3. Only members that are still outside that one's class are compared with the rest of the bucket, in tiles,
-   first by signature and then by text. A tile returns no pairs but the links that join classes.
+3. Where many are still outside that one's class, as pages around one template are, those with too much text of
+   their own to reach the threshold are set aside.
+4. Only the others are compared with the rest of the bucket, in tiles, first by signature and then by text. A tile
+   returns no pairs but the links that join classes.
 
 Nothing is capped. With the defaults, signatures miss a pair right at the threshold about once in 5,000 times,
 and one of 0.85 once in a million.
@@ -60,6 +62,9 @@ class Similarity:
         signatures, bounds = shingles.signatures(self.registers).ravel(), np.arange(len(texts) + 1) * self.registers
         return as_structs(digest=shingles.digests(), signature=as_binaries(signatures, bounds))
 
+    def shingle_shares(self, texts: pa.Array) -> pa.ListArray:
+        return Shingles.of(texts, self.shingle_words).shares()
+
     def are_linked(self, first: Bag, second: Bag) -> bool:
         return first.similarity(second) >= self.threshold - ROUNDING
 
@@ -151,6 +156,10 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     probing = (F.col("group") != F.col("center_group")).alias("probing")
     grouped = stored(grouped.select(F.col("partner").alias("bucket"), "doc_id", "group", probing))
     unsettled = grouped.join(as_lookup(grouped.where("probing").select("bucket").distinct()), "bucket", "left_semi")
+    busy = stored(grouped.where("probing").groupBy("bucket").count().where(F.col("count") > tile_side))
+    if not busy.isEmpty():
+        thinned = _within_reach(grouped.join(busy, "bucket", "left_semi"), texts, similarity, stored)
+        unsettled = unsettled.join(busy, "bucket", "left_anti").withColumn("target", F.lit(True)).unionByName(thinned)
     draw = F.xxhash64("doc_id")
     signed = stored(unsettled.join(originals.select("doc_id", "signature"), "doc_id")).withColumn("draw", draw)
     promising = compare_all(signed, similarity.promising_members, "bucket long, doc_id long", tile_side).distinct()
@@ -159,6 +168,31 @@ def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     return stored(compare_all(fetched, similarity.joining_links, LINK_SCHEMA, tile_side, weight)).union(roots)
 
 
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
+    """The members that could still link, in buckets and with roles that leave out only pairs that cannot.
+
+    If the parts X and Y of two documents' weights also occur in other classes, their similarity is at most
+    1 / (1 / X + 1 / Y - 1). So to reach a threshold t, both parts must be t or more, and one 2t / (1 + t).
+    """
+    shares = _common_shares(members.select("doc_id", "group").distinct().join(texts, "doc_id"), similarity, stored)
+    least, probing = similarity.threshold - 2 * ROUNDING, F.col("probing")
+    viable = members.join(shares.where(F.col("share") >= least), "doc_id")
+    is_strong = F.col("share") >= 2 * least / (1 + least)
+    strong_probes = {"probing": probing & is_strong, "target": F.lit(True)}
+    weak_probes = {"bucket": F.xxhash64("bucket"), "target": is_strong}
+    sides = viable.withColumns(strong_probes).unionByName(viable.where(probing != is_strong).withColumns(weak_probes))
+    return sides.drop("share")
+
+
+def _common_shares(docs: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
+    """For each document that has any, the ``share`` of its weight in shingles that another ``group`` holds too."""
+    shares = text_function(similarity.shingle_shares, "array<struct<shingle: long, share: double>>")
+    shingles = stored(docs).withColumn("shares", shares("text")).select("doc_id", "group", F.inline("shares"))
+    holders = shingles.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_common"))
+    common = stored(holders.where("is_common").select("shingle"))
+    return stored(shingles.join(common, "shingle").groupBy("doc_id").agg(F.sum("share").alias("share")))
+
+
 def _bucket_members(originals: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
     """``doc_id``, ``bucket`` and its ``size``, for the buckets with more than one document."""
     width = similarity.band_registers * REGISTER_BYTES

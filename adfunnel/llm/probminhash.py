@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from adfunnel.llm.arrays import GOLDEN, RangeHasher, bounds_of, mix, owners, ranges
+from adfunnel.llm.arrays import GOLDEN, RangeHasher, as_lists, as_structs, bounds_of, mix, owners, ranges
 from adfunnel.llm.words import BETWEEN_BLANKS, Words
 
 SHINGLES_AT_ONCE = 4096
@@ -52,6 +52,12 @@ class Shingles:
     def bags(self) -> list["Bag"]:
         return [Bag(hashes, weight(counts)) for hashes, counts in self._by_text()]
 
+    def shares(self) -> pa.ListArray:
+        """Per text, each ``shingle`` with its ``share`` of the text's weight."""
+        weights, text = weight(self.counts), owners(self.bounds)
+        shares = weights / np.bincount(text, weights)[text]
+        return as_lists(as_structs(shingle=self.hashes.view(np.int64), share=shares), self.bounds)
+
     def signatures(self, registers: int) -> np.ndarray:
         """16 bits per text and register. Two texts agree in a register with the probability of their similarity.
 

@@ -1,8 +1,8 @@
 """Comparing the members of buckets in tiles of bounded size, so that no bucket lands in one task.
 
-A member has a ``bucket`` and a ``draw``, a hash that spreads the members of a bucket. All members are targets,
-and those that are ``probing`` are compared with every target of their bucket. Pairs exist only as array indexes
-inside a task, a portion at a time.
+A member has a ``bucket`` and a ``draw``, a hash that spreads the members of a bucket. All members are targets
+unless a column ``target`` says otherwise, and those that are ``probing`` are compared with every target of their
+bucket. Pairs exist only as array indexes inside a task, a portion at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,15 +30,16 @@ def compare_all(
     A large member may count as several by its ``weight``.
     """
     weight = F.lit(1) if weight is None else F.least(weight, F.lit(side))
-    probes, targets = F.sum(F.when(F.col("probing"), weight)), F.sum(weight)
+    probing, target = F.col("probing"), F.col("target") if "target" in members.columns else F.lit(True)
+    probes, targets = F.sum(F.when(probing, weight)), F.sum(F.when(target, weight))
     sizes = members.groupBy("bucket").agg(F.ceil(probes / side).alias("rows"), F.ceil(targets / side).alias("columns"))
     rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row, column = F.pmod("draw", rows), F.pmod("draw", columns)
     as_target = F.sequence(column, rows * columns - 1, columns)
     as_probe = F.sequence(row * columns, (row + 1) * columns - 1)
-    tiles = F.when(F.col("probing"), F.array_union(as_target, as_probe)).otherwise(as_target)
-    dealt = members.join(as_lookup(sizes.where(rows > 0)), "bucket").withColumn("tile", F.explode(tiles))
-    roles = {"probing": F.col("probing") & (F.floor(tile / columns) == row), "target": tile % columns == column}
+    tiles = F.when(probing & target, F.array_union(as_target, as_probe)).when(probing, as_probe).when(target, as_target)
+    dealt = members.join(as_lookup(sizes.dropna()), "bucket").withColumn("tile", F.explode(tiles))
+    roles = {"probing": probing & (F.floor(tile / columns) == row), "target": target & (tile % columns == column)}
     return _run(dealt.withColumns(roles).drop("rows", "columns"), compare, schema)
 
 

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.llm import queries
-from adfunnel.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from adfunnel.llm import near_duplicates, queries
+from adfunnel.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from adfunnel.llm.probminhash import Shingles, similarity_bounds
 from adfunnel.llm.tasks import prepare
 from adfunnel.llm.tiles import compare_all, tile_pairs
+from adfunnel.scratch import rewritten
 from tests.llm.samples import ODD_TEXTS, documents, least_connected, lowered, prose
 
 
@@ -110,6 +111,36 @@ def test_classes_equal_brute_force(spark, tile_side):
     assert sorted(map(tuple, classes)) == sorted((i, least, i == least) for i, least in brute_force(rows).items())
 
 
+def test_pages_around_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    pairs = []
+
+    def watched(members, *arguments):
+        per_bucket = members.groupBy("bucket").agg(F.count_if("probing") * F.count_if("target"))
+        pairs.append(sum(count for _, count in per_bucket.collect()))
+        return compare_all(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "compare_all", watched)
+    texts = [f"{prose('template', 104)} {prose(seed, 14 + seed % 3)}" for seed in range(400)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:10]]))
+    classes = duplicate_classes(documents(spark, rows), tile_side=8).collect()
+    assert {row.doc_id: row.class_id for row in classes} == {doc_id: doc_id % 400 for doc_id, _ in rows}
+    assert max(pairs) < len(rows)
+
+
+def test_setting_members_aside_leaves_every_linked_pair_a_place_to_meet(spark):
+    texts = [f"{prose('template', 84 + seed % 3 * 10)} {prose(seed, seed % 29)}" for seed in range(90)]
+    docs = documents(prepare(spark), enumerate(texts)).select("doc_id", "text")
+    probing = F.col("doc_id") % 4 > 0
+    roles = {"bucket": F.lit(0).cast("long"), "group": F.col("doc_id") * probing.cast("long"), "probing": probing}
+    members = near_duplicates._within_reach(docs.select("doc_id").withColumns(roles), docs, Similarity(), rewritten)
+    pairs = product(members.collect(), repeat=2)
+    meeting = {frozenset([a.doc_id, b.doc_id]) for a, b in pairs if a.bucket == b.bucket and a.probing and b.target}
+    bags = list(map(weights, texts))
+    apart = [(a, b) for a, b in combinations(range(len(texts)), 2) if a % 4 or b % 4]
+    linked = {frozenset([a, b]) for a, b in apart if similarity(bags[a], bags[b]) >= 0.8 - 1e-9}
+    assert linked and linked <= meeting and len(meeting) < 0.7 * len(apart)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (9, "alone")]
