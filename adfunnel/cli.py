@@ -46,6 +46,7 @@ JOBS = (
     rollups.hourly_rollup,
     rollups.daily_rollup,
     rollups.rebuild_hourly,
+    rollups.refresh_hourly,
     rollups.rebuild_daily,
     rollups.catch_up_hourly,
     rollups.restate_late_events,

@@ -20,11 +20,15 @@ MIN_LIMIT, MAX_LIMIT = 1, 200
 FEED_LIMIT = 10
 
 
+def page_size(limit: int) -> int:
+    return min(max(limit, MIN_LIMIT), MAX_LIMIT)
+
+
 def recent_alerts(alerts: DataFrame, limit: int = DEFAULT_LIMIT, unresolved_only: bool = False) -> DataFrame:
     """The newest alerts, numbered from 1. ``limit`` is clamped to the allowed range."""
     if unresolved_only:
         alerts = alerts.where(F.isnull("resolved_at"))
-    page = alerts.orderBy(F.desc("triggered_at"), "alert_id").limit(min(max(limit, MIN_LIMIT), MAX_LIMIT))
+    page = alerts.orderBy(F.desc("triggered_at"), "alert_id").limit(page_size(limit))
     # The page is numbered as one array of at most MAX_LIMIT rows, which needs no window over the log.
     newest_first = F.struct((-F.unix_micros("triggered_at")).alias("age"), *schemas.ALERT.names)
     listed = page.agg(F.sort_array(F.collect_list(newest_first)).alias("page"))

@@ -10,7 +10,7 @@ from adfunnel.functions.drops import BASELINE_HOURS, THRESHOLD
 from adfunnel.operators import detection, ranges, requests
 from adfunnel.plans.alerting import raise_ctr_alerts
 from adfunnel.plans.ingest import ingest_feed, store_requests
-from adfunnel.plans.rollups import rebuild_daily, rebuild_hourly
+from adfunnel.plans.rollups import rebuild_daily, refresh_hourly
 from adfunnel.schemas import PAIR, PAIR_HOUR
 from adfunnel.sources import inputs, tables
 
@@ -26,10 +26,10 @@ def feed_to_alerts(
     threshold: float = THRESHOLD,
     baseline_hours: int = BASELINE_HOURS,
 ) -> DataFrame:
-    """Load deliveries, rebuild the hourly table, then raise alerts. Returns the last full hour's verdicts."""
+    """Load deliveries, roll up the changed dates, then raise alerts. Returns the last full hour's verdicts."""
     as_of = utc(as_of)
     ingest_feed(spark, feed_path, log_path, rejected_path)
-    rebuild_hourly(spark, log_path, hourly_path)
+    refresh_hourly(spark, log_path, hourly_path)
     raise_ctr_alerts(spark, hourly_path, alerts_path, as_of, threshold, baseline_hours)
     hourly = inputs.read_hourly(spark, hourly_path)
     alerted = (F.col("relative_drop") >= threshold).eqNullSafe(True).alias("alerted")

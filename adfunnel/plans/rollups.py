@@ -4,11 +4,13 @@ Each recomputes whole rows from the log and upserts them, so running it again ch
 """
 
 from datetime import date, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel import schemas
+from adfunnel.files import Location
 from adfunnel.functions.clock import LATENESS_MINUTES, last_full_hour, utc
 from adfunnel.functions.funnel import COUNTS
 from adfunnel.operators import deliveries, ranges, rollups
@@ -16,6 +18,9 @@ from adfunnel.schemas import PAIR_HOUR
 from adfunnel.scratch import checkpointed, staged
 from adfunnel.sources import inputs, tables
 
+# A file in the hourly table with one line per date of the log: a digest of the files that were rolled up.
+ROLLED_UP = "_ROLLED_UP"
+
 
 def hourly_rollup(spark: SparkSession, log_path: str, hourly_path: str, as_of: datetime | None = None) -> DataFrame:
     """Roll up the last full hour into the hourly table. Returns the table."""
@@ -39,6 +44,27 @@ def rebuild_hourly(spark: SparkSession, log_path: str, hourly_path: str) -> Data
     return hourly.read()
 
 
+def refresh_hourly(spark: SparkSession, log_path: str, hourly_path: str) -> DataFrame:
+    """Roll up only the dates whose log files have changed since the last refresh. Returns the table.
+
+    Files are listed before they are read and recorded after the write. So a stop, or a job that adds events
+    meanwhile, can make the next refresh repeat a date but never skip one.
+    """
+    log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
+    record = hourly.location / ROLLED_UP
+    with hourly.writing():
+        done = set(record.read_bytes().split()) if record.exists() else set()
+        digests = {day: _listing_digest(folder) for day, folder in inputs.date_folders(log.location).items()}
+        if changed := [day for day, digest in digests.items() if digest not in done]:
+            hourly.upsert(rollups.hourly_metrics(log.read(changed)))
+            record.write_bytes(b"\n".join(digests.values()))
+    return hourly.read()
+
+
+def _listing_digest(folder: Location) -> bytes:
+    return sha256("/".join([folder.name, *folder.names()]).encode()).hexdigest().encode()
+
+
 def rebuild_daily(spark: SparkSession, log_path: str, daily_path: str) -> DataFrame:
     """Roll up every day of the log. Stored rows without events in the log stay. Returns the table."""
     daily = tables.daily_table(spark, daily_path)

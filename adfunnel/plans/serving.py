@@ -18,6 +18,8 @@ from adfunnel.sources import inputs, tables
 from adfunnel.sources.editions import Edition, current_edition, next_edition
 from adfunnel.sources.exports import export_lines, export_parquet
 
+LATEST_ALERT_DATES = 7
+
 
 def campaign_kpis(
     spark: SparkSession,
@@ -34,7 +36,22 @@ def recent_alerts(
     spark: SparkSession, alerts_path: str, limit: int = alerts.DEFAULT_LIMIT, unresolved_only: bool = False
 ) -> DataFrame:
     """The newest alerts. The limit is clamped to between 1 and 200."""
-    return alerts.recent_alerts(inputs.read_alerts(spark, alerts_path), limit, unresolved_only)
+    return alerts.recent_alerts(_young_alerts(spark, alerts_path, limit, unresolved_only), limit, unresolved_only)
+
+
+def _young_alerts(spark: SparkSession, alerts_path: str, limit: int, unresolved_only: bool = False) -> DataFrame:
+    """The alert log, less rows that are known to be too old for a page.
+
+    If the latest dates alone fill the page, nothing older than its last row can be on it. An old hour may still
+    have a new alert, so that time filters all dates, and Parquet's statistics skip the row groups before it.
+    """
+    log, dates = inputs.read_alerts(spark, alerts_path), sorted(inputs.date_folders(Location(spark, alerts_path)))
+    if len(dates) <= LATEST_ALERT_DATES:
+        return log
+    latest = inputs.read_alerts(spark, alerts_path, dates[-LATEST_ALERT_DATES])
+    page = alerts.recent_alerts(latest, limit, unresolved_only)
+    last = page.where(F.col("position") == alerts.page_size(limit)).select(F.unix_micros("triggered_at")).first()
+    return log if last is None else log.where(F.col("triggered_at") >= F.timestamp_micros(F.lit(last[0])))
 
 
 def _trailing_funnel(spark: SparkSession, log_path: str, minutes: int, as_of: datetime | None) -> DataFrame:
@@ -59,7 +76,7 @@ def refresh_dashboard(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Replace the data behind all dashboard panels in one step. Returns the headline totals."""
-    alert_log = inputs.read_alerts(spark, alerts_path)
+    alert_log = _young_alerts(spark, alerts_path, alerts.FEED_LIMIT)
     totals, edition = publish_dashboard(spark, log_path, alert_log, output_dir, minutes, utc(as_of))
     shown = F.struct(F.count("*").alias("alerts_shown"), F.max("triggered_at").alias("newest_alert_at"))
     return totals.withColumn("shown", edition.read("alert_feed").agg(shown).scalar()).select(*totals.columns, "shown.*")

@@ -73,9 +73,9 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.DAILY)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alert log: one row per ``alert_id``."""
-    return read_parquet(spark, path, schemas.ALERT)
+def read_alerts(spark: SparkSession, path: str, needed_from: date | None = None) -> DataFrame:
+    """The alert log: one row per ``alert_id``. Alerts on hours before ``needed_from`` may be left out."""
+    return read_parquet(spark, path, schemas.ALERT, None if needed_from is None else lambda day: day >= needed_from)
 
 
 def read_kpi_requests(spark: SparkSession, path: str) -> DataFrame:

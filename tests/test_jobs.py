@@ -15,9 +15,9 @@ from adfunnel.queries.snapshot import TAKEN_AT, Snapshot
 from adfunnel.sources import tables
 from adfunnel.sources.editions import Edition
 from adfunnel.sources.tables import Table
-from tests.builders import at, delivery, event, frame, hour_row, post, write_rows
+from tests.builders import alert, at, delivery, event, frame, hour_row, post, write_rows
 from tests.compare import assert_same_rows, assert_same_table, records, run_sql, tuples
-from tests.faults import stopping_at
+from tests.faults import corrupted, stopping_at
 
 AS_OF = at("11:10")
 
@@ -93,6 +93,32 @@ def test_the_whole_cycle_resumes_after_a_stop_at_any_stage(spark, tmp_path, path
     assert stored(spark, path("rejected"), "reason") == [("another row of the batch is invalid",), ("ts is null",)]
 
 
+def test_a_refresh_reads_only_changed_dates_and_resumes_after_a_stop(spark, tmp_path, path):
+    log = tables.event_log(spark, path("log"))
+    refresh = partial(rollups.refresh_hourly, spark, path("log"), path("hourly"))
+    log.append(frame(spark, [event("ad_click", "10:10"), event("ad_click", "2025-01-02 10:10")]))
+    refresh()
+    log.append(frame(spark, [event("ad_click", "10:20")]))
+    with corrupted(tmp_path.glob("log/event_date=2025-01-02/*.parquet")):
+        with stopping_at(Table, "upsert"):
+            refresh()
+        refresh()
+    with corrupted(tmp_path.glob("log/event_date=*/*.parquet")):
+        refresh()
+    assert stored(spark, path("hourly"), "hour", "clicks") == [(at("10:00"), 2), (at("2025-01-02 10:00"), 1)]
+
+
+def test_the_newest_alerts_come_from_a_pushed_filter_that_keeps_new_alerts_on_old_hours(spark, path):
+    rows = [alert(24 * day, alert_id=f"day{day}", resolved_at=at("2025-02-01") if day else None) for day in range(10)]
+    rows += [alert(0, alert_id="backfilled", triggered_at=rows[8]["triggered_at"])]
+    tables.alert_log(spark, path("alerts")).append(frame(spark, rows, schemas.ALERT))
+    page = serving.recent_alerts(spark, path("alerts"), 2)
+    assert [row.alert_id for row in page.collect()] == ["day9", "backfilled"]
+    assert "GreaterThanOrEqual(triggered_at" in page._jdf.queryExecution().executedPlan().toString()
+    still_open = serving.recent_alerts(spark, path("alerts"), 2, unresolved_only=True)
+    assert [row.alert_id for row in still_open.collect()] == ["backfilled", "day0"]
+
+
 @pytest.mark.parametrize("method", ["_replace_dates", "append"])
 def test_restatement_resumes_after_a_stop_between_its_two_tables(spark, tmp_path, path, method):
     tables.event_log(spark, path("log")).append(frame(spark, [event("ad_click", "10:10")]))
