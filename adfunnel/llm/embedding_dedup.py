@@ -3,7 +3,8 @@
 Unit vectors are rotated onto their principal axes, which keeps every cosine and puts most of it into the leading
 dimensions. They are sorted along the first axis and cut into blocks, and two blocks meet only if that axis leaves
 them close enough. A tile adds up its products a few dimensions at a time. By Cauchy-Schwarz the rest of a product is
-at most that of the two suffix norms, so rows and columns drop out once they cannot reach the threshold.
+at most that of the two suffix norms, so rows and columns drop out once they cannot reach the threshold. Bounds are
+kept in single precision, and double precision decides wherever their rounding could matter.
 
 No link is missed, and no pair leaves a task: a tile returns link counts and a spanning forest. The price of being
 exact is that work grows with the square of the distinct vectors that the first axis cannot tell apart.
@@ -12,7 +13,7 @@ exact is that work grows with the square of the distinct vectors that the first
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ MIN_COSINE = 0.95
 BLOCK_ROWS = 8192
 TILE_ROWS = 512
 DIMENSION_STEPS = 4
-# Bounds are loosened by more than rotation can err, and cosines this close to the threshold are computed afresh.
+# The reach of a block is widened by more than rotation can err.
 SLACK = 1e-9
 
 
@@ -50,32 +51,51 @@ class BlockPair:
         return pa.table({"node": rows["node"], "peer": rows["node"].take(parents), "links": links}).filter(links > 0)
 
     def _linked(self, vectors: np.ndarray, sizes: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        rotated = _unit(vectors) @ self.axes[: vectors.shape[1]]
-        suffix_norms = np.sqrt(np.cumsum(np.pad(rotated, ((0, 0), (0, 1)))[:, ::-1] ** 2, axis=1)[:, ::-1])
+        steps = _bound_steps(_unit(vectors) @ self.axes[: vectors.shape[1]])
+        # More than rounding can move a bound. Cosines this close to the threshold are computed in double precision.
+        error = 2 * (len(self.axes) + 8 * DIMENSION_STEPS) * float(np.finfo(np.float32).eps)
         sides = [np.flatnonzero(blocks == block) for block in (blocks[0], blocks[-1])]
         for left, right in product(*(np.split(side, range(TILE_ROWS, len(side), TILE_ROWS)) for side in sides)):
             if left[0] <= right[0]:
-                left, right, cosines = self._survivors(rotated, suffix_norms, left, right)
-                doubtful = cosines < self.min_cosine + SLACK
-                cosines[doubtful] = _cosines(vectors[left[doubtful]], vectors[right[doubtful]])
+                left, right, cosines = _survivors(steps, left, right, self.min_cosine - error)
+                doubtful = np.flatnonzero(cosines < self.min_cosine + error)
+                for start in range(0, len(doubtful), TILE_ROWS):
+                    pairs = doubtful[start : start + TILE_ROWS]
+                    cosines[pairs] = _cosines(vectors[left[pairs]], vectors[right[pairs]])
                 linked = (cosines >= self.min_cosine) & (sizes[left] == sizes[right])
                 yield left[linked], right[linked]
 
-    def _survivors(
-        self, rotated: np.ndarray, suffix_norms: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of one tile whose bound holds up through all dimensions, with their cosines."""
-        cuts = np.unique(np.linspace(0, rotated.shape[1], DIMENSION_STEPS + 1).astype(int))
-        sums, alive = 0.0, left[:, None] < right
-        for start, end in zip(cuts, cuts[1:]):
-            sums = sums + rotated[left, start:end] @ rotated[right, start:end].T
-            alive &= sums + np.outer(suffix_norms[left, end], suffix_norms[right, end]) >= self.min_cosine - SLACK
-            rows, columns = alive.any(axis=1), alive.any(axis=0)
-            left, right, sums, alive = left[rows], right[columns], sums[rows][:, columns], alive[rows][:, columns]
-            if not len(left):
-                break
-        row, column = np.nonzero(alive)
-        return left[row], right[column], sums[alive]
+
+def _bound_steps(rotated: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per run of dimensions, two factors whose product is what that run changes in the bound on each cosine.
+
+    Two further columns bring in the product of the new suffix norms and take out that of the previous ones.
+    """
+    cuts = np.unique(np.linspace(0, rotated.shape[1], DIMENSION_STEPS + 1).astype(int))
+    steps, before = [], np.zeros(len(rotated))
+    for start, end in pairwise(cuts):
+        after = np.linalg.norm(rotated[:, end:], axis=1)
+        factors = (np.column_stack([rotated[:, start:end], after, sign * before]) for sign in (1, -1))
+        steps.append(tuple(factor.astype(np.float32) for factor in factors))
+        before = after
+    return steps
+
+
+def _survivors(
+    steps: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of one tile whose bound stays at ``least`` through all dimensions, with their rough cosines."""
+    bounds = np.zeros((len(left), len(right)), np.float32)
+    for first, second in steps:
+        bounds += first[left] @ second[right].T
+        rows, columns = (bounds.max(axis=axis) >= least for axis in (1, 0))
+        if not rows.any():
+            return left[:0], right[:0], np.zeros(0)
+        # Copying the tile costs as much as a step, so it pays only if most of the tile goes.
+        if rows.mean() * columns.mean() < 0.5:
+            left, right, bounds = left[rows], right[columns], bounds[rows][:, columns]
+    row, column = np.nonzero((bounds >= least) & (left[:, None] < right))
+    return left[row], right[column], bounds[row, column].astype(np.float64)
 
 
 def embedding_duplicates(

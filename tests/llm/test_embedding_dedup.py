@@ -51,6 +51,15 @@ def test_a_cosine_right_at_the_threshold_links_and_one_just_below_does_not(spark
     assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_cosines_closer_to_the_threshold_than_single_precision_can_tell(spark):
+    random, vectors = np.random.default_rng(0), []
+    for cosine in 0.95 + random.choice([-1, 1], 150) * 10 ** random.uniform(-12, -4, 150):
+        first, second = np.linalg.qr(random.normal(size=(96, 2))).Q.T
+        vectors += [first.tolist(), (cosine * first + math.sqrt(1 - cosine**2) * second).tolist()]
+    rows = list(enumerate(vectors))
+    assert sorted(map(tuple, embedding_duplicates(embeddings(spark, rows)).collect())) == brute_force(rows)
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
 
