@@ -4,6 +4,7 @@
 A variant keeps both distinctions. Each ``parse_*`` function gives null for a value it does not accept.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -42,14 +43,13 @@ def parse_text(value: Column) -> Column:
 
 
 def parse_event_type(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(text.isin(*STAGES), text)
+    return _from_text(value, lambda text: F.when(text.isin(*STAGES), text))
 
 
 def parse_ts(value: Column) -> Column:
     """An instant in the years 1 to 9999, with digits beyond the microsecond cut off."""
     kind = F.schema_of_variant(value)
-    micros = F.when(kind == "STRING", _iso_micros(value.cast("string"))).when(
+    micros = F.when(kind == "STRING", _from_text(value, _iso_micros)).when(
         kind != "BOOLEAN", _epoch_micros(value.try_cast("decimal(38,22)"))
     )
     in_range = F.filter(F.array(micros), lambda found: found.between(FIRST_MICROS, LAST_MICROS))
@@ -58,8 +58,8 @@ def parse_ts(value: Column) -> Column:
 
 def parse_cost(value: Column) -> Column:
     """A number or numeric string as money, rounded half up. An absent cost is 0."""
-    text = value.cast("string")
-    return F.when(value.isNull(), F.lit(0).cast(MONEY)).when(text.rlike(NUMERIC_TEXT), text.try_cast(MONEY))
+    given = _from_text(value, lambda text: F.when(text.rlike(NUMERIC_TEXT), text.try_cast(MONEY)))
+    return F.when(value.isNull(), F.lit(0).cast(MONEY)).otherwise(given)
 
 
 FIELD_PARSERS = {
@@ -102,6 +102,11 @@ def _reason(value: Column) -> Column:
     return F.when(value.isNull(), "missing").when(F.is_variant_null(value), "null").otherwise("invalid")
 
 
+def _from_text(value: Column, parse: Callable[[Column], Column]) -> Column:
+    """Apply ``parse`` to a value's text. The cast is costly, and would otherwise run for each mention of the text."""
+    return F.get(F.transform(F.array(value.cast("string")), parse), 0)
+
+
 def _iso_micros(text: Column) -> Column:
     """The offset is applied by hand because Spark's cast stops at 18 hours."""
     wall_clock = F.concat(F.regexp_extract(text, ISO_INSTANT, 1), F.lit("Z")).try_cast("timestamp")

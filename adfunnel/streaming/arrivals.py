@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -78,7 +78,7 @@ class Arrivals:
         """
         new, known = self.events.where(~F.col("is_stored")), set(self.after.log_files)
         with log.writing():
-            if unseen := [path for path in log.scan().inputFiles() if _file_key(path) not in known]:
+            if unseen := [path for path in log.scan().inputFiles() if runtime.file_key(path) not in known]:
                 new = only_new(new, new.sparkSession.read.schema(EVENT_ID).parquet(*unseen), log.key)
             log.append(new)
 
@@ -96,18 +96,25 @@ def start(
     interval: str | None,
 ) -> StreamingQuery:
     """Hand each micro-batch's ``Arrivals`` to ``handle``, again if it fails. ``order`` says which copy is first."""
-    best = _best_copies(reduce(DataFrame.unionByName, (source.copies for source in sources.values())), order, log_path)
+    offered = reduce(DataFrame.unionByName, (source.copies for source in sources.values()))
     landed = reduce(DataFrame.unionByName, (_landed(name, source) for name, source in sources.items()))
-    spark = best.sparkSession
+    spark, logged_ids = offered.sparkSession, None
+    if log_path is not None:
+        # No copy may be judged before the whole log is known. One source gives each file together with all its ids.
+        logged = runtime.follow_table(spark, log_path, EVENT_ID, bounded=False)
+        logged_ids = logged.select("event_id")
+        landed = landed.unionByName(runtime.file_keys(logged), allowMissingColumns=True)
+    best = _best_copies(offered, order, logged_ids)
     carried = _CarryOver(Location(spark, checkpoint_dir) / "carried", Progress(dict.fromkeys(sources, NEVER)))
 
     def settle(updates: DataFrame, micro_batch: int) -> None:
-        with staged(updates) as rows:
+        before, held = carried.load(micro_batch, updates.select("copy.*", "is_stored"))
+        is_unsettled = F.col("is_new") | (F.unix_micros("copy.received_at") > before.settled)
+        # The state reports a settled copy again when its id comes back from the log. Those need no staging.
+        with staged(updates.where(is_unsettled | F.isnotnull("inbox") | F.isnotnull("log_file"))) as rows:
             arrival = F.unix_micros("received_at")
-            copies = rows.select("copy.*", F.isnotnull("log_file").alias("is_stored"), "is_new")
-            before, held = carried.load(micro_batch, copies.drop("is_new"))
             after = _advanced(before, rows)
-            unsettled = copies.where(F.col("is_new") | (arrival > before.settled)).drop("is_new")
+            unsettled = rows.where(is_unsettled).select("copy.*", "is_stored")
             pending = unsettled if held is None else merge_rows(held, unsettled, ["event_id"])
             asides = rows.where(F.isnotnull("aside")).select("aside.*")
             side_by_side(
@@ -117,43 +124,37 @@ def start(
             )
 
     writer = best.unionByName(landed, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(settle)
-    return runtime.start(spark, writer, checkpoint_dir, interval)
+    return runtime.start(spark, writer, checkpoint_dir, interval, counts_state=False)
 
 
-def _best_copies(copies: DataFrame, order: Sequence[str], log_path: str | None) -> DataFrame:
-    """In update mode, one row for each id that a micro-batch holds. Copies are reduced before the shuffle.
+def _best_copies(copies: DataFrame, order: Sequence[str], logged_ids: DataFrame | None) -> DataFrame:
+    """In update mode, one row for each id of a micro-batch that has a copy. Copies are reduced before the shuffle.
 
     Ids are unique for all time, so this state never expires. ``current_timestamp`` is fixed for a micro-batch, also
     when it is replayed, and so identifies it.
     """
     copy = F.struct(*order, *(name for name in copies.columns if name not in order))
-    rows = copies.select("event_id", copy.alias("copy"), F.lit(None).cast("string").alias("log_file"))
-    if log_path is not None:
-        # No copy may be judged before the whole log is known.
-        logged = runtime.follow_table(copies.sparkSession, log_path, EVENT_ID, bounded=False)
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("log_file")
-        rows = rows.unionByName(logged.select("event_id", file), allowMissingColumns=True)
+    rows = copies.select("event_id", copy.alias("copy"), F.lit(False).alias("is_stored"))
+    if logged_ids is not None:
+        rows = rows.unionByName(logged_ids.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
     now, seen_at = F.current_timestamp(), F.col("seen_at")
     state = rows.withColumn("seen_at", now).groupBy("event_id").agg(
         F.min("copy").alias("copy"),
         F.min(F.when(F.isnotnull("copy"), seen_at)).alias("first_seen_at"),
-        F.max_by("log_file", F.when(F.isnotnull("log_file"), seen_at)).alias("log_file"),
+        F.bool_or("is_stored").alias("is_stored"),
     )
-    return state.select("copy", (F.col("first_seen_at") == now).alias("is_new"), "log_file")
-
-
-def _file_key(path: str) -> str:
-    return "/".join(path.split("/")[-2:])
+    return state.where(F.isnotnull("copy")).select("copy", (F.col("first_seen_at") == now).alias("is_new"), "is_stored")
 
 
 def _landed(name: str, source: Source) -> DataFrame:
-    """Rows pass by the state here, so that refused input does not pile up in it. The price is a second read."""
+    """Rows pass by the state here, so that refused input does not pile up in it."""
     arrival = F.unix_micros("received_at")
     return source.rows.select(
         F.lit(name).alias("inbox"),
         arrival.alias("arrival"),
         F.when(source.is_mark, arrival).otherwise(arrival - 1).alias("complete"),
         F.when(~source.is_mark, source.aside).alias("aside"),
+        F.lit(None).cast("string").alias("log_file"),
     )
 
 

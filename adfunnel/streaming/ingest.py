@@ -16,7 +16,7 @@ from adfunnel.operators.deliveries import ARRIVAL_ORDER
 from adfunnel.operators.requests import BATCH, SINGLE
 from adfunnel.plans.parallel import side_by_side
 from adfunnel.sources import tables
-from adfunnel.streaming import arrivals
+from adfunnel.streaming import arrivals, runtime
 from adfunnel.streaming.arrivals import Arrivals, Source
 from adfunnel.streaming.inbox import read_inbox
 from adfunnel.streaming.intake import feed_sources
@@ -96,9 +96,13 @@ def _request_storer(spark: SparkSession, log_path: str, rejected_path: str) -> C
 
 
 def _request_source(spark: SparkSession, inbox_dir: str, check: Callable[[DataFrame], DataFrame]) -> Source:
-    """Every request is handed on for its rejection or receipt, with its faults but without its events."""
-    checked = check(read_inbox(spark, inbox_dir, schemas.POST))
+    """Every request is handed on for its rejection or receipt, with its faults but without its events.
+
+    Parsing a body costs far more than moving it, so requests are spread out first and each is parsed once.
+    """
+    posts = read_inbox(spark, inbox_dir, schemas.POST).repartition("request_id")
+    checked = runtime.computed_once(requests.without_accepted_bodies(check(posts)), "request_id")
     faults_only = F.transform("events", lambda element: F.struct(element.faults.alias("faults")))
-    summaries = requests.without_accepted_bodies(checked).withColumn("events", faults_only)
+    summaries = checked.withColumn("events", faults_only)
     copies = requests.in_copy_order(requests.accepted_events(checked))
     return Source(summaries, F.isnull("request_id"), copies, F.struct(*checked.columns))

@@ -65,17 +65,41 @@ def start_hourly_from_log(
     """Keep the hourly table equal to the log's rollup, whoever writes the log and however late.
 
     New log files only say which rows to recompute. So there is no state, and nothing can be counted twice.
+    The files of one append show up one by one and touch the same hours. A micro-batch therefore waits for the log's
+    writer and takes all that has been added since the last one, even if the stream has yet to announce it.
     """
     log, hourly = tables.event_log(spark, log_path), tables.hourly_table(spark, hourly_path)
+    backlog, done = set(_files_by_key(log)), set()
+
+    def restate(announced: DataFrame, _: int) -> None:
+        nonlocal done
+        backlog.difference_update(row.log_file for row in announced.collect())
+        with log.writing():
+            files = _files_by_key(log)
+            new = [files[key] for key in files.keys() - backlog - done]
+            added = spark.read.schema(EVENT).option("ignoreMissingFiles", True).parquet(*new)
+        if new:
+            _restate(log, hourly, None if len(new) == len(files) else added)
+        done = files.keys() - backlog
+
+    writer = runtime.file_keys(runtime.follow_table(spark, log_path, EVENT)).writeStream.foreachBatch(restate)
+    return runtime.start(spark, writer, checkpoint_dir, interval)
+
+
+def _files_by_key(table: Table) -> dict[str, str]:
+    return {runtime.file_key(path): path for path in table.scan().inputFiles()}
 
-    def restate(added: DataFrame, _: int) -> None:
-        with staged(added.select(*PAIR, hour_of("ts").alias("hour")).distinct()) as touched, hourly.writing():
+
+def _restate(log: Table, hourly: Table, added: DataFrame | None) -> None:
+    """Recompute the rows that the ``added`` events touch, or all rows."""
+    with hourly.writing():
+        if added is None:
+            hourly.upsert(rollups.hourly_metrics(log.read()))
+            return
+        with staged(added.select(*PAIR, hour_of("ts").alias("hour")).distinct()) as touched:
             events = ranges.in_hours_of(log.read(ranges.dates_of(touched, "hour")), "ts", touched)
             hourly.upsert(rollups.hourly_metrics(events).join(touched, list(PAIR_HOUR), "left_semi"))
 
-    writer = runtime.follow_table(spark, log_path, EVENT).select(*PAIR, "ts").writeStream.foreachBatch(restate)
-    return runtime.start(spark, writer, checkpoint_dir, interval)
-
 
 def start_daily(
     spark: SparkSession, intake_dir: str, daily_path: str, checkpoint_dir: str, interval: str | None = None

@@ -4,6 +4,7 @@ from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -40,7 +41,28 @@ def file_reader(spark: SparkSession, schema: StructType, bounded: bool = True) -
 
 def follow_table(spark: SparkSession, path: str, schema: StructType, bounded: bool = True) -> DataFrame:
     """Every file of a stored table as a stream. Rows come again, in new files, when their date is compacted."""
-    return file_reader(spark, schema, bounded).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)
+    rows = file_reader(spark, schema, bounded).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)
+    return rows.select(*schema.names, "_metadata.file_path", "_metadata.row_index")
+
+
+def file_keys(rows: DataFrame) -> DataFrame:
+    """One ``log_file``, as ``file_key`` names it, for each file behind the rows of a followed table."""
+    firsts = rows.where(F.col("row_index") == 0)
+    return firsts.select(F.substring_index("file_path", "/", -2).alias("log_file"))
+
+
+def file_key(path: str) -> str:
+    return "/".join(path.split("/")[-2:])
+
+
+def computed_once(rows: DataFrame, key: str) -> DataFrame:
+    """Let all branches of a stream read costly ``rows`` from one shuffle by ``key``, as a stream cannot be cached.
+
+    Spark reuses a shuffle only if the branches ask the same of it. With each row packed into an array, it can neither
+    push their filters and choices of columns below the shuffle, nor drop it for rows that are dealt by ``key`` already.
+    """
+    packed = rows.select(F.array(F.struct(*rows.columns)).alias("_row"))
+    return packed.repartition(F.col("_row")[0][key]).select(F.inline_outer("_row"))
 
 
 def on_arrival_clock(rows: DataFrame, delay: timedelta, name: str, instant: Column) -> DataFrame:
@@ -67,10 +89,15 @@ def start(
     checkpoint_dir: str,
     interval: str | None,
     emits_on_watermark: bool = False,
+    counts_state: bool = True,
 ) -> StreamingQuery:
-    """Start a query. Unless a moving watermark alone gives it output, it skips batches without data."""
+    """Start a query. Unless a moving watermark alone gives it output, it skips batches without data.
+
+    With ``counts_state`` its progress tells how many rows the state holds, for one more lookup on every write.
+    """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     settings = STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
+    settings["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = str(counts_state).lower()
     settings["spark.sql.shuffle.partitions"] = str(stream_tasks(spark))
     with _starting, overridden(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

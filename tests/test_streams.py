@@ -3,15 +3,19 @@
 import json
 import os
 import time
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel import schemas
 from adfunnel.files import Location
+from adfunnel.operators import requests
 from adfunnel.plans import serving
 from adfunnel.plans.ingest import ingest_feed
 from adfunnel.plans.rollups import restate_late_events
@@ -19,7 +23,7 @@ from adfunnel.session import overridden
 from adfunnel.sources import tables
 from adfunnel.sources.editions import Edition
 from adfunnel.sources.tables import Table
-from adfunnel.streaming import alerts, conversions, dashboard, ingest, intake, metrics, runtime
+from adfunnel.streaming import alerts, arrivals, conversions, dashboard, ingest, intake, metrics, runtime
 from adfunnel.streaming.arrivals import Arrivals
 from adfunnel.streaming.inbox import mark_complete
 from tests.builders import alert, at, delivery, event, frame, hour_row, post, write_rows
@@ -129,6 +133,56 @@ def test_a_later_micro_batch_opens_no_old_log_file_and_still_drops_resends(spark
     assert streams.outcomes("event_id", "outcome") == [("a", "stored"), ("b", "kept"), ("old", "stored")]
 
 
+def test_logged_ids_are_known_without_staging_a_row_for_each(spark, streams, monkeypatch):
+    staged, sizes = arrivals.staged, []
+
+    @contextmanager
+    def counted(rows):
+        with staged(rows) as stored:
+            sizes.append(stored.count())
+            yield stored
+
+    monkeypatch.setattr(arrivals, "staged", counted)
+    logged = [event(event_id=f"old{number}") for number in range(200)]
+    tables.event_log(spark, streams.path("log")).append(frame(spark, logged))
+    for request in (batch(1, "10:00", old7=1, a=1), batch(2, "11:00", old8=2, a=2, b=2)):
+        streams.land([request], schemas.POST)
+        query = streams.run(ingest.start_ingest, *INGEST)
+    assert streams.read("log", "event_id", "cost") == [("a", 1), ("b", 2), *sorted((e["event_id"], 0) for e in logged)]
+    first_copies, request_and_mark, log_files = 2, 2, 1
+    assert sizes == [first_copies + request_and_mark + log_files] * 2
+    assert len(query.lastProgress.sources) == 2
+
+
+def test_the_requests_of_one_file_are_checked_once_each_and_by_all_tasks(spark, streams, monkeypatch):
+    check, checks_by_task = requests.check_batch_posts, [spark.sparkContext.accumulator(0) for _ in range(3)]
+
+    @F.udf
+    def counted(body):
+        checks_by_task[TaskContext.get().partitionId() % 3].add(1)
+        return body
+
+    monkeypatch.setattr(runtime, "stream_tasks", lambda _: 3)
+    monkeypatch.setattr(requests, "check_batch_posts", lambda posts: check(posts.withColumn("body", counted("body"))))
+    accepted = [batch(number, "10:00", **{f"e{number}": 1}) for number in range(29)]
+    streams.land([*accepted, post("[1]", 29, "10:01")], schemas.POST, complete=False)
+    streams.run(ingest.start_ingest, *INGEST)
+    checks = [counter.value for counter in checks_by_task]
+    assert sum(checks) == 30 and min(checks) > 0
+    assert (len(streams.read("log", "event_id")), len(streams.read("receipts", "request_id"))) == (29, 30)
+    assert streams.read("rejected", "body") == [("[1]",)]
+
+
+def test_a_waiting_event_that_another_writer_stores_is_not_stored_again(spark, streams):
+    streams.land([batch(1, "10:00", a=1, b=1)], schemas.POST, complete=False)
+    streams.run(ingest.start_ingest, *INGEST)
+    tables.event_log(spark, streams.path("log")).append(frame(spark, [event(event_id="a", cost=7)]))
+    streams.run(ingest.start_ingest, *INGEST)
+    mark_complete(spark, streams.path("inbox"), at("10:00"))
+    streams.run(ingest.start_ingest, *INGEST)
+    assert streams.read("log", "event_id", "cost") == [("a", 7), ("b", 1)]
+
+
 def test_an_event_that_another_writer_stores_during_a_micro_batch_is_not_stored_again(spark, streams, monkeypatch):
     store = Arrivals.store
 
@@ -241,6 +295,33 @@ def test_the_hourly_table_follows_the_log_through_late_events_and_compaction(spa
     assert streams.read("hourly", "hour", "impressions") == [(at("0001-01-01"), 1), (at("10:00"), 2), (at("12:00"), 1)]
 
 
+def test_files_that_the_stream_announces_apart_are_restated_together(spark, streams, monkeypatch):
+    log, upsert, upserts = tables.event_log(spark, streams.path("log")), Table.upsert, []
+    monkeypatch.setattr(Table, "upsert", lambda table, rows: upserts.append(upsert(table, rows)))
+    log.append(frame(spark, [event(), event(ts="12:00")]))
+    query = metrics.start_hourly_from_log(spark, *map(streams.path, ["log", "hourly", "checkpoint"]), "0 seconds")
+    try:
+        query.processAllAvailable()
+        with log.writing():
+            log.append(frame(spark, [event(ts="10:30")]))
+            while query.isActive and not (streams.root / "checkpoint" / "offsets" / "1").exists():
+                time.sleep(0.05)
+            log.append(frame(spark, [event(ts="10:40"), event(ts="11:00")]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert streams.read("hourly", "hour", "impressions") == [(at("10:00"), 3), (at("11:00"), 1), (at("12:00"), 1)]
+    assert len(upserts) == 2
+
+
+def test_the_hourly_table_works_off_a_backlog_of_log_files_in_parts(spark, streams):
+    days = ["2025-01-01", "2025-01-02"]
+    tables.event_log(spark, streams.path("log")).append(frame(spark, [event(ts=day) for day in days]))
+    with overridden(spark, {runtime.BATCH_BYTES_SETTING: "1"}):
+        assert streams.run(metrics.start_hourly_from_log, "log", "hourly", "checkpoint").lastProgress.batchId == 1
+    assert streams.read("hourly", "hour", "impressions") == [(at(day), 1) for day in days]
+
+
 def test_the_dashboard_follows_the_feed_and_survives_a_failed_refresh(spark, streams):
     folders = "inbox", "log", "rejected", "alerts", "dashboard", "checkpoint"
 
